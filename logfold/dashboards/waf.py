@@ -1,6 +1,6 @@
 """The web firewall dashboard. ``view`` is a five-minute rollup of requests, already filtered."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -51,7 +51,6 @@ BLOCKED_RULE_SHARE = Panel(
     "blocked_rules", "terminatingruleid", REQUESTS, CHART_SIZE, where=("action", BLOCK)
 )
 METHOD_SHARE = Panel("methods", "httpmethod", REQUESTS, CHART_SIZE)
-PIES = (RULE_SHARE, BLOCKED_RULE_SHARE, METHOD_SHARE)
 
 VERDICTS = {"allowed_requests": ("action", ALLOW), "blocked_requests": ("action", BLOCK)}
 
@@ -67,9 +66,14 @@ def filter_options(view: DataFrame) -> DataFrame:
     return panels.filter_options(view, CONTROLS)
 
 
-def shares(view: DataFrame, pies: Sequence[Panel] = PIES) -> DataFrame:
+def shares(view: DataFrame) -> DataFrame:
     """The pies of terminating rules, blocking rules and methods, each with a slice for the rest."""
-    return rank_panels_with_other(view, pies, REQUESTS)
+    return rank_panels_with_other(view, [RULE_SHARE, BLOCKED_RULE_SHARE, METHOD_SHARE], REQUESTS)
+
+
+def share(view: DataFrame, pie: Panel) -> DataFrame:
+    """One pie by itself."""
+    return rank_panels_with_other(view, [pie], REQUESTS).drop("panel")
 
 
 def blocked_requests(view: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Learning each source's usual hourly traffic, and scoring later hours against it.
+"""Traffic that stands out: pairs that dominate the flows, and hours that are unusual for a source.
 
-Volumes spread over orders of magnitude, so both work on the natural logarithm of an hour's bytes.
-The baselines are stored, so that new hours can be scored without training again.
+Volumes spread over orders of magnitude, so baselines are of the natural logarithm of an hour's
+bytes. They are stored, so that new hours can be scored without training again.
 """
 
 from pyspark.sql import DataFrame
@@ -9,14 +9,27 @@ from pyspark.sql import functions as F
 
 from logfold.functions.times import Instant, as_utc, bucket_start
 from logfold.operators.fields import Field, timed_events
+from logfold.operators.sketches import heavy_hitters
 from logfold.plans import vpc
 
+NOTABLE_SHARE = 0.001
 MIN_TRAINING_HOURS = 6
 SPIKE_SCORE = 3.0
 
 _BASELINE_SCHEMA = "srcaddr string, training_hours bigint, mean_log double, stddev_log double"
 
 
+def heavy_talkers(flows: DataFrame, share: float = NOTABLE_SHARE) -> DataFrame:
+    """Every pair of source and destination with ``share`` of the flows, and none with under half.
+
+    ``estimated_flows`` is off by less than half that share of ``total_flows``, which is exact.
+    """
+    pairs = timed_events(flows, vpc.TIME, [Field("srcaddr"), Field("dstaddr")])
+    return heavy_hitters(pairs, ["srcaddr", "dstaddr"], share, share / 2).withColumnsRenamed(
+        {"estimated_rows": "estimated_flows", "total_rows": "total_flows"}
+    )
+
+
 def hourly_bytes(flows: DataFrame) -> DataFrame:
     """``total_bytes`` per source and UTC hour, for the hours in which the source sent any."""
     sent = timed_events(flows, vpc.TIME, [Field("srcaddr"), Field("bytes", type="bigint")])

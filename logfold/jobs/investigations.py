@@ -14,6 +14,13 @@ def address_activity_across_logs(spark: SparkSession, data_dir: str) -> DataFram
     return addresses.activity_across_logs(*(table.read(spark, data_dir) for table in tables))
 
 
+def vpc_heavy_talkers_approx(
+    spark: SparkSession, data_dir: str, share: float = traffic.NOTABLE_SHARE
+) -> DataFrame:
+    """The address pairs that carry a notable share of all flows, without counting every pair."""
+    return traffic.heavy_talkers(VPC_FLOWS.read(spark, data_dir), share)
+
+
 def vpc_talker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of internal addresses that talk to each other, directly or through others."""
     folder = Workspace(spark, "vpc_talker_groups").path("graph")

@@ -101,21 +101,21 @@ def waf_shares_with_other(
 
 def waf_rule_share(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The pie of terminating rules, over all verdicts."""
-    return dashboard.shares(_view(spark, data_dir, filters), [dashboard.RULE_SHARE])
+    return dashboard.share(_view(spark, data_dir, filters), dashboard.RULE_SHARE)
 
 
 def waf_blocked_by_rule(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The pie of the rules that blocked requests."""
-    return dashboard.shares(_view(spark, data_dir, filters), [dashboard.BLOCKED_RULE_SHARE])
+    return dashboard.share(_view(spark, data_dir, filters), dashboard.BLOCKED_RULE_SHARE)
 
 
 def waf_method_share(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The pie of HTTP methods."""
-    return dashboard.shares(_view(spark, data_dir, filters), [dashboard.METHOD_SHARE])
+    return dashboard.share(_view(spark, data_dir, filters), dashboard.METHOD_SHARE)
 
 
 def waf_blocked_requests(

@@ -7,7 +7,7 @@ merged in two steps, so that no task has to read one sketch for every split of t
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logfold.functions.names import column, quoted
@@ -95,8 +95,7 @@ def heavy_hitters(
     counted = merged.selectExpr(
         "total_rows", f"inline(approx_top_k_estimate(sketch, {most_reported}))"
     )
-    # Half the tolerance is slack, so that floating point cannot lose an item at the threshold.
-    heavy = counted.where(F.col("count") >= F.col("total_rows") * (share - tolerance / 8))
+    heavy = counted.where(F.col("count") / F.col("total_rows") >= share)
     return heavy.select(
         F.inline(F.array(F.from_json("item", complete.schema))),
         F.col("count").alias("estimated_rows"),
@@ -104,7 +103,7 @@ def heavy_hitters(
     )
 
 
-def _in_shares(rows: DataFrame, by: Sequence[str] = ()):
+def _in_shares(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
     """``rows`` grouped by ``by`` and by the merging task that their own task reports to."""
     shared = rows.withColumn("_merger", F.spark_partition_id() % MERGE_FAN_IN)
     return shared.groupBy("_merger", *map(quoted, by))
@@ -114,7 +113,7 @@ def _distinct_sketches(rows: DataFrame, field: str, by: Sequence[str]) -> DataFr
     return _in_shares(rows.select(*map(quoted, [*by, field])), by).agg(*_summary(field))
 
 
-def _summary(field: str) -> list:
+def _summary(field: str) -> list[Column]:
     # Values are hashed because the sketch takes few types and would skip empty text.
     hashed = F.when(column(field).isNotNull(), F.xxhash64(column(field)))
     return [
@@ -123,7 +122,7 @@ def _summary(field: str) -> list:
     ]
 
 
-def _estimates(prefix: str = "") -> list:
+def _estimates(prefix: str = "") -> list[Column]:
     merged = F.hll_union_agg(f"{prefix}sketch")
     return [
         F.coalesce(F.sum(f"{prefix}filled_rows"), F.lit(0)).alias("filled_rows"),
