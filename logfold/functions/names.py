@@ -11,7 +11,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The top-level column called exactly ``name``; a dot does not step into a struct."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def sql_text(text: str) -> str:

@@ -96,5 +96,5 @@ def _sightings(
 
 def _accepted_links(flows: DataFrame, internal: str) -> DataFrame:
     accepted = filter_phrase(flows, "action", vpc.ACCEPT)
-    links = timed_events(accepted, vpc.TIME, [Field("source", "srcaddr"), Field("target", "dstaddr")])
-    return links.where(F.col("target").startswith(internal))
+    ends = [Field("source", "srcaddr"), Field("target", "dstaddr")]
+    return timed_events(accepted, vpc.TIME, ends).where(F.col("target").startswith(internal))

@@ -11,6 +11,7 @@ from logfold.functions.times import Instant, as_utc, bucket_start
 from logfold.operators.fields import Field, timed_events
 from logfold.operators.sketches import heavy_hitters
 from logfold.plans import vpc
+from logfold.sinks.replacing import replacing
 
 NOTABLE_SHARE = 0.001
 MIN_TRAINING_HOURS = 6
@@ -55,7 +56,7 @@ def store_baselines(
         (F.min("total_bytes") < F.max("total_bytes")).alias("varies"),
     )
     usable = learned.where(F.col("varies") & (F.col("training_hours") >= min_hours))
-    usable.drop("varies").write.mode("overwrite").parquet(path)
+    replacing(usable.drop("varies"), path).parquet(path)
 
 
 def score_hours(

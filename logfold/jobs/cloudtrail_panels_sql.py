@@ -95,4 +95,5 @@ CLOUDTRAIL_BOOL_SEARCH = f"""
     FROM {AUDIT_EVENTS}
     WHERE eventcategory = 'Management' AND eventtype = 'AwsApiCall'
       AND (readonly = 'false' OR errorcode = 'NotPermitted' OR identity_type = 'Root')
-      AND identity_type IS DISTINCT FROM 'AWSService' AND mfaauthenticated IS DISTINCT FROM 'true'"""
+      AND identity_type IS DISTINCT FROM 'AWSService'
+      AND mfaauthenticated IS DISTINCT FROM 'true'"""

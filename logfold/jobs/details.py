@@ -13,6 +13,7 @@ from logfold.jobs.steps import refreshed, refreshed_from_files, refreshed_from_l
 from logfold.operators.dedupe import COPIES, dedupe_events
 from logfold.operators.filters import filter_ingest_range
 from logfold.plans import cloudtrail, families, vpc, waf
+from logfold.sinks.replacing import replacing
 from logfold.sources import archive
 from logfold.storage import Workspace
 from logfold.streaming.refresh import DETAIL_FILES_PER_BATCH
@@ -110,11 +111,11 @@ def cloudtrail_dedupe_events(
     work_dir: str | None = None,
     id_columns: Sequence[str] = ("eventid",),
 ) -> DataFrame:
-    """Store one whole row per audit event, the first one delivered, and return a summary of each."""
+    """Store one whole row per audit event, the first delivered, and return a summary of each."""
     folder = Workspace(spark, "cloudtrail_dedupe_events", work_dir).path("events")
     events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
     kept = dedupe_events(events, id_columns, prefer=[archive.DELIVERED_AT, *_CALL_SUMMARY])
-    kept.write.mode("overwrite").parquet(folder)
+    replacing(kept, folder).parquet(folder)
     stored = spark.read.schema(kept.schema).parquet(folder)
     return stored.select("eventid", *_CALL_SUMMARY, archive.DELIVERED_AT, COPIES)
 

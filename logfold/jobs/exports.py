@@ -9,6 +9,7 @@ from logfold.operators.fields import Field, map_fields
 from logfold.operators.flatten import flatten_fields
 from logfold.plans import waf
 from logfold.sinks.documents import export_documents, read_documents, write_unwrapped
+from logfold.sinks.replacing import replacing
 from logfold.sources import archive, formats, schemas
 from logfold.sources.files import read_logs
 from logfold.sources.formats import JsonLines
@@ -61,7 +62,7 @@ def cloudtrail_log_group_flatten(
         keep=["ingestiontime"],
     )
     flat = flatten_fields(events, separator, positions)
-    flat.write.mode("overwrite").parquet(folder)
+    replacing(flat, folder).parquet(folder)
     stored = spark.read.schema(flat.schema).parquet(folder)
     return stored.toDF(*(name.replace(separator, "_").lower() for name in stored.columns))
 

@@ -16,7 +16,7 @@ from logfold.jobs.tables import table_name
 from logfold.operators.filters import EVENT_DATE
 from logfold.operators.rollup import WINDOW_START
 from logfold.plans.families import FAMILIES, Family
-from logfold.plans.views import DetailView
+from logfold.plans.views import DetailView, RollupView, View
 from logfold.quality.profiles import require_time_field
 from logfold.sinks.views import StoredView
 from logfold.sources.catalog import LogTable, declare_log_table
@@ -33,6 +33,12 @@ class FamilyRefresh:
     stored: StoredView
     checkpoint: str
 
+    @property
+    def counts_events(self) -> bool:
+        """Whether the view is a rollup with an event count, and so can be summarized."""
+        view = self.stored.view
+        return isinstance(view, RollupView) and any(m.aggregate == "count" for m in view.measures)
+
     def records(self, streaming: bool = False) -> DataFrame:
         """The table's records, of which only the view's fields are parsed."""
         view = self.stored.view
@@ -49,27 +55,34 @@ class FamilyRefresh:
         return start_refresh(self.stored, self.records(streaming=True), self.checkpoint, every)
 
 
+def view_folder(output: str, family: Family, view_name: str | None = None) -> str:
+    """Where a family's view, by default its five-minute one, is kept under ``output``."""
+    return f"{output}/{family.name}/{view_name or family.main_view}"
+
+
 def prepare_refreshes(
-    spark: SparkSession, sources: Mapping[str, str], output: str, view_name: str | None = None
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    output: str,
+    view_name: str | None = None,
+    declared: View | None = None,
 ) -> list[FamilyRefresh]:
     """Declare and check the table of each family in ``sources``, a folder per family name.
 
-    Every source is checked before any view is touched. A family's view, by default its five-minute
-    one, is kept in ``<output>/<family>/<view>``.
+    Every source is checked before any view is touched. ``view_name`` picks one of each family's
+    own views, or names the view that the caller has ``declared``.
     """
 
     def prepare(name: str) -> FamilyRefresh:
         family, folder = FAMILIES[name], Folder(spark, sources[name])
         if not folder.exists():
             raise FileNotFoundError(f"the {name} source {folder.path} does not exist")
-        view = family.view(view_name)
-        path = f"{output}/{name}/{view_name or family.main_view}"
+        view, path = declared or family.view(view_name), view_folder(output, family, view_name)
         table = declare_log_table(
             spark, table_name(family, folder.uri()), family.log_format, folder.path
         )
-        refresh = FamilyRefresh(family, table, StoredView(spark, view, path), f"{path}_checkpoint")
-        require_time_field(refresh.records(), view.time, folder.path)
-        return refresh
+        require_time_field(table.text(), table.log_format, view.time, folder.path)
+        return FamilyRefresh(family, table, StoredView(spark, view, path), f"{path}_checkpoint")
 
     return side_by_side(spark, prepare, sources)
 
@@ -114,10 +127,11 @@ def refresh_all_families(
     The refresh is done ``runs`` times; since each replaces the last, the report is the same.
     """
     with Workspace(spark, "refresh_all_families", work_dir) as work:
-        sources = {name: work.scratch(name) for name in FAMILIES}
-        side_by_side(
-            spark, lambda name: restore_files(spark, data_dir, FAMILIES[name], sources[name]), sources
-        )
+
+        def restore(family: Family) -> tuple[str, str]:
+            return family.name, restore_files(spark, data_dir, family, work.scratch(family.name))
+
+        sources = dict(side_by_side(spark, restore, FAMILIES.values()))
         refreshes = prepare_refreshes(spark, sources, work.path("views"))
         for _ in range(runs):
             side_by_side(spark, FamilyRefresh.run, refreshes)

@@ -23,8 +23,8 @@ _REQUEST_JSON = """(SELECT TRY_CAST(line AS JSON) AS record
                     FROM waf_lines WHERE trim(line, ' ') != '')"""
 
 
-def _class_counts(verdict: str, *classes: str) -> str:
-    return ", ".join(f"count(*) FILTER ({verdict} = '{name}') AS {name}_count" for name in classes)
+def _class_counts(*classes: str) -> str:
+    return ", ".join(f"count(*) FILTER (verdict = '{name}') AS {name}_count" for name in classes)
 
 
 def _piece_verdict(number: int, sql_type: str | None) -> str:
@@ -75,8 +75,8 @@ VPC_PROFILE_SOURCE = stacked(
     {
         name.removesuffix("_epoch"): f"""
             SELECT {index + 1} AS field_no,
-            {_class_counts(_PIECE_VERDICTS[index], "absent", "empty", "dash", "unreadable", "valid")}
-            FROM {_FLOW_PIECES}"""
+                   {_class_counts("absent", "empty", "dash", "unreadable", "valid")}
+            FROM (SELECT {_PIECE_VERDICTS[index]} AS verdict FROM {_FLOW_PIECES})"""
         for index, name in enumerate(FLOW_FIELDS)
     },
     label="field",
@@ -100,7 +100,7 @@ _READABLE = {
 WAF_PROFILE_SOURCE = stacked(
     {
         path: f"""
-            SELECT {_class_counts("verdict", "broken", "absent", "null", "unreadable", "valid")}
+            SELECT {_class_counts("broken", "absent", "null", "unreadable", "valid")}
             FROM (SELECT {_member_verdict(path, readable)} AS verdict FROM {_REQUEST_JSON})"""
         for path, readable in _READABLE.items()
     },

@@ -25,7 +25,7 @@ def from_iso(text: str) -> str:
 
 
 def whole_number(text: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 def json_texts(parent: str, *keys: str, prefix: str = "") -> str:
@@ -38,7 +38,7 @@ def json_number(path: str, sql_type: str = "INTEGER") -> str:
 
 
 def json_flag(path: str) -> str:
-    return f"CASE WHEN json_type(record, '{path}') = 'BOOLEAN' THEN (record ->> '{path}') = 'true' END"
+    return f"if(json_type(record, '{path}') = 'BOOLEAN', (record ->> '{path}') = 'true', NULL)"
 
 
 def json_list(path: str, *keys: str) -> str:
@@ -67,15 +67,20 @@ def rollup(records: str, keys: str, measures: str, minutes: int = 5) -> str:
                FROM {timed(records)} GROUP BY ALL"""
 
 
-def top(rows: str, terms: str, size: int = 10, name: str = "event_count", total: str = "count(*)") -> str:
+def top(
+    rows: str, terms: str, size: int = 10, name: str = "event_count", total: str = "count(*)"
+) -> str:
     """The non-null combinations of the columns ``terms`` with the largest ``total``, ranked."""
     known = " AND ".join(f"{term} IS NOT NULL" for term in terms.split(","))
     return f"""SELECT row_number() OVER (ORDER BY {name} DESC, {terms})::INTEGER AS rank, *
-               FROM (SELECT {terms}, {total}::BIGINT AS {name} FROM {rows} WHERE {known} GROUP BY ALL)
+               FROM (SELECT {terms}, {total}::BIGINT AS {name}
+                     FROM {rows} WHERE {known} GROUP BY ALL)
                QUALIFY rank <= {size}"""
 
 
-def ranking(rows: str, term: str, size: int = 10, name: str = "event_count", total: str = "count(*)") -> str:
+def ranking(
+    rows: str, term: str, size: int = 10, name: str = "event_count", total: str = "count(*)"
+) -> str:
     """``top`` for one expression, which becomes the text column ``term``."""
     return top(f"(SELECT *, ({term})::VARCHAR AS term FROM {rows})", "term", size, name, total)
 
@@ -86,7 +91,8 @@ def grand_total(rows: str, name: str = "event_count") -> str:
 
 def stacked(parts: Mapping[str, str], label: str = "panel") -> str:
     """Several results under each other, each with its name in the column ``label``."""
-    return " UNION ALL ".join(f"SELECT '{n}' AS {label}, * FROM ({sql})" for n, sql in parts.items())
+    labelled = (f"SELECT '{name}' AS {label}, * FROM ({sql})" for name, sql in parts.items())
+    return " UNION ALL ".join(labelled)
 
 
 def auto_bucketed(records: str) -> str:

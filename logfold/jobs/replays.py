@@ -5,12 +5,13 @@ scheduled run does. A replay always starts from nothing, in a new folder.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.times import Instant, as_utc, utc_date
+from logfold.functions.times import Instant, as_utc
 from logfold.operators.fields import Field, timed_events
 from logfold.operators.metrics import VIEW_ROWS, metric_sum, with_row_count
 from logfold.operators.rollup import DEFAULT_DELAY
@@ -37,10 +38,12 @@ def vpc_late_data_rollup(
     a report beside the view, and their total is logged.
     """
     view = replace(vpc.ROLLUP, delay=delay)
+    flows = _delivered(spark, data_dir, archive.VPC_FLOWS, view.source_paths)
     with Workspace(spark, "vpc_late_data_rollup") as work:
         stored = StoredView(spark, view, work.path("view"))
+        stored.create()
         report = LatenessReport(spark, view, vpc.BYTES, work.path("lateness"))
-        replay = daily_replay(work, data_dir, archive.VPC_FLOWS, view.source_paths)
+        replay = Replay(flows, work.scratch("deliveries"))
         for _ in replay:
             await_all(
                 start_refresh(stored, replay.landed(), work.path("checkpoint"), ONCE),
@@ -54,7 +57,8 @@ def firewall_late_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily refresh of the streaming firewall view: records counted, dropped, untimed."""
     with Workspace(spark, "firewall_late_drop_report") as work:
         report = LatenessReport(spark, firewall.ROLLUP, firewall.BYTES, work.path("lateness"))
-        replay = daily_replay(work, data_dir, archive.FIREWALL_EVENTS, report.source_paths)
+        records = _delivered(spark, data_dir, archive.FIREWALL_EVENTS, report.source_paths)
+        replay = Replay(records, work.scratch("deliveries"))
         for _ in replay:
             report.start(replay.landed(), work.path("checkpoint"), ONCE).awaitTermination()
     return report.read().drop("refresh_id")
@@ -69,8 +73,10 @@ def cloudtrail_rollup_resume(
     are open at the stop keep their counts, and the last run writes no row.
     """
     view = cloudtrail.ROLLUP_NULLABLE
+    events = _delivered(spark, data_dir, archive.CLOUDTRAIL_EVENTS, view.source_paths)
+    arrives_for_run = F.when(F.col(DELIVERED_AT) < as_utc(stop_at), 1).otherwise(2)
     with Workspace(spark, "cloudtrail_rollup_resume") as work:
-        replay = _split_replay(work, data_dir, archive.CLOUDTRAIL_EVENTS, view.source_paths, stop_at)
+        replay = Replay(events, work.scratch("deliveries"), arrives_for_run)
         for run in (1, 2, 3):
             replay.deliver(str(run))
             stamp = Field("written_in_run", type="int", default=run, stored="written_in_run")
@@ -88,31 +94,41 @@ def waf_manual_refresh(
     Replacing the view again changes nothing; the last refresh appends, which doubles it.
     """
     view = waf.ROLLUP_NULLABLE
-    with Workspace(spark, "waf_manual_refresh") as work:
-        stored = StoredView(spark, view, work.path("view"))
-        replay = _split_replay(
-            work, data_dir, archive.WAF_REQUESTS, view.source_paths, first_refresh_at
+    work = Workspace(spark, "waf_manual_refresh")
+    stored = StoredView(spark, view, work.path("view"))
+    whole = archive.WAF_REQUESTS.read(spark, data_dir)
+    early = whole.where(F.col(DELIVERED_AT) < as_utc(first_refresh_at))
+    refreshes = [
+        (early, "overwrite"),
+        (whole, "overwrite"),
+        (whole, "overwrite"),
+        (whole, "append"),
+    ]
+    for number, (requests, mode) in enumerate(refreshes, start=1):
+        stored.refresh(requests, mode)
+        totals = metric_sum(with_row_count(stored.read()), VIEW_ROWS, view.count_column).select(
+            F.lit(number).alias("refresh_no"),
+            F.lit(mode).alias("write_mode"),
+            VIEW_ROWS,
+            F.col(view.count_column).alias("total_events"),
         )
-        for number, mode in enumerate(("overwrite", "overwrite", "overwrite", "append"), start=1):
-            replay.deliver(str(number))
-            stored.refresh(replay.landed(streaming=False), mode)
-            totals = metric_sum(with_row_count(stored.read()), VIEW_ROWS, view.count_column).select(
-                F.lit(number).alias("refresh_no"),
-                F.lit(mode).alias("write_mode"),
-                VIEW_ROWS,
-                F.col(view.count_column).alias("total_events"),
-            )
-            totals.write.mode("append").parquet(work.path("history"))
+        totals.write.mode("append").parquet(work.path("history"))
     return spark.read.schema(totals.schema).parquet(work.path("history"))
 
 
-def merge_daily_flows(work: Workspace, data_dir: str) -> tuple[MergedView, Replay]:
-    """Merge each day's deliveries into a stored traffic view; return the view and the deliveries."""
-    merged = MergedView(work.spark, vpc.ROLLUP, work.path("view"))
-    replay = daily_replay(work, data_dir, archive.VPC_FLOWS, merged.source_paths)
-    for day in replay:
-        merged.merge(replay.records_of(day), batch_id=day)
-    return merged, replay
+def merge_flow_batches(
+    spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], work_dir: str | None = None
+) -> DataFrame:
+    """The stored traffic view after each named batch of flows has been merged into it.
+
+    Late flows correct old windows. A batch that is offered again, in this run or in a later one in
+    the same ``work_dir``, counts once.
+    """
+    merged = MergedView(spark, vpc.ROLLUP, Workspace(spark, "vpc_merged", work_dir).path("view"))
+    for name, flows in batches:
+        if not merged.merge(flows, name):
+            logger.info("batch %s is already in the view", name)
+    return merged.read()
 
 
 def waf_live_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,23 +138,16 @@ def waf_live_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     with Workspace(spark, "waf_live_top_clients") as work:
         blocked = {"blocked_count": ("action", waf.BLOCK)}
         panel = Leaderboard(spark, work.path("panel"), "webaclid", "clientip", blocked)
-        replay = daily_replay(work, data_dir, archive.WAF_REQUESTS, paths)
+        records = _delivered(spark, data_dir, archive.WAF_REQUESTS, paths)
+        replay = Replay(records, work.scratch("deliveries"))
         requests = timed_events(replay.landed(), waf.TIME, fields)
         for _ in replay:
             panel.start(requests, work.path("checkpoint"), ONCE).awaitTermination()
     return panel.read()
 
 
-def daily_replay(work: Workspace, data_dir: str, table: ArchiveTable, paths: list[str]) -> Replay:
-    """A replay of the fields at ``paths``, with one delivery per UTC date."""
-    records = table.only([*paths, DELIVERED_AT]).read(work.spark, data_dir)
-    return Replay(records, utc_date(F.col(DELIVERED_AT)), work.scratch("deliveries"))
-
-
-def _split_replay(
-    work: Workspace, data_dir: str, table: ArchiveTable, paths: list[str], moment: Instant
-) -> Replay:
-    """A replay of the fields at ``paths``: delivery 1 before ``moment``, delivery 2 from then."""
-    records = table.only([*paths, DELIVERED_AT]).read(work.spark, data_dir)
-    delivery = F.when(F.col(DELIVERED_AT) < as_utc(moment), 1).otherwise(2)
-    return Replay(records, delivery, work.scratch("deliveries"))
+def _delivered(
+    spark: SparkSession, data_dir: str, table: ArchiveTable, paths: Iterable[str]
+) -> DataFrame:
+    """A table's delivery times and the fields at ``paths``, which is all that a replay copies."""
+    return table.only([*paths, DELIVERED_AT]).read(spark, data_dir)

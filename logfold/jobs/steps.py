@@ -44,7 +44,8 @@ def refreshed_from_files(
     with work:
         folder = restore_files(work.spark, data_dir, family, work.scratch("files"))
         log_format = family.log_format.only(view.source_paths)
-        return refreshed(work, view, read_logs(work.spark, log_format, folder, streaming, max_files))
+        records = read_logs(work.spark, log_format, folder, streaming, max_files)
+        return refreshed(work, view, records)
 
 
 def refreshed_from_log_group(

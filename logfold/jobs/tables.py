@@ -37,7 +37,7 @@ def cloudtrail_flat_table(
 ) -> DataFrame:
     """The compact audit table, whose payloads are typed, in its flat 33-column form.
 
-    The files are read nested and flattened afterwards; a flat schema would match none of their keys.
+    The files are read nested and flattened afterwards; a flat schema would miss their nested keys.
     """
     work = Workspace(spark, "cloudtrail_flat_table", work_dir)
     table = _validated(work, data_dir, families.CLOUDTRAIL, formats.CLOUDTRAIL_COMPACT)

@@ -22,7 +22,9 @@ _TOTALS = {
 
 
 def _by_each_total(flows: str, panel: str, term: str) -> dict[str, str]:
-    return {f"{panel}_by_{by}": ranking(flows, term, 10, "total", sql) for by, sql in _TOTALS.items()}
+    return {
+        f"{panel}_by_{by}": ranking(flows, term, 10, "total", sql) for by, sql in _TOTALS.items()
+    }
 
 
 VPC_DASHBOARD = stacked(
@@ -49,6 +51,7 @@ VPC_DASHBOARD_FILTERED = stacked(
     }
 )
 
+_PORT_VIEW = f"({VPC_ROLLUP_PORT})"
 _CONTROLS = {
     "srcaddr": "srcaddr",
     "dstaddr": "CASE WHEN starts_with(dstaddr, '24') THEN dstaddr END",
@@ -58,7 +61,7 @@ _CONTROLS = {
 }
 
 VPC_FILTER_OPTIONS = stacked(
-    {name: ranking(f"({VPC_ROLLUP_PORT})", term, 5, "view_rows") for name, term in _CONTROLS.items()},
+    {name: ranking(_PORT_VIEW, term, 5, "view_rows") for name, term in _CONTROLS.items()},
     label="field",
 )
 

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from logfold.functions.names import column
-
 
 def join_countries(
     totals: DataFrame, countries: DataFrame, code: str, keep_all: bool = True
@@ -13,5 +11,5 @@ def join_countries(
     With ``keep_all``, countries without a total stay, so that the map still draws them. A code
     that names no country has no shape and gives no row.
     """
-    matched = countries.join(totals, column("iso2") == column(code), "left" if keep_all else "inner")
-    return matched.drop(code)
+    how = "left" if keep_all else "inner"
+    return countries.join(totals.withColumnRenamed(code, "iso2"), "iso2", how)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 
 from logfold.functions import times
-from logfold.functions.names import column
+from logfold.functions.names import sql_text
 from logfold.functions.paths import Located, locate
 from logfold.operators.flatten import gather_positions
+from logfold.operators.rollup import only_timed
 
 # Field types that give a timestamp, named after the way the log writes it.
 EPOCH_SECONDS = "epoch_seconds"
@@ -79,7 +80,8 @@ class Field:
         """
         choices = [self._cast(place) for place in self.locate(schema)]
         if self.default is not None or not choices:
-            choices.append(F.lit(self.default).cast(self.sql_type))
+            default = "NULL" if self.default is None else sql_text(str(self.default))
+            choices.append(F.expr(f"CAST({default} AS {self.sql_type})"))
         return choices[0] if len(choices) == 1 else F.coalesce(*choices)
 
     def read_time(self, raw: Column) -> Column:
@@ -87,7 +89,7 @@ class Field:
         return _TIME_READERS[self.type](raw)
 
     def _cast(self, place: Located) -> Column:
-        value = F.col(place.name)
+        value = F.expr(place.name)
         if place.data_type.simpleString() == self.sql_type:
             return value
         if self.type not in _TIME_READERS:
@@ -100,13 +102,15 @@ class Field:
 def map_fields(records: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """One column per field, cast and filled, from nested or flat ``records``."""
     records = gather_positions(records)
-    return records.select(*(field.value(records.schema).alias(field.name) for field in fields))
+    schema = records.schema
+    values = {field.name: field.value(schema) for field in fields}
+    return records.select(*values.values()).toDF(*values)
 
 
 def timed_events(records: DataFrame, time: Field, fields: Iterable[Field] = ()) -> DataFrame:
     """``time`` and ``fields`` of the records that have a readable time."""
     time.require(records.schema)
-    return map_fields(records, [time, *fields]).where(column(time.name).isNotNull())
+    return only_timed(map_fields(records, [time, *fields]), time.name)
 
 
 def _cast_by_name(value: Column, found: DataType, wanted: DataType) -> Column:

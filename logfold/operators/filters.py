@@ -66,13 +66,14 @@ def matches(rows: DataFrame, path: str, wanted: Any) -> Column:
     """Whether the field at ``path`` is one of the ``wanted`` values, or is a list holding one."""
     target = Field(path)
     target.require(rows.schema)
-    values = list(wanted) if isinstance(wanted, list | tuple | set | frozenset) else [wanted]
-    tests = [
-        F.arrays_overlap(F.col(name), F.lit(values).cast(data_type))
-        if isinstance(data_type, ArrayType)
-        else F.col(name).isin(values)
-        for name, data_type in target.locate(rows.schema)
-    ]
+    values = wanted if isinstance(wanted, list | tuple | set | frozenset) else [wanted]
+    tests = []
+    for name, data_type in target.locate(rows.schema):
+        # The values take the field's type. Casting the field instead could fail on any row.
+        is_list = isinstance(data_type, ArrayType)
+        typed = [F.lit(v).try_cast(data_type.elementType if is_list else data_type) for v in values]
+        value = F.col(name)
+        tests.append(F.arrays_overlap(value, F.array(*typed)) if is_list else value.isin(typed))
     return reduce(operator.or_, tests)
 
 

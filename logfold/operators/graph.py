@@ -9,7 +9,7 @@ Neighbours are only ever aggregated, never gathered into a list.
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -99,7 +99,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
 
-def _store(rows: DataFrame, path: str, count: Column | None = None) -> tuple[DataFrame, int]:
+def _store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write ``rows`` as a table; return that table and its number of rows."""
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(path)

@@ -64,9 +64,10 @@ def rank_panels(view: DataFrame, panels: Sequence[Panel], total: str = "total")
 
     A panel without a field is one row with a null term, and shows 0 if the view is empty.
     """
-    return _leaders(_totals(view, panels), panels).select(
-        "panel", RANK, "term", F.col("total").alias(total)
-    )
+    longest = max(panel.size for panel in panels)
+    ranked = first_rows(_totals(view, panels), [F.col("total").desc(), "term"], longest, ["panel"])
+    shown = ranked.where(F.col(RANK) <= F.col("size"))
+    return shown.select("panel", RANK, "term", F.col("total").alias(total))
 
 
 def rank_panels_with_other(
@@ -76,20 +77,24 @@ def rank_panels_with_other(
 
     ``bucket_kind`` keeps that row apart from a real term of the same spelling.
     """
-    totals = _totals(view, panels)
-    shown = _leaders(totals, panels).withColumn("bucket_kind", F.lit("term"))
-    overall = (
-        totals.groupBy("panel", "size")
-        .agg(F.sum("total").alias("total"), F.count("term").alias("terms"))
-        .where(F.col("terms") > F.col("size"))
-        .withColumns(
-            {RANK: F.col("size") + 1, "bucket_kind": F.lit("other"), "term": F.lit("Other")}
-        )
-    )
-    shown_total = F.when(F.col("bucket_kind") == "term", F.col("total"))
-    remainder = F.col("total") - F.sum(shown_total).over(Window.partitionBy("panel"))
-    return shown.unionByName(overall.drop("terms")).select(
-        "panel", RANK, "bucket_kind", "term", shown_total.otherwise(remainder).alias(total)
+    # Each list gets one more row, without a term, for all its terms together. That row is ranked
+    # first, so it survives the cut, and what the shown terms leave of it is the rest.
+    keys = ["panel", "size", "term"]
+    lists = _totals(view, panels).groupingSets([keys, keys[:-1]], *keys)
+    totals = lists.agg(F.sum("total").alias("total"), F.count("*").alias("terms"))
+    is_term = F.col("term").isNotNull()
+    longest = max(panel.size for panel in panels)
+    ranked = first_rows(totals, [is_term, F.col("total").desc(), "term"], longest + 1, ["panel"])
+
+    term_total = F.when(is_term, F.col("total"))
+    rest = F.col("total") - F.sum(term_total).over(Window.partitionBy("panel"))
+    is_shown = is_term & (F.col(RANK) <= F.col("size") + 1)
+    return ranked.where(is_shown | (F.col("terms") > F.col("size"))).select(
+        "panel",
+        F.when(is_term, F.col(RANK) - 1).otherwise(F.col("size") + 1).alias(RANK),
+        F.when(is_term, "term").otherwise("other").alias("bucket_kind"),
+        F.coalesce("term", F.lit("Other")).alias("term"),
+        term_total.otherwise(rest).alias(total),
     )
 
 
@@ -138,9 +143,3 @@ def _totals(view: DataFrame, panels: Sequence[Panel]) -> DataFrame:
         for panel, label in zip(panels, labels, strict=True)
     ]
     return groups.select(F.inline(F.array(*entries))).where(F.col("panel").isNotNull())
-
-
-def _leaders(totals: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    longest = max(panel.size for panel in panels)
-    ranked = first_rows(totals, [F.col("total").desc(), "term"], longest, ["panel"])
-    return ranked.where(F.col(RANK) <= F.col("size"))

@@ -106,7 +106,8 @@ def top_terms_nested(view: DataFrame, levels: Sequence[Level], measure: str) ->
         candidates, known = leaves.alias("leaf"), []
         if chosen is not None:
             same_parent = [_side("leaf", p).eqNullSafe(_side("path", p)) for p in parents]
-            candidates = candidates.join(broadcast_if_few(chosen, most_paths).alias("path"), same_parent)
+            paths = broadcast_if_few(chosen, most_paths).alias("path")
+            candidates = candidates.join(paths, same_parent)
             known = [_side("path", name) for name in chosen.columns]
         totals = candidates.groupBy(*known, _side("leaf", level.field)).agg(
             F.sum(_side("leaf", measure)).alias(level.total)

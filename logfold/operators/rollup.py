@@ -63,6 +63,16 @@ def distinct_rollup(
     return _with_start(counted)
 
 
+def only_timed(events: DataFrame, time: str) -> DataFrame:
+    """The events whose column ``time`` is not null.
+
+    Spark would push a plain filter below the expression that parses the time, and so parse every
+    time twice. It cannot push one through a generator.
+    """
+    parsed_once = events.withColumn(time, F.expr(f"explode(array({quoted(time)}))"))
+    return parsed_once.where(f"{quoted(time)} IS NOT NULL")
+
+
 def _windowed(events: DataFrame, time: str, width: str, delay: str) -> tuple[DataFrame, Column]:
     """The timed events and the expression that groups them by window.
 
@@ -73,8 +83,7 @@ def _windowed(events: DataFrame, time: str, width: str, delay: str) -> tuple[Dat
         window = F.window(column(time), f"{duration_seconds(width)} seconds")
         marked = events.withWatermark(quoted(time), f"{duration_seconds(delay)} seconds")
         return marked, window.alias(WINDOW_START)
-    timed = events.where(column(time).isNotNull())
-    return timed, bucket_start(column(time), width).alias(WINDOW_START)
+    return only_timed(events, time), bucket_start(column(time), width).alias(WINDOW_START)
 
 
 def _with_start(rollup: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def heavy_hitters(
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(item, {room})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where there is no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {room})").alias("sketch"),
     )

@@ -175,14 +175,15 @@ class RollupView(View):
     @classmethod
     def declared(cls, declaration: Mapping[str, Any]) -> Self:
         """The view that plain data, such as parsed JSON, describes by these attributes."""
-        return cls(
-            **{
-                **declaration,
+        try:
+            fields = {
                 "time": Field(**{"name": "event_time", **declaration["time"]}),
                 "keys": tuple(Field(**key) for key in declaration.get("keys", ())),
                 "measures": tuple(Measure(**measure) for measure in declaration["measures"]),
             }
-        )
+            return cls(**{**declaration, **fields})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"not a valid view declaration: {error!r}") from error
 
     def keeping_nulls(self) -> Self:
         """The same view without defaults: null keys stay null, and so do sums of only nulls."""

@@ -30,11 +30,12 @@ def source_health(text: DataFrame, log_format: LogFormat, time: Field) -> DataFr
     no readable ``time``.
     """
     timed = log_format.only(time.paths)
-    units = timed.decode(text.where(not_blank_sql())).selectExpr(
-        f"{log_format.damaged_sql()} AS damaged",
-        f"posexplode_outer({timed.records_sql()}) AS (position, record)",
+    units = timed.decode(text.where(not_blank_sql()))
+    records = (
+        units.withColumn("damaged", F.expr(log_format.damaged_sql()))
+        .selectExpr("damaged", f"posexplode_outer({timed.records_sql()}) AS (position, record)")
+        .select("damaged", "position", "record.*")
     )
-    records = units.select("damaged", "position", "record.*")
     starts_unit = F.coalesce("position", F.lit(0)) == 0
     untimed = F.col("position").isNotNull() & time.value(timed.schema).isNull()
     return records.agg(
@@ -45,16 +46,17 @@ def source_health(text: DataFrame, log_format: LogFormat, time: Field) -> DataFr
     )
 
 
-def require_time_field(records: DataFrame, time: Field, source_name: str) -> None:
-    """Raise ``MissingFieldError`` if there are records and none of them has the field ``time``.
+def require_time_field(text: DataFrame, log_format: LogFormat, time: Field, source: str) -> None:
+    """Raise ``MissingFieldError`` if a source has text, but no record with the field ``time``.
 
     That is what the wrong folder or schema looks like. For a sound source the search ends at its
     first record.
     """
-    time.require(records.schema)
+    time.require(log_format.schema)
+    records = log_format.only(time.paths).parse(text)
     raw_time = Field(time.name, time.source).value(records.schema)
-    if records.where(raw_time.isNotNull()).isEmpty() and not records.isEmpty():
-        raise MissingFieldError(f"no record in {source_name} has the time field {time.paths[0]}")
+    if records.where(raw_time.isNotNull()).isEmpty() and not text.where(not_blank_sql()).isEmpty():
+        raise MissingFieldError(f"no record in {source} has the time field {time.paths[0]}")
 
 
 def profile_source(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -124,7 +126,7 @@ def match_schema(text: DataFrame, declared: Sequence[str]) -> DataFrame:
     """
     parser = JsonDocuments(MapType(schemas.TEXT, schemas.TEXT))
     records = parser.decode(text).select(F.explode(F.expr(parser.records_sql())).alias("record"))
-    keys = records.select("record", F.explode(F.array_distinct(F.map_keys("record"))).alias("field"))
+    keys = records.withColumn("field", F.explode(F.array_distinct(F.map_keys("record"))))
     found = keys.select("field", F.try_element_at("record", "field").isNull().alias("is_null"))
 
     one_row = text.sparkSession.range(0, 1, numPartitions=1)
@@ -151,7 +153,8 @@ def _fits(value: Column, field: Field) -> Column:
         return field.read_time(F.try_variant_get(value, "$", "string")).isNotNull()
     if field.sql_type.startswith("array"):
         return F.try_variant_get(value, "$", "array<variant>").isNotNull()
-    return F.to_json(value).try_cast(field.sql_type).isNotNull()
+    is_whole = F.schema_of_variant(value) == "BIGINT"
+    return F.when(is_whole, value).try_cast(field.sql_type).isNotNull()
 
 
 def _count_classes(rows: DataFrame, tests: Mapping[str, Mapping[str, Column]]) -> DataFrame:

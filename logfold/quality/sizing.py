@@ -1,4 +1,4 @@
-"""Choosing a view's design: how far a width and a set of keys shrink the events, and at what cost."""
+"""Choosing a view's design: how far a width and its keys shrink the events, and at what cost."""
 
 import time
 from collections.abc import Callable, Mapping, Sequence

@@ -36,7 +36,9 @@ class BatchFolders:
             for name, folder in self._started()
         )
 
-    def commit(self, batch_id: int | str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def commit(
+        self, batch_id: int | str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
         """Write a batch after all that were started before it."""
         sequence = max((int(name["sequence"]) for name, _ in self._started()), default=0) + 1
         name = f"{sequence:010d}_{batch_id}"

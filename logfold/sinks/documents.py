@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.names import quoted
 from logfold.plans.views import View
+from logfold.sinks.replacing import replacing
 from logfold.sources.formats import LogFormat
 from logfold.sources.log_groups import message_format, messages
 
@@ -31,7 +32,7 @@ def to_documents(rows: DataFrame, view: View) -> DataFrame:
 
 def export_documents(rows: DataFrame, view: View, path: str) -> None:
     """Write a view's documents as JSON Lines files, replacing an earlier export."""
-    to_documents(rows, view).write.mode("overwrite").text(path)
+    replacing(to_documents(rows, view), path).text(path)
 
 
 def read_documents(spark: SparkSession, view: View, path: str, names: Sequence[str]) -> DataFrame:
@@ -63,5 +64,5 @@ def write_unwrapped(
         .where(F.col("record").isNotNull())
         .select(*map(quoted, keep), "record.*")
     )
-    unwrapped.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+    replacing(unwrapped, path).options(**_JSON_OPTIONS).json(path)
     return outcome.get["failed"]

@@ -8,6 +8,7 @@ from logfold.functions.names import column, quoted
 from logfold.functions.times import utc_date
 from logfold.operators.filters import EVENT_DATE, NO_FILTERS, Filters
 from logfold.plans.views import View
+from logfold.sinks.replacing import earlier_output, replacing
 from logfold.storage import Folder
 
 WRITE_MODES = ("overwrite", "append")
@@ -24,6 +25,10 @@ class StoredView:
     view: View
     path: str
 
+    def create(self) -> None:
+        """Make the view readable before its first refresh, as an empty one."""
+        Folder(self.spark, self.path).create()
+
     def refresh(self, records: DataFrame, mode: str = "overwrite", compact: bool = False) -> None:
         """Recompute the view from all of ``records``.
 
@@ -39,8 +44,7 @@ class StoredView:
         rows = self.in_stored_form(self.view.build(records))
         if compact:
             rows = rows.hint("rebalance", EVENT_DATE)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.partitionBy(EVENT_DATE).parquet(self.path)
+        replacing(rows, self.path, EVENT_DATE).mode(mode).parquet(self.path)
 
     def read(self, filters: Filters = NO_FILTERS) -> DataFrame:
         """The stored rows that pass ``filters``, under their short names."""
@@ -66,14 +70,12 @@ class StoredView:
     def check_folder(self, streaming: bool) -> None:
         """Refuse a folder that holds anything but a view written in the same way.
 
-        Replacing a mistyped path would destroy other data. And where a stream has written, readers
-        see only the files in its commit log, so manual and automatic refresh cannot share a folder.
+        Where a stream has written, readers see only the files in its commit log, so manual and
+        automatic refresh cannot share a folder.
         """
-        names = Folder(self.spark, self.path).names()
-        data = [name for name in names if not name.startswith(("_", "."))]
-        if foreign := [name for name in data if not name.startswith(f"{EVENT_DATE}=")]:
-            raise ValueError(f"{self.path} holds {foreign[0]}, which is no part of a stored view")
-        if _STREAM_LOG in names and not streaming:
+        dates = earlier_output(self.spark, self.path, EVENT_DATE)
+        streamed = (Folder(self.spark, self.path) / _STREAM_LOG).exists()
+        if streamed and not streaming:
             raise ValueError(f"{self.path} is refreshed automatically; choose another folder")
-        if data and streaming and _STREAM_LOG not in names:
+        if dates and streaming and not streamed:
             raise ValueError(f"{self.path} is refreshed manually; choose another folder")

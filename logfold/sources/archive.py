@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from logfold.functions.paths import prune
+from logfold.sinks.replacing import replacing
 from logfold.sources import schemas
 from logfold.sources.formats import TEXT_COLUMN, LogFormat
 from logfold.sources.schemas import LONG, TEXT, TIME, schema_of, texts
-from logfold.storage import MARK_COMPLETE, Folder
+from logfold.storage import Folder
 
 DELIVERED_AT = "delivered_at"
 
@@ -58,8 +59,8 @@ class RawArchiveTable(ArchiveTable):
         shuffle, and one huge original file weighs on no single task.
         """
         if not Folder(spark, path).is_complete():
-            writer = self.text(spark, data_dir).write.mode("overwrite")
-            writer.options(**MARK_COMPLETE, **log_format.text_options).text(path)
+            writer = replacing(self.text(spark, data_dir), path)
+            writer.options(**log_format.text_options).text(path)
         return path
 
 

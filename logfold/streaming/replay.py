@@ -5,43 +5,55 @@ order, to rebuild it faithfully or to try a delay or a restart before relying on
 """
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from logfold.functions.times import as_utc, utc_date
+from logfold.sources.archive import DELIVERED_AT
 from logfold.sources.files import read_parquet
 from logfold.storage import Folder
 
 _DELIVERY = "delivery"
 
 
+def daily_batches(records: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Each UTC date of delivery with its records, in date order, for a consumer of batches.
+
+    A batch is a range of ``delivered_at``, so that its scan skips the files of the other days.
+    """
+    delivered = F.col(DELIVERED_AT)
+    dates = records.select(utc_date(delivered)).distinct().collect()
+    batches = []
+    for day in sorted(row[0].isoformat() for row in dates):
+        midnight = as_utc(day)
+        in_day = (delivered >= midnight) & (delivered < midnight + timedelta(days=1))
+        batches.append((day, records.where(in_day)))
+    return batches
+
+
 class Replay:
     """Records that are held back under ``folder`` and let into a landing folder one by one.
 
-    ``delivery`` gives the name of each record's delivery. The records are split up in a single
-    pass, unchanged. ``folder`` must be new.
+    ``delivery`` gives the name of each record's delivery, by default the UTC date on which it was
+    delivered. The records are split up in a single pass, unchanged. ``folder`` must be new.
     """
 
-    def __init__(self, records: DataFrame, delivery: Column, folder: str):
+    def __init__(self, records: DataFrame, folder: str, delivery: Column | None = None):
         self._spark = records.sparkSession
         self._schema = records.schema
         self._waiting = Folder(self._spark, folder) / "waiting"
         self._landing = Folder(self._spark, folder) / "landing"
+        if delivery is None:
+            delivery = utc_date(F.col(DELIVERED_AT))
         named = records.withColumn(_DELIVERY, delivery)
         named.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
         self._landing.create()
 
-    def landed(self, streaming: bool = True) -> DataFrame:
-        """The records as a stream that follows the deliveries, or as a batch of those so far."""
-        return read_parquet(self._spark, self._schema, self._landing.path, streaming)
-
-    @property
-    def delivered(self) -> list[str]:
-        """The names of the deliveries that have landed, in order."""
-        return self._landing.names()
-
-    def records_of(self, name: str) -> DataFrame:
-        """The records of one delivery that has landed."""
-        return read_parquet(self._spark, self._schema, (self._landing / name).path)
+    def landed(self) -> DataFrame:
+        """The records as a stream that follows the deliveries."""
+        return read_parquet(self._spark, self._schema, self._landing.path, streaming=True)
 
     def deliver(self, name: str) -> None:
         """Let one delivery land; nothing happens if no record belongs to it."""

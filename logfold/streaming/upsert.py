@@ -45,13 +45,8 @@ class MergedView:
         if isinstance(self.view, DistinctRollupView) or not combinable:
             raise ValueError("averages and distinct counts cannot be merged batch by batch")
 
-    @property
-    def source_paths(self) -> list[str]:
-        """The paths that a reader has to provide."""
-        return [*self.view.source_paths, DELIVERED_AT]
-
     def merge(self, records: DataFrame, batch_id: int | str) -> bool:
-        """Add a batch of records to the view, unless it is already in; return whether it was new."""
+        """Add a batch of records to the view unless it is in already; return whether it was new."""
         batches = BatchFolders(self.spark, self.path)
         if batches.holds(batch_id):
             return False
