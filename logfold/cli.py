@@ -5,34 +5,35 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.dashboards import cloudtrail, firewall, vpc, waf
+from logfold.dashboards.catalog import answer_dashboard
 from logfold.functions.times import time_ago
 from logfold.jobs.catalog import JOBS
-from logfold.jobs.families import prepare_refreshes, side_by_side, summarize_views, view_folder
+from logfold.jobs.families import (
+    checkpoint_folder,
+    prepare_refreshes,
+    side_by_side,
+    stored_view,
+    summarize_views,
+)
 from logfold.operators.filters import Filters
 from logfold.plans.families import FAMILIES
 from logfold.plans.views import RollupView
 from logfold.quality.profiles import source_health
 from logfold.quality.reconcile import reconcile_view
-from logfold.sinks.views import StoredView
+from logfold.sinks.views import WRITE_MODES
 from logfold.sources.archive import LOG_EXPORTS
 from logfold.sources.catalog import declare_log_table
 from logfold.sources.files import read_logs, read_parquet
+from logfold.sources.formats import EXPORT_DOCUMENTS
 from logfold.sources.log_groups import log_group_records
 from logfold.streaming.refresh import DEFAULT_INTERVAL, ONCE, await_all, start_refresh
 
-DASHBOARDS = {
-    "vpc": vpc.PANELS,
-    "cloudtrail": cloudtrail.PANELS,
-    "waf": waf.PANELS,
-    "firewall": firewall.PANELS,
-}
-
 # How much of a result is printed; ``job --output`` stores all of it.
 _SHOWN_ROWS = 100
 _SHOWN_CHARACTERS = 80
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("logfold").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or _new_session(), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"logfold: {error}", file=sys.stderr)
         return 1
     return 0
@@ -77,41 +78,41 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.mode == "automatic":
         await_all(*(each.start(args.every) for each in refreshes))
     else:
-        mode = "append" if args.append else "overwrite"
-        side_by_side(spark, lambda each: each.run(mode, args.compact), refreshes)
+        side_by_side(spark, lambda each: each.run(args.write_mode, args.compact), refreshes)
     if rollups := [each for each in refreshes if each.counts_events]:
         _show("stored views", summarize_views(rollups).orderBy("family", "event_date"))
 
 
 def refresh_log_group(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh a view straight from the Parquet exports of a log group, with no table declared."""
-    family = FAMILIES[args.family]
-    stored = StoredView(spark, family.view(args.view), view_folder(args.output, family, args.view))
-    automatic = args.mode == "automatic"
-    exports = read_parquet(spark, LOG_EXPORTS.schema, args.exports, streaming=automatic)
-    records = log_group_records(
-        exports, family.log_format, stored.view.source_paths, args.group or family.name
-    )
-    if automatic:
-        await_all(start_refresh(stored, records, f"{stored.path}_checkpoint", args.every))
+    """Refresh a view straight from the exported messages of a log group, with no table declared."""
+    family, streaming = FAMILIES[args.family], args.mode == "automatic"
+    if args.json:
+        exports, group = read_logs(spark, EXPORT_DOCUMENTS, args.source, streaming), None
     else:
-        stored.refresh(records, "append" if args.append else "overwrite", args.compact)
+        exports = read_parquet(spark, LOG_EXPORTS.schema, args.source, streaming)
+        group = args.group or family.name
+    paths = family.view(args.view).source_paths
+    _refresh_from(log_group_records(exports, family.log_format, paths, group), args)
+
+
+def refresh_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh a view from typed records in Parquet files, nested or flat."""
+    schema = spark.read.option("recursiveFileLookup", True).parquet(args.source).schema
+    _refresh_from(read_parquet(spark, schema, args.source, args.mode == "automatic"), args)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a family's dashboard from its stored five-minute view."""
-    family, panels = FAMILIES[args.family], DASHBOARDS[args.family]
-    if unknown := [name for name in args.panel if name not in panels]:
-        raise ValueError(f"{family.name} has no panel {unknown[0]!r}, only {', '.join(panels)}")
+    family = FAMILIES[args.family]
+    view_name = args.view or family.main_view
     filters = Filters(
         start=time_ago(args.last, args.end) if args.last else args.start,
         end=args.end,
         selections=_by_column(args.select),
         exclusions=_by_column(args.exclude),
     )
-    view = StoredView(spark, family.view(), view_folder(args.views, family)).read(filters)
-    for name in args.panel or panels:
-        answer = panels[name](view)
+    view = stored_view(spark, args.views, family, view_name).read(filters)
+    for name, answer in answer_dashboard(family.name, view_name, view, args.panel).items():
         _show(name, answer.orderBy(*answer.columns))
 
 
@@ -122,7 +123,7 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     if not isinstance(view, RollupView):
         raise ValueError(f"{args.view} is not a rollup")
     records = read_logs(spark, family.log_format.only(view.time.paths), args.source)
-    stored = StoredView(spark, view, view_folder(args.views, family, args.view))
+    stored = stored_view(spark, args.views, family, args.view)
     windows = reconcile_view(records, stored.read(), view)
     _show("windows that differ", windows.where("status != 'ok'").orderBy(view.time_column))
 
@@ -139,11 +140,19 @@ def job(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(args.name, result)
 
 
+def _refresh_from(records: DataFrame, args: argparse.Namespace) -> None:
+    stored = stored_view(records.sparkSession, args.output, FAMILIES[args.family], args.view)
+    if records.isStreaming:
+        await_all(start_refresh(stored, records, checkpoint_folder(stored), args.every))
+    else:
+        stored.refresh(records, args.write_mode, args.compact)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, takes_family: bool = True) -> argparse.ArgumentParser:
+    def add(command: Callable, takes_family: bool = True) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=command)
@@ -164,12 +173,19 @@ def _parser() -> argparse.ArgumentParser:
     _add_refresh_options(sub)
 
     sub = add(refresh_log_group)
-    sub.add_argument("exports", help="folder of exported messages")
-    sub.add_argument("--group", help="name of the log group (default: FAMILY)")
+    sub.add_argument("source", help="folder of exported messages, by default in Parquet")
+    form = sub.add_mutually_exclusive_group()
+    form.add_argument("--group", help="the log group to take from Parquet (default: FAMILY)")
+    form.add_argument("--json", action="store_true", help="one log group's envelopes in JSON files")
+    _add_refresh_options(sub)
+
+    sub = add(refresh_parquet)
+    sub.add_argument("source", help="folder of Parquet files that share one schema")
     _add_refresh_options(sub)
 
     sub = add(dashboard)
     sub.add_argument("views", help="the output folder of a refresh")
+    _add_view_option(sub)
     sub.add_argument("--panel", action="append", default=[], help="default: all")
     since = sub.add_mutually_exclusive_group()
     since.add_argument("--start", help="earliest window, in UTC unless it has an offset")
@@ -181,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(reconcile)
     sub.add_argument("source", help="folder of raw log files")
     sub.add_argument("views", help="the output folder of a refresh")
-    sub.add_argument("--view", help="default: the five-minute view that the dashboard reads")
+    _add_view_option(sub)
 
     sub = add(job, takes_family=False)
     sub.add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
@@ -191,16 +207,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_view_option(parser: argparse.ArgumentParser) -> None:
+    views = "; ".join(f"{name}: {', '.join(family.views)}" for name, family in FAMILIES.items())
+    parser.add_argument("--view", help=f"by default a family's first ({views})")
+
+
 def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the views and checkpoints")
-    parser.add_argument("--view", help="default: the five-minute view that the dashboard reads")
+    _add_view_option(parser)
     parser.add_argument("--mode", choices=("manual", "automatic"), default="manual")
     parser.add_argument(
         "--every",
         default=DEFAULT_INTERVAL,
         help=f"automatic: the interval (default: %(default)s), or '{ONCE}' for the waiting input",
     )
-    parser.add_argument("--append", action="store_true", help="manual: add instead of replacing")
+    parser.add_argument(
+        "--write-mode", choices=WRITE_MODES, default="overwrite", help="manual: replace or add"
+    )
     parser.add_argument("--compact", action="store_true", help="manual: write few files per date")
 
 

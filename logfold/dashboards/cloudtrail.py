@@ -62,11 +62,3 @@ def read_write_series(view: DataFrame, interval: str = AUTO) -> DataFrame:
     kinds = {"read_events": ("readonly", "true"), "write_events": ("readonly", "false")}
     series = time_histogram(with_shares(view, EVENTS, kinds), [EVENTS, *kinds], interval)
     return series.withColumnRenamed(EVENTS, "total_events")
-
-
-PANELS = {
-    "overview": overview,
-    "filter_options": filter_options,
-    "events_over_time": events_over_time,
-    "top_users": top_users,
-}

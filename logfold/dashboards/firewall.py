@@ -23,6 +23,3 @@ RANKINGS = (
 def overview(view: DataFrame) -> DataFrame:
     """Top talkers and applications by bytes, and the signatures and names blocked most often."""
     return rank_panels(view, RANKINGS)
-
-
-PANELS = {"overview": overview}

@@ -125,14 +125,3 @@ def talker_drilldown(
         *("source_rank", "flow_rank", "srcaddr", "source_bytes"),
         *("event_time", "dstaddr", "dstport", "bytes", "packets"),
     )
-
-
-PANELS = {
-    "overview": overview,
-    "selection_summary": selection_summary,
-    "filter_options": filter_options,
-    "traffic_over_time": traffic_over_time,
-    "calendar": calendar,
-    "top_pairs": top_pairs,
-    "talker_matrix": talker_matrix,
-}

@@ -128,19 +128,3 @@ def top_rule_groups(view: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """The rule groups that saw the most requests, from the view that keeps them as a list."""
     groups = top_terms(view, ["rule_group_ids"], REQUESTS, size)
     return groups.withColumnRenamed("rule_group_ids", "ruleid")
-
-
-PANELS = {
-    "overview": overview,
-    "filter_options": filter_options,
-    "shares": shares,
-    "blocked_requests": blocked_requests,
-    "action_totals": action_totals,
-    "action_totals_over_time": action_totals_over_time,
-    "action_series": action_series,
-    "actions_per_bucket": actions_per_bucket,
-    "top_sources_by_rows": top_sources_by_rows,
-    "unique_clients": unique_clients,
-    "countries_with_missing": countries_with_missing,
-    "top_rule_groups": top_rule_groups,
-}

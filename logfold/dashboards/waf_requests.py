@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logfold.dashboards.waf import REQUESTS, VERDICTS
-from logfold.functions.lists import distinct_values, header_value
+from logfold.functions.lists import distinct_values, evaluated_once, header_value
 from logfold.functions.times import utc_date
 from logfold.operators.fields import Field, timed_events
 from logfold.operators.filters import EVENT_DATE
@@ -36,27 +36,26 @@ _CLIENT_SCOPES = {
 
 def top_hosts(requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """The most requested values of the Host header."""
-    return top_terms(_with_host(requests), ["host"], REQUESTS, size)
+    return top_terms(_with_header(requests, "host"), ["host"], REQUESTS, size)
 
 
 def top_user_agents(requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """The most common values of the User-Agent header."""
-    agents = _counted(requests, *waf.leaves("headers")).withColumn(
-        "user_agent", header_value(F.col("headers"), "user-agent")
-    )
-    return top_terms(agents, ["user_agent"], REQUESTS, size)
+    return top_terms(_with_header(requests, "user-agent"), ["user_agent"], REQUESTS, size)
 
 
 def host_uri_actions(requests: DataFrame) -> DataFrame:
     """Total, allowed and blocked requests for every host and URI, null being a value."""
-    judged = with_shares(_with_host(requests, *waf.leaves("uri", "action")), REQUESTS, VERDICTS)
+    events = _with_header(requests, "host", *waf.leaves("uri", "action"))
+    judged = with_shares(events, REQUESTS, VERDICTS)
     totals = judged.groupBy("host", "uri").agg(*sums([REQUESTS, *VERDICTS]))
     return totals.withColumnRenamed(REQUESTS, "total_requests")
 
 
 def top_labels(requests: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """The most frequent combinations of rule label, host and URI."""
-    labelled = _with_host(requests, Field("label", "labels.name", _LIST), *waf.leaves("uri"))
+    labels = Field("label", "labels.name", _LIST)
+    labelled = _with_header(requests, "host", labels, *waf.leaves("uri"))
     return top_terms(labelled, ["label", "host", "uri"], REQUESTS, size)
 
 
@@ -89,6 +88,7 @@ def _counted(requests: DataFrame, *fields: Field) -> DataFrame:
     return with_row_count(timed_events(requests, waf.TIME, fields), REQUESTS)
 
 
-def _with_host(requests: DataFrame, *fields: Field) -> DataFrame:
+def _with_header(requests: DataFrame, header: str, *fields: Field) -> DataFrame:
+    value = evaluated_once(header_value(F.col("headers"), header))
     events = _counted(requests, *waf.leaves("headers"), *fields)
-    return events.withColumn("host", header_value(F.col("headers"), "host"))
+    return events.withColumn(header.replace("-", "_"), value)

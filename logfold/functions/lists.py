@@ -1,4 +1,4 @@
-"""Lookups in the list-valued fields of web requests: headers, labels and rule lists."""
+"""Expressions over lists, such as a web request's headers, labels and rules."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,12 @@ def header_value(headers: Column, name: str) -> Column:
 def distinct_values(values: Column) -> Column:
     """Each non-null element once, so that a record counts once for every value it lists."""
     return F.array_except(values, F.array(F.lit(None)))
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The value of ``costly``, in a form that a filter on it does not compute a second time.
+
+    Spark pushes a filter below a projection by repeating the projected expression in the filter.
+    It cannot push one through a generator, such as this one over a list of one element.
+    """
+    return F.explode(F.array(costly))

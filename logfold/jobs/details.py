@@ -15,6 +15,7 @@ from logfold.operators.filters import filter_ingest_range
 from logfold.plans import cloudtrail, families, vpc, waf
 from logfold.sinks.replacing import replacing
 from logfold.sources import archive
+from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Workspace
 from logfold.streaming.refresh import DETAIL_FILES_PER_BATCH
 
@@ -114,10 +115,10 @@ def cloudtrail_dedupe_events(
     """Store one whole row per audit event, the first delivered, and return a summary of each."""
     folder = Workspace(spark, "cloudtrail_dedupe_events", work_dir).path("events")
     events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
-    kept = dedupe_events(events, id_columns, prefer=[archive.DELIVERED_AT, *_CALL_SUMMARY])
+    kept = dedupe_events(events, id_columns, prefer=[DELIVERED_AT, *_CALL_SUMMARY])
     replacing(kept, folder).parquet(folder)
     stored = spark.read.schema(kept.schema).parquet(folder)
-    return stored.select("eventid", *_CALL_SUMMARY, archive.DELIVERED_AT, COPIES)
+    return stored.select("eventid", *_CALL_SUMMARY, DELIVERED_AT, COPIES)
 
 
 def waf_detail(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,9 @@
 """Moving logs between forms: out of log group envelopes, into flat tables, into documents."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logfold.jobs.steps import report_loss
 from logfold.operators.fields import Field, map_fields
 from logfold.operators.flatten import flatten_fields
 from logfold.plans import waf
@@ -16,8 +15,6 @@ from logfold.sources.formats import JsonLines
 from logfold.sources.log_groups import unwrap_log_export
 from logfold.storage import Workspace
 
-logger = logging.getLogger(__name__)
-
 _ENVELOPE = (Field("logstream"), Field("ingestiontime", type="timestamp"))
 _REQUEST = waf.leaves(
     *("timestamp_ms", "webaclid", "action", "formatversion"),
@@ -36,8 +33,8 @@ def waf_export_unwrap(spark: SparkSession, data_dir: str, work_dir: str | None =
     folder = Workspace(spark, "waf_export_unwrap", work_dir).path("files")
     envelope = [field.name for field in _ENVELOPE]
     exports = archive.LOG_EXPORTS.read(spark, data_dir)
-    failed = write_unwrapped(exports, formats.WAF_LINES, folder, "waf", keep=envelope)
-    logger.info("%d messages could not be unwrapped", failed)
+    failed, total = write_unwrapped(exports, formats.WAF_LINES, folder, "waf", keep=envelope)
+    report_loss(folder, failed, total, "messages could not be unwrapped")
 
     with_envelope = JsonLines(StructType([*exports.select(envelope).schema, *schemas.WAF]))
     return map_fields(read_logs(spark, with_envelope, folder), [*_ENVELOPE, *_REQUEST])

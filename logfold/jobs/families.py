@@ -31,7 +31,6 @@ class FamilyRefresh:
     family: Family
     table: LogTable
     stored: StoredView
-    checkpoint: str
 
     @property
     def counts_events(self) -> bool:
@@ -52,12 +51,28 @@ class FamilyRefresh:
 
     def start(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Refresh automatically, from the files that arrive."""
-        return start_refresh(self.stored, self.records(streaming=True), self.checkpoint, every)
+        records = self.records(streaming=True)
+        return start_refresh(self.stored, records, checkpoint_folder(self.stored), every)
 
 
-def view_folder(output: str, family: Family, view_name: str | None = None) -> str:
-    """Where a family's view, by default its five-minute one, is kept under ``output``."""
-    return f"{output}/{family.name}/{view_name or family.main_view}"
+def stored_view(
+    spark: SparkSession,
+    output: str,
+    family: Family,
+    view_name: str | None = None,
+    declared: View | None = None,
+) -> StoredView:
+    """A view in ``<output>/<family>/<view_name>``, by default the family's five-minute one.
+
+    The name picks one of the family's own views, unless the caller has ``declared`` another.
+    """
+    name = view_name or family.main_view
+    return StoredView(spark, declared or family.view(name), f"{output}/{family.name}/{name}")
+
+
+def checkpoint_folder(stored: StoredView) -> str:
+    """Where the checkpoint of an automatically refreshed view is kept: beside the view."""
+    return f"{stored.path}_checkpoint"
 
 
 def prepare_refreshes(
@@ -69,20 +84,19 @@ def prepare_refreshes(
 ) -> list[FamilyRefresh]:
     """Declare and check the table of each family in ``sources``, a folder per family name.
 
-    Every source is checked before any view is touched. ``view_name`` picks one of each family's
-    own views, or names the view that the caller has ``declared``.
+    Every source is checked before any view is touched. The views are those of ``stored_view``.
     """
 
     def prepare(name: str) -> FamilyRefresh:
         family, folder = FAMILIES[name], Folder(spark, sources[name])
         if not folder.exists():
             raise FileNotFoundError(f"the {name} source {folder.path} does not exist")
-        view, path = declared or family.view(view_name), view_folder(output, family, view_name)
+        stored = stored_view(spark, output, family, view_name, declared)
         table = declare_log_table(
             spark, table_name(family, folder.uri()), family.log_format, folder.path
         )
-        require_time_field(table.text(), table.log_format, view.time, folder.path)
-        return FamilyRefresh(family, table, StoredView(spark, view, path), f"{path}_checkpoint")
+        require_time_field(table.text(), table.log_format, stored.view.time, folder.path)
+        return FamilyRefresh(family, table, stored)
 
     return side_by_side(spark, prepare, sources)
 
@@ -135,4 +149,8 @@ def refresh_all_families(
         refreshes = prepare_refreshes(spark, sources, work.path("views"))
         for _ in range(runs):
             side_by_side(spark, FamilyRefresh.run, refreshes)
+    if work_dir is None:
+        # The restored files are gone with the scratch folder, so their tables go as well.
+        for refresh in refreshes:
+            refresh.table.drop()
     return summarize_views(refreshes)

@@ -1,7 +1,7 @@
 """Views and reports built by replaying the archive in the order in which it was delivered.
 
 Every delivery is followed by one refresh that starts from the checkpoint and stops again, as a
-scheduled run does. A replay always starts from nothing, in a new folder.
+scheduled run does. A job that was stopped carries on if it is run again in the same ``work_dir``.
 """
 
 import logging
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.times import Instant, as_utc
+from logfold.jobs.steps import report_loss
 from logfold.operators.fields import Field, timed_events
 from logfold.operators.metrics import VIEW_ROWS, metric_sum, with_row_count
 from logfold.operators.rollup import DEFAULT_DELAY
 from logfold.plans import cloudtrail, firewall, vpc, waf
 from logfold.sinks.views import StoredView
 from logfold.sources import archive
-from logfold.sources.archive import DELIVERED_AT, ArchiveTable
+from logfold.sources.archive import ArchiveTable
+from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Workspace
 from logfold.streaming.lateness import LatenessReport
 from logfold.streaming.leaderboard import Leaderboard
@@ -30,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 
 def vpc_late_data_rollup(
-    spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delay: str = DEFAULT_DELAY
 ) -> DataFrame:
     """The streaming five-minute traffic view after one refresh per day of deliveries.
 
@@ -39,7 +41,7 @@ def vpc_late_data_rollup(
     """
     view = replace(vpc.ROLLUP, delay=delay)
     flows = _delivered(spark, data_dir, archive.VPC_FLOWS, view.source_paths)
-    with Workspace(spark, "vpc_late_data_rollup") as work:
+    with Workspace(spark, "vpc_late_data_rollup", work_dir) as work:
         stored = StoredView(spark, view, work.path("view"))
         stored.create()
         report = LatenessReport(spark, view, vpc.BYTES, work.path("lateness"))
@@ -49,13 +51,16 @@ def vpc_late_data_rollup(
                 start_refresh(stored, replay.landed(), work.path("checkpoint"), ONCE),
                 report.start(replay.landed(), work.path("lateness_checkpoint"), ONCE),
             )
-    logger.info("%d flows were dropped as late", *metric_sum(report.read(), "dropped_rows").first())
+    dropped, delivered = metric_sum(report.read(), "dropped_rows", "input_rows").first()
+    report_loss(report.path, dropped, delivered, "flows were dropped as late")
     return stored.read()
 
 
-def firewall_late_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def firewall_late_drop_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """For each daily refresh of the streaming firewall view: records counted, dropped, untimed."""
-    with Workspace(spark, "firewall_late_drop_report") as work:
+    with Workspace(spark, "firewall_late_drop_report", work_dir) as work:
         report = LatenessReport(spark, firewall.ROLLUP, firewall.BYTES, work.path("lateness"))
         records = _delivered(spark, data_dir, archive.FIREWALL_EVENTS, report.source_paths)
         replay = Replay(records, work.scratch("deliveries"))
@@ -65,7 +70,10 @@ def firewall_late_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cloudtrail_rollup_resume(
-    spark: SparkSession, data_dir: str, stop_at: Instant = "2025-04-01 14:20"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    stop_at: Instant = "2025-04-01 14:20",
 ) -> DataFrame:
     """The streaming audit view across restarts, with the run that wrote each row.
 
@@ -75,7 +83,7 @@ def cloudtrail_rollup_resume(
     view = cloudtrail.ROLLUP_NULLABLE
     events = _delivered(spark, data_dir, archive.CLOUDTRAIL_EVENTS, view.source_paths)
     arrives_for_run = F.when(F.col(DELIVERED_AT) < as_utc(stop_at), 1).otherwise(2)
-    with Workspace(spark, "cloudtrail_rollup_resume") as work:
+    with Workspace(spark, "cloudtrail_rollup_resume", work_dir) as work:
         replay = Replay(events, work.scratch("deliveries"), arrives_for_run)
         for run in (1, 2, 3):
             replay.deliver(str(run))
@@ -131,11 +139,13 @@ def merge_flow_batches(
     return merged.read()
 
 
-def waf_live_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_live_top_clients(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each web ACL's ten busiest clients, kept current through one refresh per day."""
     fields = waf.leaves("webaclid", "clientip", "action")
     paths = [path for field in (waf.TIME, *fields) for path in field.paths]
-    with Workspace(spark, "waf_live_top_clients") as work:
+    with Workspace(spark, "waf_live_top_clients", work_dir) as work:
         blocked = {"blocked_count": ("action", waf.BLOCK)}
         panel = Leaderboard(spark, work.path("panel"), "webaclid", "clientip", blocked)
         records = _delivered(spark, data_dir, archive.WAF_REQUESTS, paths)

@@ -1,5 +1,7 @@
 """Steps that many jobs share: from an archived source to a refreshed, stored view."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.plans.families import Family
@@ -11,6 +13,8 @@ from logfold.sources.log_groups import log_group_records
 from logfold.storage import Workspace
 from logfold.streaming.refresh import refresh_now
 
+logger = logging.getLogger(__name__)
+
 # The archive's table of raw text for each log family.
 RAW_TABLES = {
     "vpc": archive.VPC_LINES,
@@ -55,3 +59,9 @@ def refreshed_from_log_group(
     exports = archive.LOG_EXPORTS.read(work.spark, data_dir, streaming)
     records = log_group_records(exports, family.log_format, view.source_paths, family.name)
     return refreshed(work, view, records)
+
+
+def report_loss(subject: str, lost: int, total: int, what: str) -> None:
+    """Log how much input did not reach a result, as a warning if there was any."""
+    level = logging.WARNING if lost else logging.INFO
+    logger.log(level, "%s: %d of %d %s", subject, lost, total, what)

@@ -1,11 +1,10 @@
 """Declaring and validating a typed table over each family's raw log files."""
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.jobs.steps import restore_files
+from logfold.jobs.steps import report_loss, restore_files
 from logfold.operators.fields import map_fields
 from logfold.plans import cloudtrail, families, firewall, waf
 from logfold.plans.families import Family
@@ -15,8 +14,6 @@ from logfold.sources.catalog import LogTable, declare_log_table
 from logfold.sources.formats import LogFormat
 from logfold.storage import Workspace
 
-logger = logging.getLogger(__name__)
-
 
 def vpc_text_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The typed 14-column table over space-separated flow log files."""
@@ -72,9 +69,6 @@ def _validated(
     log_format = log_format or family.log_format
     table = declare_log_table(work.spark, table_name(family, folder), log_format, folder)
     health = source_health(table.text(), log_format, family.view().time).first()
-    logger.info(
-        "%s: %d of %d lines or documents are unreadable; %d of %d records have no event time",
-        *(table.name, health.unreadable_units, health.input_units),
-        *(health.untimed_records, health.records),
-    )
+    report_loss(table.name, health.unreadable_units, health.input_units, "inputs are unreadable")
+    report_loss(table.name, health.untimed_records, health.records, "records have no event time")
     return table

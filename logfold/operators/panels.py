@@ -14,6 +14,7 @@ from logfold.functions.names import column, quoted
 from logfold.operators.filters import Condition, matches
 from logfold.operators.metrics import VIEW_ROWS, metric_sum, sums, with_row_count
 from logfold.operators.ranking import DEFAULT_SIZE, RANK, first_rows, top_terms
+from logfold.operators.seeds import with_seed_rows
 
 OPTIONS_PER_CONTROL = 5
 
@@ -124,10 +125,8 @@ def _totals(view: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     spread = spread.where(F.col("_term").isNotNull())
     for panel, label in zip(panels, labels, strict=True):
         if panel.field is None:
-            seed = view.sparkSession.range(0, 1, numPartitions=1).select(
-                F.lit(label).alias("_grouping"), F.lit("").alias("_term")
-            )
-            spread = spread.unionByName(seed, allowMissingColumns=True)
+            seed = F.lit(label).alias("_grouping"), F.lit("").alias("_term")
+            spread = with_seed_rows(spread, *seed)
     groups = spread.groupBy("_grouping", "_term").agg(*sums(measures))
 
     entries = [

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.functions.lists import evaluated_once
 from logfold.functions.names import column, quoted
 from logfold.functions.times import bucket_start, duration_seconds
 
@@ -64,13 +65,8 @@ def distinct_rollup(
 
 
 def only_timed(events: DataFrame, time: str) -> DataFrame:
-    """The events whose column ``time`` is not null.
-
-    Spark would push a plain filter below the expression that parses the time, and so parse every
-    time twice. It cannot push one through a generator.
-    """
-    parsed_once = events.withColumn(time, F.expr(f"explode(array({quoted(time)}))"))
-    return parsed_once.where(f"{quoted(time)} IS NOT NULL")
+    """The events whose column ``time`` is not null, without parsing that time again."""
+    return events.withColumn(time, evaluated_once(column(time))).where(column(time).isNotNull())
 
 
 def _windowed(events: DataFrame, time: str, width: str, delay: str) -> tuple[DataFrame, Column]:

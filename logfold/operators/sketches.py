@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logfold.functions.names import column, quoted
+from logfold.operators.seeds import with_seed_rows
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, and close to exact for small counts.
 HLL_PRECISION = 14
@@ -47,9 +48,9 @@ def estimate_distinct_by_scope(
         for name, scope in scopes.items()
     ]
     spread = sketches.select(F.inline(F.array(*placed)), "filled_rows", "sketch")
-    for name in (name for name, scope in scopes.items() if not scope):
-        seed = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(name).alias("scope"))
-        spread = spread.unionByName(seed, allowMissingColumns=True)
+    for name, scope in scopes.items():
+        if not scope:
+            spread = with_seed_rows(spread, F.lit(name).alias("scope"))
     return spread.groupBy("scope", *map(quoted, keys)).agg(*_estimates())
 
 

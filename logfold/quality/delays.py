@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logfold.functions.names import column
 from logfold.functions.times import bucket_start, duration_seconds
-from logfold.operators.fields import Field
+from logfold.operators.fields import Field, timed_events
+from logfold.operators.metrics import sums
+from logfold.operators.seeds import with_seed_rows
 from logfold.plans.views import RollupView
-from logfold.sources.archive import DELIVERED_AT
+from logfold.sources.schemas import DELIVERED_AT
+from logfold.storage import cut_lineage
 from logfold.streaming.refresh import DEFAULT_INTERVAL
 
 CANDIDATE_DELAYS = (1, 5, 15, 60, 360, 1440)
@@ -26,39 +30,44 @@ def lateness_sweep(
     A record belongs to the refresh interval in which it was delivered. It is dropped if its window
     ends at or before the newest event time of all earlier refreshes, minus the delay.
 
-    The records are read once and reduced to one cell per refresh and window. All later steps are
-    therefore bounded by the calendar, however many records there are.
+    The records are read once and reduced to one cell per refresh and window, however many they
+    are. Only the running maximum is not spread over tasks, and it sees one row per refresh.
     """
-    view.time.require(records.schema)
-    time = view.time.value(records.schema)
-    window_end = F.unix_seconds(bucket_start(time, view.width)) + duration_seconds(view.width)
-    cells = (
-        records.where(time.isNotNull())
-        .groupBy(
-            bucket_start(F.col(DELIVERED_AT), every).alias("refresh"),
-            window_end.alias("window_end"),
-        )
+    cells = cut_lineage(_cells(records, view, volume, every))
+    earlier = Window.orderBy("refresh").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        cells.groupBy("refresh")
+        .agg(F.max("newest").alias("newest"))
+        .select("refresh", F.max("newest").over(earlier).alias("newest_before"))
+    )
+
+    delays = F.explode(F.lit(sorted(set(delay_minutes)))).alias("delay_minutes")
+    late = F.col("window_end") <= F.col("newest_before") - 60 * F.col("delay_minutes")
+    windows = (
+        cells.join(marks, "refresh")
+        .select("*", delays)
+        .groupBy("delay_minutes", "window_end")
         .agg(
-            F.count("*").alias("events"),
-            F.sum(volume.value(records.schema)).alias("bytes"),
-            F.max(F.unix_seconds(time)).alias("newest"),
+            F.sum("events").alias("total_events"),
+            F.sum(F.when(late, F.col("events"))).alias("dropped_events"),
+            F.max(F.when(late, 1)).alias("affected_windows"),
+            F.sum(F.when(late, F.col("bytes"))).alias("dropped_bytes"),
         )
     )
-    earlier = Window.orderBy(F.unix_seconds("refresh")).rangeBetween(Window.unboundedPreceding, -1)
-    judged = cells.withColumn("overdue", F.max("newest").over(earlier) - F.col("window_end"))
+    figures = windows.drop("delay_minutes", "window_end").columns
+    totals = with_seed_rows(windows, delays).groupBy("delay_minutes").agg(*sums(figures))
+    share = F.coalesce(F.try_divide("dropped_events", "total_events"), F.lit(0.0))
+    return totals.withColumn("dropped_share", share)
 
-    reports = []
-    for minutes in delay_minutes:
-        dropped = f"FILTER (WHERE overdue >= {60 * int(minutes)})"
-        reports.append(
-            F.expr(
-                f"""struct(
-                    {int(minutes)} AS delay_minutes,
-                    coalesce(sum(events), 0) AS total_events,
-                    coalesce(sum(events) {dropped}, 0) AS dropped_events,
-                    count(DISTINCT window_end) {dropped} AS affected_windows,
-                    coalesce(sum(bytes) {dropped}, 0) AS dropped_bytes,
-                    coalesce(sum(events) {dropped} / sum(events), 0) AS dropped_share)"""
-            )
-        )
-    return judged.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+def _cells(records: DataFrame, view: RollupView, volume: Field, every: str) -> DataFrame:
+    """Per refresh and window: the events, their bytes and the newest time, in epoch seconds."""
+    events = timed_events(records, view.time, [volume, Field(DELIVERED_AT, type="timestamp")])
+    time = column(view.time.name)
+    window_end = F.unix_seconds(bucket_start(time, view.width)) + duration_seconds(view.width)
+    refresh = bucket_start(F.col(DELIVERED_AT), every)
+    return events.groupBy(refresh.alias("refresh"), window_end.alias("window_end")).agg(
+        F.count("*").alias("events"),
+        F.sum(column(volume.name)).alias("bytes"),
+        F.max(F.unix_seconds(time)).alias("newest"),
+    )

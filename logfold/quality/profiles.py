@@ -11,6 +11,7 @@ from pyspark.sql.types import MapType, VariantType
 
 from logfold.functions.names import quoted
 from logfold.operators.fields import Field, MissingFieldError
+from logfold.operators.seeds import with_seed_rows
 from logfold.sources import schemas
 from logfold.sources.formats import (
     VPC_TEXT,
@@ -129,10 +130,9 @@ def match_schema(text: DataFrame, declared: Sequence[str]) -> DataFrame:
     keys = records.withColumn("field", F.explode(F.array_distinct(F.map_keys("record"))))
     found = keys.select("field", F.try_element_at("record", "field").isNull().alias("is_null"))
 
-    one_row = text.sparkSession.range(0, 1, numPartitions=1)
-    names = one_row.select(F.explode(F.lit(list(declared)).cast("array<string>")).alias("field"))
+    names = F.explode(F.lit(list(declared)).cast("array<string>")).alias("field")
     counts = (
-        found.unionByName(names, allowMissingColumns=True)
+        with_seed_rows(found, names)
         .groupBy("field")
         .agg(F.count("is_null").alias("present_count"), F.count_if("is_null").alias("null_count"))
     )
@@ -167,15 +167,13 @@ def _count_classes(rows: DataFrame, tests: Mapping[str, Mapping[str, Column]]) -
             verdict = F.when(check, number).otherwise(verdict)
         verdicts.append(verdict)
     judged = rows.select(F.posexplode(F.array(*verdicts)).alias("position", "verdict"))
-    every_field = rows.sparkSession.range(0, len(tests), numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
-    )
+    every_field = F.explode(F.lit(list(range(len(tests))))).alias("position")
     counts = [
         F.count_if(F.col("verdict") == number).alias(f"{name}_count")
         for number, name in enumerate(classes)
     ]
     return (
-        judged.unionByName(every_field, allowMissingColumns=True)
+        with_seed_rows(judged, every_field)
         .groupBy("position")
         .agg(*counts)
         .select(

@@ -49,20 +49,22 @@ def write_unwrapped(
     path: str,
     group: str | None = None,
     keep: Sequence[str] = (),
-) -> int:
+) -> tuple[int, int]:
     """Write the JSON records of a log group export as plain JSON Lines files.
 
     The envelope columns ``keep`` become extra keys, which an ordinary table over the files
-    ignores. Returns the number of messages that held no record, counted during the write.
+    ignores. Returns how many messages held no record and how many there were, both counted
+    during the write.
     """
     parser = message_format(log_format)
     outcome = Observation()
+    counts = F.count_if(F.col("record").isNull()).alias("failed"), F.count("*").alias("messages")
     unwrapped = (
         parser.decode(messages(exports, group))
         .select(*map(quoted, keep), F.explode_outer(F.expr(parser.records_sql())).alias("record"))
-        .observe(outcome, F.count_if(F.col("record").isNull()).alias("failed"))
+        .observe(outcome, *counts)
         .where(F.col("record").isNotNull())
         .select(*map(quoted, keep), "record.*")
     )
     replacing(unwrapped, path).options(**_JSON_OPTIONS).json(path)
-    return outcome.get["failed"]
+    return outcome.get["failed"], outcome.get["messages"]

@@ -1,8 +1,7 @@
 """The log archive: a folder of Parquet tables that hold logs as typed records or as raw text.
 
 A table is the file or folder ``<name>.parquet``. Typed tables spell field names in lower case.
-``delivered_at`` is when a record's file reached storage. Timestamps hold UTC, and the declared
-schemas read them as instants.
+Timestamps hold UTC, and the declared schemas read them as instants.
 """
 
 from collections.abc import Iterable, Mapping
@@ -17,11 +16,9 @@ from logfold.functions.paths import prune
 from logfold.sinks.replacing import replacing
 from logfold.sources import schemas
 from logfold.sources.formats import TEXT_COLUMN, LogFormat
-from logfold.sources.schemas import LONG, TEXT, TIME, schema_of, texts
+from logfold.sources.schemas import DELIVERED_AT, LONG, TEXT, TIME, schema_of, texts
 from logfold.storage import Folder
 
-DELIVERED_AT = "delivered_at"
-
 
 @dataclass(frozen=True)
 class ArchiveTable:

@@ -18,8 +18,7 @@ class LogTable:
     """A declared log table.
 
     The catalog holds two entries: ``<name>_text``, an external table of the files' lines or
-    documents, and ``<name>``, a view that parses them. Nothing is imported, and dropping either
-    leaves the files alone.
+    documents, and ``<name>``, a view that parses them. Nothing is imported.
     """
 
     spark: SparkSession
@@ -47,6 +46,11 @@ class LogTable:
         """A few records, to see at a glance whether the schema fits the files."""
         return preview(self.records(), size)
 
+    def drop(self) -> None:
+        """Take the table out of the catalog; its files stay."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {_identifier(self.name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {_identifier(self.text_name)}")
+
     def declare_flat(self, name: str, separator: str = "_") -> DataFrame:
         """Offer the table under ``name`` with one column per leaf, and return that form."""
         leaves = ", ".join(flat_expressions(self.log_format.schema, separator))

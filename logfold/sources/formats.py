@@ -20,6 +20,7 @@ from logfold.sources import schemas
 
 TEXT_COLUMN = "value"
 DECODED_COLUMN = "decoded"
+_RECORDS = f"{DECODED_COLUMN}.records"
 
 # Separates the documents of a JSON text sequence (RFC 7464). Valid JSON never holds it.
 DOCUMENT_SEPARATOR = "\x1e"
@@ -137,11 +138,10 @@ class JsonLines(LogFormat):
         # The parser flags bad syntax and mistyped values alike; only flagged units are read again.
         return f"""IF(
             {DECODED_COLUMN}.closed
-            AND {self._expected_count_sql()}
-            AND NOT exists({DECODED_COLUMN}.records, record -> record IS NULL)
+            AND {self._holds_objects_sql()}
             AND ({DECODED_COLUMN}.suspect IS NULL
                  OR json_object_keys({DECODED_COLUMN}.suspect) IS NOT NULL),
-            {DECODED_COLUMN}.records, NULL)"""
+            {_RECORDS}, NULL)"""
 
     def damaged_sql(self) -> str:
         return f"{self.records_sql()} IS NULL"
@@ -149,8 +149,8 @@ class JsonLines(LogFormat):
     def _as_array_sql(self) -> str:
         return f"concat('[', {TEXT_COLUMN}, ']')"
 
-    def _expected_count_sql(self) -> str:
-        return f"size({DECODED_COLUMN}.records) = 1"
+    def _holds_objects_sql(self) -> str:
+        return f"size({_RECORDS}) = 1 AND get({_RECORDS}, 0) IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -166,8 +166,9 @@ class JsonDocuments(JsonLines):
     def _as_array_sql(self) -> str:
         return f"IF({self._is_array_sql()}, {TEXT_COLUMN}, {super()._as_array_sql()})"
 
-    def _expected_count_sql(self) -> str:
-        return f"({super()._expected_count_sql()} OR {self._is_array_sql()})"
+    def _holds_objects_sql(self) -> str:
+        only_objects = f"forall({_RECORDS}, record -> record IS NOT NULL)"
+        return f"IF({self._is_array_sql()}, {only_objects}, {super()._holds_objects_sql()})"
 
     def _is_array_sql(self) -> str:
         return rf"startswith(trim(LEADING ' \t\r\n' FROM {TEXT_COLUMN}), '[')"
@@ -178,3 +179,4 @@ CLOUDTRAIL_FULL = JsonDocuments(schemas.CLOUDTRAIL_FULL)
 CLOUDTRAIL_COMPACT = JsonDocuments(schemas.CLOUDTRAIL_COMPACT)
 WAF_LINES = JsonLines(schemas.WAF)
 FIREWALL_DOCUMENTS = JsonDocuments(schemas.FIREWALL)
+EXPORT_DOCUMENTS = JsonDocuments(schemas.LOG_EXPORT)

@@ -23,6 +23,9 @@ LONG = LongType()
 FLAG = BooleanType()
 TIME = TimestampType()
 
+# The column that tells when a record's file reached storage, in sources that keep track of it.
+DELIVERED_AT = "delivered_at"
+
 
 def schema_of(layout: dict) -> StructType:
     """The struct that a layout of nested dicts and lists describes."""
@@ -193,3 +196,6 @@ FIREWALL = schema_of(
         },
     }
 )
+
+# The envelope of a message that a log group exports as JSON. A nested message is read as its text.
+LOG_EXPORT = schema_of(texts("ingestionTime", "log", "logStream", "message", "@message"))

@@ -16,7 +16,7 @@ from logfold.functions.times import bucket_start, duration_seconds, utc_date
 from logfold.operators.fields import Field, map_fields
 from logfold.plans.views import RollupView
 from logfold.sinks.batches import BatchFolders
-from logfold.sources.archive import DELIVERED_AT
+from logfold.sources.schemas import DELIVERED_AT
 from logfold.streaming.refresh import DEFAULT_INTERVAL, start_stream
 
 _DELIVERED = Field(DELIVERED_AT, type="timestamp")

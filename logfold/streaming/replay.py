@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.times import as_utc, utc_date
-from logfold.sources.archive import DELIVERED_AT
+from logfold.sinks.replacing import replacing
 from logfold.sources.files import read_parquet
+from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Folder
 
 _DELIVERY = "delivery"
@@ -37,7 +38,8 @@ class Replay:
     """Records that are held back under ``folder`` and let into a landing folder one by one.
 
     ``delivery`` gives the name of each record's delivery, by default the UTC date on which it was
-    delivered. The records are split up in a single pass, unchanged. ``folder`` must be new.
+    delivered. The records are split up in a single pass, unchanged. A replay that finds an
+    earlier one in ``folder`` carries on where that stopped.
     """
 
     def __init__(self, records: DataFrame, folder: str, delivery: Column | None = None):
@@ -47,8 +49,9 @@ class Replay:
         self._landing = Folder(self._spark, folder) / "landing"
         if delivery is None:
             delivery = utc_date(F.col(DELIVERED_AT))
-        named = records.withColumn(_DELIVERY, delivery)
-        named.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
+        if not self._waiting.is_complete():
+            named = records.withColumn(_DELIVERY, delivery)
+            replacing(named, self._waiting.path, _DELIVERY).parquet(self._waiting.path)
         self._landing.create()
 
     def landed(self) -> DataFrame:
@@ -62,7 +65,11 @@ class Replay:
             waiting.move_to(self._landing / name)
 
     def __iter__(self) -> Iterator[str]:
-        """Let the waiting deliveries land in the order of their names, yielding after each."""
+        """Let the waiting deliveries land in the order of their names, yielding after each.
+
+        The last one of an earlier run is yielded again first, as its refresh may be unfinished.
+        """
+        yield from self._landing.names()[-1:]
         prefix = f"{_DELIVERY}="
         for entry in self._waiting.names():
             if entry.startswith(prefix):

@@ -1,8 +1,7 @@
 """A rollup that merges every delivery into what is stored, so that late events correct old windows.
 
 Unlike a streaming rollup it drops nothing and holds nothing back. A batch rewrites only the dates
-on which it has events, into a new folder, and the view is each date's latest version. Folders whose
-dates have all been rewritten are no longer read, and can be left to the storage's expiry rules.
+on which it has events, into a new folder, and the view is each date's latest version.
 """
 
 from dataclasses import dataclass, replace
@@ -19,7 +18,7 @@ from logfold.operators.rollup import WINDOW_START
 from logfold.plans.views import DistinctRollupView, Measure, RollupView
 from logfold.sinks.batches import BatchFolders
 from logfold.sinks.views import StoredView
-from logfold.sources.archive import DELIVERED_AT
+from logfold.sources.schemas import DELIVERED_AT
 from logfold.streaming.refresh import DEFAULT_INTERVAL, start_stream
 
 # How two results of an aggregate combine. An average does not: keep a sum and a count instead.
@@ -76,6 +75,12 @@ class MergedView:
         """The view as of the last committed batch."""
         return self._read(list(self._versions().values()))
 
+    def superseded(self) -> list[str]:
+        """The folders of older versions, which can be deleted once no reader still uses them."""
+        history = self._history()
+        current = dict(history)
+        return [path for day, path in history if path != current[day]]
+
     def _stored(self) -> StoredView:
         measures = (*self.view.measures, *_DELIVERY_SPAN)
         return StoredView(self.spark, replace(self.view, measures=measures), self.path)
@@ -87,13 +92,17 @@ class MergedView:
 
     def _versions(self) -> dict[date, str]:
         """The folder with the latest version of each date."""
+        return dict(self._history())
+
+    def _history(self) -> list[tuple[date, str]]:
+        """The date and folder of every committed version, oldest first."""
         prefix = f"{EVENT_DATE}="
-        return {
-            date.fromisoformat(name.removeprefix(prefix)): f"{folder.path}/{name}"
+        return [
+            (date.fromisoformat(name.removeprefix(prefix)), f"{folder.path}/{name}")
             for folder in BatchFolders(self.spark, self.path).committed()
             for name in folder.names()
             if name.startswith(prefix)
-        }
+        ]
 
     def _touched_versions(self, records: DataFrame) -> list[str]:
         """The stored dates on which ``records`` has events; at most one row per date is fetched."""

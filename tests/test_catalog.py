@@ -42,9 +42,8 @@ def test_a_name_is_not_reused_for_another_folder(spark, tmp_path, name):
 
 def test_dropping_a_table_leaves_its_files(spark, tmp_path, name):
     write_file(tmp_path / "a.log", flow_line())
-    declared = declare_log_table(spark, name, formats.VPC_TEXT, str(tmp_path))
-    spark.sql(f"DROP VIEW {name}")
-    spark.sql(f"DROP TABLE {declared.text_name}")
+    declare_log_table(spark, name, formats.VPC_TEXT, str(tmp_path)).drop()
+    assert not spark.catalog.tableExists(name)
     assert (tmp_path / "a.log").exists()
 
 

@@ -4,9 +4,11 @@ import json
 
 import pytest
 
-from logfold.cli import DASHBOARDS, main
+from logfold.cli import main
+from logfold.dashboards.catalog import PANELS
+from logfold.plans.families import FAMILIES
 from logfold.sources.archive import LOG_EXPORTS
-from tests.building import deliver, flow_line, iso, request_line, table, write_file
+from tests.building import ORIGIN_SECONDS, deliver, flow_line, iso, request_line, table, write_file
 from tests.comparing import rows, sample_archive
 
 AUTOMATIC_ONCE = ("--mode", "automatic", "--every", "once")
@@ -39,14 +41,19 @@ def stored_flows(spark, folder):
     return rows(spark.read.parquet(str(folder)).selectExpr("sum(`aws.vpc.total_count`)"))[0][0]
 
 
-def test_all_families_are_refreshed_and_their_dashboards_answered(run, logs, tmp_path):
-    sources = [part for name in DASHBOARDS for part in ("--source", f"{name}={logs / name}")]
+def test_all_families_are_refreshed_and_a_rerun_changes_nothing(run, logs, tmp_path):
+    sources = [part for name in FAMILIES for part in ("--source", f"{name}={logs / name}")]
     summary = run("refresh", *sources, "--output", tmp_path / "views")
     assert run("refresh", *sources, "--output", tmp_path / "views") == summary
-    for family, panels in DASHBOARDS.items():
-        assert f"|{family}|2024-01-01|3|2|" in summary
-        shown = run("dashboard", family, tmp_path / "views")
-        assert all(name in shown for name in panels)
+    assert all(f"|{family}|2024-01-01|3|2|" in summary for family in FAMILIES)
+
+
+@pytest.mark.parametrize(("family", "view"), PANELS)
+def test_every_panel_is_answered_from_its_stored_view(run, logs, tmp_path, family, view):
+    views = tmp_path / "views"
+    run("refresh", "--source", f"{family}={logs / family}", "--output", views, "--view", view)
+    shown = run("dashboard", family, views, "--view", view)
+    assert all(panel.__name__ in shown for panel in PANELS[family, view])
 
 
 def test_a_dashboard_takes_a_time_range_and_selections(run, logs, tmp_path):
@@ -110,6 +117,23 @@ def test_a_log_group_is_refreshed_without_a_table(spark, run, tmp_path, mode, fl
     assert stored_flows(spark, tmp_path / "views" / "vpc" / "rollup") == flows
 
 
+def test_a_log_group_is_refreshed_from_json_envelopes(spark, run, tmp_path):
+    envelopes = [{"@message": json.loads(request_line())}, {"message": request_line()}]
+    write_file(tmp_path / "exports" / "a.json", json.dumps(envelopes, indent=2))
+    run("refresh-log-group", "waf", tmp_path / "exports", "--json", "--output", tmp_path / "views")
+    stored = spark.read.parquet(str(tmp_path / "views" / "waf" / "rollup_nullable"))
+    assert rows(stored.select("`aws.waf.action`", "`aws.waf.event_count`")) == [("ALLOW", 2)]
+
+
+@pytest.mark.parametrize(("mode", "flows"), [((), 2), (AUTOMATIC_ONCE, 1)])
+def test_parquet_records_are_refreshed_without_a_table(spark, run, tmp_path, mode, flows):
+    deliver(table(spark, "start long", (ORIGIN_SECONDS,), (ORIGIN_SECONDS + 400,)), tmp_path / "in")
+    run("refresh-parquet", "vpc", tmp_path / "in", "--output", tmp_path / "views", *mode)
+    assert stored_flows(spark, tmp_path / "views" / "vpc" / "rollup_nullable") == flows
+    wrong_family = ("refresh-parquet", "waf", tmp_path / "in", "--output", tmp_path / "views")
+    assert "no field timestamp" in run(*wrong_family, status=1)
+
+
 def test_validate_shows_a_preview_and_the_counts(run, logs):
     shown = run("validate", "vpc", logs / "vpc", "--table", "validated_flows")
     assert "192.0.2.7" in shown

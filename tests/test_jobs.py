@@ -37,6 +37,9 @@ def test_a_job_gives_the_rows_of_its_sql(spark, data_dir, name):
         "vpc_rollup",
         "vpc_rollup_stream",
         "vpc_detail_stream",
+        "vpc_late_data_rollup",
+        "firewall_late_drop_report",
+        "waf_live_top_clients",
         "waf_json_table",
         "waf_export_documents",
         "cloudtrail_dedupe_events",

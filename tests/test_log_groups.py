@@ -48,7 +48,7 @@ def test_unwrapped_files_are_read_by_the_ordinary_table(spark, tmp_path):
     )
     folder = str(tmp_path / "clean")
     for _ in range(2):
-        assert write_unwrapped(exports, formats.WAF_LINES, folder, "waf", ["logstream"]) == 2
+        assert write_unwrapped(exports, formats.WAF_LINES, folder, "waf", ["logstream"]) == (2, 3)
     assert rows(read_logs(spark, formats.WAF_LINES, folder).select("action", "labels")) == [
         ("BLOCK", ())
     ]

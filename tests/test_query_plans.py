@@ -77,7 +77,6 @@ def test_dashboard_selections_reach_the_scan(spark, data_dir, plan_of):
         "vpc_talker_matrix",
         "vpc_rollup_calendar",
         "vpc_rollup_reduction",
-        "vpc_lateness_sweep",
         "vpc_heavy_talkers_approx",
         "cloudtrail_top_users",
         "waf_action_series",
@@ -92,6 +91,12 @@ def test_a_result_takes_one_scan_in_the_jvm_and_no_cross_join(spark, data_dir, p
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", tree)
 
 
+def test_the_sweep_works_on_its_stored_cells_and_scans_no_flow_again(spark, data_dir, plan_of):
+    tree, _ = plan_of(JOBS["vpc_lateness_sweep"](spark, data_dir))
+    assert "Scan ExistingRDD" in tree
+    assert not re.search("Scan parquet|Python|Pandas|CartesianProduct|NestedLoop", tree)
+
+
 @pytest.mark.parametrize("name", ["waf_dashboard_filtered", "vpc_talker_drilldown"])
 def test_lists_are_cut_to_size_before_they_are_shuffled(spark, data_dir, plan_of, name):
     _, details = plan_of(JOBS[name](spark, data_dir))

@@ -14,6 +14,7 @@ from logfold.sources.files import read_logs, read_parquet
 from logfold.streaming.lateness import LatenessReport
 from logfold.streaming.leaderboard import Leaderboard
 from logfold.streaming.refresh import ONCE, refresh_now, start_refresh, start_stream
+from logfold.streaming.replay import Replay, daily_batches
 from logfold.streaming.upsert import MergedView
 from tests.building import (
     DAY,
@@ -222,8 +223,8 @@ def test_late_flows_correct_old_windows_and_other_dates_are_left_alone(spark, ou
         (at(0), 2, date(2024, 1, 2), date(2024, 1, 3)),
         (at(DAY), 1, date(2024, 1, 2), date(2024, 1, 2)),
     ]
-    rewritten = [path.name for path in Path(output).glob("*_second/event_date=*")]
-    assert rewritten == ["event_date=2024-01-01"]
+    rewritten = next(Path(output).glob("*_first/event_date=2024-01-01"))
+    assert merged.superseded() == [str(rewritten)]
 
 
 def test_a_batch_that_is_repeated_or_resumed_counts_once(spark, output):
@@ -252,3 +253,12 @@ def test_a_stream_merges_each_of_its_batches_once(spark, landing, checkpoint, ou
 def test_a_view_whose_measures_do_not_add_up_cannot_be_merged(spark, output):
     with pytest.raises(ValueError, match="cannot be merged"):
         MergedView(spark, waf.ROLLUP_DISTINCT, output)
+
+
+def test_a_replay_lets_days_land_in_order_and_carries_on_after_a_stop(spark, output):
+    records = flows(spark, flow(delivered=2 * DAY), flow(delivered=DAY - 1), flow(delivered=DAY))
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    stopped = iter(Replay(records, output))
+    assert [next(stopped), next(stopped)] == days[:2]
+    assert list(Replay(records, output)) == days[1:]
+    assert [(day, batch.count()) for day, batch in daily_batches(records)] == [(d, 1) for d in days]

@@ -1,5 +1,6 @@
 """What detail and rollup views hold."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -76,6 +77,17 @@ def test_no_data_flows_sum_to_zero_with_defaults_and_to_null_without(spark):
     assert rows(vpc.ROLLUP_MIB.build(records)) == [(at(0), "-", "-", "-", None, 2, None, None)]
 
 
+def test_a_firewall_record_of_nulls_takes_every_default_and_real_text_stays(spark):
+    filled = {"timestamp": iso(5), "app_proto": "unknown", "netflow": {"pkts": 1, "bytes": 44}}
+    empty = {"timestamp": iso(6), "src_port": None, "tcp": {"syn": None}}
+    document = json.dumps([{"event": filled}, {"event": empty}, {"event": None}], indent=1)
+    view = firewall.ROLLUP.build(formats.FIREWALL_DOCUMENTS.parse(text(spark, document)))
+    assert rows(view.select("app_proto", "src_ip", "src_port", "tcp_syn", "netflow_bytes")) == [
+        ("UNKNOWN_APP", "-", -1, False, 0),
+        ("unknown", "-", -1, False, 44),
+    ]
+
+
 def test_a_real_value_shares_its_group_with_the_equal_default(spark):
     records = flows(spark, flow(srcaddr=None), flow(srcaddr="0.0.0.0"))
     assert vpc.ROLLUP.build(records).count() == 1
