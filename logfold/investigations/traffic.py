@@ -4,11 +4,14 @@ Volumes spread over orders of magnitude, so baselines are of the natural logarit
 bytes. They are stored, so that new hours can be scored without training again.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.times import Instant, as_utc, bucket_start
 from logfold.operators.fields import Field, timed_events
+from logfold.operators.filters import filter_ingest_range
 from logfold.operators.sketches import heavy_hitters
 from logfold.plans import vpc
 from logfold.sinks.replacing import replacing
@@ -44,11 +47,12 @@ def hourly_bytes(flows: DataFrame) -> DataFrame:
 def store_baselines(
     flows: DataFrame, before: Instant, path: str, min_hours: int = MIN_TRAINING_HOURS
 ) -> None:
-    """Learn from the hours that start before ``before``, replacing the baselines at ``path``.
+    """Learn from the flows before the full hour ``before``, replacing the baselines at ``path``.
 
     A source with too few hours, or whose hours are all alike, gets no baseline.
     """
-    training = hourly_bytes(flows).where(F.col("hour_start") < as_utc(before))
+    last_second = _full_hour(before) - timedelta(seconds=1)
+    training = hourly_bytes(filter_ingest_range(flows, vpc.TIME, datetime.min, last_second))
     learned = training.groupBy("srcaddr").agg(
         F.count("*").alias("training_hours"),
         F.avg(F.log("total_bytes")).alias("mean_log"),
@@ -62,14 +66,22 @@ def store_baselines(
 def score_hours(
     flows: DataFrame, since: Instant, path: str, spike_score: float = SPIKE_SCORE
 ) -> DataFrame:
-    """The hours from ``since`` of the sources that have a baseline at ``path``.
+    """The hours from the full hour ``since`` of the sources that have a baseline at ``path``.
 
     ``score`` is the number of standard deviations by which an hour lies above the source's mean,
     and ``is_spike`` tells whether that is more than ``spike_score``.
     """
     baselines = flows.sparkSession.read.schema(_BASELINE_SCHEMA).parquet(path)
-    hours = hourly_bytes(flows).where(F.col("hour_start") >= as_utc(since))
+    hours = hourly_bytes(filter_ingest_range(flows, vpc.TIME, _full_hour(since), datetime.max))
     score = F.try_divide(F.log("total_bytes") - F.col("mean_log"), F.col("stddev_log"))
     return hours.join(baselines, "srcaddr").withColumns(
         {"score": score, "is_spike": score > spike_score}
     )
+
+
+def _full_hour(instant: Instant) -> datetime:
+    """Part of an hour would pass for a quiet one, so the flows are split only between hours."""
+    moment = as_utc(instant)
+    if moment != moment.replace(minute=0, second=0, microsecond=0):
+        raise ValueError(f"{instant} is not a full hour in UTC")
+    return moment

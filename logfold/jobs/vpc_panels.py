@@ -1,6 +1,7 @@
 """The flow dashboard and its panels. ``filters`` narrow the view before a panel is answered."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +123,7 @@ def vpc_raw_search(
 def vpc_talker_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sources that sent the most bytes, each with its largest single flows."""
     flows = VPC_FLOWS.read(spark, data_dir)
-    by_source = vpc.ROLLUP.with_keys("srcaddr")
+    by_source = replace(vpc.ROLLUP.with_keys("srcaddr"), width="1 day")
     return dashboard.talker_drilldown(by_source.build(flows), vpc.DETAIL.build(flows))
 
 
