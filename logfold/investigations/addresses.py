@@ -13,7 +13,7 @@ from logfold.functions.times import bucket_start
 from logfold.operators.fields import Field, timed_events
 from logfold.operators.filters import Condition, filter_phrase, matches
 from logfold.operators.graph import connected_groups, shortest_hops
-from logfold.operators.rollup import DEFAULT_WIDTH
+from logfold.operators.rollup import DEFAULT_WIDTH, only_timed
 from logfold.plans import cloudtrail, firewall, vpc, waf
 
 INTERNAL_PREFIX = "10."
@@ -44,7 +44,7 @@ def activity_across_logs(
     )
     counters = sightings.drop("address", "time").columns
     activity = (
-        sightings.where(~F.col("address").isin(*_NOT_AN_ADDRESS) & F.col("time").isNotNull())
+        sightings.where(~F.col("address").isin(*_NOT_AN_ADDRESS))
         .groupBy("address")
         .agg(
             *(F.count_if(name).alias(name) for name in counters),
@@ -84,14 +84,15 @@ def reach_from_blocked_clients(
 def _sightings(
     counter: str, records: DataFrame, time: Field, address: str, refusals: dict[str, Condition]
 ) -> DataFrame:
-    """Each record's address and time, and a flag for every counter that it adds to."""
+    """Each timed record's address and time, and a flag for every counter that it adds to."""
     time.require(records.schema)
-    return records.select(
+    sightings = records.select(
         Field(address).value(records.schema).alias("address"),
         time.value(records.schema).alias("time"),
         F.lit(True).alias(counter),
         *(matches(records, *condition).alias(name) for name, condition in refusals.items()),
     )
+    return only_timed(sightings, "time")
 
 
 def _accepted_links(flows: DataFrame, internal: str) -> DataFrame:

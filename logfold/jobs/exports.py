@@ -32,7 +32,7 @@ def waf_export_unwrap(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     folder = Workspace(spark, "waf_export_unwrap", work_dir).path("files")
     envelope = [field.name for field in _ENVELOPE]
-    exports = archive.LOG_EXPORTS.read(spark, data_dir)
+    exports = archive.LOG_EXPORTS.read_to_parse(spark, data_dir)
     failed, total = write_unwrapped(exports, formats.WAF_LINES, folder, "waf", keep=envelope)
     report_loss(folder, failed, total, "messages could not be unwrapped")
 
@@ -53,7 +53,7 @@ def cloudtrail_log_group_flatten(
     """
     folder = Workspace(spark, "cloudtrail_log_group_flatten", work_dir).path("table")
     events = unwrap_log_export(
-        archive.LOG_EXPORTS.read(spark, data_dir),
+        archive.LOG_EXPORTS.read_to_parse(spark, data_dir),
         JsonLines(schemas.CLOUDTRAIL_LOG_GROUP),
         "cloudtrail",
         keep=["ingestiontime"],

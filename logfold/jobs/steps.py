@@ -56,7 +56,7 @@ def refreshed_from_log_group(
     work: Workspace, view: View, data_dir: str, family: Family, streaming: bool = True
 ) -> StoredView:
     """``refreshed`` straight from the exported messages of the log group named after a family."""
-    exports = archive.LOG_EXPORTS.read(work.spark, data_dir, streaming)
+    exports = archive.LOG_EXPORTS.read_to_parse(work.spark, data_dir, streaming)
     records = log_group_records(exports, family.log_format, view.source_paths, family.name)
     return refreshed(work, view, records)
 

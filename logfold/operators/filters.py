@@ -66,8 +66,7 @@ def matches(rows: DataFrame, path: str, wanted: Any) -> Column:
     """Whether the field at ``path`` is one of the ``wanted`` values, or is a list holding one."""
     target = Field(path)
     target.require(rows.schema)
-    values = wanted if isinstance(wanted, list | tuple | set | frozenset) else [wanted]
-    tests = []
+    values, tests = _listed(wanted), []
     for name, data_type in target.locate(rows.schema):
         # The values take the field's type. Casting the field instead could fail on any row.
         is_list = isinstance(data_type, ArrayType)
@@ -103,10 +102,14 @@ def filter_phrase(rows: DataFrame, path: str, value: Any, negate: bool = False)
 
 def filter_controls(rows: DataFrame, selections: Mapping[str, Any]) -> DataFrame:
     """The rows that have a selected value in every field; an empty selection restricts nothing."""
-    chosen = [(path, values) for path, values in selections.items() if values not in ([], ())]
+    chosen = [(path, values) for path, values in selections.items() if _listed(values)]
     return filter_bool(rows, all_of=chosen)
 
 
+def _listed(wanted: Any) -> list:
+    return list(wanted) if isinstance(wanted, list | tuple | set | frozenset) else [wanted]
+
+
 @dataclass(frozen=True)
 class Filters:
     """The time range and filter controls that all panels of a dashboard share.

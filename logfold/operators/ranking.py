@@ -16,7 +16,7 @@ from logfold.functions.lists import distinct_values
 from logfold.functions.names import column, quoted
 from logfold.operators.histograms import AUTO, BUCKET_START, resolve_interval, time_histogram
 from logfold.operators.metrics import sums
-from logfold.operators.rollup import WINDOW_START
+from logfold.operators.rollup import DEFAULT_WIDTH, WINDOW_START
 
 RANK = "rank"
 DEFAULT_SIZE = 10
@@ -128,9 +128,10 @@ def top_series(
     size: int = DEFAULT_SIZE,
     interval: str = AUTO,
     time: str = WINDOW_START,
+    width: str = DEFAULT_WIDTH,
 ) -> DataFrame:
     """The top terms of the whole range, each as a time series: term, bucket, rank and total."""
-    series = _series(view, field, measure, interval, time)
+    series = _series(view, field, measure, interval, time, width)
     leaders = top_terms(series, [field], measure, size).select(quoted(field), RANK)
     chosen = series.join(broadcast_if_few(leaders, size), field)
     return chosen.select(quoted(field), BUCKET_START, RANK, quoted(measure))
@@ -143,18 +144,21 @@ def top_per_bucket(
     size: int = DEFAULT_SIZE,
     interval: str = AUTO,
     time: str = WINDOW_START,
+    width: str = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Each time bucket's own top terms: bucket, rank, term and total."""
-    series = _series(view, field, measure, interval, time)
+    series = _series(view, field, measure, interval, time, width)
     ranked = first_rows(series, _by_total(measure, field), size, [BUCKET_START])
     return ranked.select(BUCKET_START, RANK, quoted(field), quoted(measure))
 
 
-def _series(view: DataFrame, field: str, measure: str, interval: str, time: str) -> DataFrame:
+def _series(
+    view: DataFrame, field: str, measure: str, interval: str, time: str, width: str
+) -> DataFrame:
     """Totals per bucket and term. Rows without a term still bear on an automatic interval."""
-    interval = resolve_interval(view, interval, time)
+    interval = resolve_interval(view, interval, time, width)
     terms = _terms_of(view, field).where(column(field).isNotNull())
-    return time_histogram(terms, [measure], interval, [field], time)
+    return time_histogram(terms, [measure], interval, [field], time, width)
 
 
 def _terms_of(view: DataFrame, field: str) -> DataFrame:

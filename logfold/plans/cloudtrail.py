@@ -71,6 +71,7 @@ def _tls(leaf: str, name: str) -> Field:
     return replace(_LEAF[leaf], name=name, stored=f"{NAMESPACE}.tlsDetails.{name}")
 
 
+# The rollup's keys in order, each with what stands in for a missing value.
 _KEY_DEFAULTS = {
     "identity_type": "UNKNOWN_TYPE",
     "identity_accountid": "UNKNOWN_ID",

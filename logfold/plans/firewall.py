@@ -50,6 +50,7 @@ _LEAF = {field.name: field for field in LEAVES}
 
 BYTES = replace(_LEAF["netflow_bytes"], default=0)
 
+# The rollup's keys in order, each with what stands in for a missing value.
 _KEY_DEFAULTS = {
     "firewall_name": "UNKNOWN_FIREWALL",
     "src_ip": "-",

@@ -16,6 +16,7 @@ from logfold.functions.names import column
 from logfold.functions.times import duration_seconds
 from logfold.functions.units import to_mib
 from logfold.operators.fields import Field, map_fields
+from logfold.operators.filters import EVENT_DATE
 from logfold.operators.rollup import (
     DEFAULT_DELAY,
     DEFAULT_WIDTH,
@@ -33,6 +34,7 @@ _AGGREGATES: dict[str, tuple[Callable[[Column], Column], str | None]] = {
     "min": (F.min, None),
     "max": (F.max, None),
 }
+_NARROW_INTEGERS = ("tinyint", "smallint", "int", "integer")
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,8 @@ class Measure(Field):
 
     @property
     def result_type(self) -> str:
+        if self.aggregate == "sum" and self.sql_type in _NARROW_INTEGERS:
+            return "bigint"
         return _AGGREGATES[self.aggregate][1] or self.sql_type
 
     def stored_name(self, namespace: str) -> str:
@@ -80,7 +84,8 @@ class View(ABC):
     def __post_init__(self) -> None:
         if self.time.sql_type != "timestamp":
             raise ValueError(f"the time field {self.time.name} has the type {self.time.type}")
-        for names in (self.names, self.stored_names):
+        input_names = [field.name for field in self.inputs]
+        for names in ([*self.names, EVENT_DATE], [*self.stored_names, EVENT_DATE], input_names):
             if len({name.lower() for name in names}) < len(names):
                 raise ValueError(f"two columns share a name among {', '.join(names)}")
 

@@ -57,6 +57,7 @@ def leaves(*names: str) -> tuple[Field, ...]:
     return tuple(_LEAF[name] for name in names)
 
 
+# The rollup's single-valued keys in order, each with what stands in for a missing value.
 _VERDICT_KEYS = (
     replace(_LEAF["webaclid"], default="UNKNOWN_WEBACLID"),
     replace(_LEAF["action"], default="UNKNOWN_ACTION"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.names import column
 from logfold.functions.times import bucket_start
+from logfold.operators.fields import timed_events
 from logfold.operators.metrics import sums
 from logfold.operators.rollup import WINDOW_START
 from logfold.plans.views import RollupView
@@ -17,15 +18,13 @@ def reconcile_view(records: DataFrame, view_rows: DataFrame, view: RollupView) -
     ``excess`` if the view has more, ``missing`` if it has none, and otherwise ``short``. Both sides
     are only read, and they meet in one aggregation instead of a join.
     """
-    view.time.require(records.schema)
-    source_side = records.select(
-        bucket_start(view.time.value(records.schema), view.width).alias(WINDOW_START),
+    source_side = timed_events(records, view.time).select(
+        bucket_start(column(view.time.name), view.width).alias(WINDOW_START),
         F.lit(1).alias("source_count"),
     )
     view_side = view_rows.select(WINDOW_START, column(view.count_column).alias("view_count"))
     windows = (
         source_side.unionByName(view_side, allowMissingColumns=True)
-        .where(F.col(WINDOW_START).isNotNull())
         .groupBy(WINDOW_START)
         .agg(*sums(["source_count", "view_count"]))
     )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from logfold.storage import MARK_COMPLETE, Folder
 
-# How the names of Spark's data files start, and those of its markers and logs.
+# How the names of Spark's data files start.
 _DATA_FILE = "part-"
-_BOOKKEEPING = ("_", ".")
 
 
 def replacing(rows: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
@@ -21,7 +20,7 @@ def earlier_output(spark: SparkSession, path: str, partition: str | None = None)
 
     Such a folder is most likely a mistyped path, and overwriting it would destroy its content.
     """
-    names = [name for name in Folder(spark, path).names() if not name.startswith(_BOOKKEEPING)]
+    names = Folder(spark, path).names()
     for name in names:
         if not name.startswith(f"{partition}=" if partition else _DATA_FILE):
             raise ValueError(f"{path} holds {name}, which is not earlier output of this kind")

@@ -67,6 +67,10 @@ class StoredView:
         """Stored rows under their short names, with their ``event_date``."""
         return stored.toDF(*self.view.names, EVENT_DATE)
 
+    def has_streamed_batches(self) -> bool:
+        """Whether an automatic refresh has committed anything here."""
+        return bool((Folder(self.spark, self.path) / _STREAM_LOG).names())
+
     def check_folder(self, streaming: bool) -> None:
         """Refuse a folder that holds anything but a view written in the same way.
 

@@ -38,11 +38,12 @@ class Folder:
         return (self / _COMPLETE_MARKER).exists()
 
     def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
+        """The sorted entries, without the markers and unfinished files that Spark skips too."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

@@ -17,7 +17,7 @@ from logfold.operators.fields import Field, map_fields
 from logfold.plans.views import RollupView
 from logfold.sinks.batches import BatchFolders
 from logfold.sources.schemas import DELIVERED_AT
-from logfold.streaming.refresh import DEFAULT_INTERVAL, start_stream
+from logfold.streaming.refresh import DEFAULT_INTERVAL, check_checkpoint, start_stream
 
 _DELIVERED = Field(DELIVERED_AT, type="timestamp")
 
@@ -46,6 +46,8 @@ class LatenessReport:
         self, records: DataFrame, checkpoint: str, every: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Start adding one row for every refresh that has input."""
+        has_rows = BatchFolders(self.spark, self.path).latest() is not None
+        check_checkpoint(self.spark, checkpoint, self.path, has_rows)
         self.view.time.require(records.schema)
         events = map_fields(records, [self.view.time, self.volume, _DELIVERED])
         writer = events.writeStream.foreachBatch(self._account_for)

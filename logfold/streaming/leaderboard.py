@@ -16,7 +16,7 @@ from logfold.functions.names import column, quoted
 from logfold.operators.filters import Condition, matches
 from logfold.operators.ranking import DEFAULT_SIZE, RANK, first_rows
 from logfold.sinks.batches import BatchFolders
-from logfold.streaming.refresh import DEFAULT_INTERVAL, start_stream
+from logfold.streaming.refresh import DEFAULT_INTERVAL, check_checkpoint, start_stream
 
 EVENT_COUNT = "event_count"
 
@@ -42,6 +42,8 @@ class Leaderboard:
         self, events: DataFrame, checkpoint: str, every: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Start replacing the panel after every refresh. Null groups and members are left out."""
+        has_panel = BatchFolders(self.spark, self.path).latest() is not None
+        check_checkpoint(self.spark, checkpoint, self.path, has_panel)
         known = events.where(column(self.group).isNotNull() & column(self.member).isNotNull())
         counts = known.groupBy(quoted(self.group), quoted(self.member)).agg(
             F.count("*").alias(EVENT_COUNT),

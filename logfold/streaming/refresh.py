@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logfold.operators.filters import EVENT_DATE
 from logfold.sinks.views import StoredView
-from logfold.storage import is_single_machine
+from logfold.storage import Folder, is_single_machine
 
 DEFAULT_INTERVAL = "15 minutes"
 
@@ -42,9 +42,11 @@ def start_refresh(
     """Start keeping a stored view up to date from a stream of log records.
 
     A detail view gets each record as it arrives. A rollup gets each window once, when it closes,
-    so its newest window is always held back. Other keys or another width need a new checkpoint.
+    so its newest window is always held back. Other keys or another width need a new folder and
+    a new checkpoint.
     """
     stored.check_folder(streaming=True)
+    check_checkpoint(stored.spark, checkpoint, stored.path, stored.has_streamed_batches())
     rows = stored.in_stored_form(stored.view.build(records))
     writer = rows.writeStream.format("parquet").partitionBy(EVENT_DATE).option("path", stored.path)
     return start_stream(stored.spark, writer, checkpoint, every)
@@ -75,6 +77,19 @@ def start_stream(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def check_checkpoint(spark: SparkSession, checkpoint: str, output: str, has_batches: bool) -> None:
+    """Refuse a checkpoint and an output of which only one has a past.
+
+    Either way data would go missing unnoticed. A new checkpoint numbers its batches from zero, and
+    the output would skip them as already written; an old one would not read its input again.
+    """
+    folder = Folder(spark, checkpoint)
+    if has_batches and not (folder / "offsets").names():
+        raise ValueError(f"{output} was written under another checkpoint than {checkpoint}")
+    if not has_batches and (folder / "commits").names():
+        raise ValueError(f"{checkpoint} has written batches that are not in {output}")
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended; if one fails, stop the others and raise its error."""
     try:

@@ -19,7 +19,7 @@ from logfold.plans.views import DistinctRollupView, Measure, RollupView
 from logfold.sinks.batches import BatchFolders
 from logfold.sinks.views import StoredView
 from logfold.sources.schemas import DELIVERED_AT
-from logfold.streaming.refresh import DEFAULT_INTERVAL, start_stream
+from logfold.streaming.refresh import DEFAULT_INTERVAL, check_checkpoint, start_stream
 
 # How two results of an aggregate combine. An average does not: keep a sum and a count instead.
 _COMBINERS = {"count": F.sum, "sum": F.sum, "sum_mib": F.sum, "min": F.min, "max": F.max}
@@ -67,7 +67,9 @@ class MergedView:
     def start(
         self, records: DataFrame, checkpoint: str, every: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        """Start merging every batch of a stream. The view and the checkpoint belong together."""
+        """Start merging every batch of a stream, under its number as the batch's id."""
+        was_streamed = BatchFolders(self.spark, self.path).holds(0)
+        check_checkpoint(self.spark, checkpoint, self.path, was_streamed)
         writer = records.writeStream.foreachBatch(self.merge)
         return start_stream(self.spark, writer, checkpoint, every)
 

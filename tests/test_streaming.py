@@ -133,6 +133,18 @@ def test_manual_and_automatic_refresh_do_not_share_a_folder(spark, landing, chec
         refresh_now(manual, flow_stream(spark, landing), checkpoint)
 
 
+def test_a_view_and_its_checkpoint_are_only_used_together(
+    spark, landing, checkpoint, output, tmp_path
+):
+    deliver(flows(spark, flow()), landing)
+    stream, stored = flow_stream(spark, landing), StoredView(spark, vpc.DETAIL, output)
+    refresh_now(stored, stream, checkpoint)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        refresh_now(stored, stream, str(tmp_path / "new_checkpoint"))
+    with pytest.raises(ValueError, match="are not in"):
+        refresh_now(StoredView(spark, vpc.DETAIL, str(tmp_path / "new_view")), stream, checkpoint)
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, landing, checkpoint, output):
     before = spark.conf.getAll
     refresh_now(StoredView(spark, vpc.ROLLUP, output), flow_stream(spark, landing), checkpoint)

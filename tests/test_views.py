@@ -152,6 +152,12 @@ def test_a_view_of_any_log_can_be_declared_as_data(spark):
     ]
 
 
+def test_a_sum_of_narrow_integers_does_not_overflow(spark):
+    view = replace(vpc.ROLLUP, measures=(Measure("ports", "dstport", "int"),))
+    records = flows(spark, *[flow(dstport=2**31 - 1)] * 2)
+    assert rows(view.build(records).select("ports")) == [(2**32 - 2,)]
+
+
 def test_a_source_without_the_time_field_is_refused(spark):
     with pytest.raises(MissingFieldError, match="no field at"):
         RollupView.declared(LATENCY).build(table(spark, "time string"))
@@ -162,6 +168,8 @@ def test_a_senseless_declaration_is_refused():
         Measure("typical", aggregate="median")
     with pytest.raises(ValueError, match="share a name"):
         replace(vpc.ROLLUP, keys=(Field("action"), Field("verdict", "action")))
+    with pytest.raises(ValueError, match="share a name"):
+        replace(vpc.ROLLUP, keys=(Field("event_time", "end"),))
     with pytest.raises(ValueError, match="time field"):
         replace(vpc.ROLLUP, time=Field("start", type="bigint"))
     with pytest.raises(ValueError, match="positive width"):
