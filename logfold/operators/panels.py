@@ -39,10 +39,9 @@ class Panel:
     where: Condition | None = None
     prefix: str = ""
 
-    @property
-    def grouping(self) -> tuple:
-        """Equal for panels that rank the same terms, and can therefore share their groups."""
-        return self.field, self.where, self.prefix
+    def has_terms_of(self, other: "Panel") -> bool:
+        """Whether every row counts under the same term in both panels."""
+        return (self.field, self.where, self.prefix) == (other.field, other.where, other.prefix)
 
     def term(self, view: DataFrame) -> Column:
         """The term under which a row counts; null if it does not count in this panel."""
@@ -116,29 +115,29 @@ def filter_options(
 
 def _totals(view: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """One row per panel and term: ``panel``, ``size``, ``term`` and ``total``."""
-    groupings = [panel.grouping for panel in panels]
-    labels = [str(groupings.index(grouping)) for grouping in groupings]
+    # Panels that differ only in their measure share the groups of the first of them, their lead.
+    leads = {p.name: next(lead for lead in panels if lead.has_terms_of(p)) for p in panels}
+    leading = [panel for panel in panels if leads[panel.name] is panel]
     measures = list(dict.fromkeys(panel.measure for panel in panels))
 
-    terms = [panels[int(label)].term(view).alias(label) for label in dict.fromkeys(labels)]
-    spread = view.unpivot([*map(quoted, measures)], terms, "_grouping", "_term")
+    terms = [panel.term(view).alias(panel.name) for panel in leading]
+    spread = view.unpivot([*map(quoted, measures)], terms, "_lead", "_term")
     spread = spread.where(F.col("_term").isNotNull())
-    for panel, label in zip(panels, labels, strict=True):
+    for panel in leading:
         if panel.field is None:
-            seed = F.lit(label).alias("_grouping"), F.lit("").alias("_term")
+            seed = F.lit(panel.name).alias("_lead"), F.lit("").alias("_term")
             spread = with_seed_rows(spread, *seed)
-    groups = spread.groupBy("_grouping", "_term").agg(*sums(measures))
-
-    entries = [
-        F.when(
-            F.col("_grouping") == label,
-            F.struct(
-                F.lit(panel.name).alias("panel"),
-                F.lit(panel.size).alias("size"),
-                (F.col("_term") if panel.field else F.lit(None).cast("string")).alias("term"),
-                column(panel.measure).alias("total"),
-            ),
-        )
-        for panel, label in zip(panels, labels, strict=True)
-    ]
+    groups = spread.groupBy("_lead", "_term").agg(*sums(measures))
+
+    entries = [F.when(F.col("_lead") == leads[panel.name].name, _entry(panel)) for panel in panels]
     return groups.select(F.inline(F.array(*entries))).where(F.col("panel").isNotNull())
+
+
+def _entry(panel: Panel) -> Column:
+    """What one group of terms adds to a panel."""
+    return F.struct(
+        F.lit(panel.name).alias("panel"),
+        F.lit(panel.size).alias("size"),
+        (F.col("_term") if panel.field else F.lit(None).cast("string")).alias("term"),
+        column(panel.measure).alias("total"),
+    )

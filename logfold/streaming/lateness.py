@@ -1,8 +1,9 @@
 """An account of what each refresh of a streaming rollup counts, drops as late or cannot time.
 
 Spark's own figure for dropped rows counts groups after partial aggregation, and is gone with the
-process. This report counts records, by the same rule, and is stored. Run it beside the view, over
-the same input and on the same schedule.
+process. This report counts records, and is stored. It agrees with the view exactly when both are
+refreshed once over the same waiting input. On a timer Spark may apply a watermark one refresh
+later, and then drops fewer records than the report shows.
 """
 
 from dataclasses import dataclass

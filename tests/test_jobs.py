@@ -3,9 +3,14 @@
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from logfold.jobs import investigations_sql, quality_sql, waf_panels_sql
 from logfold.jobs.catalog import JOBS
+from logfold.plans import vpc
+from logfold.quality.reconcile import reconcile_view
+from logfold.sources.archive import VPC_FLOWS
+from logfold.streaming.lateness import LatenessReport
 from tests.comparing import assert_matches_sql, rows, run_sql, sample_archive
 
 # Jobs that estimate or measure, and are checked against bounds below.
@@ -74,6 +79,17 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, data_dir, name
     assert rows(JOBS[name](spark, data_dir)) == expected
 
 
+def test_the_late_data_view_and_its_report_account_for_every_flow(spark, data_dir, tmp_path):
+    view = JOBS["vpc_late_data_rollup"](spark, data_dir, str(tmp_path), delay="1 hour")
+    folder = str(tmp_path / "vpc_late_data_rollup" / "lateness")
+    report = LatenessReport(spark, vpc.ROLLUP, vpc.BYTES, folder).read()
+    windows = reconcile_view(VPC_FLOWS.read(spark, data_dir), view, vpc.ROLLUP)
+    closed = windows.where(windows.start_time <= view.agg(F.max("start_time")).scalar())
+    [(dropped,)] = rows(report.agg(F.sum("dropped_rows")))
+    assert dropped > 0
+    assert rows(closed.agg(F.sum("difference"))) == [(-dropped,)]
+
+
 def test_heavy_talkers_are_all_found_and_closely_counted(spark):
     data_dir = sample_archive("sf0.1")
     exact = {(a, b): n for a, b, n in rows(run_sql(investigations_sql.EXACT_PAIR_FLOWS, data_dir))}
