@@ -33,7 +33,8 @@ def vpc_detail_protocol(
 ) -> DataFrame:
     """The per-flow view with version and protocol over the whole flow history."""
     work = Workspace(spark, "vpc_detail_protocol", work_dir)
-    return refreshed(work, vpc.DETAIL_PROTOCOL, archive.VPC_FLOWS.read(spark, data_dir)).read()
+    flows = archive.VPC_FLOWS.read(spark, data_dir)
+    return refreshed(work, vpc.DETAIL_PROTOCOL, flows).read()
 
 
 def vpc_detail_extended(
@@ -41,7 +42,8 @@ def vpc_detail_extended(
 ) -> DataFrame:
     """The 29-column per-flow view with network topology, from the extended Parquet flow table."""
     work = Workspace(spark, "vpc_detail_extended", work_dir)
-    return refreshed(work, vpc.DETAIL_EXTENDED, archive.VPC_FLOWS.read(spark, data_dir)).read()
+    flows = archive.VPC_FLOWS.read(spark, data_dir)
+    return refreshed(work, vpc.DETAIL_EXTENDED, flows).read()
 
 
 def vpc_detail_between(
@@ -51,9 +53,10 @@ def vpc_detail_between(
     now: Instant | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """A smaller per-flow view of the flows that start from ``since`` to ``now``, by the clock."""
-    flows = filter_ingest_range(archive.VPC_FLOWS.read(spark, data_dir), vpc.TIME, since, now)
-    return refreshed(Workspace(spark, "vpc_detail_between", work_dir), vpc.DETAIL, flows).read()
+    """A per-flow view of only the flows from ``since`` to ``now``, by default the clock's time."""
+    work = Workspace(spark, "vpc_detail_between", work_dir)
+    flows = archive.VPC_FLOWS.read(spark, data_dir)
+    return refreshed(work, vpc.DETAIL, filter_ingest_range(flows, vpc.TIME, since, now)).read()
 
 
 def vpc_detail_since(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ import itertools
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# A search merges the tables of its earlier hops at this many, so a deep one does not slow down.
+_MOST_TABLES_TO_READ = 24
+
 
 def connected_groups(links: DataFrame, folder: str) -> DataFrame:
     """The connected groups of an undirected graph, one row per node that has a link to another.
@@ -50,23 +53,23 @@ def shortest_hops(links: DataFrame, origins: DataFrame, folder: str) -> DataFram
     """
     starts = origins.where(F.col("node").isNotNull()).select("node").distinct()
     links, _ = _store(links.select("source", "target").dropna().distinct(), f"{folder}/links")
-    frontier, found = _store(
-        starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")),
-        f"{folder}/reached/0",
-    )
-    reached = frontier
-    for hops in itertools.count(1):
-        if not found:
-            break
+    tables = [f"{folder}/hops-0"]
+    frontier, found = _store(starts.selectExpr("node", "0 AS hops", "node AS origin"), tables[0])
+    hops = 0
+    while found:
+        hops += 1
+        if len(tables) == _MOST_TABLES_TO_READ:
+            earlier, tables = _read(frontier, *tables), [f"{folder}/hops-below-{hops}"]
+            _store(earlier, tables[0])
         nearest = (
             links.join(frontier, F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
         )
-        fresh = nearest.join(reached, "node", "left_anti")
-        frontier, found = _store(fresh, f"{folder}/reached/{hops}")
-        reached = _read(frontier, f"{folder}/reached")
-    return reached.where(F.col("hops") > 0)
+        fresh = nearest.join(_read(frontier, *tables), "node", "left_anti")
+        tables.append(f"{folder}/hops-{hops}")
+        frontier, found = _store(fresh, tables[-1])
+    return _read(frontier, *tables).where(F.col("hops") > 0)
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -106,6 +109,5 @@ def _store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     return _read(rows, path), written.get.get("rows", 0)
 
 
-def _read(like: DataFrame, path: str) -> DataFrame:
-    reader = like.sparkSession.read.schema(like.schema)
-    return reader.option("recursiveFileLookup", True).parquet(path)
+def _read(like: DataFrame, *paths: str) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(*paths)

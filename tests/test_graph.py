@@ -70,6 +70,13 @@ def test_hops_equal_a_plain_search_from_every_origin(spark, tmp_path, seed):
     assert rows(reached) == sorted(expected)
 
 
+def test_a_long_ring_is_followed_to_its_end_and_no_further(spark, tmp_path):
+    nodes = [f"{number:02d}" for number in range(27)]
+    ring = table(spark, LINKS, *pairwise(nodes), ("26", "03"))
+    reached = shortest_hops(ring, table(spark, "node string", ("00",)), str(tmp_path))
+    assert rows(reached) == [(node, int(node), "00") for node in nodes[1:]]
+
+
 def test_a_graph_without_links_gives_nothing(spark, tmp_path):
     no_links, origin = table(spark, LINKS), table(spark, "node string", ("a",))
     assert rows(connected_groups(no_links, str(tmp_path / "groups"))) == []
