@@ -85,7 +85,8 @@ def cloudtrail_rollup_resume(
     arrives_for_run = F.when(F.col(DELIVERED_AT) < as_utc(stop_at), 1).otherwise(2)
     with Workspace(spark, "cloudtrail_rollup_resume", work_dir) as work:
         replay = Replay(events, work.scratch("deliveries"), arrives_for_run)
-        for run in (1, 2, 3):
+        first_unfinished = int(replay.last_landed() or 1)
+        for run in range(first_unfinished, 4):
             replay.deliver(str(run))
             stamp = Field("written_in_run", type="int", default=run, stored="written_in_run")
             stored = StoredView(spark, replace(view, stamps=(stamp,)), work.path("view"))

@@ -58,6 +58,10 @@ class Replay:
         """The records as a stream that follows the deliveries."""
         return read_parquet(self._spark, self._schema, self._landing.path, streaming=True)
 
+    def last_landed(self) -> str | None:
+        """The latest delivery to have landed, whose refresh a stop may have left unfinished."""
+        return max(self._landing.names(), default=None)
+
     def deliver(self, name: str) -> None:
         """Let one delivery land; nothing happens if no record belongs to it."""
         waiting = self._waiting / f"{_DELIVERY}={name}"
@@ -67,12 +71,11 @@ class Replay:
     def __iter__(self) -> Iterator[str]:
         """Let the waiting deliveries land in the order of their names, yielding after each.
 
-        The last one of an earlier run is yielded again first, as its refresh may be unfinished.
+        The last one of an earlier run is yielded again first.
         """
-        yield from self._landing.names()[-1:]
-        prefix = f"{_DELIVERY}="
+        if unfinished := self.last_landed():
+            yield unfinished
         for entry in self._waiting.names():
-            if entry.startswith(prefix):
-                name = entry.removeprefix(prefix)
-                self.deliver(name)
-                yield name
+            name = entry.removeprefix(f"{_DELIVERY}=")
+            self.deliver(name)
+            yield name

@@ -5,12 +5,13 @@ import importlib
 import pytest
 from pyspark.sql import functions as F
 
-from logfold.jobs import investigations_sql, quality_sql, waf_panels_sql
+from logfold.jobs import investigations_sql, quality_sql, replays, waf_panels_sql
 from logfold.jobs.catalog import JOBS
 from logfold.plans import vpc
 from logfold.quality.reconcile import reconcile_view
 from logfold.sources.archive import VPC_FLOWS
 from logfold.streaming.lateness import LatenessReport
+from logfold.streaming.refresh import refresh_now
 from tests.comparing import assert_matches_sql, rows, run_sql, sample_archive
 
 # Jobs that estimate or measure, and are checked against bounds below.
@@ -56,6 +57,21 @@ def test_a_second_run_in_the_same_folder_changes_nothing(spark, data_dir, tmp_pa
     assert_matches_sql(again, expected_sql(name), data_dir)
 
 
+def test_rows_keep_their_run_when_the_second_run_is_cut_short(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    def stop_in_second_run(stored, records, checkpoint):
+        if stored.has_streamed_batches():
+            raise InterruptedError
+        refresh_now(stored, records, checkpoint)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(replays, "refresh_now", stop_in_second_run)
+        replays.cloudtrail_rollup_resume(spark, data_dir, str(tmp_path))
+    resumed = replays.cloudtrail_rollup_resume(spark, data_dir, str(tmp_path))
+    assert_matches_sql(resumed, expected_sql("cloudtrail_rollup_resume"), data_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["vpc_log_group_detail", "cloudtrail_log_group_detail", "waf_detail_stream"]
 )
