@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logfold.dashboards.catalog import answer_dashboard
 from logfold.functions.times import time_ago
 from logfold.jobs.catalog import JOBS
-from logfold.jobs.families import (
+from logfold.maintenance import (
+    LogSource,
     checkpoint_folder,
     prepare_refreshes,
     side_by_side,
@@ -22,7 +23,7 @@ from logfold.jobs.families import (
     summarize_views,
 )
 from logfold.operators.filters import Filters
-from logfold.plans.families import FAMILIES
+from logfold.plans.families import FAMILIES, Family
 from logfold.plans.views import RollupView
 from logfold.quality.profiles import source_health
 from logfold.quality.reconcile import reconcile_view
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Declare a table over a folder of raw logs, preview it, and count what cannot be used."""
-    family = FAMILIES[args.family]
+    family = _file_family(args.family, args)
     name = args.table or f"{family.name}_logs"
     table = declare_log_table(spark, name, family.log_format, args.source)
     _show(name, table.preview())
@@ -63,17 +64,16 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Declare and check the raw tables of one or more log families, and refresh their views."""
-    sources = dict(args.source)
-    chosen = args.families or list(sources)
-    if lacking := [name for name in chosen if name not in sources or name not in FAMILIES]:
+    folders = dict(args.source)
+    chosen = dict.fromkeys(args.families or folders)
+    if lacking := [name for name in chosen if name not in folders or name not in FAMILIES]:
         raise ValueError(f"{lacking[0]} is not a log family with a --source")
-    name, declared = args.view, None
+    sources = [LogSource(_file_family(name, args), folders[name]) for name in chosen]
+    view_name, declared = args.view, None
     if args.declaration:
-        name = args.declaration.stem
+        view_name = args.declaration.stem
         declared = RollupView.declared(json.loads(args.declaration.read_text()))
-    refreshes = prepare_refreshes(
-        spark, {family: sources[family] for family in chosen}, args.output, name, declared
-    )
+    refreshes = prepare_refreshes(spark, sources, args.output, view_name, declared)
 
     if args.mode == "automatic":
         await_all(*(each.start(args.every) for each in refreshes))
@@ -118,7 +118,7 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the windows in which a stored rollup disagrees with its raw logs."""
-    family = FAMILIES[args.family]
+    family = _file_family(args.family, args)
     view = family.view(args.view)
     if not isinstance(view, RollupView):
         raise ValueError(f"{args.view} is not a rollup")
@@ -140,6 +140,10 @@ def job(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(args.name, result)
 
 
+def _file_family(name: str, args: argparse.Namespace) -> Family:
+    return FAMILIES[name].line_by_line() if args.json_lines else FAMILIES[name]
+
+
 def _refresh_from(records: DataFrame, args: argparse.Namespace) -> None:
     stored = stored_view(records.sparkSession, args.output, FAMILIES[args.family], args.view)
     if records.isStreaming:
@@ -163,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(validate)
     sub.add_argument("source", help="folder of raw log files")
     sub.add_argument("--table", help="name of the table (default: FAMILY_logs)")
+    _add_lines_option(sub)
 
     sub = add(refresh, takes_family=False)
     sub.add_argument(
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("--families", nargs="+", choices=FAMILIES, help="default: all with a source")
     sub.add_argument("--declaration", type=Path, help="JSON file that declares a rollup to keep")
+    _add_lines_option(sub)
     _add_refresh_options(sub)
 
     sub = add(refresh_log_group)
@@ -197,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(reconcile)
     sub.add_argument("source", help="folder of raw log files")
     sub.add_argument("views", help="the output folder of a refresh")
+    _add_lines_option(sub)
     _add_view_option(sub)
 
     sub = add(job, takes_family=False)
@@ -207,6 +214,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_lines_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--json-lines", action="store_true", help="audit and firewall files have a record per line"
+    )
+
+
 def _add_view_option(parser: argparse.ArgumentParser) -> None:
     views = "; ".join(f"{name}: {', '.join(family.views)}" for name, family in FAMILIES.items())
     parser.add_argument("--view", help=f"by default a family's first ({views})")

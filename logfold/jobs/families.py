@@ -1,136 +1,17 @@
-"""One refresh for several log families: declare the tables, check them, and store their views."""
+"""One full refresh of all four log families. The ``refresh`` command does the same for folders."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from logfold.functions.times import utc_date
 from logfold.jobs.steps import restore_files
-from logfold.jobs.tables import table_name
-from logfold.operators.filters import EVENT_DATE
-from logfold.operators.rollup import WINDOW_START
+from logfold.maintenance import (
+    FamilyRefresh,
+    LogSource,
+    prepare_refreshes,
+    side_by_side,
+    summarize_views,
+)
 from logfold.plans.families import FAMILIES, Family
-from logfold.plans.views import DetailView, RollupView, View
-from logfold.quality.profiles import require_time_field
-from logfold.sinks.views import StoredView
-from logfold.sources.catalog import LogTable, declare_log_table
-from logfold.storage import Folder, Workspace
-from logfold.streaming.refresh import DEFAULT_INTERVAL, DETAIL_FILES_PER_BATCH, start_refresh
-
-
-@dataclass(frozen=True)
-class FamilyRefresh:
-    """A family's declared table and the stored view that is kept over it."""
-
-    family: Family
-    table: LogTable
-    stored: StoredView
-
-    @property
-    def counts_events(self) -> bool:
-        """Whether the view is a rollup with an event count, and so can be summarized."""
-        view = self.stored.view
-        return isinstance(view, RollupView) and any(m.aggregate == "count" for m in view.measures)
-
-    def records(self, streaming: bool = False) -> DataFrame:
-        """The table's records, of which only the view's fields are parsed."""
-        view = self.stored.view
-        max_files = DETAIL_FILES_PER_BATCH if isinstance(view, DetailView) else None
-        parser = self.table.log_format.only(view.source_paths)
-        return parser.parse(self.table.text(streaming, max_files))
-
-    def run(self, mode: str = "overwrite", compact: bool = False) -> None:
-        """Refresh by hand, from the whole table."""
-        self.stored.refresh(self.records(), mode, compact)
-
-    def start(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Refresh automatically, from the files that arrive."""
-        records = self.records(streaming=True)
-        return start_refresh(self.stored, records, checkpoint_folder(self.stored), every)
-
-
-def stored_view(
-    spark: SparkSession,
-    output: str,
-    family: Family,
-    view_name: str | None = None,
-    declared: View | None = None,
-) -> StoredView:
-    """A view in ``<output>/<family>/<view_name>``, by default the family's five-minute one.
-
-    The name picks one of the family's own views, unless the caller has ``declared`` another.
-    """
-    name = view_name or family.main_view
-    return StoredView(spark, declared or family.view(name), f"{output}/{family.name}/{name}")
-
-
-def checkpoint_folder(stored: StoredView) -> str:
-    """Where the checkpoint of an automatically refreshed view is kept: beside the view."""
-    return f"{stored.path}_checkpoint"
-
-
-def prepare_refreshes(
-    spark: SparkSession,
-    sources: Mapping[str, str],
-    output: str,
-    view_name: str | None = None,
-    declared: View | None = None,
-) -> list[FamilyRefresh]:
-    """Declare and check the table of each family in ``sources``, a folder per family name.
-
-    Every source is checked before any view is touched. The views are those of ``stored_view``.
-    """
-
-    def prepare(name: str) -> FamilyRefresh:
-        family, folder = FAMILIES[name], Folder(spark, sources[name])
-        if not folder.exists():
-            raise FileNotFoundError(f"the {name} source {folder.path} does not exist")
-        stored = stored_view(spark, output, family, view_name, declared)
-        table = declare_log_table(
-            spark, table_name(family, folder.uri()), family.log_format, folder.path
-        )
-        require_time_field(table.text(), table.log_format, stored.view.time, folder.path)
-        return FamilyRefresh(family, table, stored)
-
-    return side_by_side(spark, prepare, sources)
-
-
-def summarize_views(refreshes: Iterable[FamilyRefresh]) -> DataFrame:
-    """What the stored rollups hold per family and date: events, windows, the first and the last."""
-    rows = [
-        refresh.stored.read().select(
-            F.lit(refresh.family.name).alias("family"),
-            WINDOW_START,
-            F.col(refresh.stored.view.count_column).alias("events"),
-        )
-        for refresh in refreshes
-    ]
-    windows = reduce(DataFrame.union, rows).groupBy("family", WINDOW_START)
-    return (
-        windows.agg(F.sum("events").alias("events"))
-        .groupBy("family", utc_date(F.col(WINDOW_START)).alias(EVENT_DATE))
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.count("*").alias("window_count"),
-            F.min(WINDOW_START).alias("first_window"),
-            F.max(WINDOW_START).alias("last_window"),
-        )
-    )
-
-
-def side_by_side[Item, Result](
-    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit each item's Spark jobs at once, so that a small family does not idle the cluster."""
-    with ThreadPoolExecutor(len(FAMILIES)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
-        return [future.result() for future in started]
+from logfold.storage import Workspace
 
 
 def refresh_all_families(
@@ -142,10 +23,11 @@ def refresh_all_families(
     """
     with Workspace(spark, "refresh_all_families", work_dir) as work:
 
-        def restore(family: Family) -> tuple[str, str]:
-            return family.name, restore_files(spark, data_dir, family, work.scratch(family.name))
+        def restore(family: Family) -> LogSource:
+            folder = restore_files(spark, data_dir, family, work.scratch(family.name))
+            return LogSource(family, folder)
 
-        sources = dict(side_by_side(spark, restore, FAMILIES.values()))
+        sources = side_by_side(spark, restore, FAMILIES.values())
         refreshes = prepare_refreshes(spark, sources, work.path("views"))
         for _ in range(runs):
             side_by_side(spark, FamilyRefresh.run, refreshes)

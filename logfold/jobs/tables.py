@@ -1,7 +1,5 @@
 """Declaring and validating a typed table over each family's raw log files."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.jobs.steps import report_loss, restore_files
@@ -10,7 +8,7 @@ from logfold.plans import cloudtrail, families, firewall, waf
 from logfold.plans.families import Family
 from logfold.quality.profiles import source_health
 from logfold.sources import formats
-from logfold.sources.catalog import LogTable, declare_log_table
+from logfold.sources.catalog import LogTable, declare_log_table, table_name
 from logfold.sources.formats import LogFormat
 from logfold.storage import Workspace
 
@@ -56,18 +54,14 @@ def firewall_json_table(
     return map_fields(_validated(work, data_dir, families.FIREWALL).records(), firewall.LEAVES)
 
 
-def table_name(family: Family, folder: str) -> str:
-    """A name for the table over ``folder`` that is the same in every run, and no other folder's."""
-    return f"{family.name}_logs_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-
-
 def _validated(
     work: Workspace, data_dir: str, family: Family, log_format: LogFormat | None = None
 ) -> LogTable:
     """Declare the table over a family's files, and log how much of them cannot be used."""
     folder = restore_files(work.spark, data_dir, family, work.path("files"))
     log_format = log_format or family.log_format
-    table = declare_log_table(work.spark, table_name(family, folder), log_format, folder)
+    name = table_name(work.spark, family.name, log_format, folder)
+    table = declare_log_table(work.spark, name, log_format, folder)
     health = source_health(table.text(), log_format, family.view().time).first()
     report_loss(table.name, health.unreadable_units, health.input_units, "inputs are unreadable")
     report_loss(table.name, health.untimed_records, health.records, "records have no event time")

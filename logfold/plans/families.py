@@ -1,12 +1,13 @@
 """The four log families: how their files are read, and the views that can be kept over them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from logfold.plans import cloudtrail, firewall, vpc, waf
 from logfold.plans.views import View
 from logfold.sources import formats
-from logfold.sources.formats import LogFormat
+from logfold.sources.formats import JsonDocuments, JsonLines, LogFormat
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,12 @@ class Family:
             raise ValueError(f"{self.name} has no view {name!r}, only {', '.join(self.views)}")
         return self.views[name]
 
+    def line_by_line(self) -> Self:
+        """The family for files with one record per line, which Spark can split across tasks."""
+        if isinstance(self.log_format, JsonDocuments):
+            return replace(self, log_format=JsonLines(self.log_format.schema))
+        return self
+
 
 VPC = Family(
     "vpc",

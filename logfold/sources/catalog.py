@@ -1,5 +1,6 @@
 """Named tables over folders of raw logs, so that SQL can query the files where they lie."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,12 @@ def declare_log_table(spark: SparkSession, name: str, log_format: LogFormat, pat
     A name that is taken by a table over another folder is refused: going on would silently read
     the wrong logs.
     """
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"the log folder {path} does not exist")
     table = LogTable(spark, name, log_format)
     text_table = _identifier(table.text_name)
-    location = Folder(spark, path).uri()
+    location = folder.uri()
     if not spark.catalog.tableExists(text_table):
         spark.catalog.createTable(
             text_table,
@@ -89,6 +93,12 @@ def declare_log_table(spark: SparkSession, name: str, log_format: LogFormat, pat
     return table
 
 
+def table_name(spark: SparkSession, prefix: str, log_format: LogFormat, path: str) -> str:
+    """A name that is the same in every run, and differs for another folder or kind of file."""
+    identity = f"{type(log_format).__name__} {Folder(spark, path).uri()}"
+    return f"{prefix}_logs_{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
+
+
 def _identifier(name: str) -> str:
     """A table name, possibly qualified by its database, quoted for SQL."""
     return ".".join(map(quoted, name.split(".")))

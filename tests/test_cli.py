@@ -82,6 +82,13 @@ def test_automatic_refresh_reads_multi_line_documents(run, logs, tmp_path):
     assert "|cloudtrail|2024-01-01|2|1|" in run("refresh", "--source", source, *options)
 
 
+def test_firewall_files_may_hold_one_record_per_line(run, tmp_path):
+    write_file(tmp_path / "logs" / "a.log", *[json.dumps({"event": {"timestamp": iso(0)}})] * 2)
+    command = ("refresh", "--source", f"firewall={tmp_path / 'logs'}", "--output", tmp_path / "out")
+    assert "has the time field" in run(*command, status=1)
+    assert "|firewall|2024-01-01|2|1|" in run(*command, "--json-lines")
+
+
 def test_a_wrong_source_stops_the_refresh_before_any_view_is_written(run, logs, tmp_path):
     sound = ("refresh", "--source", f"vpc={logs / 'vpc'}", "--output", tmp_path / "views")
     mixed_up = run(*sound, "--source", f"cloudtrail={logs / 'firewall'}", status=1)
