@@ -16,6 +16,9 @@ WRITE_MODES = ("overwrite", "append")
 # The commit log that Spark's streaming file sink keeps, and that readers of its folder follow.
 _STREAM_LOG = "_spark_metadata"
 
+# Where a batch write keeps its files until it commits them.
+_UNCOMMITTED = "_temporary"
+
 
 @dataclass(frozen=True)
 class StoredView:
@@ -47,7 +50,12 @@ class StoredView:
         replacing(rows, self.path, EVENT_DATE).mode(mode).parquet(self.path)
 
     def read(self, filters: Filters = NO_FILTERS) -> DataFrame:
-        """The stored rows that pass ``filters``, under their short names."""
+        """The stored rows that pass ``filters``, under their short names.
+
+        A view whose full refresh is under way or was stopped is refused, not read as a small one.
+        """
+        if self._is_half_written():
+            raise ValueError(f"the refresh of {self.path} has not finished")
         rows = self.from_stored_form(self.spark.read.schema(self.schema).parquet(self.path))
         return filters.apply(rows, self.view.time_column).drop(EVENT_DATE)
 
@@ -83,3 +91,7 @@ class StoredView:
             raise ValueError(f"{self.path} is refreshed automatically; choose another folder")
         if dates and streaming and not streamed:
             raise ValueError(f"{self.path} is refreshed manually; choose another folder")
+
+    def _is_half_written(self) -> bool:
+        folder = Folder(self.spark, self.path)
+        return (folder / _UNCOMMITTED).exists() and not folder.is_complete()

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system layer, so that any path Spark can read works."""
 
+import copy
 import tempfile
 import uuid
 from types import TracebackType
@@ -18,13 +19,15 @@ class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path.getFileSystem(settings)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def uri(self) -> str:
         """The absolute location, with its scheme."""

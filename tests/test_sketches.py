@@ -39,11 +39,13 @@ def test_a_value_in_several_groups_counts_once_in_the_wider_scope(spark):
     assert rows(nobody) == [("all", None, 0, 0)]
 
 
-@pytest.mark.parametrize("position", ["id", "199999 - id", "id * 7919 % 200000"])
-def test_heavy_hitters_are_found_in_any_order_among_far_more_values_than_fit(spark, position):
+@pytest.mark.parametrize(
+    ("position", "tasks"), [("id", 1), ("199999 - id", 5), ("id * 7919 % 200000", 300)]
+)
+def test_heavy_hitters_are_found_in_any_order_among_more_values_than_fit(spark, position, tasks):
     total, share, tolerance = 200_000, 0.01, 0.005
     pairs = (
-        spark.range(total, numPartitions=5)
+        spark.range(total, numPartitions=tasks)
         .select(F.expr(position).alias("n"))
         .selectExpr(
             """CASE WHEN n < 66000 THEN 'hot' WHEN n < 68000 THEN 'just enough'

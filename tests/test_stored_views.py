@@ -39,10 +39,12 @@ def test_a_refresh_replaces_the_whole_view_unless_asked_to_append(spark, stored)
     assert counts(stored) == [(at(0), 1), (at(0), 1)]
 
 
-def test_a_refresh_repairs_one_that_stopped_halfway(spark, stored):
+def test_a_refresh_that_stopped_halfway_is_not_read_and_the_next_repairs_it(spark, stored):
     # Made-up leftovers of a write that never finished.
     write_file(Path(stored.path) / "_temporary" / "0" / "part-0.parquet", "cut off")
     write_file(Path(stored.path) / "event_date=2024-01-01" / "part-0.parquet", "cut off")
+    with pytest.raises(ValueError, match="has not finished"):
+        stored.read()
     stored.refresh(flows(spark, flow(0)))
     assert counts(stored) == [(at(0), 1)]
 
