@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards.catalog import answer_dashboard
 from logfold.functions.times import time_ago
-from logfold.jobs.catalog import JOBS
+from logfold.jobs.catalog import JOBS, purpose
 from logfold.maintenance import (
     LogSource,
     checkpoint_folder,
@@ -207,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_view_option(sub)
 
     sub = add(job, takes_family=False)
-    sub.add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {purpose(name)}" for name in JOBS)
+    sub.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     sub.add_argument("archive", help="folder of the archive's Parquet tables")
     sub.add_argument("--work-dir", help="where the job keeps its views between runs")
     sub.add_argument("--output", help="new folder for the whole result, instead of printing it")

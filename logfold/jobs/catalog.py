@@ -50,3 +50,8 @@ def _jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 JOBS = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+
+
+def purpose(name: str) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(JOBS[name]).splitlines()[0]

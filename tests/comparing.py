@@ -10,6 +10,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def sample_archive(name: str) -> str:
@@ -34,9 +35,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and the same rows as the SQL; doubles may differ in their last digits."""
+    """The same columns, types and rows as the SQL; doubles may differ in their last digits."""
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     got, wanted = rows(result), rows(expected)
     got_exact, wanted_exact = Counter(map(_exact, got)), Counter(map(_exact, wanted))
     surplus, lacking = list(got_exact - wanted_exact), list(wanted_exact - got_exact)
