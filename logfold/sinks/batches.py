@@ -21,32 +21,47 @@ class BatchFolders:
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
 
-    def committed(self) -> list[Folder]:
-        """The folders of the committed batches, oldest first."""
-        return [folder for _, folder in self._started() if folder.is_complete()]
+    def committed(self) -> list[str]:
+        """The paths of the committed batches, oldest first."""
+        return [self._path(name) for name in self._committed_names()]
 
-    def latest(self) -> Folder | None:
-        """The folder of the last committed batch."""
-        return next((f for _, f in reversed(self._started()) if f.is_complete()), None)
+    def partitions(self, column: str) -> list[tuple[str, str]]:
+        """The value and path of every committed batch's partitions by ``column``, oldest first."""
+        committed = set(self._committed_names())
+        return [
+            (partition.removeprefix(f"{column}="), f"{self._path(name)}/{partition}")
+            for name, partition in self._root.in_subfolders(f"{column}=*")
+            if name in committed
+        ]
+
+    def latest(self) -> str | None:
+        """The path of the last committed batch."""
+        newest_first = (match[0] for match in reversed(self._started()))
+        return next((self._path(name) for name in newest_first if self._is_committed(name)), None)
 
     def holds(self, batch_id: int | str) -> bool:
         """Whether this batch has been committed."""
-        return any(
-            name["batch"] == str(batch_id) and folder.is_complete()
-            for name, folder in self._started()
-        )
+        attempts = (match[0] for match in self._started() if match["batch"] == str(batch_id))
+        return any(map(self._is_committed, attempts))
 
     def commit(
         self, batch_id: int | str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Write a batch after all that were started before it."""
-        sequence = max((int(name["sequence"]) for name, _ in self._started()), default=0) + 1
+        sequence = max((int(match["sequence"]) for match in self._started()), default=0) + 1
         name = f"{sequence:010d}_{batch_id}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a batch id holds only letters, digits and _.-, not {batch_id!r}")
-        writer = rows.write.options(**MARK_COMPLETE).partitionBy(*partition_by)
-        writer.parquet((self._root / name).path)
+        rows.write.options(**MARK_COMPLETE).partitionBy(*partition_by).parquet(self._path(name))
+
+    def _started(self) -> list[re.Match]:
+        return list(filter(None, map(_FOLDER_NAME.fullmatch, self._root.names())))
+
+    def _committed_names(self) -> list[str]:
+        return list(filter(_FOLDER_NAME.fullmatch, self._root.complete_subfolders()))
+
+    def _is_committed(self, name: str) -> bool:
+        return (self._root / name).is_complete()
 
-    def _started(self) -> list[tuple[re.Match, Folder]]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
-        return [(name, self._root / name[0]) for name in names]
+    def _path(self, name: str) -> str:
+        return f"{self._root.path}/{name}"

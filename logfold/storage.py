@@ -3,6 +3,7 @@
 import copy
 import tempfile
 import uuid
+from collections.abc import Iterable
 from types import TracebackType
 from typing import Self
 
@@ -44,9 +45,17 @@ class Folder:
         """The sorted entries, without the markers and unfinished files that Spark skips too."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        entries = _path_parts(self._file_system.listStatus(self._hadoop_path))
+        return [name for *_, name in entries if not name.startswith(("_", "."))]
+
+    def in_subfolders(self, pattern: str) -> list[tuple[str, str]]:
+        """The entries of all subfolders that match a pattern, as sorted pairs of both names."""
+        found = self._file_system.globStatus(self._hadoop_path.suffix(f"/*/{pattern}"))
+        return [(subfolder, name) for *_, subfolder, name in _path_parts(found)]
+
+    def complete_subfolders(self) -> list[str]:
+        """The sorted names of the subfolders whose batch write ran to its end."""
+        return [subfolder for subfolder, _ in self.in_subfolders(_COMPLETE_MARKER)]
 
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -59,6 +68,10 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+def _path_parts(listing: Iterable) -> list[list[str]]:
+    return sorted(entry.getPath().toString().split("/") for entry in listing)
+
+
 class Workspace:
     """Where one job keeps its views, checkpoints and intermediate files.
 

@@ -60,7 +60,7 @@ class LatenessReport:
         ``watermark`` is the one that the refresh was judged by, and ``delivery_date`` that of its
         latest delivery.
         """
-        paths = [folder.path for folder in BatchFolders(self.spark, self.path).committed()]
+        paths = BatchFolders(self.spark, self.path).committed()
         return self.spark.read.schema(_SCHEMA).parquet(*paths).drop("newest_event_millis")
 
     def _account_for(self, events: DataFrame, refresh_id: int) -> None:
@@ -93,4 +93,4 @@ class LatenessReport:
         latest = batches.latest()
         if latest is None:
             return None
-        return self.spark.read.schema(_SCHEMA).parquet(latest.path).first().newest_event_millis
+        return self.spark.read.schema(_SCHEMA).parquet(latest).first().newest_event_millis

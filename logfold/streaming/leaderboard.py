@@ -57,7 +57,7 @@ class Leaderboard:
         latest = BatchFolders(self.spark, self.path).latest()
         counts = ", ".join(f"{quoted(name)} bigint" for name in self._counts)
         schema = f"{quoted(self.group)} string, {RANK} int, {quoted(self.member)} string, {counts}"
-        return self.spark.read.schema(schema).parquet(*([latest.path] if latest else []))
+        return self.spark.read.schema(schema).parquet(*([latest] if latest else []))
 
     @property
     def _counts(self) -> list[str]:

@@ -98,13 +98,8 @@ class MergedView:
 
     def _history(self) -> list[tuple[date, str]]:
         """The date and folder of every committed version, oldest first."""
-        prefix = f"{EVENT_DATE}="
-        return [
-            (date.fromisoformat(name.removeprefix(prefix)), f"{folder.path}/{name}")
-            for folder in BatchFolders(self.spark, self.path).committed()
-            for name in folder.names()
-            if name.startswith(prefix)
-        ]
+        partitions = BatchFolders(self.spark, self.path).partitions(EVENT_DATE)
+        return [(date.fromisoformat(day), path) for day, path in partitions]
 
     def _touched_versions(self, records: DataFrame) -> list[str]:
         """The stored dates on which ``records`` has events; at most one row per date is fetched."""

@@ -9,7 +9,7 @@ from logfold.operators.filters import Filters
 from logfold.plans import vpc, waf
 from logfold.sinks.documents import export_documents, read_documents
 from logfold.sinks.views import StoredView
-from logfold.storage import Workspace, shared_folder
+from logfold.storage import Folder, Workspace, shared_folder
 from tests.building import DAY, at, flow, flows, request, requests, write_file
 from tests.comparing import rows
 
@@ -87,6 +87,22 @@ def test_documents_omit_nulls_keep_empty_lists_and_replace_an_earlier_export(spa
     assert rows(read_documents(spark, view, folder, ["start_time"])) == [(document, at(300))]
 
 
+def test_a_folder_lists_its_entries_without_markers(spark, tmp_path):
+    for name in ("b c/_SUCCESS", "b c/day=1", "a, b/day=2", ".hidden", "_temporary/x"):
+        write_file(tmp_path / name)
+    folder = Folder(spark, str(tmp_path))
+    assert folder.names() == ["a, b", "b c"]
+    assert folder.complete_subfolders() == ["b c"]
+    assert folder.in_subfolders("day=*") == [("a, b", "day=2"), ("b c", "day=1")]
+    assert (folder / "absent").names() == (folder / "absent").complete_subfolders() == []
+
+
+def test_a_file_is_never_replaced_by_a_view(spark, stored):
+    write_file(Path(stored.path), "keep me")
+    with pytest.raises(ValueError, match="not earlier output"):
+        stored.refresh(flows(spark, flow(0)))
+
+
 def test_a_new_workspace_lies_in_shared_storage_and_drops_only_its_scratch_files(spark):
     with Workspace(spark, "job") as work:
         write_file(Path(work.scratch("staged")), "x")
