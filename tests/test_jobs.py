@@ -1,6 +1,7 @@
 """Every job over a sample archive, against the same result stated in DuckDB SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,9 +33,23 @@ def expected_sql(name):
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected jobs' comparisons, several at a time, as one is too small to fill the cores."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in INEXACT])
-def test_a_job_gives_the_rows_of_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
+def test_a_job_gives_the_rows_of_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
