@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from types import TracebackType
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -126,6 +127,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def write_table(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``rows`` to a new Parquet folder; return that table and its number of rows.
+
+    Unlike a checkpoint, a table tells Spark its true size, from which Spark decides whether to
+    broadcast it. A join with a table can also split hot keys, which one with an aggregate cannot.
+    """
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get.get("rows", 0)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlast any executor."""
     context = rows.sparkSession.sparkContext
