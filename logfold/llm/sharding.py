@@ -23,6 +23,7 @@ from logfold.llm.text import text_or_empty
 from logfold.storage import MARK_COMPLETE, Folder
 
 RECORD_OVERHEAD = 16
+UNOWNED = -1
 
 
 @dataclass(frozen=True)
@@ -46,25 +47,27 @@ class SlotMap:
         """The next version, for these sizes and perhaps another number of shards.
 
         Each shard keeps its largest slots up to an even share. The other slots go to the lightest
-        shard in turn, largest first, so little more than the excess moves.
+        shard in turn, largest first, so little more than the excess moves. Empty slots are dealt
+        out evenly, for the records to come.
         """
         shards = self.shards if shards is None else shards
         if not 0 < shards <= len(self.owners):
             raise ValueError("there must be at least one shard, and no more shards than slots")
-        # An empty slot weighs one byte, so that slots for future records are dealt evenly too.
-        weights = [max(size, 1) for size, _ in zip(slot_bytes, self.owners, strict=True)]
-        share = sum(weights) / shards
+        share = sum(slot_bytes) / shards
         owners, loads, homeless = list(self.owners), [0] * shards, []
-        for slot in sorted(range(len(owners)), key=lambda slot: -weights[slot]):
-            owner = owners[slot]
-            if owner < shards and (not loads[owner] or loads[owner] + weights[slot] <= share):
-                loads[owner] += weights[slot]
+        for slot in sorted(range(len(owners)), key=lambda slot: -slot_bytes[slot]):
+            owner, size = owners[slot], slot_bytes[slot]
+            owned = 0 <= owner < shards
+            if not size:
+                owners[slot] = owner if owned else slot % shards
+            elif owned and (not loads[owner] or loads[owner] + size <= share):
+                loads[owner] += size
             else:
                 homeless.append(slot)
         lightest = sorted((load, shard) for shard, load in enumerate(loads))
         for slot in homeless:
             load, owners[slot] = lightest[0]
-            heapq.heapreplace(lightest, (load + weights[slot], owners[slot]))
+            heapq.heapreplace(lightest, (load + slot_bytes[slot], owners[slot]))
         return replace(self, version=self.version + 1, shards=shards, owners=tuple(owners))
 
 
@@ -155,7 +158,7 @@ def _blank_map(records: DataFrame, shards: int, slots: int) -> SlotMap:
     total = records.agg(F.sum("size")).first()[0] or 0
     groups = records.groupBy("group").agg(F.sum("size").alias("size"))
     oversized = groups.where(F.col("size") > total / max(shards, 1)).collect()
-    return SlotMap(0, 1, (0,) * slots, tuple(sorted(row["group"] for row in oversized)))
+    return SlotMap(0, 0, (UNOWNED,) * slots, tuple(sorted(row["group"] for row in oversized)))
 
 
 def _slot_bytes(slotted: DataFrame, slots: int) -> list[int]:
