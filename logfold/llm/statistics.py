@@ -1,5 +1,7 @@
 """Counts that describe a whole text, computed by built-in functions without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,22 @@ from logfold.llm.text import WORD, let, text_or_empty, words
 
 _WINDOW = 3
 
-# Statistics that are the number of matches of a pattern. Short lower-case words stand in for
-# articles and prepositions, which saves keeping a list of them for each language.
-_MATCHES = {
+# A window's hash and its position each take half of one integer.
+_POSITION_BITS = 32
+
+# Kinds of characters, none of which is a lower-case letter or white space.
+_CHARACTERS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
-    "n_non_letters": r"[^\p{L}\p{M}\s]",
+    "n_non_letters": r"[^\p{L}\p{M}]",
     "n_exclamations": "!",
+}
+
+# Kinds of words. Short lower-case ones stand in for articles and prepositions, which saves keeping
+# a list of them for each language.
+_WORDS = {
     "n_sentences": r"[.?!](?!\S)",
-    "n_letterless_words": r"(?:\A|\s)[^\p{L}\s]++(?!\S)",
+    "n_letterless_words": r"\s[^\p{L}\s]++(?!\S)",
     "n_short_words": r"\s\p{Ll}{1,3}+(?!\S)",
 }
 
@@ -31,43 +40,68 @@ def text_statistics(docs: DataFrame, *keep: Column | str) -> DataFrame:
 
     The counts come out of a generator, so that later filters cannot copy their expressions.
     """
-    text = text_or_empty()
-    counts = let(words(text), lambda found: _counts(text, found))
-    return docs.select(*keep, F.inline(F.array(counts)))
-
-
-def _counts(text: Column, found: Column) -> Column:
-    def with_lines(lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(found),
-            "n_distinct_words": F.size(F.array_distinct(found)),
-            "word_chars": F.length(F.concat_ws("", found)),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(found) > _WINDOW, _repeat_words(found)).otherwise(0),
-        } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _MATCHES.items()}
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), with_lines)
-
-
-def _repeat_words(found: Column) -> Column:
-    """Sorting puts equal windows side by side, which keeps a long text from taking square time."""
-
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(found[start + step] for step in range(_WINDOW)))
+    text, found, lines = F.col("text"), F.col("words"), F.col("lines")
+    parts = docs.select(F.struct(*keep).alias("kept"), text_or_empty().alias("text")).select(
+        "kept",
+        F.concat(F.lit(" "), text).alias("text"),
+        words(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, r"[\p{Ll}\s]+", "").alias("marks"),
+    )
+    counts = {
+        "n_words": F.size(found),
+        "n_distinct_words": F.size(F.array_distinct(found)),
+        "word_chars": F.length(F.concat_ws("", found)),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeat_words(found, F.col("windows")),
+        **{name: F.regexp_count("marks", F.lit(kind)) for name, kind in _CHARACTERS.items()},
+        **{name: F.regexp_count(text, F.lit(kind)) for name, kind in _WORDS.items()},
+    }
+    counted = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    return (
+        parts.withColumn("windows", _sorted_windows(found))
+        .select("kept", counted.alias("counts"))
+        .select("kept.*", F.inline(F.array("counts")))
+    )
+
+
+def _window(found: Column, start: Column) -> list[Column]:
+    return [F.get(found, start + step if step else start) for step in range(_WINDOW)]
+
+
+def _sorted_windows(found: Column) -> Column:
+    """Each window's hash and position as one integer, sorted so that equal hashes are adjacent."""
+    firsts = F.slice(found, 1, F.greatest(F.size(found) - (_WINDOW - 1), F.lit(0)))
+
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(found, start)), _POSITION_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(firsts, packed))
+
+
+def _repeat_words(found: Column, windows: Column) -> Column:
+    """Hashes narrow the windows down to a few suspects, and those are compared as text."""
+
+    def suspect(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", *_window(found, start))
         return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def span(at: Column) -> Column:
-            return F.sequence(windows[at]["start"], windows[at]["start"] + (_WINDOW - 1))
-
-        repeats = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda at: windows[at]["phrase"] == windows[at - 1]["phrase"],
-        )
-        spans = F.transform(repeats, lambda at: F.concat(span(at - 1), span(at)))
-        return F.size(F.array_distinct(F.flatten(spans)))
-
-    starts = F.sequence(F.lit(0), F.size(found) - _WINDOW)
-    return let(F.sort_array(F.transform(starts, window)), covered)
+    suspects = _with_equal_neighbour(windows, lambda packed: F.shiftright(packed, _POSITION_BITS))
+    repeats = let(
+        F.sort_array(F.transform(F.array_distinct(suspects), suspect)),
+        lambda ordered: _with_equal_neighbour(ordered, lambda window: window.phrase),
+    )
+    spans = F.transform(repeats, lambda each: F.sequence(each.start, each.start + (_WINDOW - 1)))
+    return F.size(F.array_distinct(F.flatten(spans)))
+
+
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """Both elements of every adjacent pair that agrees in ``key``."""
+    seconds = F.filter(
+        F.sequence(F.lit(1), F.size(ordered) - 1),
+        lambda at: key(ordered[at]) == key(ordered[at - 1]),
+    )
+    pairs = F.transform(seconds, lambda at: F.array(ordered[at - 1], ordered[at]))
+    return F.when(F.size(ordered) > 1, F.flatten(pairs)).otherwise(F.array())
