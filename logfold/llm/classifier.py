@@ -36,7 +36,7 @@ _RATES = (
 _DIMENSIONS = len(_RATES) + 1
 
 # Added to every variance, so that a feature that is constant among the examples does no harm.
-_LEAST_VARIANCE = 1e-2
+_LEAST_VARIANCE = 0.05
 
 
 @dataclass(frozen=True)
