@@ -15,7 +15,6 @@ from logfold.operators.metrics import metric_row_count
 from logfold.operators.sketches import estimate_cardinalities
 from logfold.plans.views import RollupView
 from logfold.sinks.views import StoredView
-from logfold.storage import Folder
 
 
 def rollup_reduction(records: DataFrame, designs: Mapping[str, RollupView]) -> DataFrame:
@@ -101,7 +100,7 @@ def compare_storage(records: DataFrame, candidates: Sequence[Candidate]) -> Data
     for name, stored, panel in candidates:
         refresh_seconds = _seconds(stored.refresh, records)
         _, panel_seconds = (_seconds(_evaluate, panel(stored.read())) for _ in range(2))
-        size = Folder(stored.spark, stored.path).size_in_bytes()
+        size = sum(map(sum, stored.file_sizes().values()))
         first_size = size if first_size is None else first_size
         report = metric_row_count(stored.read()).select(
             F.lit(name).alias("view"),

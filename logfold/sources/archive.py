@@ -13,15 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from logfold.functions.paths import prune
-from logfold.sinks.replacing import replacing
 from logfold.sources import schemas
 from logfold.sources.formats import TEXT_COLUMN, LogFormat
 from logfold.sources.schemas import DELIVERED_AT, LONG, TEXT, TIME, schema_of, texts
-from logfold.storage import Folder
-
-# In compressed bytes: what one core parses in about a second, and the usual limit of a row group.
-_BYTES_FOR_ONE_CORE = 1 << 20
-_BYTES_PER_ROW_GROUP = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -40,27 +34,7 @@ class ArchiveTable:
         if streaming:
             # A stream wants a folder or a pattern; this pattern matches a single file as well.
             return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{self.name}[.]parquet")
-        return spark.read.schema(self.schema).parquet(self._path(data_dir))
-
-    def read_to_parse(
-        self, spark: SparkSession, data_dir: str, streaming: bool = False
-    ) -> DataFrame:
-        """``read``, for text that is about to be parsed.
-
-        Parquet splits only between row groups, and one of those can hold gigabytes of text. A table
-        with too few to occupy half the cores is dealt out over all of them. A large table has
-        plenty, and is neither probed nor shuffled.
-        """
-        rows = self.read(spark, data_dir, streaming)
-        cores = spark.sparkContext.defaultParallelism
-        size = Folder(spark, self._path(data_dir)).size_in_bytes()
-        if not _BYTES_FOR_ONE_CORE < size < cores * _BYTES_PER_ROW_GROUP:
-            return rows
-        busy_cores = self.read(spark, data_dir).select(F.spark_partition_id()).distinct().count()
-        return rows.repartition(cores) if 2 * busy_cores < cores else rows
-
-    def _path(self, data_dir: str) -> str:
-        return f"{data_dir}/{self.name}.parquet"
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -71,18 +45,29 @@ class RawArchiveTable(ArchiveTable):
 
     def text(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The lines or documents, in the column that log formats parse."""
-        rows = self.read_to_parse(spark, data_dir)
-        return rows.select(F.col(self.text_column).alias(TEXT_COLUMN))
-
-    def restore(self, spark: SparkSession, data_dir: str, log_format: LogFormat, path: str) -> str:
-        """Write the text back out as log files under ``path``, unless that is done; return it.
-
-        Every task writes the units it read, unchanged, into one splittable file. There is no
-        shuffle, and one huge original file weighs on no single task.
+        return self.read(spark, data_dir).select(F.col(self.text_column).alias(TEXT_COLUMN))
+
+    def restore(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        log_format: LogFormat,
+        path: str,
+        checkpoint: str | None = None,
+    ) -> str:
+        """Write the text back out as log files under ``path``, and return that folder.
+
+        With a ``checkpoint``, each call adds the archive's files that are new since the last one.
+        Without, the folder must be new. Every task writes the units it read, unchanged, into one
+        splittable file. There is no shuffle, and one huge original file weighs on no single task.
         """
-        if not Folder(spark, path).is_complete():
-            writer = replacing(self.read(spark, data_dir).select(self.text_column), path)
-            writer.options(**log_format.text_options).text(path)
+        text = self.read(spark, data_dir, streaming=bool(checkpoint)).select(self.text_column)
+        if checkpoint:
+            writer = text.writeStream.format("text").trigger(availableNow=True)
+            options = {"checkpointLocation": checkpoint, **log_format.text_options}
+            writer.start(path, **options).awaitTermination()
+        else:
+            text.write.options(**log_format.text_options).text(path)
         return path
 
 

@@ -3,7 +3,10 @@
 import copy
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 from types import TracebackType
 from typing import Self
 
@@ -14,8 +17,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Writer options under which Spark leaves a marker in a folder once a batch write is complete.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+LEAVE_UNMARKED = dict.fromkeys(MARK_COMPLETE, "false")
 _COMPLETE_MARKER = "_SUCCESS"
 
+# For each session and setting in use: how many blocks use it, and the value that it had before.
+_settings_lock = Lock()
+_setting_users: Counter[tuple[str, str]] = Counter()
+_settings_before: dict[tuple[str, str], str | None] = {}
+
 
 class Folder:
     """A folder on any file system that the session is configured for."""
@@ -58,12 +67,21 @@ class Folder:
         """The sorted names of the subfolders whose batch write ran to its end."""
         return [subfolder for subfolder, _ in self.in_subfolders(_COMPLETE_MARKER)]
 
-    def size_in_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def file_sizes(self) -> list[int]:
+        """The bytes of each data file directly in this folder."""
+        found = self._file_system.globStatus(self._hadoop_path.suffix("/[^_.]*"))
+        return [status.getLen() for status in found]
 
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def mark_complete(self) -> None:
+        self._file_system.create((self / _COMPLETE_MARKER)._hadoop_path).close()
+
+    def remove(self) -> None:
+        """Delete the folder. Callers do so only to one that they made in the same run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
@@ -77,26 +95,31 @@ class Workspace:
     """Where one job keeps its views, checkpoints and intermediate files.
 
     Given a ``work_dir``, the job works in a subfolder named after it and finds its earlier work
-    there: a rerun replaces or resumes it, and nothing is cleaned up. Otherwise the job gets a new
+    there, which a rerun replaces or resumes but never removes. Otherwise the job gets a new
     folder in the cluster's shared storage. Nobody can resume that one, so on exit its intermediate
     files are removed; its results stay, because the DataFrames it returns read them.
     """
 
     def __init__(self, spark: SparkSession, job: str, work_dir: str | None = None):
         self.spark = spark
-        self._single_use = work_dir is None
-        if self._single_use:
-            self.root = f"{shared_folder(spark)}/logfold/{job}-{uuid.uuid4().hex}"
-        else:
+        self.resumable = work_dir is not None
+        self._run = uuid.uuid4().hex
+        if self.resumable:
             self.root = f"{str(work_dir).rstrip('/')}/{job}"
+        else:
+            self.root = f"{shared_folder(spark)}/logfold/{job}-{self._run}"
 
     def path(self, name: str) -> str:
         """The location of something that outlives the job."""
         return f"{self.root}/{name}"
 
     def scratch(self, name: str) -> str:
-        """The location of something that only the job itself reads."""
-        return f"{self.path('scratch')}/{name}"
+        """The location of something that only the job reads, in this run or one that resumes it."""
+        return self.path(f"scratch/{name}") if self.resumable else self.temporary(name)
+
+    def temporary(self, name: str = "") -> str:
+        """The location of something that only this run reads, and that is removed on exit."""
+        return self.path(f"run-{self._run}/{name}")
 
     def __enter__(self) -> Self:
         return self
@@ -107,9 +130,7 @@ class Workspace:
         error: BaseException | None,
         trace: TracebackType | None,
     ) -> None:
-        if self._single_use:
-            scratch = Folder(self.spark, self.path("scratch"))
-            scratch._file_system.delete(scratch._hadoop_path, True)
+        Folder(self.spark, self.temporary()).remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -151,3 +172,29 @@ def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that Spark takes only from the session, until the last block using them ends.
+
+    Blocks that run side by side must agree on the values.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _settings_lock:
+        for key, value in settings.items():
+            _settings_before.setdefault((session, key), spark.conf.get(key, None))
+            _setting_users[session, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in settings:
+                _setting_users[session, key] -= 1
+                if not _setting_users[session, key]:
+                    del _setting_users[session, key]
+                    if (before := _settings_before.pop((session, key))) is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, before)

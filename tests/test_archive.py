@@ -14,24 +14,16 @@ from tests.comparing import rows, sample_archive
 )
 def test_restored_files_hold_exactly_the_archived_text(spark, tmp_path, table, log_format):
     data_dir = sample_archive("sf0.01")
-    folder = table.restore(spark, data_dir, log_format, str(tmp_path))
-    assert rows(read_text(spark, log_format, folder)) == rows(table.text(spark, data_dir))
+    checkpoint = str(tmp_path / "checkpoint")
+    for path, resume in (("once", None), ("kept", checkpoint), ("kept", checkpoint)):
+        folder = table.restore(spark, data_dir, log_format, str(tmp_path / path), resume)
+        assert rows(read_text(spark, log_format, folder)) == rows(table.text(spark, data_dir))
 
-    files = sorted(tmp_path.iterdir())
-    table.restore(spark, data_dir, log_format, folder)
-    assert sorted(tmp_path.iterdir()) == files
 
-
-def test_text_in_one_row_group_is_dealt_out_over_the_cores_whole(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    if cores <= 2:
-        pytest.skip("one row group already occupies half the cores")
-    lines = spark.range(30_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS line")
+@pytest.mark.parametrize("size", [10, 30_000])
+def test_text_is_read_whole_and_without_a_shuffle_at_any_size(spark, tmp_path, size):
+    lines = spark.range(size, numPartitions=1).selectExpr("sha2(string(id), 256) AS line")
     lines.write.parquet(str(tmp_path / "vpc_lines.parquet"))
     text = archive.VPC_LINES.text(spark, str(tmp_path))
-    assert text.rdd.getNumPartitions() == cores
+    assert "Exchange" not in text._jdf.queryExecution().executedPlan().toString()
     assert rows(text) == rows(lines)
-
-
-def test_a_small_table_is_not_shuffled(spark):
-    assert archive.VPC_LINES.text(spark, sample_archive("sf0.001")).rdd.getNumPartitions() == 1
