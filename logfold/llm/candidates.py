@@ -36,8 +36,7 @@ def find_neighbourhoods(
     Almost all buckets hold one item. To shed those cheaply, keys cross the shuffle packed into
     arrays, one per slice of the key space; only shared buckets ever become rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(math.ceil(n_keys / _KEYS_AT_ONCE), 4 * partitions)
+    slices = max(math.ceil(n_keys / _KEYS_AT_ONCE), 4 * tables.partitions)
     deal = functools.partial(_deal, make_keys=make_keys, slices=slices)
     packed = rows.mapInArrow(deal, "slice long, keys array<long>, items array<long>")
     shared = tables.step(packed.groupBy("slice").applyInArrow(_shared, "key long, item long"))

@@ -8,7 +8,8 @@ import numpy as np
 def odd_multipliers(count: int, dtype: type[np.unsignedinteger]) -> np.ndarray:
     """Fixed random-looking odd numbers; multiplying by one permutes the integers of its type."""
     kind = np.dtype(dtype).newbyteorder("<")
-    return np.frombuffer(hashlib.shake_128(kind.name.encode()).digest(count * kind.itemsize), kind) | 1
+    noise = hashlib.shake_128(kind.name.encode()).digest(count * kind.itemsize)
+    return np.frombuffer(noise, kind) | 1
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

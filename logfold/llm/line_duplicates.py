@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.functions.lists import let
 from logfold.llm.batches import portions
 from logfold.llm.candidates import find_neighbourhoods
 from logfold.llm.hashing import odd_multipliers, scrambled
 from logfold.llm.similarity import Jaccard, similarity_classes, with_first_place
 from logfold.llm.tables import Tables
-from logfold.llm.text import WHITE_SPACE, WORD, digest, document_key, keyed, let
+from logfold.llm.text import WHITE_SPACE, WORD, digest, document_key, keyed
 
 _EMPTY = np.iinfo(np.uint32).max
 _TEXT_BYTES_AT_ONCE = 2**18
@@ -49,8 +50,8 @@ class LineBands:
         weights = odd_multipliers(self.bands * self.rows, np.uint64)
         for portion in portions(batches, _TEXT_BYTES_AT_ONCE, "text"):
             lines = [text.decode(errors="replace") for text in portion["text"].to_pylist()]
-            weighted = self.signatures(lines) * weights
-            yield portion["item"].to_numpy(), weighted.reshape(-1, self.rows, self.bands).sum(axis=1)
+            weighted = (self.signatures(lines) * weights).reshape(-1, self.rows, self.bands)
+            yield portion["item"].to_numpy(), weighted.sum(axis=1)
 
     def signatures(self, lines: list[str]) -> np.ndarray:
         """A row of minhashes for each line."""
@@ -128,8 +129,8 @@ def character_shingles(text: bytes, size: int) -> set[str]:
 def _rewritten(docs: DataFrame, threshold: float, bands: LineBands, **options: int) -> DataFrame:
     shingles = functools.partial(character_shingles, size=bands.shingle_chars)
     removals = _removals(docs, Jaccard(shingles, threshold, **options), bands)
-    removed = F.col("removed_lines")
-    text = F.when(removed.isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), removed))
+    whole, removed = F.col("row.text"), F.col("removed_lines")
+    text = F.when(removed.isNull(), whole).otherwise(_without(whole, removed))
     return (
         keyed(docs)
         .dropDuplicates(["key"])

@@ -42,7 +42,7 @@ class TensoredBands:
 
     @classmethod
     def for_threshold(cls, threshold: float, miss_rate: float) -> Self:
-        """The smallest collections that miss at most so many of the pairs right at the threshold."""
+        """The smallest collections that miss at most this share of the pairs at the threshold."""
         if not 0 < miss_rate < 1:
             raise ValueError("the miss rate lies between 0 and 1")
         # Half-bands shorten with the threshold, so that each agrees for at least 40% of such pairs.

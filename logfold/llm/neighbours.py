@@ -161,8 +161,8 @@ class TreeIndex:
             .applyInArrow(lambda asked, held: _nearest(asked, held, k), from_arrow_schema(_FOUND))
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select("query_id", F.row_number().over(order).alias("rank"), *_FOUND.names[1:])
-        return ranked.where(F.col("rank") <= k)
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
     def _leaves(self) -> DataFrame:
         columns = {

@@ -58,8 +58,8 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3
         read_table(spark, data_dir, "documents"),
         labels.select("doc_id", F.col("quality").alias("label")),
     )
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def packed_pieces(

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logfold.functions.lists import let
 from logfold.llm.tables import Tables
-from logfold.llm.text import digest, let, text_or_empty
+from logfold.llm.text import digest, text_or_empty
 
 LIVE, EXAMPLE = "live", "example"
 
@@ -75,9 +76,9 @@ def scan_secrets(
 ) -> SecretScan:
     """Scan whole texts. A candidate is an example if it has both so many owners and repositories.
 
-    ``owner`` and ``repository`` name columns; null counts as one more value of each. A null or empty
-    text has no findings. Rows with a null or repeated id each get their own findings, and repeats
-    add no repository or owner. An empty table gives empty results.
+    ``owner`` and ``repository`` name columns; null counts as one more value of each. A null or
+    empty text has no findings. Rows with a null or repeated id each get their own findings, and
+    repeats add no repository or owner. An empty table gives empty results.
     """
     text = text_or_empty()
     matches = F.concat(*(_matches(text, rank, each) for rank, each in enumerate(detectors)))

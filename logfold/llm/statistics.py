@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logfold.llm.text import WORD, let, text_or_empty, words
+from logfold.functions.lists import let
+from logfold.llm.text import WORD, text_or_empty, words
 
 _WINDOW = 3
 

@@ -1,15 +1,15 @@
 """Intermediate results as tables in shared storage, where they outlast any executor."""
 
 import itertools
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfold.storage import Workspace, write_table
+from logfold.storage import Workspace, session_settings, write_table
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark free a write's shuffle files when it ends, not at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Spark's increasing ids hold the task in their upper bits and the row in these lower ones.
 _ROW_BITS = 33
@@ -22,6 +22,11 @@ class Tables(Workspace):
         super().__init__(spark, operator)
         self._numbers = itertools.count()
 
+    @property
+    def partitions(self) -> int:
+        """Over how many tasks the session spreads a shuffle."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def step(self, rows: DataFrame) -> DataFrame:
         """Store rows that only this run reads."""
         return self.counted_step(rows)[0]
@@ -35,7 +40,7 @@ class Tables(Workspace):
         return self._write(rows, self.path(f"result-{next(self._numbers)}"))[0]
 
     def _write(self, rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-        with _freeing_shuffles(self.spark):
+        with session_settings(self.spark, _FREE_SHUFFLES):
             return write_table(rows, path)
 
 
@@ -56,14 +61,3 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], tables: Tables)
     return ranged.join(F.broadcast(shifts), task == F.col("task")).select(
         *rows.columns, (F.col("number") + F.col("shift")).alias("number")
     )
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)

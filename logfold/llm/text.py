@@ -1,7 +1,5 @@
 """Column expressions over texts and documents that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +33,3 @@ def document_key(*more: str) -> Column:
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
     """Each document's ``key``, and its columns in the struct ``row``, where none can clash."""
     return docs.select(document_key(*more).alias("key"), F.struct("*").alias("row"))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

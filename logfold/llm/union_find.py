@@ -20,7 +20,7 @@ LINKS_PER_TASK = 250_000
 
 
 def find_roots(links: DataFrame, tables: Tables, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` of the links ``(a, b)`` with its ``root``, the smallest node that it reaches."""
+    """Each ``node`` of the links ``(a, b)`` with its ``root``, the smallest node it reaches."""
     links, count = tables.counted_step(links)
     tasks = math.ceil(count / links_per_task)
     trees = tables.step(_dealt(links, tasks).mapInArrow(_unite, "node long, root long"))

@@ -58,7 +58,8 @@ def test_another_seed_takes_other_documents(spark):
 
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "a", source) for source in (None, "é", "a", "B", "a", "")])
-    assert rows(cyclic_weights(docs, (5, 2, 1))) == [(None, 2), ("", 5), ("B", 2), ("a", 1), ("é", 5)]
+    cycled = rows(cyclic_weights(docs, (5, 2, 1)))
+    assert cycled == [(None, 2), ("", 5), ("B", 2), ("a", 1), ("é", 5)]
 
 
 def test_the_mix_repeats_whole_rows_whatever_their_ids_and_sources(spark):

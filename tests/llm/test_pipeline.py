@@ -42,7 +42,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id IS NOT NULL")
     assert rows(pieces.select("doc_id", "ids")) == [
-        (doc_id, as_bytes([*ids_of(text), 2])) for doc_id, text in kept["mixing"] if doc_id is not None
+        (doc_id, as_bytes([*ids_of(text), 2]))
+        for doc_id, text in kept["mixing"]
+        if doc_id is not None
     ]
 
 

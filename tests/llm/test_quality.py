@@ -23,7 +23,8 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     times = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(found), len("".join(found)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    later_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), len(symbols), later_lines, len(repeated)
 
 
 def test_counts_equal_brute_force(spark):

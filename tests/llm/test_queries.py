@@ -42,8 +42,9 @@ def test_source_mix(spark):
 
 
 def test_chat_transcripts(spark):
-    transcripts = {row.conv_id: row.text for row in queries.chat_transcripts(spark, CORPUS).collect()}
-    for conv_id, role, text in zip(*(column("conversations", n) for n in ("conv_id", "role", "text"))):
+    transcripts = dict(rows(queries.chat_transcripts(spark, CORPUS).select("conv_id", "text")))
+    turns = queries.read_table(spark, CORPUS, "conversations").select("conv_id", "role", "text")
+    for conv_id, role, text in rows(turns):
         assert f"<|im_start|>{role}\n{text}<|im_end|>\n" in transcripts[conv_id]
 
 

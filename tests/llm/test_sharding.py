@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, prose
 
 def corpus(spark):
     """A third of the rows have one text, and the others come in pairs."""
-    texts = (prose(0, 30) if at % 3 == 0 else prose(at // 3, 5 + at // 3 % 50) for at in range(3000))
+    texts = (prose(0, 30) if n % 3 == 0 else prose(n // 3, 5 + n // 3 % 50) for n in range(3000))
     return documents(spark, enumerate(texts))
 
 
