@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +29,7 @@ from logfold.llm.tokenizing import ID_TYPE, Encoder, Vocabulary, as_bytes
 _NUMBERS = ("doc_id", "doc_tokens", "start", "length", "loss_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
-_TEXT_BYTES_AT_ONCE = 2**20
+_TEXT_BYTES_AT_ONCE = 2**23
 _WINDOW_TOKENS, _WINDOW_PIECES = 2**22, 2**12
 _SEQUENCES_PER_TASK = 2**32
 
@@ -79,7 +79,9 @@ def pack_examples(
         text_or_empty().cast("binary").alias("text"),
     )
     ordered = texts.sortWithinPartitions(F.xxhash64(*texts.columns))
-    pack = functools.partial(_pack_task, vocabulary=vocabulary, limits=limits)
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    pack = functools.partial(_pack_task, encoder=encoder, limits=limits)
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
@@ -116,10 +118,10 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 
 
 def _pack_task(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, limits: Limits
+    batches: Iterable[pa.RecordBatch], encoder: Broadcast, limits: Limits
 ) -> Iterator[pa.RecordBatch]:
     sequence_ids = itertools.count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-    for sequences in _sequences(_pieces(batches, vocabulary, limits), limits):
+    for sequences in _sequences(_pieces(batches, encoder.value, limits), limits):
         rows = []
         for pieces, sequence_id in zip(sequences, sequence_ids):
             offsets = itertools.accumulate((piece.length for piece in pieces), initial=0)
@@ -131,12 +133,12 @@ def _pack_task(
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, limits: Limits
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, limits: Limits
 ) -> Iterator[_Piece]:
-    encoder, ending, width = Encoder(vocabulary), as_bytes([vocabulary.end_id]), ID_TYPE.itemsize
+    ending, width = as_bytes([encoder.vocabulary.end_id]), ID_TYPE.itemsize
     for portion in portions(batches, _TEXT_BYTES_AT_ONCE, "prompt", "text"):
-        doc_ids, prompts, texts = (values.to_pylist() for values in portion.columns)
-        for doc_id, prompt, text in zip(doc_ids, encoder.encode(prompts), encoder.encode(texts)):
+        prompts, texts = encoder.encode(portion["prompt"]), encoder.encode(portion["text"])
+        for doc_id, prompt, text in zip(portion["doc_id"].to_pylist(), prompts, texts):
             ids = prompt + text + ending
             start, total = 0, len(ids) // width
             while start < total:

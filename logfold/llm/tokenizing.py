@@ -1,6 +1,6 @@
 """Turning texts into token ids inside a task, with a vocabulary file of the tokenizers library."""
 
-import itertools
+import functools
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,13 +8,16 @@ from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Ids travel as bytes, in the form in which training code maps them into memory.
 ID_TYPE = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 750_000
+_MOST_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 500
+_NOTHING = pa.array([], pa.binary())
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,7 @@ class Vocabulary:
     """A tokenizer's definition and the id that ends an example.
 
     Set ``wordwise`` for a tokenizer that discards white space, so that a word's ids do not depend
-    on its neighbours. Each task then encodes a word once, which is several times faster.
+    on its neighbours. A word is then encoded once and remembered, which is several times faster.
     """
 
     definition: str
@@ -36,42 +39,56 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes UTF-8 texts. One is made per task."""
+    """Encodes UTF-8 texts, and remembers a bounded number of words in two compact arrays."""
 
     def __init__(self, vocabulary: Vocabulary):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._wordwise = vocabulary.wordwise
-        self._known: dict[bytes, bytes] = {}
+        self.vocabulary = vocabulary
+        self._words = self._word_ids = _NOTHING
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each text, without special tokens."""
-        if not self._wordwise:
+        if not self.vocabulary.wordwise:
             encoded = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
             return [as_bytes(each.ids) for each in encoded]
-        if len(self._known) > _MOST_CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        unknown = set(itertools.chain.from_iterable(split)).difference(self._known)
-        for words in itertools.batched(unknown, _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: Sequence[bytes]) -> None:
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each word; those not met before go through the tokenizer."""
+        if len(self._words) > _MOST_REMEMBERED_WORDS:
+            self._words = self._word_ids = _NOTHING
+        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(places)
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         encoded = self._tokenizer.encode(
             _decoded(words), is_pretokenized=True, add_special_tokens=False
         )
-        ids = as_bytes(encoded.ids)
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        parts = (ids[start:end] for start, end in itertools.pairwise(bounds.tolist()))
-        self._known.update(zip(words, parts))
+        buffers = map(pa.py_buffer, (bounds.astype(np.int32), as_bytes(encoded.ids)))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
 
 def as_bytes(ids: Sequence[int]) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
-def _decoded(texts: Sequence[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
+def _decoded(texts: pa.BinaryArray) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_pylist()]

@@ -4,6 +4,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tests.llm.corpus import documents, plan_of, prose, table
 VOCABULARY = word_vocabulary()
 TOKENIZER, ENCODER = Tokenizer.from_str(VOCABULARY.definition), Encoder(VOCABULARY)
 
-_AWKWARD = [" ", "\n", "\x1c", "\xa0", " ", "́", "'s", "Σ", "İ", "<|endoftext|>", "12"]
+_AWKWARD = [" ", "\n", "\x1c", "\xa0", "\u2003", "\u0301", "'s", "Σ", "İ", "<|endoftext|>", "12"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
@@ -47,7 +48,8 @@ def joined_ids(pieces: list) -> dict[int, bytes]:
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(_AWKWARD) | st.text(max_size=6), max_size=12).map("".join))
 def test_encoding_word_by_word_equals_encoding_the_whole_text(text):
-    assert ENCODER.encode([text.encode()]) == [as_bytes(ids_of(text))]
+    texts = pa.array([b"not asked for", text.encode(), b""])[1:]
+    assert ENCODER.encode(texts) == [as_bytes(ids_of(text)), b""]
 
 
 def test_documents_survive_packing_with_little_padding_and_no_shuffle(spark):
@@ -66,7 +68,7 @@ def test_documents_survive_packing_with_little_padding_and_no_shuffle(spark):
 def test_instruction_data_stays_within_all_three_limits(spark):
     # The prompts and answers are made up.
     draw, limits = random.Random(0), Limits(tokens=256, segments=5, loss_tokens=100)
-    listed = [(at, prose(at, draw.randrange(40)), prose(-at, draw.randrange(20))) for at in range(99)]
+    listed = [(n, prose(n, draw.randrange(40)), prose(-n, draw.randrange(20))) for n in range(99)]
     listed += [(100, None, prose(1, 200)), (101, prose(2, 200), None)]
     vocabulary = Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
     tokenizer = Tokenizer.from_str(vocabulary.definition)
