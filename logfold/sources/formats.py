@@ -32,7 +32,8 @@ class LogFormat(ABC):
 
     schema: StructType
 
-    # Options under which Spark's text source cuts files into this format's units.
+    # What the units are called, and the options under which Spark cuts text files into them.
+    units: ClassVar[str] = "lines"
     text_options: ClassVar[Mapping[str, str]] = {}
 
     @abstractmethod
@@ -45,7 +46,7 @@ class LogFormat(ABC):
 
     @abstractmethod
     def damaged_sql(self) -> str:
-        """An expression over ``decoded``: whether the unit breaks the format."""
+        """An expression over ``value`` and ``decoded``: whether the unit breaks the format."""
 
     def only(self, paths: Iterable[str]) -> Self:
         """The same format, building only the fields at ``paths``."""
@@ -128,25 +129,26 @@ class JsonLines(LogFormat):
             {"records": [self.schema], "closed": schemas.FLAG, "suspect": schemas.TEXT}
         )
         return f"""from_json(
-            concat('{{"records":', {self._as_array_sql()}, ',"closed":true}}'),
+            concat('{{"records":', {self.as_array_sql()}, ',"closed":true}}'),
             {sql_text(envelope.toDDL())},
             map('columnNameOfCorruptRecord', 'suspect',
                 'allowSingleQuotes', 'false',
                 'allowNonNumericNumbers', 'false'))"""
 
     def records_sql(self) -> str:
-        # The parser flags bad syntax and mistyped values alike; only flagged units are read again.
+        # The parser recovers from some bad syntax, and a unit could close the envelope's brackets
+        # itself. Only whole values also fit into an array, and counting those builds nothing.
         return f"""IF(
             {DECODED_COLUMN}.closed
             AND {self._holds_objects_sql()}
-            AND ({DECODED_COLUMN}.suspect IS NULL
-                 OR json_object_keys({DECODED_COLUMN}.suspect) IS NOT NULL),
+            AND json_array_length(concat('[', {self.as_array_sql()}, ',0]')) = 2,
             {_RECORDS}, NULL)"""
 
     def damaged_sql(self) -> str:
         return f"{self.records_sql()} IS NULL"
 
-    def _as_array_sql(self) -> str:
+    def as_array_sql(self) -> str:
+        """An expression over ``value``: the unit as the text of an array of its records."""
         return f"concat('[', {TEXT_COLUMN}, ']')"
 
     def _holds_objects_sql(self) -> str:
@@ -161,10 +163,11 @@ class JsonDocuments(JsonLines):
     split across tasks and which spares storage a great many small files.
     """
 
+    units: ClassVar[str] = "documents"
     text_options: ClassVar[Mapping[str, str]] = {"lineSep": DOCUMENT_SEPARATOR}
 
-    def _as_array_sql(self) -> str:
-        return f"IF({self._is_array_sql()}, {TEXT_COLUMN}, {super()._as_array_sql()})"
+    def as_array_sql(self) -> str:
+        return f"IF({self._is_array_sql()}, {TEXT_COLUMN}, {super().as_array_sql()})"
 
     def _holds_objects_sql(self) -> str:
         only_objects = f"forall({_RECORDS}, record -> record IS NOT NULL)"

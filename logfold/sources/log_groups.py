@@ -5,7 +5,7 @@ dotted keys (``userIdentity.type``) and array elements by position (``resources.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from logfold.functions.names import column
+from logfold.functions.nesting import nested_json
 from logfold.functions.paths import prune
 from logfold.sources.formats import TEXT_COLUMN, FlowLines, JsonLines, LogFormat
+from logfold.sources.schemas import PAYLOADS
 
 GROUP_COLUMN = "loggroup"
 MESSAGE_COLUMNS = ("message", "@message")
 
+# ``LogFormat.parse``, or something that also counts what it cannot read.
+Parse = Callable[[LogFormat, DataFrame, Sequence[str]], DataFrame]
+
 
 def message_format(log_format: LogFormat) -> LogFormat:
     """The format that a family's records have as messages, given the one they have in files.
@@ -55,24 +60,39 @@ def unwrap_log_export(
 
 
 def log_group_records(
-    exports: DataFrame, log_format: LogFormat, paths: Iterable[str], group: str | None = None
+    exports: DataFrame,
+    log_format: LogFormat,
+    paths: Iterable[str],
+    group: str | None = None,
+    parse: Parse = LogFormat.parse,
 ) -> DataFrame:
     """The fields at ``paths`` of every record in a log group, however each record spells them.
 
     A field that may come nested or flat gets a column for each spelling; views take whichever is
-    filled.
+    filled. Lists and payloads, whose flat keys no schema can name, are put together again.
     """
+    text = messages(exports, group)
     if isinstance(log_format, FlowLines):
-        return unwrap_log_export(exports, log_format.only(paths), group)
+        return parse(message_format(log_format.only(paths)), text, ())
     schema = prune(StructType(list(_spellings(log_format.schema))), paths)
-    records = unwrap_log_export(exports, JsonLines(schema), group, keep=[TEXT_COLUMN])
-    arrays = {
-        field.name: F.coalesce(column(field.name), _by_position(field.name, element))
+    restored = {
+        field.name: _by_position(field.name, element)
         for field in schema
         if isinstance(field.dataType, ArrayType)
         and isinstance(element := field.dataType.elementType, StructType)
+    } | {
+        field.name: _payload(field.name)
+        for field in schema
+        if field.name in PAYLOADS and field.dataType == StringType()
     }
-    return records.withColumns(arrays).drop(TEXT_COLUMN)
+    whole = {name: F.coalesce(column(name), value) for name, value in restored.items()}
+    return parse(JsonLines(schema), text, [TEXT_COLUMN]).withColumns(whole).drop(TEXT_COLUMN)
+
+
+def _payload(path: str) -> Column:
+    """The JSON text of the object that a message spells as ``path.member`` and so on."""
+    text = F.col(TEXT_COLUMN)
+    return F.when(text.contains(f'"{path}.'), nested_json(text, f"{path}."))
 
 
 def _spellings(schema: StructType, prefix: str = "") -> Iterator[StructField]:

@@ -26,6 +26,9 @@ TIME = TimestampType()
 # The column that tells when a record's file reached storage, in sources that keep track of it.
 DELIVERED_AT = "delivered_at"
 
+# The fields of an audit event whose members vary with the API, and that are kept as JSON text.
+PAYLOADS = ("requestParameters", "responseElements", "additionalEventData", "serviceEventDetails")
+
 
 def schema_of(layout: dict) -> StructType:
     """The struct that a layout of nested dicts and lists describes."""

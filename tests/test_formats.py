@@ -56,6 +56,9 @@ def test_only_a_line_that_is_one_whole_object_gives_a_record(spark):
         '{"id": 1}{"id": 2}',
         '{"id": 1}, {"id": 2}',
         '[{"id": 1}]',
+        '{"id": 1}],"x":[1',
+        '{"id": 1}],"closed":true}',
+        '{"id": 1}],"records":[{"id": 2}',
         "{'id': 1}",
         '{"id": NaN}',
         r'{"note": "bad \q escape"}',

@@ -97,3 +97,21 @@ def test_nested_and_flat_audit_events_give_the_same_detail_row(spark):
     assert rows(view.select("identity_type", "resources").distinct()) == [
         ("Root", (("first", None, None), ("second", None, "bucket")))
     ]
+
+
+def test_flat_audit_events_keep_their_payloads(spark):
+    payloads = {
+        "requestParameters": {"roleArn": "r", "seconds": 900, "tags": [{"key": "k"}, {"on": True}]},
+        "responseElements": {"credentials": {"expiration": "900"}},
+    }
+    flat = {
+        "requestParameters.tags.1.on": True,
+        "responseElements.credentials.expiration": "900",
+        "requestParameters.seconds": 900,
+        "requestParameters.roleArn": "r",
+        "requestParameters.tags.0.key": "k",
+    }
+    messages = json.dumps(payloads), json.dumps(flat)
+    view = view_of(spark, cloudtrail.DETAIL, formats.CLOUDTRAIL_FULL, *messages)
+    found = rows(view.select("requestparameter", "responseelements"))
+    assert [list(map(json.loads, row)) for row in found] == [list(payloads.values())] * 2
