@@ -18,6 +18,7 @@ CALENDAR_INTERVALS = ("week", "month", "year")
 # The first and last second of the years 1 to 9999, the range that a timestamp can show.
 _FIRST_SECOND = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
+FIRST_INSTANT, LAST_INSTANT = (end.replace(tzinfo=UTC) for end in (datetime.min, datetime.max))
 
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
 _UNIT_MONTHS = {"month": 1, "year": 12}

@@ -9,17 +9,22 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.times import utc_date
 from logfold.operators.filters import EVENT_DATE
 from logfold.operators.rollup import WINDOW_START
 from logfold.plans.families import FAMILIES, Family
 from logfold.plans.views import DetailView, RollupView, View
+from logfold.quality.intake import DEFAULT_MAX_LOST, Intake
 from logfold.quality.profiles import require_time_field
 from logfold.sinks.views import StoredView
 from logfold.sources.catalog import LogTable, declare_log_table, table_name
-from logfold.streaming.refresh import DEFAULT_INTERVAL, DETAIL_FILES_PER_BATCH, start_refresh
+from logfold.streaming.refresh import (
+    DEFAULT_INTERVAL,
+    DETAIL_FILES_PER_BATCH,
+    Refresh,
+    start_refresh,
+)
 
 
 class LogSource(NamedTuple):
@@ -31,11 +36,15 @@ class LogSource(NamedTuple):
 
 @dataclass(frozen=True)
 class FamilyRefresh:
-    """A family's declared table and the stored view that is kept over it."""
+    """A family's declared table and the stored view that is kept over it.
+
+    A manual refresh that loses more than the share ``max_lost`` of its input is not published.
+    """
 
     family: Family
     table: LogTable
     stored: StoredView
+    max_lost: float = DEFAULT_MAX_LOST
 
     @property
     def counts_events(self) -> bool:
@@ -43,21 +52,31 @@ class FamilyRefresh:
         view = self.stored.view
         return isinstance(view, RollupView) and any(m.aggregate == "count" for m in view.measures)
 
-    def records(self, streaming: bool = False) -> DataFrame:
+    def run(self, mode: str = "overwrite", compact: bool | None = None) -> None:
+        """Refresh by hand, from the whole table."""
+        intake = Intake(self.table.name, self.max_lost)
+        self.stored.refresh(self._records(self.table.text(), intake), mode, compact, intake.check)
+
+    def start(self, every: str = DEFAULT_INTERVAL, max_files: int | None = None) -> Refresh:
+        """Refresh automatically, from the files that arrive; see ``file_limit``."""
+        text = self.table.text(True, file_limit(self.stored.view, max_files))
+        records = self._records(text, Intake(self.table.name))
+        return start_refresh(self.stored, records, checkpoint_folder(self.stored), every)
+
+    def _records(self, text: DataFrame, intake: Intake) -> DataFrame:
         """The table's records, of which only the view's fields are parsed."""
         view = self.stored.view
-        max_files = DETAIL_FILES_PER_BATCH if isinstance(view, DetailView) else None
         parser = self.table.log_format.only(view.source_paths)
-        return parser.parse(self.table.text(streaming, max_files))
+        return intake.timed(intake.parse(parser, text), view.time)
 
-    def run(self, mode: str = "overwrite", compact: bool = False) -> None:
-        """Refresh by hand, from the whole table."""
-        self.stored.refresh(self.records(), mode, compact)
 
-    def start(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Refresh automatically, from the files that arrive."""
-        records = self.records(streaming=True)
-        return start_refresh(self.stored, records, checkpoint_folder(self.stored), every)
+def file_limit(view: View, max_files: int | None = None) -> int | None:
+    """How many files a view takes per batch: ``max_files`` (0 for all), or its kind's default."""
+    if max_files is None:
+        return DETAIL_FILES_PER_BATCH if isinstance(view, DetailView) else None
+    if max_files and not isinstance(view, DetailView):
+        raise ValueError("a rollup takes all waiting files at once, so that none is late")
+    return max_files or None
 
 
 def stored_view(
@@ -86,6 +105,7 @@ def prepare_refreshes(
     output: str,
     view_name: str | None = None,
     declared: View | None = None,
+    max_lost: float = DEFAULT_MAX_LOST,
 ) -> list[FamilyRefresh]:
     """Declare and check the table over each source.
 
@@ -97,8 +117,10 @@ def prepare_refreshes(
         stored = stored_view(spark, output, family, view_name, declared)
         name = table_name(spark, family.name, family.log_format, folder)
         table = declare_log_table(spark, name, family.log_format, folder)
-        require_time_field(table.text(), table.log_format, stored.view.time, folder)
-        return FamilyRefresh(family, table, stored)
+        text, time = table.text(), stored.view.time
+        time.require(table.log_format.schema)
+        require_time_field(text, table.log_format.only(time.paths).parse(text), time, folder)
+        return FamilyRefresh(family, table, stored, max_lost)
 
     return side_by_side(spark, prepare, sources)
 

@@ -12,8 +12,9 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegralType
 
+from logfold.functions.lists import let
 from logfold.functions.names import column
 from logfold.functions.times import Instant, as_utc, time_ago
 from logfold.operators.fields import EPOCH_SECONDS, Field
@@ -39,7 +40,7 @@ def filter_ingest_range(
     if time.type == EPOCH_SECONDS and isinstance(place.data_type, IntegralType) and not others:
         bounds = math.ceil(since.timestamp()), math.floor(until.timestamp())
         return records.where(F.col(place.name).between(*bounds))
-    return records.where(time.value(records.schema).between(since, until))
+    return records.where(let(time.value(records.schema), lambda at: at.between(since, until)))
 
 
 def filter_time_range(
@@ -106,6 +107,30 @@ def filter_controls(rows: DataFrame, selections: Mapping[str, Any]) -> DataFrame
     return filter_bool(rows, all_of=chosen)
 
 
+def filter_sources(
+    records: DataFrame, fields: Iterable[Field], selections: Mapping[str, Any]
+) -> DataFrame:
+    """Raw records without those that ``selections`` on the mapped ``fields`` would remove.
+
+    A filter on a filled column does not reach the scan; this one on the raw column does. It lets
+    null pass where the field's default is selected, and leaves fields that need a cast alone.
+    """
+    for own in fields:
+        values, places = _listed(selections.get(own.name, ())), own.locate(records.schema)
+        if values and len(places) == 1 and _keeps_values(places[0].data_type, own.sql_type):
+            raw, default = F.col(places[0].name), F.lit(own.default).cast(own.sql_type)
+            typed = [F.lit(value).try_cast(own.sql_type) for value in values]
+            as_raw = [value.try_cast(places[0].data_type) for value in typed]
+            records = records.where(raw.isin(as_raw) | (raw.isNull() & default.isin(typed)))
+    return records
+
+
+def _keeps_values(found: DataType, sql_type: str) -> bool:
+    if isinstance(found, IntegralType) and sql_type == "bigint":
+        return True
+    return isinstance(found, AtomicType) and found.simpleString() == sql_type
+
+
 def _listed(wanted: Any) -> list:
     return list(wanted) if isinstance(wanted, list | tuple | set | frozenset) else [wanted]
 

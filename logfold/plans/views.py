@@ -7,16 +7,17 @@ DataFrames, and dotted names in a namespace, such as ``aws.vpc.srcaddr``, where
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.names import column
-from logfold.functions.times import duration_seconds
+from logfold.functions.times import FIRST_INSTANT, LAST_INSTANT, as_utc, duration_seconds
 from logfold.functions.units import to_mib
 from logfold.operators.fields import Field, map_fields
-from logfold.operators.filters import EVENT_DATE
+from logfold.operators.filters import EVENT_DATE, Filters, filter_ingest_range, filter_sources
 from logfold.operators.rollup import (
     DEFAULT_DELAY,
     DEFAULT_WIDTH,
@@ -28,12 +29,20 @@ from logfold.operators.rollup import (
 # Each aggregate's function and the type of its result, where that is not the type of its input.
 _AGGREGATES: dict[str, tuple[Callable[[Column], Column], str | None]] = {
     "count": (lambda _: F.count("*"), "bigint"),
+    "count_values": (F.count, "bigint"),
     "sum": (F.sum, None),
     "sum_mib": (lambda byte_count: to_mib(F.sum(byte_count)), "double"),
     "avg": (F.avg, "double"),
     "min": (F.min, None),
     "max": (F.max, None),
 }
+
+# How two results of an aggregate combine. An average does not: keep a sum and a count instead.
+_COMBINERS = {
+    **dict.fromkeys(("count", "count_values", "sum", "sum_mib"), F.sum),
+    "min": F.min,
+    "max": F.max,
+}
 _NARROW_INTEGERS = ("tinyint", "smallint", "int", "integer")
 
 
@@ -41,8 +50,8 @@ _NARROW_INTEGERS = ("tinyint", "smallint", "int", "integer")
 class Measure(Field):
     """A field that a rollup aggregates by ``sum``, ``sum_mib``, ``avg``, ``min`` or ``max``.
 
-    Nulls that no default has filled are skipped. The aggregate ``count`` counts events and reads
-    no field.
+    Nulls that no default has filled are skipped. The aggregate ``count_values`` counts the others,
+    while ``count`` counts events and reads no field.
     """
 
     type: str = "bigint"
@@ -67,6 +76,14 @@ class Measure(Field):
         function, _ = _AGGREGATES[self.aggregate]
         return function(column(self.name)).cast(self.result_type).alias(self.name)
 
+    @property
+    def can_be_combined(self) -> bool:
+        return self.aggregate in _COMBINERS
+
+    def combined(self) -> Column:
+        """The aggregate over several rows of the view."""
+        return _COMBINERS[self.aggregate](column(self.name)).cast(self.result_type).alias(self.name)
+
 
 @dataclass(frozen=True, kw_only=True)
 class View(ABC):
@@ -125,6 +142,23 @@ class View(ABC):
         """The paths that a reader has to provide; it can skip all others."""
         return [path for field in self.inputs for path in field.paths]
 
+    def narrow(self, records: DataFrame, filters: Filters) -> DataFrame:
+        """``records`` without many that cannot reach a row which passes ``filters``.
+
+        The conditions are on raw columns, so that the scan can skip files and row groups. The
+        filters still have to be applied to the view.
+        """
+        if filters.start or filters.end:
+            until = as_utc(filters.end) + self._row_span if filters.end else LAST_INSTANT
+            records = filter_ingest_range(records, self.time, filters.start or FIRST_INSTANT, until)
+        unchanged = (field for field in self.inputs if not isinstance(field, Measure))
+        return filter_sources(records, unchanged, filters.selections)
+
+    @property
+    def _row_span(self) -> timedelta:
+        """How long after a row's time its events may lie."""
+        return timedelta()
+
     def _events(self, records: DataFrame) -> DataFrame:
         self.time.require(records.schema)
         return map_fields(records, self.inputs)
@@ -230,6 +264,10 @@ class RollupView(View):
             rows = rows.withColumn(stamp.name, F.lit(stamp.default).cast(stamp.sql_type))
         return rows
 
+    @property
+    def _row_span(self) -> timedelta:
+        return timedelta(seconds=duration_seconds(self.width))
+
     def _aggregate(self, events: DataFrame, keys: list[str]) -> DataFrame:
         results = [measure.result() for measure in self.measures]
         return window_rollup(events, self.time.name, keys, results, self.width, self.delay)

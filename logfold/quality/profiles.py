@@ -47,14 +47,13 @@ def source_health(text: DataFrame, log_format: LogFormat, time: Field) -> DataFr
     )
 
 
-def require_time_field(text: DataFrame, log_format: LogFormat, time: Field, source: str) -> None:
+def require_time_field(text: DataFrame, records: DataFrame, time: Field, source: str) -> None:
     """Raise ``MissingFieldError`` if a source has text, but no record with the field ``time``.
 
     That is what the wrong folder or schema looks like. For a sound source the search ends at its
     first record.
     """
-    time.require(log_format.schema)
-    records = log_format.only(time.paths).parse(text)
+    time.require(records.schema)
     raw_time = Field(time.name, time.source).value(records.schema)
     if records.where(raw_time.isNotNull()).isEmpty() and not text.where(not_blank_sql()).isEmpty():
         raise MissingFieldError(f"no record in {source} has the time field {time.paths[0]}")

@@ -36,3 +36,9 @@ def reconcile_view(records: DataFrame, view_rows: DataFrame, view: RollupView) -
         .otherwise("short")
     )
     return windows.withColumns({"difference": difference, "status": status})
+
+
+def status_totals(windows: DataFrame) -> DataFrame:
+    """For each ``status`` of ``reconcile_view``: its ``windows``, and the sums of their counts."""
+    counts = sums(["source_count", "view_count", "difference"])
+    return windows.groupBy("status").agg(F.count("*").alias("windows"), *counts)

@@ -1,38 +1,51 @@
 """Output that is committed batch by batch, exactly once, on plain Parquet.
 
-Each batch writes a folder of its own, which counts only once its write is complete. Nothing is
+Each batch writes a folder of its own, which counts only once it is marked complete. Nothing is
 changed in place, so a stop at any moment leaves the earlier batches whole, and readers never see
 half of one. There must be only one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.storage import MARK_COMPLETE, Folder
+from logfold.storage import LEAVE_UNMARKED, Folder, session_settings
 
 _FOLDER_NAME = re.compile(r"(?P<sequence>\d{10})_(?P<batch>[\w.-]+)")
 
+# Unlike Spark's default type this one has statistics, by which time filters skip row groups.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class BatchFolders:
     """The batches under one path, in the order in which they were committed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = Folder(spark, path)
+        self.root = Folder(spark, path)
+        self._own: set[str] = set()
+
+    def started(self) -> list[str]:
+        """The ids of all batches whose write has begun, oldest first."""
+        return [match["batch"] for match in self._started()]
 
     def committed(self) -> list[str]:
         """The paths of the committed batches, oldest first."""
         return [self._path(name) for name in self._committed_names()]
 
+    def history(self, column: str) -> list[tuple[str, list[tuple[str, str]]]]:
+        """Each committed batch's id with the values and paths of its partitions, oldest first."""
+        partitions = {name: [] for name in self._committed_names()}
+        for name, partition in self.root.in_subfolders(f"{column}=*"):
+            if name in partitions:
+                value = partition.removeprefix(f"{column}=")
+                partitions[name].append((value, f"{self._path(name)}/{partition}"))
+        return [(_FOLDER_NAME.fullmatch(name)["batch"], own) for name, own in partitions.items()]
+
     def partitions(self, column: str) -> list[tuple[str, str]]:
         """The value and path of every committed batch's partitions by ``column``, oldest first."""
-        committed = set(self._committed_names())
-        return [
-            (partition.removeprefix(f"{column}="), f"{self._path(name)}/{partition}")
-            for name, partition in self._root.in_subfolders(f"{column}=*")
-            if name in committed
-        ]
+        return [partition for _, own in self.history(column) for partition in own]
 
     def latest(self) -> str | None:
         """The path of the last committed batch."""
@@ -45,23 +58,52 @@ class BatchFolders:
         return any(map(self._is_committed, attempts))
 
     def commit(
-        self, batch_id: int | str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        batch_id: int | str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[], None] | None = None,
     ) -> None:
-        """Write a batch after all that were started before it."""
+        """Write a batch as Parquet, and publish it unless ``check`` raises afterwards."""
+        with self.writing(batch_id) as path, session_settings(rows.sparkSession, _SKIPPABLE_TIMES):
+            rows.write.options(**LEAVE_UNMARKED).partitionBy(*partition_by).parquet(path)
+            if check:
+                check()
+
+    @contextmanager
+    def writing(self, batch_id: int | str) -> Iterator[str]:
+        """The path for a batch after all that were started. It counts once the block ends well."""
         sequence = max((int(match["sequence"]) for match in self._started()), default=0) + 1
         name = f"{sequence:010d}_{batch_id}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a batch id holds only letters, digits and _.-, not {batch_id!r}")
-        rows.write.options(**MARK_COMPLETE).partitionBy(*partition_by).parquet(self._path(name))
+        yield self._path(name)
+        self._own.add(name)
+        (self.root / name).mark_complete()
+
+    def remove_own(self, partitions: Iterable[str]) -> None:
+        """Remove the partitions at these paths, as far as this object has written them itself."""
+        for path in partitions:
+            *_, name, partition = path.split("/")
+            if name in self._own:
+                (self.root / name / partition).remove()
+
+    def refuse_other_content(self) -> None:
+        """Raise if the path holds anything but batches; it is then most likely mistyped."""
+        for name in self.root.names():
+            if not _FOLDER_NAME.fullmatch(name):
+                raise ValueError(
+                    f"{self.root.path} holds {name}, which is not earlier output of this kind"
+                )
 
     def _started(self) -> list[re.Match]:
-        return list(filter(None, map(_FOLDER_NAME.fullmatch, self._root.names())))
+        return list(filter(None, map(_FOLDER_NAME.fullmatch, self.root.names())))
 
     def _committed_names(self) -> list[str]:
-        return list(filter(_FOLDER_NAME.fullmatch, self._root.complete_subfolders()))
+        return list(filter(_FOLDER_NAME.fullmatch, self.root.complete_subfolders()))
 
     def _is_committed(self, name: str) -> bool:
-        return (self._root / name).is_complete()
+        return (self.root / name).is_complete()
 
     def _path(self, name: str) -> str:
-        return f"{self._root.path}/{name}"
+        return f"{self.root.path}/{name}"

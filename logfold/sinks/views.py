@@ -1,23 +1,33 @@
-"""Stored views: Parquet under the dotted column names, partitioned by the UTC date of each row."""
+"""Stored views: Parquet under the dotted column names, partitioned by the UTC date of each row.
 
-from dataclasses import dataclass
+Every refresh writes a batch folder of its own, which readers see only once it is complete. The
+folder's name says what it does to the earlier ones, so nothing is changed in place and a refresh
+that fails leaves the view as it was.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logfold.functions.names import column, quoted
 from logfold.functions.times import utc_date
 from logfold.operators.filters import EVENT_DATE, NO_FILTERS, Filters
-from logfold.plans.views import View
-from logfold.sinks.replacing import earlier_output, replacing
+from logfold.plans.views import RollupView, View
+from logfold.sinks.batches import BatchFolders
 from logfold.storage import Folder
 
 WRITE_MODES = ("overwrite", "append")
+DEFAULT_FILE_BYTES = 128 << 20
 
-# The commit log that Spark's streaming file sink keeps, and that readers of its folder follow.
-_STREAM_LOG = "_spark_metadata"
+# Batches are named after a write mode, or one of these with a stream's batch number or a date.
+_STREAMED, _UPKEEP = "stream-", "upkeep-from-"
 
-# Where a batch write keeps its files until it commits them.
-_UNCOMMITTED = "_temporary"
+# The name that Spark gives to the partition of rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -27,38 +37,96 @@ class StoredView:
     spark: SparkSession
     view: View
     path: str
+    _batches: BatchFolders = field(init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "_batches", BatchFolders(self.spark, self.path))
 
     def create(self) -> None:
         """Make the view readable before its first refresh, as an empty one."""
-        Folder(self.spark, self.path).create()
-
-    def refresh(self, records: DataFrame, mode: str = "overwrite", compact: bool = False) -> None:
+        self._batches.root.create()
+
+    def refresh(
+        self,
+        records: DataFrame,
+        mode: str = "overwrite",
+        compact: bool | None = None,
+        check: Callable[[], None] | None = None,
+    ) -> None:
         """Recompute the view from all of ``records``.
 
-        The result replaces what is stored, so a rerun never doubles the counts and repairs a
-        refresh that stopped halfway. ``mode="append"`` adds to it instead.
+        The result replaces what is stored, so a rerun never doubles the counts; ``mode="append"``
+        adds to it instead. ``check`` runs after the write, and nothing is published if it raises.
 
-        Each task writes one file per date that it holds. For a backfill over many dates,
-        ``compact`` spends a shuffle to get few files per date; a heavy date is still split.
+        Each task writes one file per date that it holds. ``compact`` spends a shuffle to get few
+        files per date, though a heavy date is still split. By default only rollups do.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
         self.check_folder(streaming=False)
-        rows = self.in_stored_form(self.view.build(records))
-        if compact:
-            rows = rows.hint("rebalance", EVENT_DATE)
-        replacing(rows, self.path, EVENT_DATE).mode(mode).parquet(self.path)
+        self._commit(mode, self._laid_out(self.view.build(records), compact), check)
 
-    def read(self, filters: Filters = NO_FILTERS) -> DataFrame:
-        """The stored rows that pass ``filters``, under their short names.
+    def add_streamed(self, rows: DataFrame, number: int) -> None:
+        """Append the view rows of a stream's batch, unless that is done."""
+        if self._batches.holds(f"{_STREAMED}{number}"):
+            # A batch that is run again after a stop has to be read for the state to commit.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._commit(f"{_STREAMED}{number}", self._laid_out(rows))
 
-        A view whose full refresh is under way or was stopped is refused, not read as a small one.
+    def upkeep(self, keep_from: date = date.min, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        """Drop the dates before ``keep_from``, and merge the small files of the others.
+
+        Undated rows stay, and so do rows that later refreshes add to a dropped date. Only dates
+        with more files than their size calls for are rewritten. Run it between refreshes.
         """
-        if self._is_half_written():
-            raise ValueError(f"the refresh of {self.path} has not finished")
-        rows = self.from_stored_form(self.spark.read.schema(self.schema).parquet(self.path))
+        wanted = {
+            day: count
+            for day, sizes in self.file_sizes().items()
+            if (day or date.max) >= keep_from
+            and len(sizes) > (count := math.ceil(sum(sizes) / file_bytes))
+        }
+        folders = self._folders()
+        rows = self._scan([folder for day in wanted for folder in folders[day]])
+        files = F.map_from_arrays(F.lit([*map(str, wanted), ""]), F.lit([*wanted.values(), 1]))
+        own_files = files[F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(str(None)))]
+        dealt = rows.withColumn("_file", F.monotonically_increasing_id() % own_files)
+        merged = dealt.repartition(sum(wanted.values()) + 1, EVENT_DATE, "_file").drop("_file")
+        self._commit(f"{_UPKEEP}{keep_from}", merged)
+
+    def read(self, filters: Filters = NO_FILTERS) -> DataFrame:
+        """The stored rows that pass ``filters``, under their short names."""
+        rows = self.from_stored_form(self.read_stored())
         return filters.apply(rows, self.view.time_column).drop(EVENT_DATE)
 
+    def read_stored(self) -> DataFrame:
+        """The rows of the last complete refresh as they are stored.
+
+        A view whose first full refresh has not finished is refused, not read as an empty one.
+        """
+        return self._scan([folder for own in self._folders().values() for folder in own])
+
+    def read_streamed(self, number: int) -> DataFrame:
+        """The stored rows that one batch of a stream has added."""
+        partitions = dict(self._batches.history(EVENT_DATE))[f"{_STREAMED}{number}"]
+        return self._scan([path for _, path in partitions])
+
+    def file_sizes(self) -> dict[date | None, list[int]]:
+        """The sizes of the data files of each date."""
+        return {
+            day: [size for folder in folders for size in Folder(self.spark, folder).file_sizes()]
+            for day, folders in self._folders().items()
+        }
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the view, and can go once no reader uses them."""
+        current = {folder for own in self._folders().values() for folder in own}
+        return [path for _, path in self._batches.partitions(EVENT_DATE) if path not in current]
+
+    def free_superseded(self) -> None:
+        """Remove those superseded folders that this object has written itself."""
+        self._batches.remove_own(self.superseded())
+
     @property
     def schema(self) -> str:
         """The stored columns. Declaring them spares a look at the files, and works without any."""
@@ -77,21 +145,58 @@ class StoredView:
 
     def has_streamed_batches(self) -> bool:
         """Whether an automatic refresh has committed anything here."""
-        return bool((Folder(self.spark, self.path) / _STREAM_LOG).names())
+        return self._batches.holds(f"{_STREAMED}0")
 
     def check_folder(self, streaming: bool) -> None:
         """Refuse a folder that holds anything but a view written in the same way.
 
-        Where a stream has written, readers see only the files in its commit log, so manual and
-        automatic refresh cannot share a folder.
+        A stream would add again what a manual refresh has stored, so they cannot share a folder.
         """
-        dates = earlier_output(self.spark, self.path, EVENT_DATE)
-        streamed = (Folder(self.spark, self.path) / _STREAM_LOG).exists()
-        if streamed and not streaming:
+        self._batches.refuse_other_content()
+        if not streaming and self.has_streamed_batches():
             raise ValueError(f"{self.path} is refreshed automatically; choose another folder")
-        if dates and streaming and not streamed:
+        if streaming and self._is_manual():
             raise ValueError(f"{self.path} is refreshed manually; choose another folder")
 
-    def _is_half_written(self) -> bool:
-        folder = Folder(self.spark, self.path)
-        return (folder / _UNCOMMITTED).exists() and not folder.is_complete()
+    def _is_manual(self) -> bool:
+        return any(batch in WRITE_MODES for batch in self._batches.started())
+
+    def _folders(self) -> dict[date | None, list[str]]:
+        """The folders that hold each date's rows."""
+        history = self._batches.history(EVENT_DATE)
+        if not history:
+            if not self._batches.root.exists():
+                raise FileNotFoundError(f"there is no view at {self.path}")
+            self._batches.refuse_other_content()
+            if self._is_manual():
+                raise ValueError(f"the refresh of {self.path} has not finished")
+        current: dict[date | None, list[str]] = {}
+        for batch, partitions in history:
+            own = {
+                None if name == _UNDATED else date.fromisoformat(name): path
+                for name, path in partitions
+            }
+            if batch == "overwrite":
+                current = {}
+            elif batch.startswith(_UPKEEP):
+                keep_from = date.fromisoformat(batch.removeprefix(_UPKEEP))
+                kept = (day for day in current if (day or date.max) >= keep_from and day not in own)
+                current = {day: current[day] for day in kept}
+            for day, path in own.items():
+                current.setdefault(day, []).append(path)
+        return current
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if folders else {}
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
+
+    def _laid_out(self, rows: DataFrame, compact: bool | None = None) -> DataFrame:
+        compact = isinstance(self.view, RollupView) if compact is None else compact
+        stored = self.in_stored_form(rows)
+        return stored.hint("rebalance", EVENT_DATE) if compact else stored
+
+    def _commit(self, batch: str, rows: DataFrame, check: Callable[[], None] | None = None) -> None:
+        """Rows are sorted by time within each file, so that a time filter skips row groups."""
+        time = self.view.stored_names[self.view.names.index(self.view.time_column)]
+        ordered = rows.sortWithinPartitions(EVENT_DATE, quoted(time))
+        self._batches.commit(batch, ordered, [EVENT_DATE], check)

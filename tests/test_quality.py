@@ -9,6 +9,7 @@ from logfold.operators.fields import Field, MissingFieldError
 from logfold.plans import cloudtrail, vpc, waf
 from logfold.quality import profiles
 from logfold.quality.delays import lateness_sweep
+from logfold.quality.quarantine import quarantine
 from logfold.quality.reconcile import reconcile_view
 from logfold.quality.sizing import rollup_reduction
 from logfold.sources import formats
@@ -29,7 +30,8 @@ def test_health_tells_an_empty_document_from_a_cut_one(spark):
 
 def test_records_that_all_lack_the_time_field_are_refused(spark):
     def check(*lines):
-        profiles.require_time_field(text(spark, *lines), formats.WAF_LINES, waf.TIME, "logs")
+        units = text(spark, *lines)
+        profiles.require_time_field(units, formats.WAF_LINES.parse(units), waf.TIME, "logs")
 
     check()
     check('{"time": 1}', request_line())
@@ -141,3 +143,15 @@ def test_one_whole_copy_is_kept_and_rows_without_id_all_stay(spark):
         ("A", 5, None, "other id", 1),
         ("a", 1, "z", "kept", 3),
     ]
+
+
+def test_quarantine_names_the_place_and_reason_of_all_that_is_left_out(spark):
+    mixed = '[{"eventTime": "2024-01-01T00:00:00Z"}, {"eventTime": "soon", "n": 1}, {}]'
+    units = text(spark, "  ", "[]", mixed, '[{}, 7]', '{"cut": ')
+    time = Field("event_time", "eventTime", "iso_time")
+    assert rows(quarantine(units, formats.CLOUDTRAIL_FULL, time)) == [
+        (0, "broken", "[{}, 7]"),
+        (0, "broken", '{"cut": '),
+        (2, "no_time", '{"eventTime":"soon","n":1}'),
+        (3, "no_time", "{}"),
+    ]

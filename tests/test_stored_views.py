@@ -3,7 +3,9 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logfold.operators.filters import Filters
 from logfold.plans import vpc, waf
@@ -26,7 +28,7 @@ def counts(stored, **filters):
 @pytest.mark.parametrize("compact", [False, True])
 def test_rows_are_stored_under_dotted_names_by_utc_date(spark, stored, compact):
     stored.refresh(flows(spark, flow(DAY - 1), flow(DAY)), compact=compact)
-    files = spark.read.parquet(stored.path)
+    files = spark.read.parquet(f"{stored.path}/*")
     assert files.columns == [*vpc.ROLLUP.stored_names, "event_date"]
     assert rows(files.select("event_date")) == [(date(2024, 1, 1),), (date(2024, 1, 2),)]
 
@@ -39,14 +41,47 @@ def test_a_refresh_replaces_the_whole_view_unless_asked_to_append(spark, stored)
     assert counts(stored) == [(at(0), 1), (at(0), 1)]
 
 
-def test_a_refresh_that_stopped_halfway_is_not_read_and_the_next_repairs_it(spark, stored):
-    # Made-up leftovers of a write that never finished.
-    write_file(Path(stored.path) / "_temporary" / "0" / "part-0.parquet", "cut off")
-    write_file(Path(stored.path) / "event_date=2024-01-01" / "part-0.parquet", "cut off")
+def test_a_failed_refresh_is_never_read_and_leaves_the_earlier_rows(spark, tmp_path):
+    stored = StoredView(spark, vpc.DETAIL, str(tmp_path))
+    fails_at_200 = F.when(F.col("bytes") == 200, F.raise_error("made to fail")).otherwise(1)
+    failing = flows(spark, flow(0), flow(DAY, bytes=200)).withColumn("packets", fails_at_200)
+
+    with pytest.raises(Exception, match="made to fail"):
+        stored.refresh(failing)
     with pytest.raises(ValueError, match="has not finished"):
         stored.read()
-    stored.refresh(flows(spark, flow(0)))
-    assert counts(stored) == [(at(0), 1)]
+    stored.refresh(flows(spark, flow(5)))
+    with pytest.raises(Exception, match="made to fail"):
+        stored.refresh(failing)
+    assert rows(stored.read().select("event_time")) == [(at(5),)]
+
+
+def test_a_rollup_has_one_sorted_file_per_date_with_time_statistics(spark, stored):
+    spread = flows(spark, *(flow(300 * window) for window in range(500))).repartition(16)
+    stored.refresh(spread)
+    assert [len(sizes) for sizes in stored.file_sizes().values()] == [1, 1]
+    file = pq.ParquetFile(min(Path(stored.path).rglob("*.parquet")))
+    times = file.read()["start_time"].to_pylist()
+    assert times == sorted(times)
+    assert file.metadata.row_group(0).column(0).statistics.max == times[-1]
+
+
+def test_upkeep_expires_dates_merges_files_and_frees_only_what_it_wrote(spark, tmp_path):
+    StoredView(spark, vpc.DETAIL, str(tmp_path)).refresh(flows(spark, flow(0), flow(2 * DAY)))
+    stored = StoredView(spark, vpc.DETAIL, str(tmp_path))
+    for _ in range(3):
+        stored.refresh(flows(spark, flow(0), flow(DAY), flow(None)), mode="append")
+    kept = rows(stored.read().where("event_time IS NULL OR event_time >= '2024-01-02 00:00:00Z'"))
+
+    stored.upkeep(date(2024, 1, 2))
+    next(tmp_path.glob("*upkeep*/_SUCCESS")).unlink()
+    assert stored.read().count() == 11
+    for _ in range(2):
+        stored.upkeep(date(2024, 1, 2))
+        stored.free_superseded()
+        assert rows(stored.read()) == kept
+        assert [len(sizes) for sizes in stored.file_sizes().values()] == [1, 1, 1]
+    assert stored.superseded() == [f"{tmp_path}/0000000001_overwrite/event_date=2024-01-01"]
 
 
 def test_an_empty_view_and_untimed_rows_can_be_read_back(spark, stored, tmp_path):
@@ -69,8 +104,8 @@ def test_a_folder_with_other_content_is_never_replaced(spark, stored):
 
 def test_a_time_range_reads_only_its_dates(spark, stored):
     stored.refresh(flows(spark, flow(0), flow(DAY), flow(DAY + 300)))
-    for file in Path(stored.path).glob("event_date=2024-01-01/*.parquet"):
-        file.write_text("made unreadable for this test")
+    [file] = Path(stored.path).glob("*/event_date=2024-01-01/*.parquet")
+    file.write_text("made unreadable for this test")
     assert counts(stored, start=at(DAY + 1)) == [(at(DAY + 300), 1)]
 
 
