@@ -18,6 +18,8 @@ WINDOW_START = "start_time"
 DEFAULT_WIDTH = "5 minutes"
 DEFAULT_DELAY = "1 minute"
 
+_TWO_THOUSAND_YEARS = 730_485 * 86_400
+
 
 def window_rollup(
     events: DataFrame,
@@ -33,7 +35,7 @@ def window_rollup(
     emitted, once, and events that still arrive for it are dropped.
     """
     events, window = _windowed(events, time, width, delay)
-    return _with_start(events.groupBy(window, *map(quoted, keys)).agg(*measures))
+    return _with_start(events.groupBy(window, *map(quoted, keys)).agg(*measures), width)
 
 
 def distinct_rollup(
@@ -61,7 +63,7 @@ def distinct_rollup(
     for name in identity:
         weight = F.when(column(name).isNull(), F.col("_copies")).otherwise(weight)
     counted = copies.groupBy(WINDOW_START, *map(quoted, keys)).agg(F.sum(weight).alias(count))
-    return _with_start(counted)
+    return _with_start(counted, width)
 
 
 def only_timed(events: DataFrame, time: str) -> DataFrame:
@@ -74,15 +76,24 @@ def _windowed(events: DataFrame, time: str, width: str, delay: str) -> tuple[Dat
 
     Only a stream needs Spark's window struct, to tell when a window closes. A batch groups by the
     bare start, which hashes and shuffles faster.
+
+    A stream's first watermark stands at 1970, which would make all earlier events late. So it runs
+    on times that are moved ahead by about 2,000 years, as its progress reports show.
     """
     if events.isStreaming:
         window = F.window(column(time), f"{duration_seconds(width)} seconds")
-        marked = events.withWatermark(quoted(time), f"{duration_seconds(delay)} seconds")
+        ahead = events.withColumn(time, _moved(column(time), width, 1))
+        marked = ahead.withWatermark(quoted(time), f"{duration_seconds(delay)} seconds")
         return marked, window.alias(WINDOW_START)
     return only_timed(events, time), bucket_start(column(time), width).alias(WINDOW_START)
 
 
-def _with_start(rollup: DataFrame) -> DataFrame:
+def _with_start(rollup: DataFrame, width: str) -> DataFrame:
     if rollup.isStreaming:
-        return rollup.withColumn(WINDOW_START, F.col(WINDOW_START)["start"])
+        return rollup.withColumn(WINDOW_START, _moved(F.col(WINDOW_START)["start"], width, -1))
     return rollup
+
+
+def _moved(time: Column, width: str, direction: int) -> Column:
+    whole_windows = _TWO_THOUSAND_YEARS - _TWO_THOUSAND_YEARS % duration_seconds(width)
+    return F.timestamp_micros(F.unix_micros(time) + direction * whole_windows * 1_000_000)

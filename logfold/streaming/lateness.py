@@ -1,9 +1,8 @@
 """An account of what each refresh of a streaming rollup counts, drops as late or cannot time.
 
 Spark's own figure for dropped rows counts groups after partial aggregation, and is gone with the
-process. This report counts records, and is stored. It agrees with the view exactly when both are
-refreshed once over the same waiting input. On a timer Spark may apply a watermark one refresh
-later, and then drops fewer records than the report shows.
+process. This report counts records, and is stored. One stream feeds both the view and its report,
+so they judge the same batch by the same watermark, on a timer as well.
 """
 
 from dataclasses import dataclass
@@ -15,13 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.names import column
 from logfold.functions.times import bucket_start, duration_seconds, utc_date
 from logfold.operators.fields import Field, map_fields
-from logfold.plans.views import RollupView
+from logfold.plans.views import DistinctRollupView, RollupView
 from logfold.sinks.batches import BatchFolders
+from logfold.sinks.views import StoredView
 from logfold.sources.schemas import DELIVERED_AT
-from logfold.streaming.refresh import DEFAULT_INTERVAL, check_checkpoint, start_stream
+from logfold.streaming.refresh import (
+    DEFAULT_INTERVAL,
+    check_checkpoint,
+    prepare_for_stream,
+    start_stream,
+)
 
 _DELIVERED = Field(DELIVERED_AT, type="timestamp")
 
+# To allow for chained aggregations, Spark judges lateness by the watermark of the batch before.
+# Without them it uses the batch's own: the newest time of all earlier batches, less the delay.
+_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 _SCHEMA = """
     refresh_id bigint, delivery_date date, watermark timestamp, input_rows bigint,
     untimed_rows bigint, dropped_rows bigint, dropped_bytes bigint, counted_rows bigint,
@@ -44,24 +53,49 @@ class LatenessReport:
         return [*self.view.time.paths, *self.volume.paths, DELIVERED_AT]
 
     def start(
-        self, records: DataFrame, checkpoint: str, every: str = DEFAULT_INTERVAL
+        self,
+        records: DataFrame,
+        checkpoint: str,
+        every: str = DEFAULT_INTERVAL,
+        view_path: str | None = None,
     ) -> StreamingQuery:
-        """Start adding one row for every refresh that has input."""
+        """Start adding one row for every refresh, and refreshing the view at ``view_path``."""
         has_rows = BatchFolders(self.spark, self.path).latest() is not None
         check_checkpoint(self.spark, checkpoint, self.path, has_rows)
         self.view.time.require(records.schema)
         events = map_fields(records, [self.view.time, self.volume, _DELIVERED])
-        writer = events.writeStream.foreachBatch(self._account_for)
-        return start_stream(self.spark, writer, checkpoint, every)
+        if view_path is None:
+            writer = events.writeStream.foreachBatch(self._account_for)
+            return start_stream(self.spark, writer, checkpoint, every)
+        if isinstance(self.view, DistinctRollupView):
+            raise ValueError("a view that merges copies does not count what the report counts")
+
+        stored = StoredView(self.spark, self.view, view_path)
+        prepare_for_stream(stored, checkpoint)
+
+        def refresh(batch: DataFrame, refresh_id: int) -> None:
+            batch.persist()
+            try:
+                rows = batch.where("closed IS NOT NULL").select("closed.*")
+                stored.add_streamed(rows, refresh_id)
+                self._account_for(batch.where("closed IS NULL"), refresh_id)
+            finally:
+                batch.unpersist()
+
+        closed = self.view.build(records).select(F.struct("*").alias("closed"))
+        both = events.unionByName(closed, allowMissingColumns=True)
+        writer = both.writeStream.foreachBatch(refresh)
+        return start_stream(self.spark, writer, checkpoint, every, _CURRENT_WATERMARK)
 
     def read(self) -> DataFrame:
-        """One row per refresh, in which the input rows are untimed, dropped or counted.
+        """One row per refresh with input, in which the input rows are untimed, dropped or counted.
 
         ``watermark`` is the one that the refresh was judged by, and ``delivery_date`` that of its
         latest delivery.
         """
         paths = BatchFolders(self.spark, self.path).committed()
-        return self.spark.read.schema(_SCHEMA).parquet(*paths).drop("newest_event_millis")
+        refreshes = self.spark.read.schema(_SCHEMA).parquet(*paths)
+        return refreshes.where("input_rows > 0").drop("newest_event_millis")
 
     def _account_for(self, events: DataFrame, refresh_id: int) -> None:
         batches = BatchFolders(self.spark, self.path)

@@ -1,19 +1,23 @@
 """Automatic refresh: a stream that appends to a stored view, on a timer or once.
 
-The checkpoint records which input was read and which windows are open, and the file sink records
-which output is committed. After a stop, a refresh reads only new input and writes nothing twice.
+The checkpoint records which input was read and which windows are open, and the view records which
+batches it holds. After a stop, a refresh reads only new input and writes nothing twice.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+import time
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from threading import Event, Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logfold.operators.filters import EVENT_DATE
+from logfold.functions.times import duration_seconds
+from logfold.plans.views import DetailView
+from logfold.quality.intake import log_loss
 from logfold.sinks.views import StoredView
-from logfold.storage import Folder, is_single_machine
+from logfold.storage import Folder, session_settings
 
 DEFAULT_INTERVAL = "15 minutes"
 
@@ -32,48 +36,104 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_settings_lock = Lock()
+_start_lock = Lock()
+
+
+class RepeatedRefresh:
+    """A stream that works off its whole backlog on every tick, used like a ``StreamingQuery``.
+
+    Spark's own timer takes one batch per tick, so a source with a limit on files per batch could
+    fall behind for ever.
+    """
+
+    # Each run's progress is reported as it happens.
+    recentProgress = ()
+
+    def __init__(self, spark: SparkSession, start_once: Callable[[], StreamingQuery], every: str):
+        self._start_once, self._seconds = start_once, duration_seconds(every)
+        self._stopped, self._lock = Event(), Lock()
+        self._query = start_once()
+        pool = ThreadPoolExecutor(1)
+        self._runs = pool.submit(inheritable_thread_target(spark)(self._repeat))
+        pool.shutdown(wait=False)
+
+    @property
+    def isActive(self) -> bool:
+        return not self._runs.done()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Whether the refresh has ended within ``timeout`` seconds; its error is raised."""
+        ended, _ = wait([self._runs], timeout)
+        return bool(ended) and self._runs.result() is None
+
+    def stop(self) -> None:
+        with self._lock:
+            self._stopped.set()
+            self._query.stop()
+        wait([self._runs])
+
+    def _repeat(self) -> None:
+        while True:
+            next_tick = time.monotonic() + self._seconds
+            await_all(self._query)
+            self._stopped.wait(next_tick - time.monotonic())
+            with self._lock:
+                if self._stopped.is_set():
+                    return
+                self._query = self._start_once()
+
+
+Refresh = StreamingQuery | RepeatedRefresh
 
 
 def start_refresh(
     stored: StoredView, records: DataFrame, checkpoint: str, every: str = DEFAULT_INTERVAL
-) -> StreamingQuery:
+) -> Refresh:
     """Start keeping a stored view up to date from a stream of log records.
 
-    A detail view gets each record as it arrives. A rollup gets each window once, when it closes,
-    so its newest window is always held back. Other keys or another width need a new folder and
-    a new checkpoint.
+    Every refresh takes all the input that waits. A detail view gets each record as it arrives. A
+    rollup gets each window once, when it closes, so its newest window is always held back. Other
+    keys or another width need a new folder and a new checkpoint.
     """
+    prepare_for_stream(stored, checkpoint)
+    writer = stored.view.build(records).writeStream.foreachBatch(stored.add_streamed)
+    if every != ONCE and isinstance(stored.view, DetailView):
+        return RepeatedRefresh(
+            stored.spark, lambda: start_stream(stored.spark, writer, checkpoint, ONCE), every
+        )
+    return start_stream(stored.spark, writer, checkpoint, every)
+
+
+def prepare_for_stream(stored: StoredView, checkpoint: str) -> None:
+    """Check that a view and a checkpoint belong together, and make the view readable."""
     stored.check_folder(streaming=True)
     check_checkpoint(stored.spark, checkpoint, stored.path, stored.has_streamed_batches())
-    rows = stored.in_stored_form(stored.view.build(records))
-    writer = rows.writeStream.format("parquet").partitionBy(EVENT_DATE).option("path", stored.path)
-    return start_stream(stored.spark, writer, checkpoint, every)
+    stored.create()
 
 
 def refresh_now(stored: StoredView, records: DataFrame, checkpoint: str) -> None:
     """Bring a stored view up to date and wait: by new input from a stream, in full from a batch."""
     if records.isStreaming:
-        start_refresh(stored, records, checkpoint, ONCE).awaitTermination()
+        await_all(start_refresh(stored, records, checkpoint, ONCE))
     else:
         stored.refresh(records)
 
 
 def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str = DEFAULT_INTERVAL
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str = DEFAULT_INTERVAL,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` with a checkpoint, every so often or ``ONCE``.
 
-    State settings that the session leaves open get defaults, for this stream only.
+    A stream copies the session's settings when it starts. ``settings``, and defaults for the state
+    settings that the session leaves open, therefore hold for this stream only.
     """
     trigger = {"availableNow": True} if every == ONCE else {"processingTime": every}
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    if is_single_machine(spark):
-        # Every state partition commits in every batch, and one machine will never get more cores.
-        configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        settings[_SHUFFLE_PARTITIONS] = str(min(configured, spark.sparkContext.defaultParallelism))
-    with _session_settings(spark, settings):
+    state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    with _start_lock, session_settings(spark, {**state, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -90,30 +150,28 @@ def check_checkpoint(spark: SparkSession, checkpoint: str, output: str, has_batc
         raise ValueError(f"{checkpoint} has written batches that are not in {output}")
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended; if one fails, stop the others and raise its error."""
+def await_all(*queries: Refresh) -> None:
+    """Wait until all streams have ended; if one fails, stop the others and raise its error.
+
+    Meanwhile, input that an ``Intake`` has counted as lost is logged.
+    """
+    reported = dict.fromkeys(queries, -1)
     try:
         waiting = list(queries)
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
+            reported = {query: _log_losses(query, last) for query, last in reported.items()}
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream copies the session's settings when it starts."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+def _log_losses(query: Refresh, last_batch: int) -> int:
+    """Log the losses of the batches after ``last_batch``, and return the number of the newest."""
+    for progress in query.recentProgress:
+        if progress.numInputRows and progress.batchId > last_batch:
+            last_batch = progress.batchId
+            for what, counts in progress.observedMetrics.items():
+                log_loss(what, counts.asDict())
+    return last_batch

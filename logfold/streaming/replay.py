@@ -7,14 +7,16 @@ order, to rebuild it faithfully or to try a delay or a restart before relying on
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.times import as_utc, utc_date
-from logfold.sinks.replacing import replacing
+from logfold.sinks.batches import BatchFolders
 from logfold.sources.files import read_parquet
+from logfold.sources.formats import LogFormat
 from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Folder
+from logfold.streaming.refresh import ONCE, start_stream
 
 _DELIVERY = "delivery"
 
@@ -37,36 +39,42 @@ def daily_batches(records: DataFrame) -> list[tuple[str, DataFrame]]:
 class Replay:
     """Records that are held back under ``folder`` and let into a landing folder one by one.
 
-    ``delivery`` gives the name of each record's delivery, by default the UTC date on which it was
-    delivered. The records are split up in a single pass, unchanged. A replay that finds an
-    earlier one in ``folder`` carries on where that stopped.
+    ``records`` is a stream, and ``delivery`` gives the name of each one's delivery, by default the
+    UTC date on which it was delivered. The records are split up in a single pass, unchanged. A
+    replay that finds an earlier one in ``folder`` carries on where that stopped, and adds the
+    records that are new since.
     """
 
     def __init__(self, records: DataFrame, folder: str, delivery: Column | None = None):
         self._spark = records.sparkSession
         self._schema = records.schema
-        self._waiting = Folder(self._spark, folder) / "waiting"
-        self._landing = Folder(self._spark, folder) / "landing"
+        self._held_back = BatchFolders(self._spark, f"{folder}/waiting")
+        self.landing = Folder(self._spark, folder) / "landing"
+        self.landing.create()
         if delivery is None:
             delivery = utc_date(F.col(DELIVERED_AT))
-        if not self._waiting.is_complete():
-            named = records.withColumn(_DELIVERY, delivery)
-            replacing(named, self._waiting.path, _DELIVERY).parquet(self._waiting.path)
-        self._landing.create()
+        writer = records.withColumn(_DELIVERY, delivery).writeStream.foreachBatch(self._hold_back)
+        start_stream(self._spark, writer, f"{folder}/checkpoint", ONCE).awaitTermination()
 
     def landed(self) -> DataFrame:
         """The records as a stream that follows the deliveries."""
-        return read_parquet(self._spark, self._schema, self._landing.path, streaming=True)
+        return read_parquet(self._spark, self._schema, self.landing.path, streaming=True)
 
     def last_landed(self) -> str | None:
         """The latest delivery to have landed, whose refresh a stop may have left unfinished."""
-        return max(self._landing.names(), default=None)
+        return max(self.landing.names(), default=None)
+
+    def waiting(self) -> list[str]:
+        """The names of the deliveries that have not landed, in order."""
+        return sorted({name for name, _ in self._held_back.partitions(_DELIVERY)})
 
     def deliver(self, name: str) -> None:
-        """Let one delivery land; nothing happens if no record belongs to it."""
-        waiting = self._waiting / f"{_DELIVERY}={name}"
-        if waiting.exists():
-            waiting.move_to(self._landing / name)
+        """Let the waiting deliveries up to ``name`` land."""
+        for waiting, path in self._held_back.partitions(_DELIVERY):
+            if waiting <= name:
+                *_, batch, _ = path.split("/")
+                (self.landing / name).create()
+                Folder(self._spark, path).move_to(self.landing / name / f"{batch}-{waiting}")
 
     def __iter__(self) -> Iterator[str]:
         """Let the waiting deliveries land in the order of their names, yielding after each.
@@ -75,7 +83,31 @@ class Replay:
         """
         if unfinished := self.last_landed():
             yield unfinished
-        for entry in self._waiting.names():
-            name = entry.removeprefix(f"{_DELIVERY}=")
+        for name in self.waiting():
             self.deliver(name)
             yield name
+
+    def _hold_back(self, records: DataFrame, number: int) -> None:
+        if not self._held_back.holds(number):
+            with self._held_back.writing(number) as path:
+                self._write(records, path)
+
+    def _write(self, records: DataFrame, path: str) -> None:
+        records.write.partitionBy(_DELIVERY).parquet(path)
+
+
+class FileReplay(Replay):
+    """A replay of raw text as the files that it came in, one per ``file_path``.
+
+    A file lands on the UTC date of its last delivery. Read ``landing`` with a reader for log files.
+    """
+
+    def __init__(self, units: DataFrame, text_column: str, log_format: LogFormat, folder: str):
+        self._text_column, self._log_format = text_column, log_format
+        super().__init__(units, folder)
+
+    def _write(self, records: DataFrame, path: str) -> None:
+        units = records.select(F.sha1("file_path").alias("file"), _DELIVERY, self._text_column)
+        files = units.withColumn(_DELIVERY, F.max(_DELIVERY).over(Window.partitionBy("file")))
+        writer = files.write.options(**self._log_format.text_options)
+        writer.partitionBy(_DELIVERY, "file").text(path)

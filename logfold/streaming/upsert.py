@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.functions.names import column, quoted
+from logfold.functions.names import quoted
 from logfold.functions.times import utc_date
 from logfold.operators.filters import EVENT_DATE
 from logfold.operators.rollup import WINDOW_START
@@ -21,9 +21,6 @@ from logfold.sinks.views import StoredView
 from logfold.sources.schemas import DELIVERED_AT
 from logfold.streaming.refresh import DEFAULT_INTERVAL, check_checkpoint, start_stream
 
-# How two results of an aggregate combine. An average does not: keep a sum and a count instead.
-_COMBINERS = {"count": F.sum, "sum": F.sum, "sum_mib": F.sum, "min": F.min, "max": F.max}
-
 _DELIVERY_DATE = "delivery_date"
 _DELIVERY_SPAN = (
     Measure("first_batch", _DELIVERY_DATE, "date", stored="first_batch", aggregate="min"),
@@ -40,7 +37,7 @@ class MergedView:
     path: str
 
     def __post_init__(self) -> None:
-        combinable = all(measure.aggregate in _COMBINERS for measure in self.view.measures)
+        combinable = all(measure.can_be_combined for measure in self.view.measures)
         if isinstance(self.view, DistinctRollupView) or not combinable:
             raise ValueError("averages and distinct counts cannot be merged batch by batch")
 
@@ -54,12 +51,7 @@ class MergedView:
         rows = stored.view.build(delivered)
         if versions := self._touched_versions(records):
             keys = [WINDOW_START, *(quoted(key.name) for key in self.view.keys)]
-            combined = [
-                _COMBINERS[measure.aggregate](column(measure.name))
-                .cast(measure.result_type)
-                .alias(measure.name)
-                for measure in stored.view.measures
-            ]
+            combined = (measure.combined() for measure in stored.view.measures)
             rows = rows.unionByName(self._read(versions)).groupBy(*keys).agg(*combined)
         batches.commit(batch_id, stored.in_stored_form(rows), partition_by=[EVENT_DATE])
         return True

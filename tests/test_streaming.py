@@ -1,13 +1,14 @@
 """Automatic refresh: held-back windows, late data, restarts and exactly-once output."""
 
 import time
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from logfold.operators.dedupe import dedupe_event_stream
 from logfold.plans import vpc, waf
+from logfold.quality.reconcile import reconcile_view
 from logfold.sinks.views import StoredView
 from logfold.sources import archive, formats
 from logfold.sources.files import read_logs, read_parquet
@@ -120,6 +121,29 @@ def test_on_a_timer_new_files_are_picked_up_without_a_restart(spark, landing, ch
         query.stop()
 
 
+def test_one_tick_drains_a_backlog_of_several_batches(spark, landing, checkpoint, output):
+    for number in range(25):
+        write_file(landing / f"{number}.log", flow_line(number))
+    stored = StoredView(spark, vpc.DETAIL, output)
+    records = read_logs(spark, formats.VPC_TEXT, str(landing), streaming=True, max_files=10)
+    query = start_refresh(stored, records, checkpoint, every="15 minutes")
+    try:
+        deadline = time.monotonic() + 60
+        while stored.read().count() < 25 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert stored.read().count() == 25 and query.isActive
+    finally:
+        query.stop()
+    assert not query.isActive
+
+
+def test_a_time_before_1970_is_not_late(spark, landing, checkpoint, output):
+    stored = StoredView(spark, vpc.ROLLUP, output)
+    deliver(flows(spark, flow(start_epoch=-1), flow(0)), landing)
+    refresh_now(stored, flow_stream(spark, landing), checkpoint)
+    assert rows(stored.read().select("start_time")) == [(datetime(1969, 12, 31, 23, 55),)]
+
+
 def test_manual_and_automatic_refresh_do_not_share_a_folder(spark, landing, checkpoint, tmp_path):
     records = flows(spark, flow())
     deliver(records, landing)
@@ -200,6 +224,26 @@ def test_the_lateness_report_counts_records_and_no_refresh_twice(
     ]
 
 
+def test_on_a_timer_the_report_drops_exactly_what_the_view_lacks(
+    spark, landing, checkpoint, tmp_path
+):
+    for seconds in ([10, 400], [20, 700], [30, 310, 1000], [610, 5000]):
+        deliver(flows(spark, *map(flow, seconds)).coalesce(1), landing)
+    one_per_tick = read_parquet(spark, archive.VPC_FLOWS.schema, str(landing), True, max_files=1)
+    report = LatenessReport(spark, vpc.ROLLUP, vpc.BYTES, str(tmp_path / "report"))
+    stored = StoredView(spark, vpc.ROLLUP, str(tmp_path / "view"))
+    query = report.start(one_per_tick, checkpoint, "1 second", stored.path)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    windows = reconcile_view(spark.read.parquet(str(landing)), stored.read(), vpc.ROLLUP)
+    *closed, _ = rows(windows.select("start_time", "difference"))
+    assert closed == [(at(0), -2), (at(300), -1), (at(600), -1), (at(900), 0)]
+    dropped = rows(report.read().select("refresh_id", "dropped_rows"))
+    assert dropped == [(0, 0), (1, 1), (2, 2), (3, 1)]
+
+
 def test_a_member_outside_an_early_list_keeps_its_early_events(spark, landing, checkpoint, output):
     panel = Leaderboard(spark, output, "dstaddr", "srcaddr", {"refused": ("action", "REJECT")}, 1)
 
@@ -267,10 +311,11 @@ def test_a_view_whose_measures_do_not_add_up_cannot_be_merged(spark, output):
         MergedView(spark, waf.ROLLUP_DISTINCT, output)
 
 
-def test_a_replay_lets_days_land_in_order_and_carries_on_after_a_stop(spark, output):
+def test_a_replay_lets_days_land_in_order_and_carries_on_after_a_stop(spark, landing, output):
     records = flows(spark, flow(delivered=2 * DAY), flow(delivered=DAY - 1), flow(delivered=DAY))
     days = ["2024-01-01", "2024-01-02", "2024-01-03"]
-    stopped = iter(Replay(records, output))
+    deliver(records, landing)
+    stopped = iter(Replay(flow_stream(spark, landing), output))
     assert [next(stopped), next(stopped)] == days[:2]
-    assert list(Replay(records, output)) == days[1:]
+    assert list(Replay(flow_stream(spark, landing), output)) == days[1:]
     assert [(day, batch.count()) for day, batch in daily_batches(records)] == [(d, 1) for d in days]
