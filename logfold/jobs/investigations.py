@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logfold.functions.times import Instant
 from logfold.investigations import addresses, traffic
 from logfold.sources.archive import CLOUDTRAIL_EVENTS, FIREWALL_EVENTS, VPC_FLOWS, WAF_REQUESTS
-from logfold.storage import Workspace
+from logfold.storage import Workspace, write_table
 
 
 def address_activity_across_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,15 +23,17 @@ def vpc_heavy_talkers_approx(
 
 def vpc_talker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of internal addresses that talk to each other, directly or through others."""
-    folder = Workspace(spark, "vpc_talker_groups").path("graph")
-    return addresses.talker_groups(VPC_FLOWS.read(spark, data_dir), folder)
+    with Workspace(spark, "vpc_talker_groups") as work:
+        groups = addresses.talker_groups(VPC_FLOWS.read(spark, data_dir), work.temporary("graph"))
+        return write_table(groups, work.path("groups"))[0]
 
 
 def vpc_reach_from_blocked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal addresses that clients blocked by the web firewall can reach, and how."""
-    folder = Workspace(spark, "vpc_reach_from_blocked_clients").path("graph")
     flows, requests = VPC_FLOWS.read(spark, data_dir), WAF_REQUESTS.read(spark, data_dir)
-    return addresses.reach_from_blocked_clients(flows, requests, folder)
+    with Workspace(spark, "vpc_reach_from_blocked_clients") as work:
+        reached = addresses.reach_from_blocked_clients(flows, requests, work.temporary("graph"))
+        return write_table(reached, work.path("reached"))[0]
 
 
 def vpc_traffic_baseline(

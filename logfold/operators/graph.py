@@ -3,17 +3,23 @@
 Both algorithms take ``links`` with the columns ``source`` and ``target`` and repeat a step until
 nothing changes. Every step is written to a table under ``folder``, which must be new and shared by
 all executors. That cuts the lineage, survives lost executors, and gives Spark the true size of each
-table, from which it decides between broadcasting it and a shuffle join that splits hot nodes.
-Neighbours are only ever aggregated, never gathered into a list.
+table, from which it decides between broadcasting it and a shuffle join. Spark splits the hot nodes
+of such a join only between two tables, so aggregates are stored before they are joined. Neighbours
+are only ever aggregated, never gathered into a list.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A search merges the tables of its earlier hops at this many, so a deep one does not slow down.
-_MOST_TABLES_TO_READ = 24
+from logfold.storage import write_table
+
+# After so many hops a search merges their tables, and drops the links into nodes it has reached.
+_HOPS_BETWEEN_PRUNING = 12
+
+# The links of one source lie in parts of about this many.
+_LINKS_PER_PART = 1_000_000
 
 
 def connected_groups(links: DataFrame, folder: str) -> DataFrame:
@@ -29,10 +35,10 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
     ordered = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    pairs, _ = _store(ordered.distinct(), f"{folder}/pairs")
+    pairs, _ = write_table(ordered.distinct(), f"{folder}/pairs")
     stars = pairs
     for step in itertools.count(1):
-        stars, _ = _store(_small_star(_large_star(stars)), f"{folder}/step-{step}")
+        stars = _small_star(_large_star(stars, f"{folder}/step-{step}"), f"{folder}/step-{step}")
         if _all_stars(stars):
             break
 
@@ -41,51 +47,87 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
         "node", F.coalesce("low", "node").alias("group"), "peers"
     )
     sizes = stars.groupBy(F.col("low").alias("group")).agg((F.count("*") + 1).alias("group_size"))
+    sizes, _ = write_table(sizes, f"{folder}/sizes")
     return members.join(sizes, "group").select("node", "group", "group_size", "peers")
 
 
-def shortest_hops(links: DataFrame, origins: DataFrame, folder: str) -> DataFrame:
+def shortest_hops(
+    links: DataFrame, origins: DataFrame, folder: str, links_per_part: int = _LINKS_PER_PART
+) -> DataFrame:
     """The nodes that one-way links reach from ``origins``, a table with the column ``node``.
 
     Returns ``node``, ``hops`` (the fewest links needed) and ``origin`` (the smallest origin that
     needs no more). Origins themselves are left out. The search is breadth-first from all origins
     at once, and each step writes only the nodes that it reached first.
+
+    The links are partitioned by source and cached, so a hop shuffles only its frontier. A source
+    with a great many links is spread over several parts, and so is its row of the frontier.
     """
     starts = origins.where(F.col("node").isNotNull()).select("node").distinct()
-    links, _ = _store(links.select("source", "target").dropna().distinct(), f"{folder}/links")
+    links, _ = write_table(links.select("source", "target").dropna().distinct(), f"{folder}/links")
+    parts = F.ceil(F.count("*") / links_per_part).alias("parts")
+    hubs, _ = write_table(links.groupBy("source").agg(parts).where("parts > 1"), f"{folder}/hubs")
     tables = [f"{folder}/hops-0"]
-    frontier, found = _store(starts.selectExpr("node", "0 AS hops", "node AS origin"), tables[0])
+    origins = starts.selectExpr("node", "0 AS hops", "node AS origin")
+    frontier, found = write_table(origins, tables[0])
     hops = 0
     while found:
-        hops += 1
-        if len(tables) == _MOST_TABLES_TO_READ:
-            earlier, tables = _read(frontier, *tables), [f"{folder}/hops-below-{hops}"]
-            _store(earlier, tables[0])
-        nearest = (
-            links.join(frontier, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-        )
-        fresh = nearest.join(_read(frontier, *tables), "node", "left_anti")
-        tables.append(f"{folder}/hops-{hops}")
-        frontier, found = _store(fresh, tables[-1])
+        placed = _by_source(links, hubs).persist()
+        try:
+            while found and len(tables) <= _HOPS_BETWEEN_PRUNING:
+                hops += 1
+                nearest = _next_nodes(placed, hubs, frontier, hops)
+                fresh = nearest.join(_read(frontier, *tables), "node", "left_anti")
+                tables.append(f"{folder}/hops-{hops}")
+                frontier, found = write_table(fresh, tables[-1])
+        finally:
+            placed.unpersist()
+        if found:
+            earlier, tables = _read(frontier, *tables), [f"{folder}/hops-up-to-{hops}"]
+            reached, _ = write_table(earlier, tables[0])
+            onward = links.join(reached, F.col("target") == F.col("node"), "left_anti")
+            links, _ = write_table(onward, f"{folder}/links-after-{hops}")
     return _read(frontier, *tables).where(F.col("hops") > 0)
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _with_parts(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    return rows.join(hubs, "source", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+
+
+def _by_source(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    part = F.pmod(F.xxhash64("target"), "parts").alias("part")
+    parted = _with_parts(links, hubs).select("source", part, "target")
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parted.repartition(partitions, "source", "part").sortWithinPartitions("source", "part")
+
+
+def _next_nodes(placed: DataFrame, hubs: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+    sources = _with_parts(frontier.select(F.col("node").alias("source"), "origin"), hubs)
+    spread = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return (
+        placed.join(spread, ["source", "part"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+    )
+
+
+def _large_star(pairs: DataFrame, folder: str) -> DataFrame:
     """Link every node's larger neighbours to the smallest of it and its neighbours."""
     smallest = pairs.groupBy(F.col("high").alias("centre")).agg(F.min("low").alias("smallest"))
+    smallest, _ = write_table(smallest, f"{folder}/smallest-before")
     return pairs.join(smallest, F.col("low") == F.col("centre"), "left").select(
         "high", F.coalesce("smallest", "low").alias("low")
     )
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
+def _small_star(pairs: DataFrame, folder: str) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them, as a stored table."""
+    pairs, _ = write_table(pairs, f"{folder}/pairs")
     smallest = pairs.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest, _ = write_table(smallest, f"{folder}/smallest")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    linked = pairs.join(smallest, "high")
-    return linked.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    ends = moved.alias("high"), F.col("smallest").alias("low")
+    return write_table(pairs.join(smallest, "high").select(*ends).distinct(), f"{folder}/stars")[0]
 
 
 def _all_stars(pairs: DataFrame) -> bool:
@@ -102,12 +144,5 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
 
-def _store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``rows`` as a table; return that table and its number of rows."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return _read(rows, path), written.get.get("rows", 0)
-
-
 def _read(like: DataFrame, *paths: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(*paths)

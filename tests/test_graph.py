@@ -1,17 +1,28 @@
 """Connected groups and shortest hops, against searches in plain Python."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise
 
 import pytest
 
+from logfold.operators import graph
 from logfold.operators.graph import connected_groups, shortest_hops
+from logfold.storage import session_settings, write_table
 from tests.building import table
 from tests.comparing import rows
 
 LINKS = "source string, target string"
 
+# Settings under which small tables are joined like large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def random_links(seed, nodes, count):
     """Random links with repeats, a loop, a null end and one node that has many of them."""
@@ -66,7 +77,7 @@ def test_hops_equal_a_plain_search_from_every_origin(spark, tmp_path, seed):
     expected = [(node, *min(found)) for node, found in ways.items() if node not in origins]
 
     starts = table(spark, "node string", *((origin,) for origin in [*origins, None]))
-    reached = shortest_hops(table(spark, LINKS, *links), starts, str(tmp_path))
+    reached = shortest_hops(table(spark, LINKS, *links), starts, str(tmp_path), links_per_part=2)
     assert rows(reached) == sorted(expected)
 
 
@@ -81,3 +92,34 @@ def test_a_graph_without_links_gives_nothing(spark, tmp_path):
     no_links, origin = table(spark, LINKS), table(spark, "node string", ("a",))
     assert rows(connected_groups(no_links, str(tmp_path / "groups"))) == []
     assert rows(shortest_hops(no_links, origin, str(tmp_path / "hops"))) == []
+
+
+@pytest.fixture
+def step_plans(spark, monkeypatch):
+    """The plan that each stored step runs with when nothing is broadcast, by the step's path."""
+    plans = {}
+
+    def explain_and_write(step, path):
+        step.toArrow()
+        plans[path] = step._jdf.queryExecution().executedPlan().toString()
+        return write_table(step, path)
+
+    monkeypatch.setattr(graph, "write_table", explain_and_write)
+    with session_settings(spark, AS_IF_LARGE):
+        yield plans
+
+
+def test_the_joins_on_a_giant_group_are_split(spark, tmp_path, step_plans):
+    links = spark.range(1, 50_000).selectExpr("id AS source", "if(id < 40000, 0, id ^ 1) AS target")
+    groups = connected_groups(links, str(tmp_path))
+    graph.write_table(groups, f"{tmp_path}/groups")
+    assert "skew=true" in step_plans[f"{tmp_path}/step-1/pairs"]
+    assert "skew=true" in step_plans[f"{tmp_path}/groups"]
+    assert rows(groups.groupBy("group_size").count()) == [(2, 10_000), (40_000, 40_000)]
+
+
+def test_a_hop_does_not_shuffle_the_links_again(spark, tmp_path, step_plans):
+    links, origin = table(spark, LINKS, *pairwise("abc")), table(spark, "node string", ("a",))
+    assert rows(shortest_hops(links, origin, str(tmp_path))) == [("b", 1, "a"), ("c", 2, "a")]
+    plan = step_plans[f"{tmp_path}/hops-2"]
+    assert "Exchange" not in re.search(r"(?s)Join \[source#\d+, part.*?InMemoryTableScan", plan)[0]
