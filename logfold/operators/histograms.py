@@ -1,5 +1,6 @@
 """Time series: a view's windows gathered into wider buckets."""
 
+import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.names import column, quoted
-from logfold.functions.times import CALENDAR_INTERVALS, bucket_start, duration_seconds
+from logfold.functions.times import CALENDAR_INTERVALS, as_utc, bucket_start, duration_seconds
+from logfold.operators.filters import Filters
 from logfold.operators.metrics import sums
 from logfold.operators.rollup import DEFAULT_WIDTH, WINDOW_START
+from logfold.storage import cut_lineage
 
 BUCKET_START = "bucket_start"
 
@@ -41,8 +44,12 @@ def time_histogram(
     """The measures' totals per ``bucket_start`` and ``by``.
 
     Empty buckets are left out and partly covered ones are kept. ``width`` is that of the view's
-    own windows, which a bucket must not cut.
+    own windows, which a bucket must not cut. An automatic interval is chosen from the totals per
+    window, which are then added up further, so the view is read once.
     """
+    if interval == AUTO:
+        view = cut_lineage(time_histogram(view, measures, width, by, time, width))
+        time = BUCKET_START
     bucket = bucket_start(column(time), resolve_interval(view, interval, time, width))
     timed = view.where(column(time).isNotNull())
     return timed.groupBy(bucket.alias(BUCKET_START), *map(quoted, by)).agg(*sums(measures))
@@ -67,14 +74,33 @@ def resolve_interval(
 ) -> str:
     """Check a given interval, or choose one from the range of the view's time column."""
     if interval != AUTO:
-        if not _holds_whole_windows(interval, width):
-            raise ValueError(f"a bucket of {interval} is no multiple of the view's {width}")
+        check_interval(interval, width)
         return interval
     seconds = F.unix_seconds(column(time))
     first, last = view.agg(F.min(seconds), F.max(seconds)).first()
     return choose_interval(first or 0, last or 0, width)
 
 
+def check_interval(interval: str, width: str) -> None:
+    """Refuse buckets that would cut the windows of a view."""
+    if not _holds_whole_windows(interval, width):
+        raise ValueError(f"a bucket of {interval} is no multiple of the view's {width}")
+
+
+def interval_label(interval: str) -> str:
+    """The short form that a chart shows, such as ``30m``, ``3h`` or ``week``."""
+    amount, _, unit = interval.partition(" ")
+    return amount + unit[:1]
+
+
+def interval_for(filters: Filters, interval: str = AUTO, width: str = DEFAULT_WIDTH) -> str:
+    """``interval``, or if it is automatic and a range is requested, the one that fits that."""
+    if interval != AUTO or filters.start is None:
+        return interval
+    first, last = (math.floor(as_utc(end).timestamp()) for end in (filters.start, filters.end))
+    return choose_interval(first, last, width)
+
+
 def choose_interval(first: int, last: int, width: str = DEFAULT_WIDTH) -> str:
     """The finest interval that covers two epoch seconds with at most 100 buckets, else a year."""
     fitting = (

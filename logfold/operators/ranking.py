@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from logfold.functions.lists import distinct_values
 from logfold.functions.names import column, quoted
-from logfold.operators.histograms import AUTO, BUCKET_START, resolve_interval, time_histogram
+from logfold.operators.histograms import AUTO, BUCKET_START, time_histogram
 from logfold.operators.metrics import sums
 from logfold.operators.rollup import DEFAULT_WIDTH, WINDOW_START
 
@@ -156,9 +156,8 @@ def _series(
     view: DataFrame, field: str, measure: str, interval: str, time: str, width: str
 ) -> DataFrame:
     """Totals per bucket and term. Rows without a term still bear on an automatic interval."""
-    interval = resolve_interval(view, interval, time, width)
-    terms = _terms_of(view, field).where(column(field).isNotNull())
-    return time_histogram(terms, [measure], interval, [field], time, width)
+    series = time_histogram(_terms_of(view, field), [measure], interval, [field], time, width)
+    return series.where(column(field).isNotNull())
 
 
 def _terms_of(view: DataFrame, field: str) -> DataFrame:
