@@ -3,11 +3,12 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logfold.operators import panels
 from logfold.operators.countries import join_countries
 from logfold.operators.filters import filter_phrase
-from logfold.operators.histograms import AUTO, time_histogram
+from logfold.operators.histograms import AUTO, BUCKET_START, interval_label, time_histogram
 from logfold.operators.metrics import (
     VIEW_ROWS,
     metric_distinct,
@@ -114,9 +115,25 @@ def unique_clients(view: DataFrame, approx: bool = False) -> DataFrame:
     return metric_distinct(view, "clientip", approx).toDF("unique_clients")
 
 
-def country_map(view: DataFrame, countries: DataFrame) -> DataFrame:
-    """Every country of the map, with rank and requests for those among the busiest."""
-    return join_countries(top_terms(view, ["country"], REQUESTS, CHART_SIZE), countries, "country")
+def country_map(view: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+    """Every country of the map, with rank and requests for those among the busiest.
+
+    Without a table of ``countries``, only the codes of the busiest are given.
+    """
+    busiest = top_terms(view, ["country"], REQUESTS, CHART_SIZE)
+    if countries is None:
+        return busiest.withColumnRenamed("country", "iso2")
+    return join_countries(busiest, countries, "country")
+
+
+def history_and_map(view: DataFrame, countries: DataFrame, interval: str) -> DataFrame:
+    """``action_series`` and ``country_map`` in one table, with the label of the ``interval``."""
+    history = action_series(view, interval).select(
+        F.lit("history").alias("panel"), F.col("action").alias("term"), BUCKET_START, REQUESTS
+    )
+    shapes = country_map(view, countries).select(F.lit("map"), "iso2", F.lit(None), REQUESTS)
+    label = F.lit(interval_label(interval)).alias("bucket_size")
+    return history.union(shapes).select("panel", "term", BUCKET_START, label, REQUESTS)
 
 
 def countries_with_missing(view: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:

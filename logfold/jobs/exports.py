@@ -1,20 +1,24 @@
 """Moving logs between forms: out of log group envelopes, into flat tables, into documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logfold.jobs.steps import report_loss
 from logfold.operators.fields import Field, map_fields
 from logfold.operators.flatten import flatten_fields
-from logfold.plans import waf
+from logfold.plans import cloudtrail, waf
 from logfold.sinks.documents import export_documents, read_documents, write_unwrapped
 from logfold.sinks.replacing import replacing
 from logfold.sources import archive, formats, schemas
 from logfold.sources.files import read_logs
+from logfold.sources.flat_records import field_catalog, restore_messages
 from logfold.sources.formats import JsonLines
 from logfold.sources.log_groups import unwrap_log_export
 from logfold.storage import Workspace
 
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _ENVELOPE = (Field("logstream"), Field("ingestiontime", type="timestamp"))
 _REQUEST = waf.leaves(
     *("timestamp_ms", "webaclid", "action", "formatversion"),
@@ -24,6 +28,17 @@ _REQUEST = waf.leaves(
     *("rulegrouplist", "ratebasedrulelist", "nonterminatingmatchingrules"),
 )
 
+_RESTORED_EVENT = (
+    Field("ingestiontime", type="timestamp"),
+    *cloudtrail.leaves("eventid"),
+    cloudtrail.TIME,
+    *cloudtrail.leaves("identity_type"),
+    Field("field_count", type="int"),
+    *cloudtrail.leaves("resources"),
+    Field("requestparameter", "requestParameters"),
+    Field("responseelements", "responseElements"),
+)
+
 
 def waf_export_unwrap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Lift web requests out of their envelopes into files that the ordinary table reads.
@@ -32,7 +47,7 @@ def waf_export_unwrap(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     folder = Workspace(spark, "waf_export_unwrap", work_dir).path("files")
     envelope = [field.name for field in _ENVELOPE]
-    exports = archive.LOG_EXPORTS.read_to_parse(spark, data_dir)
+    exports = archive.LOG_EXPORTS.read(spark, data_dir)
     failed, total = write_unwrapped(exports, formats.WAF_LINES, folder, "waf", keep=envelope)
     report_loss(folder, failed, total, "messages could not be unwrapped")
 
@@ -53,7 +68,7 @@ def cloudtrail_log_group_flatten(
     """
     folder = Workspace(spark, "cloudtrail_log_group_flatten", work_dir).path("table")
     events = unwrap_log_export(
-        archive.LOG_EXPORTS.read_to_parse(spark, data_dir),
+        archive.LOG_EXPORTS.read(spark, data_dir),
         JsonLines(schemas.CLOUDTRAIL_LOG_GROUP),
         "cloudtrail",
         keep=["ingestiontime"],
@@ -64,6 +79,32 @@ def cloudtrail_log_group_flatten(
     return stored.toDF(*(name.replace(separator, "_").lower() for name in stored.columns))
 
 
+def log_group_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dotted field that each log group holds, with its types and how often it occurs."""
+    return field_catalog(archive.LOG_EXPORTS.read(spark, data_dir))
+
+
+def restore_flat_events(exports: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Write the flat messages of an audit log group as nested events, and summarize each.
+
+    The files are those that the ordinary audit table reads. Each event in them is preceded by two
+    members that the table ignores: its ``ingestiontime`` and the ``field_count`` of its message.
+    """
+    spark = exports.sparkSession
+    folder = Workspace(spark, "restore_flat_events", work_dir).path("files")
+    restored = restore_messages(exports)
+    envelope = restored.select("ingestiontime", "field_count").schema
+    noted = F.to_json(F.struct(*envelope.names), {"timestampFormat": _EXACT_TIME})
+    event = F.col("message")
+    members = F.when(event == "{}", "}").otherwise(F.concat(F.lit(","), F.substr(event, F.lit(2))))
+    documents = restored.select(F.concat(F.rtrim(noted, F.lit("}")), members))
+    replacing(documents, folder).options(**formats.CLOUDTRAIL_FULL.text_options).text(folder)
+
+    with_envelope = formats.JsonDocuments(StructType([*envelope, *schemas.CLOUDTRAIL_FULL]))
+    parser = with_envelope.only(path for field in _RESTORED_EVENT for path in field.paths)
+    return map_fields(read_logs(spark, parser, folder), _RESTORED_EVENT)
+
+
 def waf_export_documents(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

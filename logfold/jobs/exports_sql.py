@@ -50,3 +50,26 @@ WAF_EXPORT_DOCUMENTS = f"""
                'aws.waf.event_count', event_count))::VARCHAR AS document,
            start_time, event_count
     FROM ({WAF_ROLLUP_NULLABLE})"""
+
+LOG_GROUP_FIELD_CATALOG = """
+    WITH RECURSIVE objects AS MATERIALIZED (
+        SELECT row_number() OVER () AS id, loggroup, ingestiontime,
+               TRY_CAST(message AS JSON) AS value, count(*) OVER (PARTITION BY loggroup) AS total
+        FROM log_exports WHERE json_type(TRY_CAST(message AS JSON)) = 'OBJECT'),
+    nodes(id, field, value) AS (
+        SELECT id, NULL::VARCHAR, value FROM objects
+        UNION ALL
+        SELECT id, concat_ws('.', field, unnest(names)), unnest(members)
+        FROM (SELECT id, field,
+                     json_extract(value, '$.*') || json_extract(value, '$[*]') AS members,
+                     json_keys(value) || range(json_array_length(value)::BIGINT)::VARCHAR[] AS names
+              FROM nodes WHERE json_type(value) IN ('OBJECT', 'ARRAY')))
+    SELECT loggroup, field,
+           CASE WHEN json_type(nodes.value) = 'VARCHAR' THEN 'string'
+                WHEN json_type(nodes.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(coalesce(json_type(nodes.value), 'NULL')) END AS json_type,
+           count(DISTINCT id) AS message_count, count(DISTINCT id) / max(total) AS share,
+           min(ingestiontime) AS first_seen, max(ingestiontime) AS last_seen
+    FROM nodes JOIN objects USING (id)
+    WHERE field IS NOT NULL AND NOT regexp_matches(coalesce(nodes.value::VARCHAR, ''), '^[\\[{]..')
+    GROUP BY ALL"""
