@@ -12,12 +12,14 @@ from logfold.jobs import (
     exports,
     families,
     firewall_panels,
+    integrations,
     investigations,
     quality,
     replays,
     rollups,
     streams,
     tables,
+    upkeep,
     vpc_panels,
     waf_panels,
 )
@@ -30,10 +32,12 @@ _MODULES = (
     streams,
     replays,
     families,
+    upkeep,
     vpc_panels,
     cloudtrail_panels,
     waf_panels,
     firewall_panels,
+    integrations,
     quality,
     investigations,
 )

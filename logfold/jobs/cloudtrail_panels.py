@@ -1,17 +1,20 @@
-"""The audit dashboard and its panels. ``filters`` narrow the view before a panel is answered."""
+"""The audit dashboard and its panels.
+
+``data_dir`` is an archive or the output folder of a refresh, whose stored view is then read.
+``filters`` narrow the view before a panel is answered.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards import cloudtrail as dashboard
-from logfold.jobs.steps import refreshed_from_files
+from logfold.jobs.steps import refreshed_from_files, rollup_rows
 from logfold.operators.fields import map_fields
 from logfold.operators.filters import NO_FILTERS, Condition, Filters, filter_bool
-from logfold.operators.histograms import AUTO
+from logfold.operators.histograms import AUTO, interval_for
 from logfold.operators.panels import answer_panel
 from logfold.plans import cloudtrail, families
-from logfold.plans.views import RollupView
 from logfold.sources.archive import CLOUDTRAIL_EVENTS
 from logfold.storage import Workspace
 
@@ -116,8 +119,9 @@ def cloudtrail_top_source_ips(
 def cloudtrail_events_over_time(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = AUTO
 ) -> DataFrame:
-    """API calls over time, by default in buckets whose size is chosen from the data's range."""
-    return dashboard.events_over_time(_view(spark, data_dir, filters), interval)
+    """API calls over time, by default in buckets sized by the requested range or the data's."""
+    view = _view(spark, data_dir, filters)
+    return dashboard.events_over_time(view, interval_for(filters, interval))
 
 
 def cloudtrail_top_users(
@@ -131,7 +135,7 @@ def cloudtrail_read_write_series(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = "1 hour"
 ) -> DataFrame:
     """Total, read and write API calls over time."""
-    view = _view(spark, data_dir, filters, cloudtrail.ROLLUP_READ_WRITE)
+    view = _view(spark, data_dir, filters, "rollup_read_write")
     return dashboard.read_write_series(view, interval)
 
 
@@ -151,9 +155,6 @@ def cloudtrail_bool_search(
 
 
 def _view(
-    spark: SparkSession,
-    data_dir: str,
-    filters: Filters,
-    view: RollupView = cloudtrail.ROLLUP_NULLABLE,
+    spark: SparkSession, data_dir: str, filters: Filters, name: str | None = None
 ) -> DataFrame:
-    return filters.apply(view.build(CLOUDTRAIL_EVENTS.read(spark, data_dir)))
+    return rollup_rows(spark, data_dir, families.CLOUDTRAIL, filters, name)

@@ -1,18 +1,30 @@
 """One full refresh of all four log families. The ``refresh`` command does the same for folders."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logfold.jobs.steps import restore_files
+from logfold.jobs.steps import RAW_TABLES, log_files
 from logfold.maintenance import (
     FamilyRefresh,
     LogSource,
     prepare_refreshes,
     side_by_side,
+    stored_view,
     summarize_views,
 )
 from logfold.plans.families import FAMILIES, Family
+from logfold.quality.intake import Intake, UnusableInputError
+from logfold.quality.quarantine import quarantine
+from logfold.sinks.batches import BatchFolders
+from logfold.sources.formats import TEXT_COLUMN
+from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 def refresh_all_families(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, runs: int = 2
@@ -22,17 +34,48 @@ def refresh_all_families(
     The refresh is done ``runs`` times; since each replaces the last, the report is the same.
     """
     with Workspace(spark, "refresh_all_families", work_dir) as work:
-
-        def restore(family: Family) -> LogSource:
-            folder = restore_files(spark, data_dir, family, work.scratch(family.name))
-            return LogSource(family, folder)
-
-        sources = side_by_side(spark, restore, FAMILIES.values())
-        refreshes = prepare_refreshes(spark, sources, work.path("views"))
+        sources = side_by_side(
+            spark, lambda each: LogSource(each, log_files(work, data_dir, each)), FAMILIES.values()
+        )
+        refreshes = prepare_refreshes(spark, sources, work.path("views"), max_lost=1)
         for _ in range(runs):
             side_by_side(spark, FamilyRefresh.run, refreshes)
-    if work_dir is None:
-        # The restored files are gone with the scratch folder, so their tables go as well.
-        for refresh in refreshes:
-            refresh.table.drop()
+    # Restored files are gone with the run, so the tables over them go as well.
+    for refresh in refreshes:
+        refresh.table.drop()
     return summarize_views(refreshes)
+
+
+def refresh_with_quarantine(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Fully refresh the four five-minute views, and store and return all that they leave out.
+
+    Every record is either counted in its view or in the quarantine. If a source has input but no
+    timed record, its earlier view stays, and an error is logged.
+    """
+    work = Workspace(spark, "refresh_with_quarantine", work_dir)
+
+    def refresh(family: Family) -> DataFrame:
+        table, view = RAW_TABLES[family.name], family.view()
+        units = table.read(spark, data_dir).withColumnRenamed(table.text_column, TEXT_COLUMN)
+        intake = Intake(table.name, max_lost=1)
+        records = intake.parse(family.log_format.only(view.source_paths), units)
+        stored = stored_view(spark, work.path("views"), family)
+        try:
+            stored.refresh(intake.timed(records, view.time), check=intake.check)
+        except UnusableInputError as error:
+            logger.error("%s", error)
+
+        if "line_no" not in units.columns:
+            units = units.withColumn("line_no", F.lit(0).cast("bigint"))
+        place = ("file_path", "line_no")
+        return quarantine(units, family.log_format, view.time, [*place, DELIVERED_AT]).select(
+            F.lit(family.name).alias("family"),
+            *(*place, "record_no", "reason", DELIVERED_AT, "raw_text"),
+        )
+
+    left_out = reduce(DataFrame.union, side_by_side(spark, refresh, FAMILIES.values()))
+    versions = BatchFolders(spark, work.path("quarantine"))
+    versions.commit("full", left_out)
+    return spark.read.schema(left_out.schema).parquet(versions.latest())

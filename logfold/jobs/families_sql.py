@@ -1,7 +1,7 @@
-"""The result of ``jobs.families`` in DuckDB SQL."""
+"""The results of ``jobs.families`` in DuckDB SQL."""
 
 from logfold.jobs import records_sql
-from logfold.jobs.records_sql import stacked, timed, window
+from logfold.jobs.records_sql import JSON_LINE, WHOLE_DOCUMENT, stacked, timed, window, with_records
 
 RAW_RECORDS = {
     "vpc": records_sql.FLOW_LINES,
@@ -21,3 +21,36 @@ REFRESH_ALL_FAMILIES = stacked(
     },
     label="family",
 )
+
+
+def _lines_left_out(table: str, readable: str, time: str) -> str:
+    return f"""
+        SELECT file_path, line_no, if({readable}, 1, 0) AS record_no,
+               if({readable}, 'no_time', 'broken') AS reason, delivered_at, line AS raw_text
+        FROM {table} WHERE trim(line, ' ') != '' AND (NOT ({readable}) OR {time} IS NULL)"""
+
+
+def _documents_left_out(table: str, time_path: str) -> str:
+    return f"""
+        SELECT file_path, 0 AS line_no, 0 AS record_no, 'broken' AS reason, delivered_at,
+               content AS raw_text
+        FROM {with_records(table)} WHERE trim(content, ' ') != '' AND NOT {WHOLE_DOCUMENT}
+        UNION ALL SELECT file_path, 0, record_no::INTEGER, 'no_time', delivered_at, record::VARCHAR
+        FROM (SELECT file_path, delivered_at, unnest(records) AS record,
+                     generate_subscripts(records, 1) AS record_no
+              FROM {with_records(table)} WHERE {WHOLE_DOCUMENT})
+        WHERE {records_sql.from_iso(f"(record ->> '$.{time_path}')")} IS NULL"""
+
+
+_FLOW_START = records_sql.whole_number("string_split(line, ' ')[11]", "BIGINT")
+_REQUEST_TIME = records_sql.from_millis("(TRY_CAST(line AS JSON) ->> '$.timestamp')")
+
+REFRESH_WITH_QUARANTINE = stacked(
+    {
+        "vpc": _lines_left_out("vpc_lines", "true", records_sql.from_seconds(_FLOW_START)),
+        "waf": _lines_left_out("waf_lines", JSON_LINE, _REQUEST_TIME),
+        "cloudtrail": _documents_left_out("cloudtrail_files", "eventTime"),
+        "firewall": _documents_left_out("firewall_files", "event.timestamp"),
+    },
+    label="family",
+)

@@ -1,16 +1,19 @@
-"""The network firewall dashboard."""
+"""The network firewall dashboard.
+
+``data_dir`` is an archive or the output folder of a refresh, whose stored view is then read.
+``filters`` narrow the view before a panel is answered.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards import firewall as dashboard
+from logfold.jobs.steps import rollup_rows
 from logfold.operators.filters import NO_FILTERS, Filters
-from logfold.plans import firewall
-from logfold.sources.archive import FIREWALL_EVENTS
+from logfold.plans import families
 
 
 def firewall_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """Rankings over the five-minute view: talkers, applications, signatures and blocked names."""
-    view = firewall.ROLLUP.build(FIREWALL_EVENTS.read(spark, data_dir))
-    return dashboard.overview(filters.apply(view))
+    return dashboard.overview(rollup_rows(spark, data_dir, families.FIREWALL, filters))

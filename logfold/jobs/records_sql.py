@@ -114,12 +114,19 @@ def _objects(rows: str, text: str) -> str:
                 WHERE json_type(record) = 'OBJECT')"""
 
 
-def _documents(table: str) -> str:
+def with_records(table: str) -> str:
+    """A table of documents, with the list of the values in each as ``records``."""
     return f"""(
-        SELECT unnest(records) AS record
-        FROM (SELECT if(json_type(whole) = 'ARRAY', json_extract(whole, '$[*]'), [whole]) AS records
-              FROM (SELECT TRY_CAST(content AS JSON) AS whole FROM {table}))
-        WHERE list_bool_and([json_type(r) IS NOT DISTINCT FROM 'OBJECT' FOR r IN records]))"""
+        SELECT *, if(json_type(whole) = 'ARRAY', json_extract(whole, '$[*]'), [whole]) AS records
+        FROM (SELECT *, TRY_CAST(content AS JSON) AS whole FROM {table}))"""
+
+
+JSON_LINE = "json_type(TRY_CAST(line AS JSON)) IS NOT DISTINCT FROM 'OBJECT'"
+WHOLE_DOCUMENT = "len([r FOR r IN records IF json_type(r) IS DISTINCT FROM 'OBJECT']) = 0"
+
+
+def _documents(table: str) -> str:
+    return f"(SELECT unnest(records) AS record FROM {with_records(table)} WHERE {WHOLE_DOCUMENT})"
 
 
 def _log_group(name: str) -> str:

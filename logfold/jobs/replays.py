@@ -1,7 +1,8 @@
 """Views and reports built by replaying the archive in the order in which it was delivered.
 
 Every delivery is followed by one refresh that starts from the checkpoint and stops again, as a
-scheduled run does. A job that was stopped carries on if it is run again in the same ``work_dir``.
+scheduled run does. Run again in the same ``work_dir``, a job carries on where it stopped, and
+takes the files that the archive has gained.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from logfold.functions.times import Instant, as_utc
 from logfold.jobs.steps import report_loss
 from logfold.operators.fields import Field, timed_events
-from logfold.operators.metrics import VIEW_ROWS, metric_sum, with_row_count
+from logfold.operators.metrics import VIEW_ROWS, metric_sum, sums, with_row_count
 from logfold.operators.rollup import DEFAULT_DELAY
 from logfold.plans import cloudtrail, firewall, vpc, waf
 from logfold.sinks.views import StoredView
@@ -24,7 +25,7 @@ from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Workspace
 from logfold.streaming.lateness import LatenessReport
 from logfold.streaming.leaderboard import Leaderboard
-from logfold.streaming.refresh import ONCE, await_all, refresh_now, start_refresh
+from logfold.streaming.refresh import ONCE, await_all, refresh_now
 from logfold.streaming.replay import Replay
 from logfold.streaming.upsert import MergedView
 
@@ -47,10 +48,7 @@ def vpc_late_data_rollup(
         report = LatenessReport(spark, view, vpc.BYTES, work.path("lateness"))
         replay = Replay(flows, work.scratch("deliveries"))
         for _ in replay:
-            await_all(
-                start_refresh(stored, replay.landed(), work.path("checkpoint"), ONCE),
-                report.start(replay.landed(), work.path("lateness_checkpoint"), ONCE),
-            )
+            await_all(report.start(replay.landed(), work.path("checkpoint"), ONCE, stored.path))
     dropped, delivered = metric_sum(report.read(), "dropped_rows", "input_rows").first()
     report_loss(report.path, dropped, delivered, "flows were dropped as late")
     return stored.read()
@@ -66,7 +64,10 @@ def firewall_late_drop_report(
         replay = Replay(records, work.scratch("deliveries"))
         for _ in replay:
             report.start(replay.landed(), work.path("checkpoint"), ONCE).awaitTermination()
-    return report.read().drop("refresh_id")
+    # A day takes more than one refresh if the archive gets more of it later.
+    counts = ("input_rows", "untimed_rows", "dropped_rows", "dropped_bytes", "counted_rows")
+    days = report.read().groupBy("delivery_date")
+    return days.agg(F.max("watermark").alias("watermark"), *sums(counts))
 
 
 def cloudtrail_rollup_resume(
@@ -161,4 +162,4 @@ def _delivered(
     spark: SparkSession, data_dir: str, table: ArchiveTable, paths: Iterable[str]
 ) -> DataFrame:
     """A table's delivery times and the fields at ``paths``, which is all that a replay copies."""
-    return table.only([*paths, DELIVERED_AT]).read(spark, data_dir)
+    return table.only([*paths, DELIVERED_AT]).read(spark, data_dir, streaming=True)

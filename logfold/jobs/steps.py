@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logfold.maintenance import stored_view
+from logfold.operators.filters import Filters
 from logfold.plans.families import Family
 from logfold.plans.views import View
 from logfold.sinks.views import StoredView
 from logfold.sources import archive
 from logfold.sources.files import read_logs
 from logfold.sources.log_groups import log_group_records
-from logfold.storage import Workspace
+from logfold.storage import Folder, Workspace
 from logfold.streaming.refresh import refresh_now
 
 logger = logging.getLogger(__name__)
@@ -23,6 +25,29 @@ RAW_TABLES = {
     "firewall": archive.FIREWALL_FILES,
 }
 
+# The archive's table of typed records for each log family.
+TYPED_TABLES = {
+    "vpc": archive.VPC_FLOWS,
+    "cloudtrail": archive.CLOUDTRAIL_EVENTS,
+    "waf": archive.WAF_REQUESTS,
+    "firewall": archive.FIREWALL_EVENTS,
+}
+
+
+def rollup_rows(
+    spark: SparkSession, data_dir: str, family: Family, filters: Filters, name: str | None = None
+) -> DataFrame:
+    """The rows of one of a family's rollups that pass ``filters``.
+
+    If a refresh has stored the view under ``data_dir``, only its dates in range are read. Otherwise
+    it is built from those of the archive's records that can reach the result.
+    """
+    stored = stored_view(spark, data_dir, family, name)
+    if Folder(spark, stored.path).exists():
+        return stored.read(filters)
+    records = TYPED_TABLES[family.name].read(spark, data_dir)
+    return filters.apply(stored.view.build(stored.view.narrow(records, filters)))
+
 
 def refreshed(work: Workspace, view: View, records: DataFrame) -> StoredView:
     """The workspace's stored view, brought up to date from a batch or a stream of records."""
@@ -31,9 +56,18 @@ def refreshed(work: Workspace, view: View, records: DataFrame) -> StoredView:
     return stored
 
 
-def restore_files(spark: SparkSession, data_dir: str, family: Family, path: str) -> str:
-    """Write a family's archived raw text as log files under ``path``, and return that folder."""
-    return RAW_TABLES[family.name].restore(spark, data_dir, family.log_format, path)
+def log_files(work: Workspace, data_dir: str, family: Family, keep_at: str | None = None) -> str:
+    """A folder with all of a family's raw log files.
+
+    That is ``<data_dir>/<family>_logs`` if it exists, and then nothing is copied. Otherwise the
+    archive's raw text is restored: for this run only, or to ``keep_at``, where a later run in the
+    same workspace adds just what is new.
+    """
+    if (own := Folder(work.spark, f"{data_dir}/{family.name}_logs")).exists():
+        return own.path
+    checkpoint = f"{keep_at}_checkpoint" if keep_at and work.resumable else None
+    table, path = RAW_TABLES[family.name], keep_at or work.temporary(family.name)
+    return table.restore(work.spark, data_dir, family.log_format, path, checkpoint)
 
 
 def refreshed_from_files(
@@ -46,7 +80,7 @@ def refreshed_from_files(
 ) -> StoredView:
     """``refreshed`` from a family's raw log files, of which only the view's fields are parsed."""
     with work:
-        folder = restore_files(work.spark, data_dir, family, work.scratch("files"))
+        folder = log_files(work, data_dir, family, work.scratch("files") if streaming else None)
         log_format = family.log_format.only(view.source_paths)
         records = read_logs(work.spark, log_format, folder, streaming, max_files)
         return refreshed(work, view, records)
@@ -56,7 +90,7 @@ def refreshed_from_log_group(
     work: Workspace, view: View, data_dir: str, family: Family, streaming: bool = True
 ) -> StoredView:
     """``refreshed`` straight from the exported messages of the log group named after a family."""
-    exports = archive.LOG_EXPORTS.read_to_parse(work.spark, data_dir, streaming)
+    exports = archive.LOG_EXPORTS.read(work.spark, data_dir, streaming)
     records = log_group_records(exports, family.log_format, view.source_paths, family.name)
     return refreshed(work, view, records)
 

@@ -1,8 +1,9 @@
 """Stored rollups, kept up to date by a stream.
 
 Each job refreshes once over the input that is waiting, and returns the stored view: the windows
-that have closed. Run again in the same ``work_dir``, it resumes from its checkpoint and writes
-nothing twice. ``streaming.refresh.start_refresh`` keeps the same views going on a timer.
+that have closed. Run again in the same ``work_dir``, it reads the files that the archive has
+gained and writes nothing twice. ``streaming.refresh.start_refresh`` keeps the same views going on a
+timer.
 """
 
 from pyspark.sql import DataFrame, SparkSession

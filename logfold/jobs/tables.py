@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.jobs.steps import report_loss, restore_files
+from logfold.jobs.steps import log_files, report_loss
 from logfold.operators.fields import map_fields
 from logfold.plans import cloudtrail, families, firewall, waf
 from logfold.plans.families import Family
@@ -58,7 +58,7 @@ def _validated(
     work: Workspace, data_dir: str, family: Family, log_format: LogFormat | None = None
 ) -> LogTable:
     """Declare the table over a family's files, and log how much of them cannot be used."""
-    folder = restore_files(work.spark, data_dir, family, work.path("files"))
+    folder = log_files(work, data_dir, family, work.path("files"))
     log_format = log_format or family.log_format
     name = table_name(work.spark, family.name, log_format, folder)
     table = declare_log_table(work.spark, name, log_format, folder)

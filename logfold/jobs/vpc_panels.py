@@ -1,4 +1,8 @@
-"""The flow dashboard and its panels. ``filters`` narrow the view before a panel is answered."""
+"""The flow dashboard and its panels.
+
+``data_dir`` is an archive or the output folder of a refresh, whose stored view is then read.
+``filters`` narrow the view before a panel is answered.
+"""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -7,11 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards import vpc as dashboard
-from logfold.jobs.steps import refreshed_from_files
+from logfold.jobs.steps import refreshed_from_files, rollup_rows
 from logfold.operators.filters import NO_FILTERS, Filters
 from logfold.operators.panels import answer_panel, rank_panels
 from logfold.plans import families, vpc
-from logfold.plans.views import RollupView
 from logfold.sources.archive import VPC_FLOWS
 from logfold.storage import Workspace
 
@@ -52,7 +55,7 @@ def vpc_filter_options(
     typed: Mapping[str, str] = TYPED_DESTINATION,
 ) -> DataFrame:
     """The values that each filter control offers, narrowed by what the user has ``typed``."""
-    return dashboard.filter_options(_view(spark, data_dir, filters, vpc.ROLLUP_PORT), typed)
+    return dashboard.filter_options(_view(spark, data_dir, filters, "rollup_port"), typed)
 
 
 def vpc_total_flows(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -90,7 +93,7 @@ def vpc_rollup_calendar(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The five-minute view condensed into hourly, daily, weekly, monthly and yearly figures."""
-    return dashboard.calendar(_view(spark, data_dir, filters, vpc.ROLLUP))
+    return dashboard.calendar(_view(spark, data_dir, filters, "rollup"))
 
 
 def vpc_top_pairs(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -107,7 +110,7 @@ def vpc_talker_matrix(
 
 def vpc_top_ports(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The destination ports that receive the most flows."""
-    return dashboard.top_ports(_view(spark, data_dir, filters, vpc.ROLLUP_PORT))
+    return dashboard.top_ports(_view(spark, data_dir, filters, "rollup_port"))
 
 
 def vpc_raw_search(
@@ -117,7 +120,8 @@ def vpc_raw_search(
     size: int = 100,
 ) -> DataFrame:
     """The newest rows of the per-flow view that match ``selections``."""
-    return dashboard.raw_search(vpc.DETAIL.build(VPC_FLOWS.read(spark, data_dir)), selections, size)
+    flows = vpc.DETAIL.narrow(VPC_FLOWS.read(spark, data_dir), Filters(selections=selections))
+    return dashboard.raw_search(vpc.DETAIL.build(flows), selections, size)
 
 
 def vpc_talker_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +132,6 @@ def vpc_talker_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _view(
-    spark: SparkSession, data_dir: str, filters: Filters, view: RollupView = vpc.ROLLUP_NULLABLE
+    spark: SparkSession, data_dir: str, filters: Filters, name: str | None = None
 ) -> DataFrame:
-    return filters.apply(view.build(VPC_FLOWS.read(spark, data_dir)))
+    return rollup_rows(spark, data_dir, families.VPC, filters, name)

@@ -1,14 +1,25 @@
-"""The web firewall dashboard and its panels. ``filters`` narrow the view before one is answered."""
+"""The web firewall dashboard and its panels.
+
+``data_dir`` is an archive or the output folder of a refresh, whose stored view is then read.
+``filters`` narrow the view before a panel is answered.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logfold.dashboards import waf as dashboard
 from logfold.dashboards import waf_requests
-from logfold.jobs.steps import refreshed_from_files
+from logfold.functions.times import Instant
+from logfold.jobs.steps import refreshed, refreshed_from_files, rollup_rows
 from logfold.operators.filters import NO_FILTERS, Filters
-from logfold.operators.histograms import AUTO
+from logfold.operators.histograms import AUTO, interval_for
 from logfold.operators.panels import answer_panel
 from logfold.plans import families, waf
+from logfold.sinks.views import StoredView
 from logfold.sources.archive import COUNTRIES, WAF_REQUESTS
 from logfold.storage import Workspace
 
@@ -20,6 +31,9 @@ STOPPED_BY_RULE_GROUPS = Filters(
     exclusions={"action": waf.ALLOW},
 )
 
+# The choices of the time picker, by their labels.
+TIME_RANGES = {"24h": "24 hours", "7d": "7 days", "15y": "15 years"}
+
 
 def waf_dashboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, filters: Filters = NO_FILTERS
@@ -39,6 +53,34 @@ def waf_dashboard_filtered(
     return dashboard.overview(view, without=[dashboard.SOURCES, dashboard.COUNTRIES])
 
 
+def waf_stored_history_and_map(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    view_path: str | None = None,
+    now: Instant = "2025-04-01 14:12:30",
+    time_ranges: Mapping[str, str] = TIME_RANGES,
+    selections: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """The request history and the country map for time ranges that reach back from ``now``.
+
+    All are answered from the view at ``view_path``, or else from one that is stored first.
+    """
+    if view_path:
+        stored = StoredView(spark, waf.ROLLUP_NULLABLE, view_path)
+    else:
+        work = Workspace(spark, "waf_stored_history_and_map", work_dir)
+        stored = refreshed(work, waf.ROLLUP_NULLABLE, WAF_REQUESTS.read(spark, data_dir))
+    countries = COUNTRIES.read(spark, data_dir)
+
+    def opened(label: str) -> DataFrame:
+        filters = Filters.last(time_ranges[label], now, selections=selections or {})
+        panels = dashboard.history_and_map(stored.read(filters), countries, interval_for(filters))
+        return panels.select(F.lit(label).alias("time_range"), "*")
+
+    return reduce(DataFrame.union, map(opened, time_ranges))
+
+
 def waf_filter_options(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
@@ -143,14 +185,16 @@ def waf_action_series(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = AUTO
 ) -> DataFrame:
     """The five most common actions overall, each as a time series."""
-    return dashboard.action_series(_view(spark, data_dir, filters), interval)
+    view = _view(spark, data_dir, filters)
+    return dashboard.action_series(view, interval_for(filters, interval))
 
 
 def waf_actions_per_bucket(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = AUTO
 ) -> DataFrame:
     """For each time bucket, its own five most common actions."""
-    return dashboard.actions_per_bucket(_view(spark, data_dir, filters), interval)
+    view = _view(spark, data_dir, filters)
+    return dashboard.actions_per_bucket(view, interval_for(filters, interval))
 
 
 def waf_top_sources_by_rows(
@@ -222,4 +266,4 @@ def waf_unique_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, data_dir: str, filters: Filters) -> DataFrame:
-    return filters.apply(waf.ROLLUP_NULLABLE.build(WAF_REQUESTS.read(spark, data_dir)))
+    return rollup_rows(spark, data_dir, families.WAF, filters)

@@ -164,3 +164,30 @@ EXACT_UNIQUE_CLIENTS_BY_SCOPE = f"""
            webaclid, event_date, count(*) AS event_count, count(DISTINCT clientip) AS unique_clients
     FROM (SELECT *, event_time::DATE AS event_date FROM {_REQUESTS} WHERE clientip IS NOT NULL)
     GROUP BY CUBE (webaclid, event_date)"""
+
+
+def _history_and_map(reach: str, bucket: str, label: str) -> str:
+    now = "TIMESTAMP '2025-04-01 14:12:30'"
+    kept = timed(REQUESTS, f"{window()} BETWEEN {now} - INTERVAL {reach} AND {now}")
+
+    def busiest(term: str) -> str:
+        return f"""(SELECT {term}, count(*) AS total FROM {kept} WHERE {term} IS NOT NULL
+                    GROUP BY {term} ORDER BY total DESC, {term} LIMIT 5)"""
+
+    return f"""
+        SELECT 'history' AS panel, action AS term,
+               time_bucket(INTERVAL {bucket}, event_time) AS bucket_start,
+               '{label}' AS bucket_size, count(*) AS event_count
+        FROM {kept} JOIN {busiest("action")} USING (action) GROUP BY ALL
+        UNION ALL SELECT 'map', iso2, NULL, '{label}', total
+        FROM countries LEFT JOIN {busiest("country")} ON country = iso2"""
+
+
+WAF_STORED_HISTORY_AND_MAP = stacked(
+    {
+        "24h": _history_and_map("24 HOUR", "30 MINUTE", "30m"),
+        "7d": _history_and_map("7 DAY", "3 HOUR", "3h"),
+        "15y": _history_and_map("15 YEAR", "1 YEAR", "year"),
+    },
+    label="time_range",
+)

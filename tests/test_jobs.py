@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from logfold.jobs import investigations_sql, quality_sql, replays, waf_panels_sql
+from logfold.jobs import investigations_sql, quality_sql, replays, upkeep_sql, waf_panels_sql
 from logfold.jobs.catalog import JOBS
 from logfold.plans import vpc
 from logfold.quality.reconcile import reconcile_view
@@ -20,6 +20,7 @@ INEXACT = {
     "firewall_key_cardinality_approx",
     "view_storage_comparison",
     "vpc_heavy_talkers_approx",
+    "vpc_view_upkeep",
     "waf_unique_clients_approx",
 }
 
@@ -139,3 +140,11 @@ def test_the_rollup_is_stored_in_fewer_rows_and_bytes_than_the_detail_view(spark
     assert rollup.view_rows == run_sql(expected_sql("vpc_rollup"), data_dir).num_rows
     assert rollup.size_ratio == rollup.stored_bytes / detail.stored_bytes < 1
     assert min(detail.panel_seconds, rollup.panel_seconds) > 0
+
+
+def test_upkeep_keeps_the_right_rows_in_one_file_per_date(spark, data_dir):
+    report = JOBS["vpc_view_upkeep"](spark, data_dir)
+    exact = report.drop("files_before", "files_kept")
+    assert_matches_sql(exact, upkeep_sql.ROWS_THROUGH_UPKEEP, data_dir)
+    for day in report.collect():
+        assert day.files_kept == min(day.rows_kept, 1) <= day.files_before

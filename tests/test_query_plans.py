@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from logfold.jobs.catalog import JOBS
-from logfold.operators.dedupe import dedupe_events
-from logfold.operators.filters import filter_ingest_range
-from logfold.plans import cloudtrail, vpc, waf
+from logfold.maintenance import stored_view
+from logfold.operators import dedupe
+from logfold.operators.filters import Filters, filter_ingest_range
+from logfold.plans import cloudtrail, families, vpc, waf
 from logfold.sources import archive, formats
-from tests.comparing import sample_archive
+from logfold.storage import write_table
+from tests.building import at, flow, flows
+from tests.comparing import rows, sample_archive
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,37 @@ def test_dashboard_selections_reach_the_scan(spark, data_dir, plan_of):
     pushed = re.search(r"PushedFilters: (.*)", details)[1]
     assert "EqualTo(action,REJECT)" in pushed
     assert "In(protocol" in pushed
+    assert "GreaterThanOrEqual(start_epoch" in pushed and "LessThanOrEqual(start_epoch" in pushed
+
+
+def test_search_terms_reach_the_scan(spark, data_dir, plan_of):
+    _, details = plan_of(JOBS["vpc_raw_search"](spark, data_dir))
+    pushed = re.search(r"PushedFilters: (.*)", details)[1]
+    assert "EqualTo(action,REJECT)" in pushed and "In(dstport" in pushed
+
+
+def test_narrowing_the_source_loses_no_row_of_the_view(spark):
+    odd = flow(10, action=None), flow(299, protocol=None), flow(300), flow(599), flow(600), flow(-1)
+    records = flows(spark, *odd)
+    for filters in (
+        Filters(at(0), at(300)),
+        Filters(end=at(1)),
+        Filters(selections={"action": ["UNKNOWN_ACTION"], "protocol": "6"}),
+        Filters(selections={"protocol": "UNKNOWN_PROTOCOL", "total_count": 1}),
+    ):
+        whole = rows(filters.apply(vpc.ROLLUP.build(records)))
+        narrowed = vpc.ROLLUP.narrow(records, filters)
+        assert rows(filters.apply(vpc.ROLLUP.build(narrowed))) == whole != []
+
+
+def test_a_panel_job_reads_only_the_dates_of_a_stored_view(spark, data_dir, plan_of, tmp_path):
+    events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
+    stored_view(spark, str(tmp_path), families.CLOUDTRAIL).refresh(events)
+    answer = JOBS["cloudtrail_dashboard_filtered"](spark, str(tmp_path))
+    _, details = plan_of(answer)
+    assert "cloudtrail_events" not in details
+    assert ">= 2025-03-31" in re.search(r"PartitionFilters: (.*)", details)[1]
+    assert rows(answer) == rows(JOBS["cloudtrail_dashboard_filtered"](spark, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -79,7 +113,6 @@ def test_dashboard_selections_reach_the_scan(spark, data_dir, plan_of):
         "vpc_rollup_reduction",
         "vpc_heavy_talkers_approx",
         "cloudtrail_top_users",
-        "waf_action_series",
         "waf_shares_with_other",
         "waf_unique_clients_approx",
         "firewall_dashboard",
@@ -91,8 +124,17 @@ def test_a_result_takes_one_scan_in_the_jvm_and_no_cross_join(spark, data_dir, p
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", tree)
 
 
-def test_the_sweep_works_on_its_stored_cells_and_scans_no_flow_again(spark, data_dir, plan_of):
-    tree, _ = plan_of(JOBS["vpc_lateness_sweep"](spark, data_dir))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "vpc_lateness_sweep",
+        "cloudtrail_events_over_time",
+        "waf_action_series",
+        "waf_actions_per_bucket",
+    ],
+)
+def test_a_second_look_reads_stored_totals_and_not_the_source(spark, data_dir, plan_of, name):
+    tree, _ = plan_of(JOBS[name](spark, data_dir))
     assert "Scan ExistingRDD" in tree
     assert not re.search("Scan parquet|Python|Pandas|CartesianProduct|NestedLoop", tree)
 
@@ -103,8 +145,19 @@ def test_lists_are_cut_to_size_before_they_are_shuffled(spark, data_dir, plan_of
     assert "row_number(), 10, Partial" in details
 
 
-def test_copies_are_merged_before_they_are_shuffled(spark, data_dir, plan_of):
+def test_copies_are_merged_before_a_shuffle_that_no_whole_row_takes(
+    spark, data_dir, plan_of, monkeypatch
+):
+    stored_plans = []
+
+    def explain_and_write(step, path):
+        stored_plans.append(plan_of(step))
+        return write_table(step, path)
+
+    monkeypatch.setattr(dedupe, "write_table", explain_and_write)
     events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
-    tree, details = plan_of(dedupe_events(events, ["eventid"], ["delivered_at"]))
-    assert "partial_min_by" in details
-    assert "Window" not in tree
+    tree, _ = plan_of(dedupe.dedupe_events(events, ["eventid"], ["delivered_at"]))
+    [(choice_tree, choice)] = stored_plans
+    assert "partial_min_by" in choice and "useridentity" not in choice
+    assert tree.count("Scan parquet") == 2 and not re.search("Sort|Aggregate", tree)
+    assert "Window" not in tree + choice_tree
