@@ -6,39 +6,44 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards.catalog import answer_dashboard
-from logfold.functions.times import time_ago
+from logfold.functions.times import as_utc, time_ago
 from logfold.jobs.catalog import JOBS, purpose
 from logfold.maintenance import (
     LogSource,
     checkpoint_folder,
+    file_limit,
     prepare_refreshes,
     side_by_side,
     stored_view,
     summarize_views,
 )
-from logfold.operators.filters import Filters
+from logfold.operators.dedupe import dedupe_event_stream, dedupe_events
+from logfold.operators.filters import NO_FILTERS, Filters
+from logfold.operators.histograms import AUTO, interval_for
 from logfold.plans.families import FAMILIES, Family
 from logfold.plans.views import RollupView
-from logfold.quality.profiles import source_health
-from logfold.quality.reconcile import reconcile_view
-from logfold.sinks.views import WRITE_MODES
-from logfold.sources.archive import LOG_EXPORTS
+from logfold.quality.intake import DEFAULT_MAX_LOST, Intake
+from logfold.quality.profiles import require_time_field, source_health
+from logfold.quality.reconcile import reconcile_view, status_totals
+from logfold.sinks.printing import print_table
+from logfold.sinks.views import DEFAULT_FILE_BYTES, WRITE_MODES
+from logfold.sources.archive import COUNTRIES, LOG_EXPORTS
 from logfold.sources.catalog import declare_log_table
-from logfold.sources.files import read_logs, read_parquet
-from logfold.sources.formats import EXPORT_DOCUMENTS
-from logfold.sources.log_groups import log_group_records
+from logfold.sources.files import read_logs, read_parquet, read_text, read_vpc_parquet
+from logfold.sources.formats import EXPORT_DOCUMENTS, JsonLines, LogFormat
+from logfold.sources.log_groups import Parse, log_group_records, messages
+from logfold.sources.schemas import DELIVERED_AT
+from logfold.storage import cut_lineage
 from logfold.streaming.refresh import DEFAULT_INTERVAL, ONCE, await_all, start_refresh
 
-# How much of a result is printed; ``job --output`` stores all of it.
-_SHOWN_ROWS = 100
-_SHOWN_CHARACTERS = 80
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -58,8 +63,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     family = _file_family(args.family, args)
     name = args.table or f"{family.name}_logs"
     table = declare_log_table(spark, name, family.log_format, args.source)
-    _show(name, table.preview())
-    _show("health", source_health(table.text(), family.log_format, family.view().time))
+    print_table(name, table.preview())
+    print_table("health", source_health(table.text(), family.log_format, family.view().time))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,83 +78,134 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.declaration:
         view_name = args.declaration.stem
         declared = RollupView.declared(json.loads(args.declaration.read_text()))
-    refreshes = prepare_refreshes(spark, sources, args.output, view_name, declared)
+    refreshes = prepare_refreshes(spark, sources, args.output, view_name, declared, args.max_lost)
 
     if args.mode == "automatic":
-        await_all(*(each.start(args.every) for each in refreshes))
+        await_all(*(each.start(args.every, args.max_files) for each in refreshes))
     else:
         side_by_side(spark, lambda each: each.run(args.write_mode, args.compact), refreshes)
     if rollups := [each for each in refreshes if each.counts_events]:
-        _show("stored views", summarize_views(rollups).orderBy("family", "event_date"))
+        _deliver("stored_views", summarize_views(rollups).orderBy("family", "event_date"), args)
 
 
 def refresh_log_group(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh a view straight from the exported messages of a log group, with no table declared."""
-    family, streaming = FAMILIES[args.family], args.mode == "automatic"
-    if args.json:
-        exports, group = read_logs(spark, EXPORT_DOCUMENTS, args.source, streaming), None
-    else:
-        exports = read_parquet(spark, LOG_EXPORTS.schema, args.source, streaming)
-        group = args.group or family.name
-    paths = family.view(args.view).source_paths
-    _refresh_from(log_group_records(exports, family.log_format, paths, group), args)
+    family, view = FAMILIES[args.family], FAMILIES[args.family].view(args.view)
+
+    def read(parse: Parse, *stream: Any) -> tuple[DataFrame, DataFrame]:
+        """The export's raw text and its records."""
+        if args.json or args.json_lines:
+            envelopes = EXPORT_DOCUMENTS if args.json else JsonLines(EXPORT_DOCUMENTS.schema)
+            text, group = read_text(spark, envelopes, args.source, *stream), None
+            exports = parse(envelopes, text, ())
+        else:
+            exports = read_parquet(spark, LOG_EXPORTS.schema, args.source, *stream)
+            group = args.group or family.name
+            text = messages(exports, group)
+        return text, log_group_records(exports, family.log_format, view.source_paths, group, parse)
+
+    require_time_field(*read(LogFormat.parse), view.time, args.source)
+    intake = Intake(args.source, args.max_lost)
+    _, records = read(intake.parse, *_stream_options(args))
+    _refresh_from(records, intake, args)
 
 
 def refresh_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh a view from typed records in Parquet files, nested or flat."""
-    schema = spark.read.option("recursiveFileLookup", True).parquet(args.source).schema
-    _refresh_from(read_parquet(spark, schema, args.source, args.mode == "automatic"), args)
+    if args.extended_flows:
+        records = read_vpc_parquet(spark, args.source, *_stream_options(args))
+    else:
+        schema = spark.read.option("recursiveFileLookup", True).parquet(args.source).schema
+        records = read_parquet(spark, schema, args.source, *_stream_options(args))
+    if args.unique and records.isStreaming:
+        records = dedupe_event_stream(records, args.unique, DELIVERED_AT, args.unique_within)
+    elif args.unique:
+        records = dedupe_events(records, args.unique, prefer=[DELIVERED_AT])
+    _refresh_from(records, Intake(args.source, args.max_lost), args)
+
+
+def upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop a stored view's old dates, merge its small files, and list the folders that can go."""
+    stored = stored_view(spark, args.views, FAMILIES[args.family], args.view)
+    stored.upkeep(args.keep_from, args.file_bytes)
+    for folder in stored.superseded():
+        print(folder)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a family's dashboard from its stored five-minute view."""
-    family = FAMILIES[args.family]
+    family, filters = FAMILIES[args.family], _filters(args)
     view_name = args.view or family.main_view
-    filters = Filters(
-        start=time_ago(args.last, args.end) if args.last else args.start,
-        end=args.end,
-        selections=_by_column(args.select),
-        exclusions=_by_column(args.exclude),
-    )
     view = stored_view(spark, args.views, family, view_name).read(filters)
-    for name, answer in answer_dashboard(family.name, view_name, view, args.panel).items():
-        _show(name, answer.orderBy(*answer.columns))
+    options = {
+        "interval": interval_for(filters, args.interval),
+        "countries": args.countries and read_parquet(spark, COUNTRIES.schema, args.countries),
+    }
+    answers = answer_dashboard(family.name, view_name, view, args.panel, **options)
+    for name, answer in answers.items():
+        _deliver(name, answer.orderBy(*answer.columns), args)
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the windows in which a stored rollup disagrees with its raw logs."""
+    """List the windows in which a stored rollup disagrees with its raw logs, and their totals."""
     family = _file_family(args.family, args)
     view = family.view(args.view)
     if not isinstance(view, RollupView):
         raise ValueError(f"{args.view} is not a rollup")
     records = read_logs(spark, family.log_format.only(view.time.paths), args.source)
     stored = stored_view(spark, args.views, family, args.view)
-    windows = reconcile_view(records, stored.read(), view)
-    _show("windows that differ", windows.where("status != 'ok'").orderBy(view.time_column))
+    windows = cut_lineage(reconcile_view(records, stored.read(), view))
+    _deliver("differing_windows", windows.where("status != 'ok'").orderBy(view.time_column), args)
+    print_table("totals", status_totals(windows).orderBy("status"))
 
 
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job over a log archive."""
-    run = JOBS[args.name]
-    if args.work_dir and "work_dir" not in inspect.signature(run).parameters:
-        raise ValueError(f"{args.name} keeps nothing between runs and takes no --work-dir")
-    result = run(spark, args.archive, **({"work_dir": args.work_dir} if args.work_dir else {}))
+    given = {name: _json_or_text(value) for name, value in args.set}
+    if args.work_dir:
+        given["work_dir"] = args.work_dir
+    if (filters := _filters(args)) != NO_FILTERS:
+        given["filters"] = filters
+    _, _, *taken = inspect.signature(JOBS[args.name]).parameters
+    if unknown := [name for name in given if name not in taken]:
+        raise ValueError(f"{args.name} takes no {unknown[0]}; its parameters are {taken}")
+    result = JOBS[args.name](spark, args.archive, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(args.name, result)
+        print_table(args.name, result)
 
 
 def _file_family(name: str, args: argparse.Namespace) -> Family:
     return FAMILIES[name].line_by_line() if args.json_lines else FAMILIES[name]
 
 
-def _refresh_from(records: DataFrame, args: argparse.Namespace) -> None:
+def _stream_options(args: argparse.Namespace) -> tuple[bool, int | None]:
+    """Whether to read a stream, and how many files per batch."""
+    view = FAMILIES[args.family].view(args.view)
+    return args.mode == "automatic", file_limit(view, args.max_files)
+
+
+def _refresh_from(records: DataFrame, intake: Intake, args: argparse.Namespace) -> None:
     stored = stored_view(records.sparkSession, args.output, FAMILIES[args.family], args.view)
+    records = intake.timed(records, stored.view.time)
     if records.isStreaming:
         await_all(start_refresh(stored, records, checkpoint_folder(stored), args.every))
     else:
-        stored.refresh(records, args.write_mode, args.compact)
+        stored.refresh(records, args.write_mode, args.compact, intake.check)
+
+
+def _filters(args: argparse.Namespace) -> Filters:
+    end = as_utc(args.end) if args.last else args.end
+    start = time_ago(args.last, end) if args.last else args.start
+    return Filters(start, end, _by_column(args.select), _by_column(args.exclude))
+
+
+def _deliver(name: str, rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        rows.write.parquet(f"{args.save}/{name}")
+    else:
+        print_table(name, rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,34 +233,53 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--declaration", type=Path, help="JSON file that declares a rollup to keep")
     _add_lines_option(sub)
     _add_refresh_options(sub)
+    _add_save_option(sub)
 
     sub = add(refresh_log_group)
     sub.add_argument("source", help="folder of exported messages, by default in Parquet")
     form = sub.add_mutually_exclusive_group()
     form.add_argument("--group", help="the log group to take from Parquet (default: FAMILY)")
     form.add_argument("--json", action="store_true", help="one log group's envelopes in JSON files")
+    form.add_argument("--json-lines", action="store_true", help="the same, one envelope per line")
     _add_refresh_options(sub)
 
     sub = add(refresh_parquet)
     sub.add_argument("source", help="folder of Parquet files that share one schema")
+    sub.add_argument(
+        "--extended-flows", action="store_true", help="flow files with any of the extended fields"
+    )
+    sub.add_argument(
+        "--unique", nargs="+", metavar="COLUMN", help=f"keep each id's first {DELIVERED_AT}"
+    )
+    sub.add_argument(
+        "--unique-within",
+        default="2 days",
+        metavar="DURATION",
+        help="automatic: how long an id is remembered (default: %(default)s)",
+    )
     _add_refresh_options(sub)
 
+    sub = add(upkeep)
+    sub.add_argument("views", help="the output folder of a refresh")
+    _add_view_option(sub)
+    sub.add_argument("--keep-from", type=date.fromisoformat, default=date.min, metavar="DATE")
+    sub.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target file size")
+
     sub = add(dashboard)
     sub.add_argument("views", help="the output folder of a refresh")
     _add_view_option(sub)
     sub.add_argument("--panel", action="append", default=[], help="default: all")
-    since = sub.add_mutually_exclusive_group()
-    since.add_argument("--start", help="earliest window, in UTC unless it has an offset")
-    since.add_argument("--last", metavar="DURATION", help="such as '24 hours', before --end or now")
-    sub.add_argument("--end", help="latest window")
-    for option in ("--select", "--exclude"):
-        sub.add_argument(option, type=_pair, action="append", default=[], metavar="COLUMN=VALUE")
+    sub.add_argument("--interval", default=AUTO, help="of time buckets (default: by the range)")
+    sub.add_argument("--countries", help="Parquet table of the map's iso2, iso3 and name")
+    _add_filter_options(sub)
+    _add_save_option(sub)
 
     sub = add(reconcile)
     sub.add_argument("source", help="folder of raw log files")
     sub.add_argument("views", help="the output folder of a refresh")
     _add_lines_option(sub)
     _add_view_option(sub)
+    _add_save_option(sub)
 
     sub = add(job, takes_family=False)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -213,9 +288,31 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("archive", help="folder of the archive's Parquet tables")
     sub.add_argument("--work-dir", help="where the job keeps its views between runs")
     sub.add_argument("--output", help="new folder for the whole result, instead of printing it")
+    sub.add_argument(
+        "--set",
+        type=_pair,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as JSON or plain text",
+    )
+    _add_filter_options(sub)
     return parser
 
 
+def _add_filter_options(parser: argparse.ArgumentParser) -> None:
+    since = parser.add_mutually_exclusive_group()
+    since.add_argument("--start", help="earliest window, in UTC unless it has an offset")
+    since.add_argument("--last", metavar="DURATION", help="such as '24 hours', before --end or now")
+    parser.add_argument("--end", help="latest window")
+    for option in ("--select", "--exclude"):
+        parser.add_argument(option, type=_pair, action="append", default=[], metavar="COLUMN=VALUE")
+
+
+def _add_save_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", metavar="FOLDER", help="write results to Parquet, not the screen")
+
+
 def _add_lines_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--json-lines", action="store_true", help="audit and firewall files have a record per line"
@@ -239,7 +336,23 @@ def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--write-mode", choices=WRITE_MODES, default="overwrite", help="manual: replace or add"
     )
-    parser.add_argument("--compact", action="store_true", help="manual: write few files per date")
+    parser.add_argument(
+        "--max-files",
+        type=int,
+        help="automatic: files per batch of a detail view (default: 10), or 0 for all",
+    )
+    parser.add_argument(
+        "--compact",
+        action=argparse.BooleanOptionalAction,
+        help="manual: write few files per date (default: for rollups)",
+    )
+    parser.add_argument(
+        "--max-lost",
+        type=float,
+        default=DEFAULT_MAX_LOST,
+        metavar="SHARE",
+        help="manual: keep the old view if more of the input is unusable (default: %(default)s)",
+    )
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -261,12 +374,12 @@ def _new_session() -> SparkSession:
         SparkSession.builder.appName("logfold")
         # Results do not depend on the zone; this one makes printed times read as UTC.
         .config("spark.sql.session.timeZone", "UTC")
-        # Unlike the default type this one has statistics, so time filters skip row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
+def _json_or_text(value: str) -> Any:
+    try:
+        return json.loads(value)
+    except json.JSONDecodeError:
+        return value

@@ -8,7 +8,17 @@ from logfold.cli import main
 from logfold.dashboards.catalog import PANELS
 from logfold.plans.families import FAMILIES
 from logfold.sources.archive import LOG_EXPORTS
-from tests.building import ORIGIN_SECONDS, deliver, flow_line, iso, request_line, table, write_file
+from tests.building import (
+    DAY,
+    ORIGIN_SECONDS,
+    deliver,
+    flow_line,
+    instant,
+    iso,
+    request_line,
+    table,
+    write_file,
+)
 from tests.comparing import rows, sample_archive
 
 AUTOMATIC_ONCE = ("--mode", "automatic", "--every", "once")
@@ -37,8 +47,12 @@ def logs(tmp_path):
     return folder
 
 
+def stored_rows(spark, folder):
+    return spark.read.parquet(str(folder), recursiveFileLookup=True)
+
+
 def stored_flows(spark, folder):
-    return rows(spark.read.parquet(str(folder)).selectExpr("sum(`aws.vpc.total_count`)"))[0][0]
+    return rows(stored_rows(spark, folder).selectExpr("sum(`aws.vpc.total_count`)"))[0][0]
 
 
 def test_all_families_are_refreshed_and_a_rerun_changes_nothing(run, logs, tmp_path):
@@ -111,7 +125,7 @@ def test_a_view_declared_in_a_file_is_refreshed(spark, run, logs, tmp_path):
     write_file(tmp_path / "ports.json", json.dumps(declaration))
     options = ("--output", tmp_path / "views", "--declaration", tmp_path / "ports.json")
     run("refresh", "--source", f"vpc={logs / 'vpc'}", *options)
-    stored = spark.read.parquet(str(tmp_path / "views" / "vpc" / "ports"))
+    stored = stored_rows(spark, tmp_path / "views" / "vpc" / "ports")
     assert rows(stored.select("`aws.vpc.dstport`", "`aws.vpc.total_bytes`")) == [(443, 300)]
 
 
@@ -128,7 +142,7 @@ def test_a_log_group_is_refreshed_from_json_envelopes(spark, run, tmp_path):
     envelopes = [{"@message": json.loads(request_line())}, {"message": request_line()}]
     write_file(tmp_path / "exports" / "a.json", json.dumps(envelopes, indent=2))
     run("refresh-log-group", "waf", tmp_path / "exports", "--json", "--output", tmp_path / "views")
-    stored = spark.read.parquet(str(tmp_path / "views" / "waf" / "rollup_nullable"))
+    stored = stored_rows(spark, tmp_path / "views" / "waf" / "rollup_nullable")
     assert rows(stored.select("`aws.waf.action`", "`aws.waf.event_count`")) == [("ALLOW", 2)]
 
 
@@ -152,3 +166,77 @@ def test_a_job_stores_its_whole_result(spark, run, tmp_path):
     run("job", "waf_country_map", archive, "--output", tmp_path / "map")
     countries = spark.read.parquet(f"{archive}/countries.parquet")
     assert spark.read.parquet(str(tmp_path / "map")).count() == countries.count()
+
+
+def test_a_job_takes_parameters_and_filters(run):
+    archive = sample_archive("sf0.001")
+    search = ("job", "vpc_raw_search", archive, "--set", "size=2")
+    assert run(*search, "--set", 'selections={"dstport":443}').count("|443|") == 2
+    assert "|0|" in run("job", "vpc_total_flows", archive, "--start", "2030-01-01")
+    assert "takes no colour" in run(*search, "--set", "colour=red", status=1)
+
+
+def test_reconcile_delivers_every_window_of_a_doubled_day(spark, run, tmp_path):
+    write_file(tmp_path / "logs" / "a.log", *map(flow_line, range(0, DAY, 300)))
+    refresh = ("refresh", "--source", f"vpc={tmp_path / 'logs'}", "--output", tmp_path / "views")
+    run(*refresh)
+    run(*refresh, "--write-mode", "append")
+    reconcile = ("reconcile", "vpc", tmp_path / "logs", tmp_path / "views")
+    assert run(*reconcile).count("|1|2|1|excess|") == 288
+    assert "|excess|288|288|576|288|" in run(*reconcile, "--save", tmp_path / "saved")
+    assert spark.read.parquet(str(tmp_path / "saved" / "differing_windows")).count() == 288
+
+
+def test_the_dashboard_has_the_map_and_buckets_that_follow_the_range(run, tmp_path):
+    write_file(tmp_path / "logs" / "a.log", request_line(4000, httpRequest={"country": "XA"}))
+    run("refresh", "--source", f"waf={tmp_path / 'logs'}", "--output", tmp_path / "views")
+    panel = ("dashboard", "waf", tmp_path / "views", "--panel")
+    countries = f"{sample_archive('sf0.001')}/countries.parquet"
+    shapes = run(*panel, "country_map", "--countries", countries)
+    assert "|XA|" in shapes and "|XB|" in shapes
+    assert "02:05:00" in run(*panel, "action_series")
+    assert "02:00:00" in run(*panel, "action_series", "--last", "1 day", "--end", "2024-01-02")
+
+
+def test_unreadable_input_is_reported_and_too_much_of_it_is_refused(run, logs, tmp_path, caplog):
+    command = ("refresh", "--source", f"cloudtrail={logs / 'cloudtrail'}", "--output")
+    run(*command, tmp_path / "views")
+    write_file(logs / "cloudtrail" / "lines.json", *[json.dumps({"eventTime": iso(0)})] * 50)
+    assert "1 of 2 documents are unreadable" in run(*command, tmp_path / "views", status=1)
+    overview = run("dashboard", "cloudtrail", tmp_path / "views", "--panel", "overview")
+    assert "|total_events|1|NULL|3|" in overview
+
+    for options in ((tmp_path / "views", "--max-lost", 1), (tmp_path / "live", *AUTOMATIC_ONCE)):
+        caplog.clear()
+        run(*command, *options)
+        assert "1 of 2 documents are unreadable" in caplog.text
+
+
+def test_envelopes_by_line_are_read_as_such_and_never_empty_a_view(run, tmp_path):
+    write_file(tmp_path / "exports" / "a.json", *[json.dumps({"message": request_line()})] * 2)
+    command = ("refresh-log-group", "waf", tmp_path / "exports", "--output", tmp_path / "views")
+    run(*command, "--json-lines")
+    assert "has the time field" in run(*command, "--json", status=1)
+    assert "|2|2|0|" in run("dashboard", "waf", tmp_path / "views", "--panel", "action_totals")
+
+
+def test_a_detail_view_takes_a_file_limit_and_an_upkeep(run, tmp_path):
+    for day in range(3):
+        write_file(tmp_path / "logs" / f"{day}.log", flow_line(day * DAY))
+    command = ("refresh", "--source", f"vpc={tmp_path / 'logs'}", "--output", tmp_path / "views")
+    limited = (*command, *AUTOMATIC_ONCE, "--max-files", 2)
+    assert "takes all waiting files" in run(*limited, status=1)
+    run(*limited, "--view", "detail")
+    assert len(list((tmp_path / "views" / "vpc" / "detail").iterdir())) == 2
+    gone = run("upkeep", "vpc", tmp_path / "views", "--view", "detail", "--keep-from", "2024-01-02")
+    assert [line.split("/")[-1] for line in gone.split()] == ["event_date=2024-01-01"]
+
+
+@pytest.mark.parametrize("mode", [(), AUTOMATIC_ONCE])
+def test_repeated_events_are_stored_once_on_request(spark, run, tmp_path, mode):
+    events = [(event_id, iso(0), instant(0)) for event_id in ("a", "a", "b", None, None)]
+    schema = "eventid string, eventtime string, delivered_at timestamp"
+    deliver(table(spark, schema, *events), tmp_path / "in")
+    options = ("--output", tmp_path / "views", "--view", "detail", "--unique", "eventid", *mode)
+    run("refresh-parquet", "cloudtrail", tmp_path / "in", *options)
+    assert stored_rows(spark, tmp_path / "views" / "cloudtrail" / "detail").count() == 4
