@@ -128,8 +128,11 @@ def _round_pivotally(
 
 
 def _round_block(block: pa.Table) -> pa.Table:
-    """Round all rows of a block but one, keeping the sum of size times copies."""
-    block = block.sort_by("number")
+    """Round all rows of a block but one, keeping the sum of size times copies.
+
+    Large documents go first, so that the one left undecided tends to be small.
+    """
+    block = block.sort_by([("size", "descending"), ("number", "ascending")])
     copies, sizes, coins = (block[name].to_pylist() for name in ("copies", "size", "coin"))
     wholes, chances = zip(*(divmod(each, 1) for each in copies))
     chances, pivot = list(chances), None
