@@ -24,6 +24,10 @@ MOST_RULES = 12
 # What is believed before any data is seen, with the weight of so many documents.
 _BELIEF_DOCUMENTS = 10
 _BELIEVED_GOOD_SHARE, _BELIEVED_ON_GOOD, _BELIEVED_ON_BAD = 0.8, 0.95, 0.4
+
+# A rule that is taken to be never wrong gains a veto, and the verdicts then confirm that belief.
+_HIGHEST_SHARE = 0.995
+
 _MOST_ITERATIONS, _SETTLED = 200, 1e-7
 
 
@@ -157,4 +161,5 @@ def _improved(model: LabelModel, patterns: list[tuple[tuple[int, ...], int]]) ->
 
 
 def _share(hits: float, misses: float, believed: float) -> float:
-    return (hits + believed * _BELIEF_DOCUMENTS) / (hits + misses + _BELIEF_DOCUMENTS)
+    smoothed = (hits + believed * _BELIEF_DOCUMENTS) / (hits + misses + _BELIEF_DOCUMENTS)
+    return min(smoothed, _HIGHEST_SHARE)
