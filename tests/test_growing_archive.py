@@ -1,16 +1,17 @@
 """Jobs that are run again in their folder after the archive has gained files."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from logfold.jobs.catalog import JOBS
+from logfold.jobs.families_sql import RAW_RECORDS
 from logfold.jobs.steps import RAW_TABLES, TYPED_TABLES
 from tests.building import flow_line, write_file
-from tests.comparing import assert_matches_sql, rows, sample_archive
+from tests.comparing import assert_matches_sql, rows, run_sql, sample_archive
 from tests.test_jobs import expected_sql
 
 RESUMABLE = (
@@ -41,12 +42,16 @@ def reruns(request, spark, tmp_path_factory):
     def rerun(name, archive, work_dir):
         grow(archive, early=True)
         first = rows(JOBS[name](spark, str(archive), work_dir=str(work_dir)))
+        if name in DROPS_LATE_EVENTS:
+            records = RAW_RECORDS[name.removesuffix("_rollup_stream")]
+            [(newest,)] = rows(run_sql(f"SELECT max(event_time) FROM {records}", str(archive)))
+            last_closed = newest - timedelta(minutes=1 + 5)
         grow(archive, early=False)
         second = JOBS[name](spark, str(archive), work_dir=str(work_dir))
         assert rows(second) != first
         if name in DROPS_LATE_EVENTS:
             at_once = rows(JOBS[name](spark, str(archive)))
-            assert rows(second) == first + [row for row in at_once if row[0] > first[-1][0]]
+            assert rows(second) == first + [row for row in at_once if row[0] > last_closed]
         else:
             assert_matches_sql(second, expected_sql(name), str(archive))
 
