@@ -25,7 +25,7 @@ from logfold.maintenance import (
     stored_view,
     summarize_views,
 )
-from logfold.operators.dedupe import dedupe_event_stream, dedupe_events
+from logfold.operators.dedupe import dedupe_event_files, dedupe_event_stream
 from logfold.operators.filters import NO_FILTERS, Filters
 from logfold.operators.histograms import AUTO, interval_for
 from logfold.plans.families import FAMILIES, Family
@@ -120,7 +120,7 @@ def refresh_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.unique and records.isStreaming:
         records = dedupe_event_stream(records, args.unique, DELIVERED_AT, args.unique_within)
     elif args.unique:
-        records = dedupe_events(records, args.unique, prefer=[DELIVERED_AT])
+        records = dedupe_event_files(records, args.unique, prefer=[DELIVERED_AT])
     _refresh_from(records, Intake(args.source, args.max_lost), args)
 
 

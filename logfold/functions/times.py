@@ -91,6 +91,11 @@ def as_utc(instant: Instant | None = None) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def epoch_micros(instant: Instant) -> int:
+    """The microseconds from 1970 to ``instant``."""
+    return (as_utc(instant) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def time_ago(duration: str, now: Instant | None = None) -> datetime:
     """The moment ``duration`` before ``now``; months and years follow the calendar."""
     moment = as_utc(now)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logfold.functions.times import Instant
 from logfold.jobs.steps import refreshed, refreshed_from_files, refreshed_from_log_group
-from logfold.operators.dedupe import COPIES, dedupe_events
+from logfold.operators.dedupe import COPIES, dedupe_event_files
 from logfold.operators.filters import filter_ingest_range
 from logfold.plans import cloudtrail, families, vpc, waf
 from logfold.sinks.replacing import replacing
@@ -118,7 +118,7 @@ def cloudtrail_dedupe_events(
     """Store one whole row per audit event, the first delivered, and return a summary of each."""
     folder = Workspace(spark, "cloudtrail_dedupe_events", work_dir).path("events")
     events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
-    kept = dedupe_events(events, id_columns, prefer=[DELIVERED_AT, *_CALL_SUMMARY])
+    kept = dedupe_event_files(events, id_columns, prefer=[DELIVERED_AT, *_CALL_SUMMARY])
     replacing(kept, folder).parquet(folder)
     stored = spark.read.schema(kept.schema).parquet(folder)
     return stored.select("eventid", *_CALL_SUMMARY, DELIVERED_AT, COPIES)

@@ -4,7 +4,6 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +17,42 @@ def dedupe_events(events: DataFrame, id_columns: Sequence[str], prefer: Sequence
     """One whole row per event id, with ``copies``, the number of rows that had the id.
 
     The row that is smallest in the columns ``prefer``, nulls last, is the one kept. Rows with a
-    null in their id are never merged.
-
-    The winners are chosen from those few columns and each row's place in its file, by an
-    aggregation that shrinks an id with a great many copies to one row in every task. Whole rows are
-    read once, and only joined with the ids that repeat.
+    null in their id are never merged and skip the shuffle. The others are merged by an aggregation
+    rather than a window, so an id with a great many copies shrinks to one row in every task.
     """
-    work = Workspace(events.sparkSession, "dedupe_events")
-    placed = _with_places(events, work.path("events"))
+    others = [name for name in events.columns if name not in id_columns]
     preference = F.struct(*(p for name in prefer for p in (column(name).isNull(), column(name))))
-    winners = (
-        placed.where(_has_id(id_columns))
+    identified = _has_id(id_columns)
+    merged = (
+        events.where(identified)
         .groupBy(*map(quoted, id_columns))
-        .agg(F.min_by("_place", preference).alias("_winner"), F.count("*").alias(COPIES))
+        .agg(
+            F.min_by(F.struct(*map(quoted, others)), preference).alias("_kept"),
+            F.count("*").alias(COPIES),
+        )
+        .select(*map(quoted, id_columns), "_kept.*", COPIES)
+    )
+    return events.where(~identified).withColumn(COPIES, F.lit(1).cast("bigint")).unionByName(merged)
+
+
+def dedupe_event_files(
+    events: DataFrame, id_columns: Sequence[str], prefer: Sequence[str]
+) -> DataFrame:
+    """``dedupe_events`` for wide rows that come straight from Parquet files, one event to a row.
+
+    The copies to keep are chosen from the few columns that matter and each row's place in its file.
+    Whole rows are read once, and only joined with the ids that repeat.
+    """
+    file = events.metadataColumn("_metadata")
+    place = F.struct(F.xxhash64(file.file_path).alias("file"), file.row_index.alias("row"))
+    placed = events.withColumn("_place", place)
+    needed = dict.fromkeys([*id_columns, *prefer, "_place"])
+    narrow = placed.where(_has_id(id_columns)).select(*map(quoted, needed))
+    winners = dedupe_events(narrow, id_columns, prefer).where(F.col(COPIES) > 1)
+    repeated, _ = write_table(
+        winners.select(*map(quoted, id_columns), F.col("_place").alias("_winner"), COPIES),
+        Workspace(events.sparkSession, "dedupe_event_files").path("repeated"),
     )
-    repeated, _ = write_table(winners.where(F.col(COPIES) > 1), work.path("repeated"))
     return (
         placed.join(repeated, list(id_columns), "left")
         .where(F.col(COPIES).isNull() | (F.col("_place") == F.col("_winner")))
@@ -55,14 +75,3 @@ def dedupe_event_stream(
 
 def _has_id(id_columns: Sequence[str]) -> Column:
     return reduce(operator.and_, (column(name).isNotNull() for name in id_columns))
-
-
-def _with_places(events: DataFrame, path: str) -> DataFrame:
-    """``events`` with each row's ``_place`` in Parquet; others are first stored at ``path``."""
-    try:
-        events.select(events.metadataColumn("_metadata").row_index)
-    except AnalysisException:
-        events, _ = write_table(events, path)
-    file = events.metadataColumn("_metadata")
-    place = F.struct(F.xxhash64(file.file_path).alias("file"), file.row_index.alias("row"))
-    return events.withColumn("_place", place)

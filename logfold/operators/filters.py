@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegralType
 
 from logfold.functions.lists import let
 from logfold.functions.names import column
-from logfold.functions.times import Instant, as_utc, time_ago
+from logfold.functions.times import Instant, as_utc, epoch_micros, time_ago
 from logfold.operators.fields import EPOCH_SECONDS, Field
 from logfold.operators.rollup import WINDOW_START
 
@@ -40,7 +40,8 @@ def filter_ingest_range(
     if time.type == EPOCH_SECONDS and isinstance(place.data_type, IntegralType) and not others:
         bounds = math.ceil(since.timestamp()), math.floor(until.timestamp())
         return records.where(F.col(place.name).between(*bounds))
-    return records.where(let(time.value(records.schema), lambda at: at.between(since, until)))
+    micros = F.unix_micros(time.value(records.schema))
+    return records.where(let(micros, lambda at: at.between(*map(epoch_micros, (since, until)))))
 
 
 def filter_time_range(

@@ -34,6 +34,12 @@ class BatchFolders:
         """The paths of the committed batches, oldest first."""
         return [self._path(name) for name in self._committed_names()]
 
+    def abandoned(self) -> list[str]:
+        """The paths of the batches that failed before a later one was committed."""
+        committed = set(self._committed_names())
+        last, started = max(committed, default=""), (match[0] for match in self._started())
+        return [self._path(name) for name in started if name < last and name not in committed]
+
     def history(self, column: str) -> list[tuple[str, list[tuple[str, str]]]]:
         """Each committed batch's id with the values and paths of its partitions, oldest first."""
         partitions = {name: [] for name in self._committed_names()}

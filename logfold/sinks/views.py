@@ -119,13 +119,12 @@ class StoredView:
         }
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer part of the view, and can go once no reader uses them."""
-        current = {folder for own in self._folders().values() for folder in own}
-        return [path for _, path in self._batches.partitions(EVENT_DATE) if path not in current]
+        """The folders that are not part of the view, and can go once no reader uses them."""
+        return [*self._batches.abandoned(), *self._replaced()]
 
     def free_superseded(self) -> None:
         """Remove those superseded folders that this object has written itself."""
-        self._batches.remove_own(self.superseded())
+        self._batches.remove_own(self._replaced())
 
     @property
     def schema(self) -> str:
@@ -186,6 +185,10 @@ class StoredView:
                 current.setdefault(day, []).append(path)
         return current
 
+    def _replaced(self) -> list[str]:
+        current = {folder for own in self._folders().values() for folder in own}
+        return [path for _, path in self._batches.partitions(EVENT_DATE) if path not in current]
+
     def _scan(self, folders: list[str]) -> DataFrame:
         options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if folders else {}
         return self.spark.read.schema(self.schema).options(**options).parquet(*folders)

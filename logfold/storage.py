@@ -4,11 +4,11 @@ import copy
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 from types import TracebackType
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path.getFileSystem(settings)
 
@@ -55,13 +56,13 @@ class Folder:
         """The sorted entries, without the markers and unfinished files that Spark skips too."""
         if not self.exists():
             return []
-        entries = _path_parts(self._file_system.listStatus(self._hadoop_path))
+        entries = self._path_parts(self._file_system.listStatus(self._hadoop_path))
         return [name for *_, name in entries if not name.startswith(("_", "."))]
 
     def in_subfolders(self, pattern: str) -> list[tuple[str, str]]:
         """The entries of all subfolders that match a pattern, as sorted pairs of both names."""
         found = self._file_system.globStatus(self._hadoop_path.suffix(f"/*/{pattern}"))
-        return [(subfolder, name) for *_, subfolder, name in _path_parts(found)]
+        return [(subfolder, name) for *_, subfolder, name in self._path_parts(found)]
 
     def complete_subfolders(self) -> list[str]:
         """The sorted names of the subfolders whose batch write ran to its end."""
@@ -86,9 +87,11 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-
-def _path_parts(listing: Iterable) -> list[list[str]]:
-    return sorted(entry.getPath().toString().split("/") for entry in listing)
+    def _path_parts(self, listing: Any) -> list[list[str]]:
+        """The paths of a listing, fetched from the JVM as one text however many there are."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        wrapped = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        return sorted(path.split("/") for path in wrapped.mkString("\0").split("\0") if path)
 
 
 class Workspace:

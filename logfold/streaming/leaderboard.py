@@ -59,6 +59,10 @@ class Leaderboard:
         schema = f"{quoted(self.group)} string, {RANK} int, {quoted(self.member)} string, {counts}"
         return self.spark.read.schema(schema).parquet(*([latest] if latest else []))
 
+    def superseded(self) -> list[str]:
+        """The folders of older panels, which can be deleted once no reader still uses them."""
+        return BatchFolders(self.spark, self.path).committed()[:-1]
+
     @property
     def _counts(self) -> list[str]:
         return [EVENT_COUNT, *self.tallies]

@@ -145,7 +145,14 @@ def test_lists_are_cut_to_size_before_they_are_shuffled(spark, data_dir, plan_of
     assert "row_number(), 10, Partial" in details
 
 
-def test_copies_are_merged_before_a_shuffle_that_no_whole_row_takes(
+def test_copies_are_merged_before_they_are_shuffled(spark, data_dir, plan_of):
+    events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
+    tree, details = plan_of(dedupe.dedupe_events(events, ["eventid"], ["delivered_at"]))
+    assert "partial_min_by" in details
+    assert "Window" not in tree
+
+
+def test_copies_in_files_are_merged_before_a_shuffle_that_no_whole_row_takes(
     spark, data_dir, plan_of, monkeypatch
 ):
     stored_plans = []
@@ -156,7 +163,7 @@ def test_copies_are_merged_before_a_shuffle_that_no_whole_row_takes(
 
     monkeypatch.setattr(dedupe, "write_table", explain_and_write)
     events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
-    tree, _ = plan_of(dedupe.dedupe_events(events, ["eventid"], ["delivered_at"]))
+    tree, _ = plan_of(dedupe.dedupe_event_files(events, ["eventid"], ["delivered_at"]))
     [(choice_tree, choice)] = stored_plans
     assert "partial_min_by" in choice and "useridentity" not in choice
     assert tree.count("Scan parquet") == 2 and not re.search("Sort|Aggregate", tree)

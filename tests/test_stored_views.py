@@ -81,7 +81,10 @@ def test_upkeep_expires_dates_merges_files_and_frees_only_what_it_wrote(spark, t
         stored.free_superseded()
         assert rows(stored.read()) == kept
         assert [len(sizes) for sizes in stored.file_sizes().values()] == [1, 1, 1]
-    assert stored.superseded() == [f"{tmp_path}/0000000001_overwrite/event_date=2024-01-01"]
+    assert stored.superseded() == [
+        f"{tmp_path}/0000000005_upkeep-from-2024-01-02",
+        f"{tmp_path}/0000000001_overwrite/event_date=2024-01-01",
+    ]
 
 
 def test_an_empty_view_and_untimed_rows_can_be_read_back(spark, stored, tmp_path):

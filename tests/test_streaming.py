@@ -264,6 +264,7 @@ def test_a_member_outside_an_early_list_keeps_its_early_events(spark, landing, c
     assert refresh(runner_up, runner_up) == overtaken
     forget_last_commit(checkpoint)
     assert refresh() == overtaken
+    assert len(panel.superseded()) == 2
 
 
 def merged_rows(merged):
