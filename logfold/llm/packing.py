@@ -79,9 +79,9 @@ def pack_examples(
         text_or_empty().cast("binary").alias("text"),
     )
     ordered = texts.sortWithinPartitions(F.xxhash64(*texts.columns))
-    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
-    pack = functools.partial(_pack_task, encoder=encoder, limits=limits)
+    # A worker keeps a broadcast value between tasks, so it leaves its encoder in this one.
+    kept = examples.sparkSession.sparkContext.broadcast({})
+    pack = functools.partial(_pack_task, vocabulary=vocabulary, limits=limits, kept=kept)
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
@@ -118,10 +118,11 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 
 
 def _pack_task(
-    batches: Iterable[pa.RecordBatch], encoder: Broadcast, limits: Limits
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, limits: Limits, kept: Broadcast
 ) -> Iterator[pa.RecordBatch]:
+    encoder = kept.value.setdefault("encoder", Encoder(vocabulary))
     sequence_ids = itertools.count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-    for sequences in _sequences(_pieces(batches, encoder.value, limits), limits):
+    for sequences in _sequences(_pieces(batches, encoder, limits), limits):
         rows = []
         for pieces, sequence_id in zip(sequences, sequence_ids):
             offsets = itertools.accumulate((piece.length for piece in pieces), initial=0)

@@ -1,4 +1,8 @@
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from logfold.llm.tokenizing import as_bytes
@@ -51,3 +55,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_workers_need_not_have_the_package(spark, tmp_path):
+    write_corpus(spark, tmp_path, [(1, prose(1, 100)), (2, f"{prose(1, 100)} more")])
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+import corpus_pipeline
+from pyspark.sql import SparkSession
+settings = {{"spark.ui.enabled": False, "spark.checkpoint.dir": {str(tmp_path / "shared")!r}}}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+spark.conf.set("spark.sql.shuffle.partitions", 2)
+assert {{row.doc_id for row in corpus_pipeline.run(spark, ".").collect()}} == {{1}}
+"""
+    elsewhere = {"cwd": tmp_path, "env": os.environ | {"PYTHONPATH": ""}}
+    subprocess.run([sys.executable, "-c", program], check=True, timeout=600, **elsewhere)
