@@ -39,7 +39,8 @@ _AGGREGATES: dict[str, tuple[Callable[[Column], Column], str | None]] = {
 
 # How two results of an aggregate combine. An average does not: keep a sum and a count instead.
 _COMBINERS = {
-    **dict.fromkeys(("count", "count_values", "sum", "sum_mib"), F.sum),
+    **dict.fromkeys(("count", "count_values"), lambda counts: F.coalesce(F.sum(counts), F.lit(0))),
+    **dict.fromkeys(("sum", "sum_mib"), F.sum),
     "min": F.min,
     "max": F.max,
 }

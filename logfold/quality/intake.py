@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -51,8 +52,7 @@ class Intake:
     def check(self) -> None:
         """Log every loss. Raise if a step lost everything, or more than ``max_lost`` of it."""
         for what, observation, recount in self._watched:
-            # Spark drops an observation along with the part of a plan that turns out to be empty.
-            counts = observation.get or recount.first().asDict()
+            counts = _observed(observation) or recount.first().asDict()
             log_loss(what, counts)
             lost, total = counts["lost_size"], counts["total_size"]
             if lost and (lost == total or lost > self.max_lost * total):
@@ -80,5 +80,13 @@ def log_loss(what: str, counts: Mapping[str, int]) -> None:
         logger.warning("%s", _described(what, counts))
 
 
+def _observed(observation: Observation) -> dict[str, int]:
+    """The counts, or none if Spark dropped them with a part of the plan that turned out empty."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
 def _described(what: str, counts: Mapping[str, int]) -> str:
     return f"{counts['lost']} of {counts['total']} {what}"

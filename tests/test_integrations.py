@@ -44,3 +44,10 @@ def test_each_grouping_is_ranked_within_those_before_it(spark):
         ("p", None, "a / 10", 2, 1),
         ("p", None, "a / 9", 1, 1),
     ]
+
+
+def test_without_events_the_total_is_zero(spark, tmp_path):
+    schema = "ts timestamp, event_type string, user_id long, value double"
+    deliver(table(spark, schema), tmp_path / "events.parquet")
+    panels = custom_integration_dashboard(spark, str(tmp_path))
+    assert rows(panels) == [("total", None, None, None, 0)]

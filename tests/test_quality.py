@@ -9,9 +9,11 @@ from logfold.operators.fields import Field, MissingFieldError
 from logfold.plans import cloudtrail, vpc, waf
 from logfold.quality import profiles
 from logfold.quality.delays import lateness_sweep
+from logfold.quality.intake import Intake, UnusableInputError
 from logfold.quality.quarantine import quarantine
 from logfold.quality.reconcile import reconcile_view
 from logfold.quality.sizing import rollup_reduction
+from logfold.sinks.views import StoredView
 from logfold.sources import formats
 from tests.building import at, flow, flow_line, flows, iso, request_line, table, text
 from tests.comparing import rows
@@ -155,3 +157,20 @@ def test_quarantine_names_the_place_and_reason_of_all_that_is_left_out(spark):
         (2, "no_time", '{"eventTime":"soon","n":1}'),
         (3, "no_time", "{}"),
     ]
+
+
+def test_only_a_source_with_input_but_no_timed_record_is_not_published(spark, tmp_path):
+    stored = StoredView(spark, waf.ROLLUP, str(tmp_path))
+
+    def refresh(*lines):
+        intake = Intake("logs", max_lost=1)
+        records = intake.timed(intake.parse(formats.WAF_LINES, text(spark, *lines)), waf.TIME)
+        stored.refresh(records, check=intake.check)
+        return stored.read().count()
+
+    assert refresh(request_line(), "{}", "cut {") == 1
+    for line, complaint in (("cut {", "1 of 1 lines are unreadable"), ("{}", "no event time")):
+        with pytest.raises(UnusableInputError, match=complaint):
+            refresh(line, " ")
+        assert stored.read().count() == 1
+    assert refresh(" ") == 0
