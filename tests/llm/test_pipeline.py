@@ -7,6 +7,7 @@ from pathlib import Path
 import corpus_pipeline
 from logfold.llm.tokenizing import as_bytes
 from tests.comparing import rows
+from tests.conftest import QUICK_COMPILER_ONLY
 from tests.llm.corpus import junk, prose, table, with_clashes, words
 from tests.llm.test_packing import ids_of
 
@@ -69,5 +70,6 @@ spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate
 spark.conf.set("spark.sql.shuffle.partitions", 2)
 assert {{row.doc_id for row in corpus_pipeline.run(spark, ".").collect()}} == {{1}}
 """
-    elsewhere = {"cwd": tmp_path, "env": os.environ | {"PYTHONPATH": ""}}
+    variables = {"PYTHONPATH": "", "JAVA_TOOL_OPTIONS": QUICK_COMPILER_ONLY}
+    elsewhere = {"cwd": tmp_path, "env": os.environ | variables}
     subprocess.run([sys.executable, "-c", program], check=True, timeout=600, **elsewhere)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logfold.llm import queries
+from logfold.llm.__main__ import main
 from tests.comparing import rows, sample_archive
 from tests.llm import test_line_duplicates, test_near_duplicates, test_neighbours
 from tests.llm.corpus import words
@@ -106,3 +107,8 @@ def test_deduplicated_lines(spark):
     expected = test_line_duplicates.brute_force(TEXTS)
     found = rows(queries.deduplicated_lines(spark, CORPUS))
     assert found == [(doc_id, text, len(removed)) for doc_id, text, removed in expected]
+
+
+def test_the_command_line_stores_a_whole_result(spark, tmp_path):
+    main(["quality_verdicts", CORPUS, str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(TEXTS)
