@@ -11,10 +11,13 @@ pairs are listed: a task compares the texts of a cell and reports only links tha
 
 import functools
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,27 +47,34 @@ class Jaccard:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold lies above 0 and at most at 1")
 
-    def links(self, roots: Iterable[int], texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    @functools.cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
+    def links(self, roots: Sequence[int], texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
         """Links between the ``roots`` of texts, just enough to connect all that are similar.
 
-        Each set is kept as its difference from one of them. That leaves the difference between any
-        two unchanged, and for near copies it is a few shingles instead of all.
+        Each set is kept as its difference from the shortest. That leaves the difference between
+        any two unchanged, and for near copies it is a few shingles instead of all. An index of
+        those differences gives a text's overlap with all earlier ones at once.
         """
-        least, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        base = self.shingles(min(texts, key=len))
-        roots, seen = list(roots), []
-        for at, own in enumerate(map(self.shingles, texts)):
-            size, changes = len(own), own ^ base
-            for other, (other_size, other_changes) in enumerate(seen):
-                if roots[other] == roots[at]:
-                    continue
-                both = size + other_size
-                apart = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
-                if whole * (both - apart) >= least * (both + apart):
-                    old, new = roots[at], roots[other]
-                    roots = [new if root == old else root for root in roots]
-                    yield old, new
-            seen.append((size, changes))
+        least, whole = self._ratio
+        texts, roots = zip(*sorted(zip(texts, roots), key=lambda member: len(member[0])))
+        base, roots = self.shingles(texts[0]), np.array(roots)
+        sizes, n_changes = np.full(len(texts), len(base)), np.zeros(len(texts), np.int64)
+        holders = defaultdict(functools.partial(array, "i"))
+        for at, own in enumerate(map(self.shingles, texts[1:]), 1):
+            changes = [holders[shingle] for shingle in own ^ base]
+            sizes[at], n_changes[at] = len(own), len(changes)
+            common = np.bincount(np.frombuffer(b"".join(changes), np.intc), minlength=at)
+            both, apart = sizes[:at] + len(own), n_changes[:at] + len(changes) - 2 * common
+            similar = roots[:at][(whole - least) * both >= (whole + least) * apart]
+            new, *others = sorted({int(roots[at]), *similar.tolist()})
+            for old in others:
+                roots[roots == old] = new
+                yield old, new
+            for earlier in changes:
+                earlier.append(at)
 
 
 def similarity_classes(
@@ -79,9 +89,12 @@ def similarity_classes(
     nodes = tables.step(
         texts.select(F.xxhash64("text").alias("item"), F.col("text").cast("binary"))
         .join(neighbourhoods, "item", "left_semi")
+        # Spark splits the hot items of a join only if nothing after it groups by them.
+        .select("text")
         .distinct()
         .withColumns(
             {
+                "item": F.xxhash64("text"),
                 "node": F.monotonically_increasing_id(),
                 "digest": digest(F.col("text")),
                 "weight": F.least(weight, F.lit(0.5)),
@@ -91,7 +104,8 @@ def similarity_classes(
 
     def roots_within(cells: DataFrame) -> DataFrame:
         filled = cells.join(nodes.select("node", "text"), "node").select(*_CELL, "root", "text")
-        ordered = filled.repartition(*_CELL).sortWithinPartitions(*_CELL)
+        # Near copies compress so well that Spark would otherwise give all their cells to one task.
+        ordered = filled.repartition(tables.partitions, *_CELL).sortWithinPartitions(*_CELL)
         compare = functools.partial(_compare, measure=measure)
         return find_roots(ordered.mapInArrow(compare, "a long, b long"), tables)
 
@@ -139,7 +153,7 @@ def _remaining_cells(crowds: DataFrame, tables: Tables) -> DataFrame:
     sizes = crowds.groupBy("area", "root").count()
     largest = F.max(F.struct("count", "root"))["root"]
     cores = tables.step(sizes.groupBy("area").agg(largest.alias("core")))
-    merged = crowds.join(cores, "area").select(F.col("core").alias("area"), "node", "root", "weight")
+    merged = crowds.join(cores, "area").drop("area").withColumnRenamed("core", "area")
     members = tables.step(merged.distinct())
 
     outside, outer, inner = F.col("root") != F.col("area"), F.col("outer"), F.col("inner")
@@ -164,6 +178,10 @@ def _block(blocks: Column) -> Column:
 
 
 def _compare(batches: Iterable[pa.RecordBatch], measure: Jaccard) -> Iterator[pa.RecordBatch]:
+    @functools.cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def links() -> Iterator[tuple[int, int]]:
         rows = itertools.chain.from_iterable(map(rows_of, portions(batches, _BLOCK_BYTES, "text")))
         for _, cell in itertools.groupby(rows, key=lambda row: row[: len(_CELL)]):
