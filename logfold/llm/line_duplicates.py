@@ -120,10 +120,12 @@ def drop_duplicate_lines(
     return rewritten.where(untouched | F.col("row.text").rlike(WORD)).select("row.*")
 
 
-def character_shingles(text: bytes, size: int) -> set[str]:
-    """The distinct runs of ``size`` characters in a UTF-8 text."""
-    line = text.decode(errors="replace")
-    return {line[start : start + size] for start in range(max(len(line) - size, 0) + 1)}
+def character_shingles(text: bytes, size: int) -> set[bytes]:
+    """The distinct runs of ``size`` characters in a UTF-8 text, as UTF-32."""
+    wide = text.decode(errors="replace").encode("utf-32-le")
+    if (count := len(wide) // 4 - size + 1) < 1:
+        return {wide}
+    return set(np.ndarray(count, f"V{4 * size}", wide, strides=4).tolist())
 
 
 def _rewritten(docs: DataFrame, threshold: float, bands: LineBands, **options: int) -> DataFrame:
@@ -147,8 +149,8 @@ def _removals(docs: DataFrame, measure: Jaccard, bands: LineBands) -> DataFrame:
     lines = (
         docs.select("doc_id", document_key().alias("key"), "text")
         .select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .where(F.col("text").rlike(WORD))
-        .withColumn("text", F.btrim("text", F.lit(WHITE_SPACE)).cast("binary"))
+        .withColumn("text", _bare(F.col("text")))
+        .where(F.length("text") > 0)
     )
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
     with Tables(docs.sparkSession, "line-duplicates") as tables:
@@ -163,6 +165,13 @@ def _removals(docs: DataFrame, measure: Jaccard, bands: LineBands) -> DataFrame:
         return tables.result(repeats.groupBy("place.key").agg(numbers))
 
 
+def _bare(line: Column) -> Column:
+    """A line's bytes without white space at the ends. Trimming reads all of it, so look first."""
+    raw = line.cast("binary")
+    padded = F.least(F.substring(raw, 1, 1), F.substring(raw, -1, 1)) <= b" "
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE)).cast("binary")).otherwise(raw)
+
+
 def _without(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
