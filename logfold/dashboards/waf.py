@@ -52,6 +52,7 @@ BLOCKED_RULE_SHARE = Panel(
     "blocked_rules", "terminatingruleid", REQUESTS, CHART_SIZE, where=("action", BLOCK)
 )
 METHOD_SHARE = Panel("methods", "httpmethod", REQUESTS, CHART_SIZE)
+SHARES = (RULE_SHARE, BLOCKED_RULE_SHARE, METHOD_SHARE)
 
 VERDICTS = {"allowed_requests": ("action", ALLOW), "blocked_requests": ("action", BLOCK)}
 
@@ -69,7 +70,7 @@ def filter_options(view: DataFrame) -> DataFrame:
 
 def shares(view: DataFrame) -> DataFrame:
     """The pies of terminating rules, blocking rules and methods, each with a slice for the rest."""
-    return rank_panels_with_other(view, [RULE_SHARE, BLOCKED_RULE_SHARE, METHOD_SHARE], REQUESTS)
+    return rank_panels_with_other(view, SHARES, REQUESTS)
 
 
 def share(view: DataFrame, pie: Panel) -> DataFrame:

@@ -5,15 +5,15 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards import cloudtrail as dashboard
-from logfold.jobs.steps import refreshed_from_files, rollup_rows
+from logfold.jobs.steps import refreshed_from_files, rollup_rows, single_panel
 from logfold.operators.fields import map_fields
 from logfold.operators.filters import NO_FILTERS, Condition, Filters, filter_bool
 from logfold.operators.histograms import AUTO, interval_for
-from logfold.operators.panels import answer_panel
 from logfold.plans import cloudtrail, families
 from logfold.sources.archive import CLOUDTRAIL_EVENTS
 from logfold.storage import Workspace
@@ -42,6 +42,9 @@ _SEARCH_RESULT = (
     *cloudtrail.leaves("awsregion", "sourceipaddress", "readonly", "errorcode"),
 )
 
+_view = partial(rollup_rows, families.CLOUDTRAIL)
+_panel = partial(single_panel, families.CLOUDTRAIL)
+
 
 def cloudtrail_dashboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, filters: Filters = NO_FILTERS
@@ -71,56 +74,56 @@ def cloudtrail_total_events(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The number of API calls."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.TOTAL)
+    return _panel(spark, data_dir, filters, dashboard.TOTAL)
 
 
 def cloudtrail_top_accounts(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The accounts that made the most calls."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.ACCOUNTS)
+    return _panel(spark, data_dir, filters, dashboard.ACCOUNTS)
 
 
 def cloudtrail_top_categories(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The most common event categories."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.CATEGORIES)
+    return _panel(spark, data_dir, filters, dashboard.CATEGORIES)
 
 
 def cloudtrail_top_regions(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The regions with the most calls."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.REGIONS)
+    return _panel(spark, data_dir, filters, dashboard.REGIONS)
 
 
 def cloudtrail_top_apis(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The APIs that were called most."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.APIS)
+    return _panel(spark, data_dir, filters, dashboard.APIS)
 
 
 def cloudtrail_top_services(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The services that were called most."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.SERVICES)
+    return _panel(spark, data_dir, filters, dashboard.SERVICES)
 
 
 def cloudtrail_top_source_ips(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The addresses and services from which the most calls came."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.SOURCE_IPS)
+    return _panel(spark, data_dir, filters, dashboard.SOURCE_IPS)
 
 
 def cloudtrail_events_over_time(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = AUTO
 ) -> DataFrame:
     """API calls over time, by default in buckets sized by the requested range or the data's."""
-    view = _view(spark, data_dir, filters)
+    view = _view(spark, data_dir, filters, keys=())
     return dashboard.events_over_time(view, interval_for(filters, interval))
 
 
@@ -128,14 +131,15 @@ def cloudtrail_top_users(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The four-level table of session issuer name, issuer ARN, account and issuer type."""
-    return dashboard.top_users(_view(spark, data_dir, filters))
+    keys = ("issuer_username", "issuer_arn", "identity_accountid", "issuer_type")
+    return dashboard.top_users(_view(spark, data_dir, filters, keys))
 
 
 def cloudtrail_read_write_series(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = "1 hour"
 ) -> DataFrame:
     """Total, read and write API calls over time."""
-    view = _view(spark, data_dir, filters, "rollup_read_write")
+    view = _view(spark, data_dir, filters, ["readonly"], "rollup_read_write")
     return dashboard.read_write_series(view, interval)
 
 
@@ -152,9 +156,3 @@ def cloudtrail_bool_search(
     """
     events = filter_bool(CLOUDTRAIL_EVENTS.read(spark, data_dir), all_of, any_of, none_of)
     return map_fields(events, _SEARCH_RESULT)
-
-
-def _view(
-    spark: SparkSession, data_dir: str, filters: Filters, name: str | None = None
-) -> DataFrame:
-    return rollup_rows(spark, data_dir, families.CLOUDTRAIL, filters, name)

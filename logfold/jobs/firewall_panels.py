@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logfold.dashboards import firewall as dashboard
 from logfold.jobs.steps import rollup_rows
 from logfold.operators.filters import NO_FILTERS, Filters
+from logfold.operators.panels import fields_of
 from logfold.plans import families
 
 
@@ -16,4 +17,5 @@ def firewall_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """Rankings over the five-minute view: talkers, applications, signatures and blocked names."""
-    return dashboard.overview(rollup_rows(spark, data_dir, families.FIREWALL, filters))
+    keys = fields_of(*dashboard.RANKINGS)
+    return dashboard.overview(rollup_rows(families.FIREWALL, spark, data_dir, filters, keys))

@@ -1,11 +1,13 @@
 """Steps that many jobs share: from an archived source to a refreshed, stored view."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.maintenance import stored_view
 from logfold.operators.filters import Filters
+from logfold.operators.panels import Panel, answer_panel, fields_of
 from logfold.plans.families import Family
 from logfold.plans.views import View
 from logfold.sinks.views import StoredView
@@ -35,18 +37,34 @@ TYPED_TABLES = {
 
 
 def rollup_rows(
-    spark: SparkSession, data_dir: str, family: Family, filters: Filters, name: str | None = None
+    family: Family,
+    spark: SparkSession,
+    data_dir: str,
+    filters: Filters,
+    keys: Collection[str] | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """The rows of one of a family's rollups that pass ``filters``.
 
     If a refresh has stored the view under ``data_dir``, only its dates in range are read. Otherwise
-    it is built from those of the archive's records that can reach the result.
+    it is built from those of the archive's records that can reach the result. A caller that only
+    adds up measures names the ``keys`` it needs, and the others are then neither read nor shuffled.
     """
     stored = stored_view(spark, data_dir, family, name)
     if Folder(spark, stored.path).exists():
         return stored.read(filters)
+    view, filtered = stored.view, {*filters.selections, *filters.exclusions}
+    if keys is not None and filtered <= {key.name for key in view.keys}:
+        view = view.with_keys(*sorted({*keys, *filtered}))
     records = TYPED_TABLES[family.name].read(spark, data_dir)
-    return filters.apply(stored.view.build(stored.view.narrow(records, filters)))
+    return filters.apply(view.build(view.narrow(records, filters)))
+
+
+def single_panel(
+    family: Family, spark: SparkSession, data_dir: str, filters: Filters, panel: Panel
+) -> DataFrame:
+    """One top list or total of a family's five-minute view."""
+    return answer_panel(rollup_rows(family, spark, data_dir, filters, fields_of(panel)), panel)
 
 
 def refreshed(work: Workspace, view: View, records: DataFrame) -> StoredView:

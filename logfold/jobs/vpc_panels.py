@@ -6,14 +6,15 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.dashboards import vpc as dashboard
-from logfold.jobs.steps import refreshed_from_files, rollup_rows
+from logfold.jobs.steps import refreshed_from_files, rollup_rows, single_panel
 from logfold.operators.filters import NO_FILTERS, Filters
-from logfold.operators.panels import answer_panel, rank_panels
+from logfold.operators.panels import rank_panels
 from logfold.plans import families, vpc
 from logfold.sources.archive import VPC_FLOWS
 from logfold.storage import Workspace
@@ -30,6 +31,9 @@ REJECTED_TRAFFIC = Filters(
 REJECTED_REMOTE_LOGINS = {"action": "REJECT", "dstport": [_SSH, _REMOTE_DESKTOP]}
 TYPED_DESTINATION = {"dstaddr": "24"}
 
+_view = partial(rollup_rows, families.VPC)
+_panel = partial(single_panel, families.VPC)
+
 
 def vpc_dashboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, filters: Filters = NO_FILTERS
@@ -55,62 +59,62 @@ def vpc_filter_options(
     typed: Mapping[str, str] = TYPED_DESTINATION,
 ) -> DataFrame:
     """The values that each filter control offers, narrowed by what the user has ``typed``."""
-    return dashboard.filter_options(_view(spark, data_dir, filters, "rollup_port"), typed)
+    return dashboard.filter_options(_view(spark, data_dir, filters, name="rollup_port"), typed)
 
 
 def vpc_total_flows(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The number of flows."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.TOTAL)
+    return _panel(spark, data_dir, filters, dashboard.TOTAL)
 
 
 def vpc_flows_by_action(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """Flows per action, most first."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.ACTIONS)
+    return _panel(spark, data_dir, filters, dashboard.ACTIONS)
 
 
 def vpc_top_sources(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The top sources by flows, by bytes and by packets."""
-    return rank_panels(_view(spark, data_dir, filters), dashboard.SOURCES)
+    return rank_panels(_view(spark, data_dir, filters, ["srcaddr"]), dashboard.SOURCES)
 
 
 def vpc_top_destinations(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The top destinations by flows, by bytes and by packets."""
-    return rank_panels(_view(spark, data_dir, filters), dashboard.DESTINATIONS)
+    return rank_panels(_view(spark, data_dir, filters, ["dstaddr"]), dashboard.DESTINATIONS)
 
 
 def vpc_traffic_over_time(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = "30 minutes"
 ) -> DataFrame:
     """Flows, MiB and packets over time: the dashboard's three line charts."""
-    return dashboard.traffic_over_time(_view(spark, data_dir, filters), interval)
+    return dashboard.traffic_over_time(_view(spark, data_dir, filters, keys=()), interval)
 
 
 def vpc_rollup_calendar(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The five-minute view condensed into hourly, daily, weekly, monthly and yearly figures."""
-    return dashboard.calendar(_view(spark, data_dir, filters, "rollup"))
+    return dashboard.calendar(_view(spark, data_dir, filters, ["action"], "rollup"))
 
 
 def vpc_top_pairs(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The heaviest pairs of source and destination."""
-    return dashboard.top_pairs(_view(spark, data_dir, filters))
+    return dashboard.top_pairs(_view(spark, data_dir, filters, ["srcaddr", "dstaddr"]))
 
 
 def vpc_talker_matrix(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The top sources, each with its own top destinations."""
-    return dashboard.talker_matrix(_view(spark, data_dir, filters))
+    return dashboard.talker_matrix(_view(spark, data_dir, filters, ["srcaddr", "dstaddr"]))
 
 
 def vpc_top_ports(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The destination ports that receive the most flows."""
-    return dashboard.top_ports(_view(spark, data_dir, filters, "rollup_port"))
+    return dashboard.top_ports(_view(spark, data_dir, filters, ["dstport"], "rollup_port"))
 
 
 def vpc_raw_search(
@@ -129,9 +133,3 @@ def vpc_talker_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = VPC_FLOWS.read(spark, data_dir)
     by_source = replace(vpc.ROLLUP.with_keys("srcaddr"), width="1 day")
     return dashboard.talker_drilldown(by_source.build(flows), vpc.DETAIL.build(flows))
-
-
-def _view(
-    spark: SparkSession, data_dir: str, filters: Filters, name: str | None = None
-) -> DataFrame:
-    return rollup_rows(spark, data_dir, families.VPC, filters, name)

@@ -5,7 +5,7 @@
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from logfold.dashboards import waf as dashboard
 from logfold.dashboards import waf_requests
 from logfold.functions.times import Instant
-from logfold.jobs.steps import refreshed, refreshed_from_files, rollup_rows
+from logfold.jobs.steps import refreshed, refreshed_from_files, rollup_rows, single_panel
 from logfold.operators.filters import NO_FILTERS, Filters
 from logfold.operators.histograms import AUTO, interval_for
-from logfold.operators.panels import answer_panel
+from logfold.operators.panels import Panel, fields_of
 from logfold.plans import families, waf
 from logfold.sinks.views import StoredView
 from logfold.sources.archive import COUNTRIES, WAF_REQUESTS
@@ -34,6 +34,9 @@ STOPPED_BY_RULE_GROUPS = Filters(
 # The choices of the time picker, by their labels.
 TIME_RANGES = {"24h": "24 hours", "7d": "7 days", "15y": "15 years"}
 
+_view = partial(rollup_rows, families.WAF)
+_panel = partial(single_panel, families.WAF)
+
 
 def waf_dashboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, filters: Filters = NO_FILTERS
@@ -92,100 +95,100 @@ def waf_total_requests(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The number of requests."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.TOTAL)
+    return _panel(spark, data_dir, filters, dashboard.TOTAL)
 
 
 def waf_requests_by_action(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The most common verdicts."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.ACTIONS)
+    return _panel(spark, data_dir, filters, dashboard.ACTIONS)
 
 
 def waf_top_acls(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The web ACLs that judged the most requests."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.ACLS)
+    return _panel(spark, data_dir, filters, dashboard.ACLS)
 
 
 def waf_top_rules(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The rules that decided the most requests."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.RULES)
+    return _panel(spark, data_dir, filters, dashboard.RULES)
 
 
 def waf_top_sources(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The protected resources that received the most requests."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.SOURCES)
+    return _panel(spark, data_dir, filters, dashboard.SOURCES)
 
 
 def waf_top_countries(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The countries from which the most requests came."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.COUNTRIES)
+    return _panel(spark, data_dir, filters, dashboard.COUNTRIES)
 
 
 def waf_top_clients(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The clients that sent the most requests."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.CLIENTS)
+    return _panel(spark, data_dir, filters, dashboard.CLIENTS)
 
 
 def waf_top_uris(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The most requested URIs."""
-    return answer_panel(_view(spark, data_dir, filters), dashboard.URIS)
+    return _panel(spark, data_dir, filters, dashboard.URIS)
 
 
 def waf_shares_with_other(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The three pie charts: each one's top five, and one slice for the rest."""
-    return dashboard.shares(_view(spark, data_dir, filters))
+    return dashboard.shares(_view(spark, data_dir, filters, fields_of(*dashboard.SHARES)))
 
 
 def waf_rule_share(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The pie of terminating rules, over all verdicts."""
-    return dashboard.share(_view(spark, data_dir, filters), dashboard.RULE_SHARE)
+    return _pie(spark, data_dir, filters, dashboard.RULE_SHARE)
 
 
 def waf_blocked_by_rule(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The pie of the rules that blocked requests."""
-    return dashboard.share(_view(spark, data_dir, filters), dashboard.BLOCKED_RULE_SHARE)
+    return _pie(spark, data_dir, filters, dashboard.BLOCKED_RULE_SHARE)
 
 
 def waf_method_share(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The pie of HTTP methods."""
-    return dashboard.share(_view(spark, data_dir, filters), dashboard.METHOD_SHARE)
+    return _pie(spark, data_dir, filters, dashboard.METHOD_SHARE)
 
 
 def waf_blocked_requests(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The number of blocked requests; no row if nothing was blocked."""
-    return dashboard.blocked_requests(_view(spark, data_dir, filters))
+    return dashboard.blocked_requests(_view(spark, data_dir, filters, ["action"]))
 
 
 def waf_action_totals(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """Total, allowed and blocked requests in one row."""
-    return dashboard.action_totals(_view(spark, data_dir, filters))
+    return dashboard.action_totals(_view(spark, data_dir, filters, ["action"]))
 
 
 def waf_action_totals_over_time(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = "10 minutes"
 ) -> DataFrame:
     """Total, allowed and blocked requests over time, as three lines."""
-    return dashboard.action_totals_over_time(_view(spark, data_dir, filters), interval)
+    return dashboard.action_totals_over_time(_view(spark, data_dir, filters, ["action"]), interval)
 
 
 def waf_action_series(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = AUTO
 ) -> DataFrame:
     """The five most common actions overall, each as a time series."""
-    view = _view(spark, data_dir, filters)
+    view = _view(spark, data_dir, filters, ["action"])
     return dashboard.action_series(view, interval_for(filters, interval))
 
 
@@ -193,7 +196,7 @@ def waf_actions_per_bucket(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, interval: str = AUTO
 ) -> DataFrame:
     """For each time bucket, its own five most common actions."""
-    view = _view(spark, data_dir, filters)
+    view = _view(spark, data_dir, filters, ["action"])
     return dashboard.actions_per_bucket(view, interval_for(filters, interval))
 
 
@@ -208,26 +211,27 @@ def waf_unique_clients(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The exact number of distinct client addresses."""
-    return dashboard.unique_clients(_view(spark, data_dir, filters))
+    return dashboard.unique_clients(_view(spark, data_dir, filters, ["clientip"]))
 
 
 def waf_country_map(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The five countries with the most requests, set against all countries of the map."""
-    return dashboard.country_map(_view(spark, data_dir, filters), COUNTRIES.read(spark, data_dir))
+    view = _view(spark, data_dir, filters, ["country"])
+    return dashboard.country_map(view, COUNTRIES.read(spark, data_dir))
 
 
 def waf_countries_with_missing(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The top countries, with requests from no known country competing as a group."""
-    return dashboard.countries_with_missing(_view(spark, data_dir, filters))
+    return dashboard.countries_with_missing(_view(spark, data_dir, filters, ["country"]))
 
 
 def waf_top_rule_groups(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The rule groups that saw the most requests."""
-    return dashboard.top_rule_groups(_view(spark, data_dir, filters))
+    return dashboard.top_rule_groups(_view(spark, data_dir, filters, ["rule_group_ids"]))
 
 
 def waf_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,5 +269,5 @@ def waf_unique_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return waf_requests.unique_clients_by_scope(WAF_REQUESTS.read(spark, data_dir))
 
 
-def _view(spark: SparkSession, data_dir: str, filters: Filters) -> DataFrame:
-    return rollup_rows(spark, data_dir, families.WAF, filters)
+def _pie(spark: SparkSession, data_dir: str, filters: Filters, pie: Panel) -> DataFrame:
+    return dashboard.share(_view(spark, data_dir, filters, fields_of(pie)), pie)

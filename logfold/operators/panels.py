@@ -51,6 +51,12 @@ class Panel:
         return F.when(matches(view, *self.where), term) if self.where else term
 
 
+def fields_of(*panels: Panel) -> set[str]:
+    """The columns by which these panels rank or select rows."""
+    conditions = {panel.where[0] for panel in panels if panel.where}
+    return conditions | {panel.field for panel in panels if panel.field}
+
+
 def answer_panel(view: DataFrame, panel: Panel) -> DataFrame:
     """One panel by itself: ``rank``, ``term`` and its measure, or just the measure's total."""
     terms = view.select(panel.term(view).alias("term"), quoted(panel.measure))

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logfold.dashboards.waf import ACLS
 from logfold.jobs.catalog import JOBS
 from logfold.maintenance import stored_view
 from logfold.operators import dedupe
 from logfold.operators.filters import Filters, filter_ingest_range
+from logfold.operators.panels import answer_panel
 from logfold.plans import cloudtrail, families, vpc, waf
 from logfold.sources import archive, formats
 from logfold.storage import write_table
@@ -93,6 +95,14 @@ def test_narrowing_the_source_loses_no_row_of_the_view(spark):
         assert rows(filters.apply(vpc.ROLLUP.build(narrowed))) == whole != []
 
 
+def test_a_panel_over_the_archive_groups_by_no_key_that_it_does_not_need(spark, data_dir, plan_of):
+    filters = Filters(selections={"country": "XA"})
+    answer = JOBS["waf_top_acls"](spark, data_dir, filters)
+    assert not re.search("clientip|httpmethod|terminatingrule", plan_of(answer)[1])
+    whole = filters.apply(waf.ROLLUP_NULLABLE.build(archive.WAF_REQUESTS.read(spark, data_dir)))
+    assert rows(answer) == rows(answer_panel(whole, ACLS)) != []
+
+
 def test_a_panel_job_reads_only_the_dates_of_a_stored_view(spark, data_dir, plan_of, tmp_path):
     events = archive.CLOUDTRAIL_EVENTS.read(spark, data_dir)
     stored_view(spark, str(tmp_path), families.CLOUDTRAIL).refresh(events)
