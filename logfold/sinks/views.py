@@ -5,6 +5,7 @@ folder's name says what it does to the earlier ones, so nothing is changed in pl
 that fails leaves the view as it was.
 """
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -88,9 +89,10 @@ class StoredView:
         }
         folders = self._folders()
         rows = self._scan([folder for day in wanted for folder in folders[day]])
-        files = F.map_from_arrays(F.lit([*map(str, wanted), ""]), F.lit([*wanted.values(), 1]))
-        own_files = files[F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(str(None)))]
-        dealt = rows.withColumn("_file", F.monotonically_increasing_id() % own_files)
+        by_name = json.dumps({str(day or _UNDATED): count for day, count in wanted.items()})
+        name = F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(_UNDATED))
+        files = F.from_json(F.lit(by_name), "map<string,int>")[name]
+        dealt = rows.withColumn("_file", F.monotonically_increasing_id() % files)
         merged = dealt.repartition(sum(wanted.values()) + 1, EVENT_DATE, "_file").drop("_file")
         self._commit(f"{_UPKEEP}{keep_from}", merged)
 
