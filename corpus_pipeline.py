@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return documents. ``run`` stores each stage's result in shared storage before the next begins.
+
+Every stage takes nulls in any column, empty and very long texts, repeated rows, further columns of
+any name and an empty table; the operator that it calls defines the result. In short: texts without
+words go at the first stage, rows that repeat both id and text become one at the second, a null id
+comes after all others, null is a source of its own, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
