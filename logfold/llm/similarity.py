@@ -30,6 +30,7 @@ from logfold.llm.union_find import find_roots, follow
 _CELL = ("area", "first_block", "second_block")
 _BLOCK_BYTES = 2**19
 _LINKS_PER_BATCH = 10_000
+_SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,9 @@ def similarity_classes(
     ``item``, where an item is the ``xxhash64`` of a text.
     """
     weight = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / measure.block_texts))
+    items = texts.select(F.xxhash64("text").alias("item"), F.col("text").cast("binary"))
     nodes = tables.step(
-        texts.select(F.xxhash64("text").alias("item"), F.col("text").cast("binary"))
+        _sieved(items, neighbourhoods)
         .join(neighbourhoods, "item", "left_semi")
         # Spark splits the hot items of a join only if nothing after it groups by them.
         .select("text")
@@ -136,6 +138,19 @@ def with_first_place(places: DataFrame, classes: DataFrame, tables: Tables) -> D
     return located.withColumn("first", F.coalesce("first", "place"))
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without many whose ``item`` is not ``wanted``, so that fewer texts are shuffled.
+
+    The sieve is a bitmap of fixed size, which bounds the broadcast. Every wanted item passes; with
+    tens of millions of them, more and more of the others do too.
+    """
+    word = F.pmod(F.shiftright("item", 6), _SIEVE_WORDS)
+    bit = F.expr("shiftleft(1L, CAST(item & 63 AS INT))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passes = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _pivot_cells(members: DataFrame) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array(_block(F.col("blocks")))
