@@ -193,10 +193,6 @@ def _block(blocks: Column) -> Column:
 
 
 def _compare(batches: Iterable[pa.RecordBatch], measure: Jaccard) -> Iterator[pa.RecordBatch]:
-    @functools.cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
-
     def links() -> Iterator[tuple[int, int]]:
         rows = itertools.chain.from_iterable(map(rows_of, portions(batches, _BLOCK_BYTES, "text")))
         for _, cell in itertools.groupby(rows, key=lambda row: row[: len(_CELL)]):
