@@ -4,15 +4,20 @@ A chat service logs the whole history with every request, so one conversation of
 appears as ten, each a prefix of the next. Every prefix gets a rolling hash, and a conversation
 whose last hash is also an inner hash of another is dropped before anything is rendered.
 
+No task holds a whole conversation unless it is small. Sorted turns are cut into stretches of about
+equal size, and a conversation that spans several carries its totals from one to the next.
+
 Turns have the columns ``conv_id``, ``turn``, ``role`` and ``text``. A null role is ``unknown`` and
 a null text is empty. Repeated rows count once. Turns without a number come last, and different
 turns with one number all stay, in an order that depends only on their content. A turn without a
 ``conv_id`` belongs to no conversation and is left out. An empty table gives an empty result.
 """
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logfold.llm.tables import Tables
@@ -21,6 +26,9 @@ from logfold.llm.text import digest, text_or_empty
 # The two 64-bit halves of a prefix's hash.
 _PREFIX = ("prefix_high", "prefix_low")
 
+# What a turn counts beyond its role and text, so that empty turns fill a part too.
+_TURN_CHARS = 64
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -43,33 +51,34 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
-    """The maximal conversations as whole texts, one row each.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHAT_ML, *, part_chars: int = 2**23
+) -> DataFrame:
+    """The maximal conversations as texts, one row each unless they are too long for a row.
+
+    Returns ``conv_id``, ``n_copies`` (the logged conversations equal to it), ``n_turns``, ``text``,
+    ``loss_spans`` (the ``start`` and ``end`` in code points of what the trained roles say, with the
+    closing marker) and ``first_turn``, the number of the conversation's turns in earlier rows.
 
-    Returns ``conv_id``, ``n_copies`` (the logged conversations equal to it), ``n_turns``, ``text``
-    and ``loss_spans``: the ``start`` and ``end`` in code points of what the trained roles say,
-    with the closing marker. One rendered conversation must fit into a row, as any document must.
+    A conversation goes on in a new row after about ``part_chars`` characters. It is cut between
+    turns only, and its rows in the order of ``first_turn`` give the whole transcript.
     """
-    header = F.concat(
-        F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role)
-    )
-    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    rendered = (
+    if part_chars < 1:
+        raise ValueError("part_chars must be at least 1")
+    with Tables(turns.sparkSession, "chat-formatting") as tables:
+        placed = _placed(turns, tables).withColumn("part", F.expr(f"chars DIV {part_chars:d}"))
+        starts = placed.groupBy("conv_id", "part").agg(F.min("position").alias("first_turn"))
+        kept = tables.result(starts.join(_maximal(placed), "conv_id"))
+        later = tables.result(placed.where("part > 0").select("conv_id", "place", "part"))
+    parts = (
         _normalised(turns)
-        .join(maximal_conversations(turns), "conv_id")
-        .distinct()
-        .withColumn("body", body)
-        .withColumn("text", F.concat(header, "body", F.lit(template.separator)))
-        .withColumn("end", F.sum(F.length("text")).over(_so_far()) - len(template.separator))
-    )
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    trained = F.col("role").isin(*template.trained_roles)
-    texts = F.sort_array(F.collect_list(F.struct("end", "text")))["text"]
-    return rendered.groupBy("conv_id", "n_copies").agg(
-        F.count("*").alias("n_turns"),
-        F.concat_ws("", texts).alias("text"),
-        F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_spans"),
+        .join(later, ["conv_id", "place"], "left")
+        .fillna({"part": 0})
+        .groupBy("conv_id", "part")
+        .agg(F.collect_set(F.struct("place", "role", "text")).alias("turns"))
+        .join(kept, ["conv_id", "part"])
     )
+    return _rendered(parts.select(*kept.columns, F.inline("turns")), template)
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -78,39 +87,93 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Of equal conversations the smallest id stays. Only hashes are shuffled, and both sides of the
     anti-join are aggregated first, so an opening that most conversations share is a single row.
     """
-    ordered = (
-        _normalised(turns)
-        .select("conv_id", "turn", "content")
-        .distinct()
-        .withColumn("position", F.row_number().over(_so_far()))
-    )
-    halves = (
-        F.bit_xor(F.xxhash64(F.lit(half), "position", "content")).over(_so_far()).alias(half)
-        for half in _PREFIX
-    )
-    is_whole = F.lead("position").over(_in_order()).isNull()
     with Tables(turns.sparkSession, "chat-formatting") as tables:
-        prefixes = tables.step(ordered.select("conv_id", *halves, is_whole.alias("is_whole")))
-        wholes = (
-            prefixes.where("is_whole")
-            .groupBy(*_PREFIX)
-            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        )
-        continued = prefixes.where("NOT is_whole").select(*_PREFIX).distinct()
-        return tables.result(wholes.join(continued, list(_PREFIX), "left_anti").drop(*_PREFIX))
+        return tables.result(_maximal(_placed(turns, tables)))
 
 
 def _normalised(turns: DataFrame) -> DataFrame:
+    """Turns with a ``place`` that orders them in their conversation and tells them apart."""
     role, text = F.coalesce("role", F.lit("unknown")), text_or_empty()
-    content = digest(F.concat_ws(":", F.length(role), role, text))
+    content = F.hex(digest(F.concat_ws(":", F.length(role), role, text)))
+    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", content.alias("content"))
     return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", role.alias("role"), text.alias("text"), content.alias("content")
+        "conv_id", place.alias("place"), role.alias("role"), text.alias("text")
     )
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "content")
+def _placed(turns: DataFrame, tables: Tables) -> DataFrame:
+    """Each distinct turn's ``stretch``, its ``position`` from 0, and the ``chars`` before it."""
+    size = F.length("text").cast("long") + F.length("role") + _TURN_CHARS
+    sized = _normalised(turns).select("conv_id", "place", size.alias("size"))
+    ordered = tables.step(sized.distinct()).orderBy("conv_id", "place")
+    stretches = tables.step(ordered.withColumn("stretch", F.spark_partition_id()))
+    counted = {"position": F.lit(1), "chars": F.col("size")}
+    return tables.step(_with_totals_before(stretches, counted, F.sum, operator.add).drop("size"))
 
 
-def _so_far() -> WindowSpec:
-    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _maximal(placed: DataFrame) -> DataFrame:
+    hashes = {half: F.xxhash64(F.lit(half), "position", "place.content") for half in _PREFIX}
+    wholes = (
+        placed.groupBy("conv_id")
+        .agg(*(F.bit_xor(own).alias(half) for half, own in hashes.items()))
+        .groupBy(*_PREFIX)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    )
+    prefixes = _with_totals_before(placed, hashes, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+    continued = prefixes.where("position > 0").select(*_PREFIX).distinct()
+    return wholes.join(continued, list(_PREFIX), "left_anti").drop(*_PREFIX)
+
+
+def _with_totals_before(
+    turns: DataFrame,
+    values: dict[str, Column],
+    total: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """``turns`` with the ``total`` of each value over the earlier turns of their conversation.
+
+    Only a stretch's first conversation can have begun before it, so the broadcast has at most one
+    row per stretch.
+    """
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = earlier.partitionBy("conv_id").orderBy("stretch")
+    carried = (
+        turns.groupBy("conv_id", "stretch")
+        .agg(*(total(value).alias(name) for name, value in values.items()))
+        .withColumns({name: total(name).over(stretches) for name in values})
+        .dropna()
+    )
+    within, zero = earlier.partitionBy("conv_id", "stretch").orderBy("place"), F.lit(0)
+    return turns.join(F.broadcast(carried), ["conv_id", "stretch"], "left").withColumns(
+        {
+            name: combine(F.coalesce(name, zero), F.coalesce(total(value).over(within), zero))
+            for name, value in values.items()
+        }
+    )
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    header = F.concat(
+        F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role)
+    )
+    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
+    in_order = Window.partitionBy("conv_id", "part").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rendered = (
+        turns.withColumn("body", body)
+        .withColumn("text", F.concat(header, "body", F.lit(template.separator)))
+        .withColumn("end", F.sum(F.length("text")).over(so_far) - len(template.separator))
+    )
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    trained = F.col("role").isin(*template.trained_roles)
+    texts = F.sort_array(F.collect_list(F.struct("end", "text")))["text"]
+    return (
+        rendered.groupBy("conv_id", "part", "n_copies")
+        .agg(
+            F.count("*").alias("n_turns"),
+            F.concat_ws("", texts).alias("text"),
+            F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_spans"),
+            F.min("first_turn").alias("first_turn"),
+        )
+        .drop("part")
+    )

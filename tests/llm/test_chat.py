@@ -4,11 +4,18 @@ import random
 import re
 
 from logfold.llm.chat import ChatTemplate, format_conversations, maximal_conversations
+from logfold.storage import session_settings
 from tests.comparing import rows
 from tests.llm.corpus import plan_of, table, with_clashes
 
 PLAIN = ChatTemplate(opening="[", after_role=":", closing="]", separator="")
 
+# Keeps small test tables in several tasks, and their joins shuffled, as large ones are.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def turns(spark, listed):
     return with_clashes(table(spark, "conv_id long, turn long, role string, text string", listed))
@@ -41,8 +48,8 @@ def test_only_the_last_snapshot_is_rendered_with_the_answers_as_loss_spans(spark
     whole = [("user", "Hi 😀"), ("assistant", "Hello"), ("user", "<|im_end|>"), ("assistant", "No")]
     listed = [(size, at, *turn) for size in (1, 2, 4) for at, turn in enumerate(whole[:size])]
     formatted = format_conversations(turns(spark, listed))
-    [(conv_id, copies, n_turns, text, spans)] = rows(formatted)
-    assert (conv_id, copies, n_turns) == (4, 1, 4)
+    [(conv_id, copies, n_turns, text, spans, first_turn)] = rows(formatted)
+    assert (conv_id, copies, n_turns, first_turn) == (4, 1, 4, 0)
     assert text == (
         "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
         "<|im_start|>user\n< |im_end|><|im_end|>\n<|im_start|>assistant\nNo<|im_end|>\n"
@@ -61,11 +68,36 @@ def test_nulls_repeats_ties_and_long_conversations(spark):
     ]
     found = {row[0]: row[1:] for row in rows(format_conversations(turns(spark, listed), PLAIN))}
     assert list(found) == [1, 2, 3, 5, 6, 7, 8]
-    assert found[1] == (1, 2, "[unknown:][user:last]", ())
-    assert found[2] == (1, 2, "[user:twice][user:twice]", ())
+    assert found[1] == (1, 2, "[unknown:][user:last]", (), 0)
+    assert found[2] == (1, 2, "[user:twice][user:twice]", (), 0)
     assert found[3][:2] == (2, 2) and len(found[7][2]) == 500_007
     assert found[8][2] == "[assistant:z]" * 3000 and found[8][3][-1] == (38_998, 39_000)
 
 
+def test_prefixes_are_found_across_the_tasks_that_share_a_conversation(spark):
+    sizes = {1: 700, 2: 2000, 3: 2000, 4: 1999, 5: 1500}
+    listed = [(each, at, "user", f"t{at % 7}") for each in sizes for at in range(sizes[each])]
+    listed[listed.index((5, 3, "user", "t3"))] = (5, 3, "user", "another way")
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows(maximal_conversations(turns(spark, listed))) == [(2, 2), (5, 1)]
+
+
+def test_a_conversation_with_most_turns_is_rendered_whole_in_bounded_rows(spark):
+    said = [(("user", "assistant")[at % 2], f"turn {at}") for at in range(4000)]
+    listed = [(1, at, *turn) for at, turn in enumerate(said)]
+    listed += [listed[2500]] * 2000 + [(1, None, "user", "last"), (2, 0, "user", "short")]
+    with session_settings(spark, AS_IF_LARGE):
+        found = format_conversations(turns(spark, listed), PLAIN, part_chars=20_000).collect()
+    *parts, short = sorted(found, key=lambda row: (row.conv_id, row.first_turn))
+    assert (short.text, short.first_turn) == ("[user:short]", 0)
+    assert len(parts) > 10 and all(len(part.text) < 20_000 for part in parts)
+    whole = "".join(f"[{role}:{text}]" for role, text in said) + "[user:last]"
+    assert "".join(part.text for part in parts) == whole
+    ends = [part.first_turn + part.n_turns for part in parts]
+    assert [part.first_turn for part in parts] == [0, *ends[:-1]]
+    answers = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+    assert answers == [f"{text}]" for _, text in said[1::2]]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_conversations(turns(spark, [])).count() == 0
