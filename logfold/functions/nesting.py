@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logfold.functions.json_numbers import keeping_numbers
 from logfold.functions.lists import let
 
 # Longer numbers, such as account ids, are names: as positions they would mean millions of gaps.
@@ -18,6 +19,10 @@ def nested_json(flat: Column, prefix: str = "") -> Column:
     The members are sorted by path, which is the order of the nested text. Each then closes the
     levels that it does not share with the member before it, and opens its own.
     """
+    return keeping_numbers(flat, lambda text: _nested(text, prefix))
+
+
+def _nested(flat: Column, prefix: str) -> Column:
     members = F.map_entries(F.from_json(flat, "map<string,variant>"))
     leaves = F.transform(
         F.filter(members, lambda member: member.key.startswith(prefix)),

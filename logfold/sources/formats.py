@@ -14,6 +14,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from logfold.functions.json_numbers import needs_quoting_sql, quote_numbers_sql, unquote_numbers_sql
 from logfold.functions.names import quoted, sql_text
 from logfold.functions.paths import prune
 from logfold.sources import schemas
@@ -136,24 +137,46 @@ class JsonLines(LogFormat):
                 'allowNonNumericNumbers', 'false'))"""
 
     def records_sql(self) -> str:
-        # The parser recovers from some bad syntax, and a unit could close the envelope's brackets
-        # itself. Only whole values also fit into an array, and counting those builds nothing.
-        return f"""IF(
-            {DECODED_COLUMN}.closed
-            AND {self._holds_objects_sql()}
-            AND json_array_length(concat('[', {self.as_array_sql()}, ',0]')) = 2,
-            {_RECORDS}, NULL)"""
+        return f"IF({self._is_whole_sql()}, {self._exact_records_sql()}, NULL)"
 
     def damaged_sql(self) -> str:
-        return f"{self.records_sql()} IS NULL"
+        return f"({self._is_whole_sql()}) IS NOT TRUE"
 
     def as_array_sql(self) -> str:
         """An expression over ``value``: the unit as the text of an array of its records."""
         return f"concat('[', {TEXT_COLUMN}, ']')"
 
+    def _is_whole_sql(self) -> str:
+        # The parser recovers from some bad syntax, and a unit could close the envelope's brackets
+        # itself. Only whole values also fit into an array, and counting those builds nothing.
+        return f"""{DECODED_COLUMN}.closed
+            AND {self._holds_objects_sql()}
+            AND json_array_length(concat('[', {self.as_array_sql()}, ',0]')) = 2"""
+
     def _holds_objects_sql(self) -> str:
         return f"size({_RECORDS}) = 1 AND get({_RECORDS}, 0) IS NOT NULL"
 
+    def _exact_records_sql(self) -> str:
+        """The records. The rare unit with very long numbers has its payloads read again."""
+        fields = self.schema.fields if isinstance(self.schema, StructType) else []
+        payloads = [f for f in fields if f.name in schemas.PAYLOADS and f.dataType == StringType()]
+        if not payloads:
+            return _RECORDS
+
+        def member(field: StructField) -> str:
+            name = quoted(field.name)
+            value = unquote_numbers_sql(f"exact.{name}") if field in payloads else f"record.{name}"
+            return f"{value} AS {name}"
+
+        schema = sql_text(f"array<{StructType(payloads).simpleString()}>")
+        return f"""IF(
+            {needs_quoting_sql(TEXT_COLUMN)},
+            zip_with(
+                {_RECORDS},
+                from_json({quote_numbers_sql(self.as_array_sql())}, {schema}),
+                (record, exact) -> struct({", ".join(map(member, fields))})),
+            {_RECORDS})"""
+
 
 @dataclass(frozen=True)
 class JsonDocuments(JsonLines):
