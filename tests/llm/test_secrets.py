@@ -20,7 +20,7 @@ _KINDS = (
 
 def certain_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in _KINDS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -43,6 +43,20 @@ def test_spans_equal_brute_force(spark):
     assert spans == list(map(certain_spans, texts))
 
 
+def test_an_assignment_spans_its_name_but_is_identified_by_its_value(spark):
+    texts = [f'😀 token = "{ACCESS_KEY}"', f"PASSWORD:{ACCESS_KEY}", "password = short"]
+    scan = scan_secrets(documents(spark, enumerate(texts)))
+
+    found = scan.documents.selectExpr("doc_id", "inline(findings)")
+    assert rows(found.select("doc_id", "start", "secret_start", "end", "kind")) == [
+        (0, 2, 11, 31, "assign"),
+        (0, 11, 11, 31, "access"),
+        (1, 0, 9, 29, "assign"),
+        (1, 9, 9, 29, "access"),
+    ]
+    assert rows(scan.secrets.select("occurrences", "repositories")) == [(4, 2)]
+
+
 def test_owners_tell_examples_from_live_looking_credentials(spark):
     listed = [(at, f"{ACCESS_KEY} {OPAQUE_KEY}", f"owner {at % 3}") for at in range(6)]
     listed += [(at, f"password=not-real {OPAQUE_KEY}2", None) for at in range(10, 40)]
