@@ -35,15 +35,18 @@ def detail_views_catch_up(
     """Feed detail views their archived files day by day, and report what each refresh took.
 
     ``max_files`` names the log families, each with the number of files that it takes per batch.
+    A family without a limit takes a day's files together, so they are delivered in packs.
     """
 
     def catch_up(name: str) -> DataFrame:
-        family, table = FAMILIES[name], RAW_TABLES[name]
+        family, table, limit = FAMILIES[name], RAW_TABLES[name], max_files[name]
         units = table.read(spark, data_dir, streaming=True)
-        replay = FileReplay(units, table.text_column, family.log_format, work.scratch(name))
+        replay = FileReplay(
+            units, table.text_column, family.log_format, work.scratch(name), in_packs=limit is None
+        )
         stored = StoredView(spark, family.view("detail"), work.path(f"{name}/view"))
         refresh = LoggedRefresh(
-            stored, family.log_format, replay.landing.path, work.path(name), max_files[name]
+            stored, family.log_format, replay.landing.path, work.path(name), limit
         )
         for day in replay:
             await_all(refresh.start(ONCE, day))

@@ -60,8 +60,12 @@ class BatchFolders:
 
     def holds(self, batch_id: int | str) -> bool:
         """Whether this batch has been committed."""
+        return self.path_of(batch_id) is not None
+
+    def path_of(self, batch_id: int | str) -> str | None:
+        """The path of this batch if it is committed, found without a look into any other."""
         attempts = (match[0] for match in self._started() if match["batch"] == str(batch_id))
-        return any(map(self._is_committed, attempts))
+        return next((self._path(name) for name in attempts if self._is_committed(name)), None)
 
     def commit(
         self,

@@ -110,8 +110,9 @@ class StoredView:
 
     def read_streamed(self, number: int) -> DataFrame:
         """The stored rows that one batch of a stream has added."""
-        partitions = dict(self._batches.history(EVENT_DATE))[f"{_STREAMED}{number}"]
-        return self._scan([path for _, path in partitions])
+        if (path := self._batches.path_of(f"{_STREAMED}{number}")) is None:
+            raise KeyError(f"{self.path} holds no batch {number}")
+        return self._scan([f"{path}/{day}" for day in Folder(self.spark, path).names()])
 
     def file_sizes(self) -> dict[date | None, list[int]]:
         """The sizes of the data files of each date."""

@@ -11,6 +11,7 @@ from logfold.sinks.batches import BatchFolders
 from logfold.sinks.views import StoredView
 from logfold.sources.files import read_text
 from logfold.sources.formats import LogFormat
+from logfold.sources.packs import FILE, with_source_file
 from logfold.streaming.refresh import (
     DEFAULT_INTERVAL,
     DETAIL_FILES_PER_BATCH,
@@ -29,6 +30,7 @@ class LoggedRefresh:
     """The refresh of ``stored`` from the log files under ``source``.
 
     ``folder`` holds its checkpoint and its log. A batch takes ``max_files``, or with None all.
+    Files in a pack are logged one by one, but always taken together, as one towards the limit.
     """
 
     stored: StoredView
@@ -67,14 +69,14 @@ class LoggedRefresh:
                 entry = text.agg(
                     F.lit(name).alias("refresh"),
                     F.lit(number).cast("bigint").alias("batch"),
-                    F.count_distinct("file").alias("new_files"),
+                    F.count_distinct(FILE).alias("new_files"),
                     F.lit(stored.read_streamed(number).count()).cast("bigint").alias("new_rows"),
                 )
                 self._entries().commit(number, entry)
 
         prepare_for_stream(stored, checkpoint)
         text = read_text(stored.spark, parser, self.source, True, self.max_files)
-        sourced = text.withColumn("file", F.col("_metadata.file_path"))
+        sourced = with_source_file(text)
         return start_stream(stored.spark, sourced.writeStream.foreachBatch(take), checkpoint, ONCE)
 
     def _entries(self) -> BatchFolders:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from logfold.functions.times import as_utc, utc_date
 from logfold.sinks.batches import BatchFolders
 from logfold.sources.files import read_parquet
-from logfold.sources.formats import LogFormat
+from logfold.sources.formats import TEXT_COLUMN, LogFormat
+from logfold.sources.packs import FILE, file_id, packed
 from logfold.sources.schemas import DELIVERED_AT
 from logfold.storage import Folder
 from logfold.streaming.refresh import ONCE, start_stream
@@ -100,14 +101,27 @@ class FileReplay(Replay):
     """A replay of raw text as the files that it came in, one per ``file_path``.
 
     A file lands on the UTC date of its last delivery. Read ``landing`` with a reader for log files.
+
+    With ``in_packs``, a day's files land in a few packs however many they are, for a consumer that
+    takes them all at once and reads them through ``packs.with_source_file``.
     """
 
-    def __init__(self, units: DataFrame, text_column: str, log_format: LogFormat, folder: str):
-        self._text_column, self._log_format = text_column, log_format
+    def __init__(
+        self,
+        units: DataFrame,
+        text_column: str,
+        log_format: LogFormat,
+        folder: str,
+        in_packs: bool = False,
+    ):
+        self._text_column, self._log_format, self._in_packs = text_column, log_format, in_packs
         super().__init__(units, folder)
 
     def _write(self, records: DataFrame, path: str) -> None:
-        units = records.select(F.sha1("file_path").alias("file"), _DELIVERY, self._text_column)
-        files = units.withColumn(_DELIVERY, F.max(_DELIVERY).over(Window.partitionBy("file")))
+        text = F.coalesce(self._text_column, F.lit("")).alias(TEXT_COLUMN)
+        units = records.select(file_id(F.col("file_path")).alias(FILE), _DELIVERY, text)
+        files = units.withColumn(_DELIVERY, F.max(_DELIVERY).over(Window.partitionBy(FILE)))
+        if self._in_packs:
+            files = packed(files, self._log_format)
         writer = files.write.options(**self._log_format.text_options)
-        writer.partitionBy(_DELIVERY, "file").text(path)
+        writer.partitionBy(_DELIVERY, FILE).text(path)
