@@ -5,13 +5,12 @@ folder's name says what it does to the earlier ones, so nothing is changed in pl
 that fails leaves the view as it was.
 """
 
-import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.names import column, quoted
@@ -19,7 +18,8 @@ from logfold.functions.times import utc_date
 from logfold.operators.filters import EVENT_DATE, NO_FILTERS, Filters
 from logfold.plans.views import RollupView, View
 from logfold.sinks.batches import BatchFolders
-from logfold.storage import Folder
+from logfold.sinks.merging import merged_into_files
+from logfold.storage import WRITE_UNSORTED, Folder, session_settings
 
 WRITE_MODES = ("overwrite", "append")
 DEFAULT_FILE_BYTES = 128 << 20
@@ -89,12 +89,9 @@ class StoredView:
         }
         folders = self._folders()
         rows = self._scan([folder for day in wanted for folder in folders[day]])
-        by_name = json.dumps({str(day or _UNDATED): count for day, count in wanted.items()})
-        name = F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(_UNDATED))
-        files = F.from_json(F.lit(by_name), "map<string,int>")[name]
-        dealt = rows.withColumn("_file", F.monotonically_increasing_id() % files)
-        merged = dealt.repartition(sum(wanted.values()) + 1, EVENT_DATE, "_file").drop("_file")
-        self._commit(f"{_UPKEEP}{keep_from}", merged)
+        merged = merged_into_files(rows, self._stored_time(), wanted)
+        with session_settings(self.spark, WRITE_UNSORTED):
+            self._batches.commit(f"{_UPKEEP}{keep_from}", merged, [EVENT_DATE])
 
     def read(self, filters: Filters = NO_FILTERS) -> DataFrame:
         """The stored rows that pass ``filters``, under their short names."""
@@ -203,6 +200,8 @@ class StoredView:
 
     def _commit(self, batch: str, rows: DataFrame, check: Callable[[], None] | None = None) -> None:
         """Rows are sorted by time within each file, so that a time filter skips row groups."""
-        time = self.view.stored_names[self.view.names.index(self.view.time_column)]
-        ordered = rows.sortWithinPartitions(EVENT_DATE, quoted(time))
+        ordered = rows.sortWithinPartitions(EVENT_DATE, self._stored_time())
         self._batches.commit(batch, ordered, [EVENT_DATE], check)
+
+    def _stored_time(self) -> Column:
+        return column(self.view.stored_names[self.view.names.index(self.view.time_column)])

@@ -20,6 +20,10 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 LEAVE_UNMARKED = dict.fromkeys(MARK_COMPLETE, "false")
 _COMPLETE_MARKER = "_SUCCESS"
 
+# The session setting under which a task writes to a few partitions at once. Without it, the task
+# holds all its rows in order to sort them by partition.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # For each session and setting in use: how many blocks use it, and the value that it had before.
 _settings_lock = Lock()
 _setting_users: Counter[tuple[str, str]] = Counter()

@@ -16,7 +16,7 @@ from logfold.sources.files import read_parquet
 from logfold.sources.formats import TEXT_COLUMN, LogFormat
 from logfold.sources.packs import FILE, file_id, packed
 from logfold.sources.schemas import DELIVERED_AT
-from logfold.storage import Folder
+from logfold.storage import WRITE_UNSORTED, Folder, session_settings
 from logfold.streaming.refresh import ONCE, start_stream
 
 _DELIVERY = "delivery"
@@ -94,7 +94,8 @@ class Replay:
                 self._write(records, path)
 
     def _write(self, records: DataFrame, path: str) -> None:
-        records.write.partitionBy(_DELIVERY).parquet(path)
+        with session_settings(records.sparkSession, WRITE_UNSORTED):
+            records.write.partitionBy(_DELIVERY).parquet(path)
 
 
 class FileReplay(Replay):

@@ -1,6 +1,8 @@
 """Storing views and documents, and the folders that jobs work in."""
 
+import math
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logfold.operators.filters import Filters
 from logfold.plans import vpc, waf
+from logfold.sinks import merging
 from logfold.sinks.documents import export_documents, read_documents
 from logfold.sinks.views import StoredView
 from logfold.storage import Folder, Workspace, shared_folder
@@ -87,6 +90,45 @@ def test_upkeep_expires_dates_merges_files_and_frees_only_what_it_wrote(spark, t
     ]
 
 
+def test_upkeep_cuts_a_date_by_time_into_the_files_that_its_size_calls_for(spark, tmp_path):
+    stored = StoredView(spark, vpc.DETAIL, str(tmp_path))
+    stored.refresh(flows(spark, *(flow(60 * minute) for minute in range(600))).repartition(12))
+    before, [sizes] = rows(stored.read()), stored.file_sizes().values()
+
+    stored.upkeep(file_bytes=math.ceil(sum(sizes) / 6))
+    assert rows(stored.read()) == before
+    time = vpc.DETAIL.names.index("event_time")
+    files = [pq.ParquetFile(path).read() for path in tmp_path.glob("*upkeep*/*/*.parquet")]
+    assert sorted(file[time].cast("timestamp[us]").to_pylist() for file in files) == [
+        [at(60 * minute) for minute in range(first, first + 100)] for first in range(0, 600, 100)
+    ]
+
+
+def test_long_files_are_sorted_in_short_stretches_even_in_a_burst(spark, tmp_path, monkeypatch):
+    stored = StoredView(spark, vpc.DETAIL, str(tmp_path))
+    spread = [flow(60 * minute) for minute in range(1000)]
+    stored.refresh(flows(spark, *spread, *[flow(DAY), flow(None)] * 1000).repartition(3))
+    before, frame, sorted_inputs = rows(stored.read()), type(stored.read()), []
+    sort = frame.sortWithinPartitions
+
+    def noting_sort(unsorted, *order):
+        sorted_inputs.append(unsorted)
+        return sort(unsorted, *order)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", noting_sort)
+    monkeypatch.setattr(merging, "STRETCH_ROWS", 200)
+    stored.upkeep()
+
+    assert rows(stored.read()) == before
+    assert [len(sizes) for sizes in stored.file_sizes().values()] == [1, 1, 1]
+    [unsorted] = sorted_inputs
+    assert max(n for _, n in rows(unsorted.groupBy(F.spark_partition_id()).count())) < 260
+    [path] = tmp_path.glob("*upkeep*/event_date=2024-01-01/*.parquet")
+    times = pq.ParquetFile(path).read()[vpc.DETAIL.names.index("event_time")].to_pylist()
+    jumps = [place for place, (a, b) in enumerate(pairwise(times), 1) if (b - a).seconds != 60]
+    assert set(jumps) <= {200, 400, 600, 800}
+
+
 def test_an_empty_view_and_untimed_rows_can_be_read_back(spark, stored, tmp_path):
     stored.refresh(flows(spark))
     assert counts(stored) == []
